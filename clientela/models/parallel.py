@@ -1,0 +1,20 @@
+"""Fitting independent models side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """``work`` for each item, in order. A fit is a long chain of short Spark jobs, so several share a cluster well."""
+    with ThreadPoolExecutor(at_once) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in pending]

@@ -1,0 +1,172 @@
+"""From raw consent rows to events, grants and consents in force. Nothing here writes a table."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clientela.business import BANK_COMPANIES
+from clientela.functions import named
+from clientela.functions.labels import empty_to_null, first_that_holds
+from clientela.functions.numbers import holds, percent
+from clientela.functions.parsing import read_date
+from clientela.operators.joins import lookup, with_totals
+from clientela.operators.rows import keep_latest
+from clientela.sources.tables import CONSENT_FIELDS
+from clientela.sources.workspace import materialize
+
+FEED_KEY = ("party_id", "consent_transaction_id")
+IDENTITY_KEY = ("party_id", "company_id")
+PARTITION = ("consent_date", "company_id")
+
+# The event table's established names for three of the feed's fields.
+EVENT_NAMES = {
+    "consent_transaction_id": "conset_transaction_id",
+    "party_id": "customer_id",
+    "consent_id": "conset_id",
+}
+FEED_NAMES = {event: field for field, event in EVENT_NAMES.items()}
+EVENT_KEY = tuple(EVENT_NAMES[field] for field in FEED_KEY)
+
+EVENT_COLUMNS = (
+    "process_date",
+    "company_id",
+    "company_name",
+    "business_unit_id",
+    "business_unit",
+    "conset_transaction_id",
+    "customer_id",
+    "id",
+    "conset_id",
+    "documento_legal_id",
+    "approval_channel_id",
+    "employee_id",
+    "place_id",
+    "consent_type",
+    "consent_date",
+    "signed_document",
+)
+GRANT_COLUMNS = (
+    "process_date",
+    "company_id",
+    "company_name",
+    "business_unit_id",
+    "business_unit",
+    "id",
+    "documento_legal_id",
+    "approval_channel_id",
+    "approval_channel_name",
+    "employee_id",
+    "place_id",
+    "consent_date",
+    "signed_document",
+)
+
+# The purpose that lets the whole group use a person's data, and the event type that grants a purpose.
+GROUP_PURPOSE = "CP_2"
+GRANTED = "otorgado"
+
+# What becomes of a row, in the order in which it is decided.
+NULL_KEY = "null_key"
+OTHER_COMPANY = "other_company"
+BAD_DATE = "bad_date"
+UNMATCHED = "unmatched"
+STAGED = "staged"
+
+
+def resolve_identity(rows: DataFrame, identity: DataFrame) -> DataFrame:
+    """Add ``id`` from the newest identity row of the bank's customer, and ``known`` if there is one."""
+    versions = identity.where(F.col("company_id").isin(*BANK_COMPANIES))
+    current = keep_latest(versions.select(*IDENTITY_KEY, "process_date", "id"), IDENTITY_KEY, ["process_date"])
+    found = lookup(rows, current.select(*IDENTITY_KEY, "id", F.lit(True).alias("known")), IDENTITY_KEY)
+    return found.withColumn("known", holds("known"))
+
+
+def classify(feed: DataFrame, identity: DataFrame) -> DataFrame:
+    """The newest version of each event in each file, with its number of ``versions``, ``id`` and ``outcome``.
+
+    Company and date are judged only after deduplication: an older version never stands in for a newer
+    one that is out of scope.
+    """
+    rows = feed.select("file_date", *(empty_to_null(field).alias(field) for field in CONSENT_FIELDS))
+    newest = keep_latest(rows, ["file_date", *FEED_KEY], ["consent_date_time"], versions=F.count("*"))
+    # A day's file names few of the group's customers, and the others need not be shuffled.
+    named_in_feed = lookup(identity, rows.select(*IDENTITY_KEY).distinct(), IDENTITY_KEY, "left_semi")
+    outcome = first_that_holds(
+        [
+            (F.isnull("party_id") | F.isnull("consent_transaction_id"), NULL_KEY),
+            (~holds(F.col("company_id").isin(*BANK_COMPANIES)), OTHER_COMPANY),
+            (read_date("consent_date").isNull(), BAD_DATE),
+            (~F.col("known"), UNMATCHED),
+        ],
+        STAGED,
+    )
+    return resolve_identity(newest, named_in_feed).withColumn("outcome", outcome).drop("known")
+
+
+def funnel(classified: DataFrame) -> DataFrame:
+    """Per file, where each of its rows went, and how many of its customers have an identity."""
+    outcome, versions = F.col("outcome"), F.col("versions")
+    # Matching is decided per customer, so no customer has both of these outcomes.
+    customer = F.when(outcome.isin(UNMATCHED, STAGED), F.struct(*IDENTITY_KEY)).alias("customer")
+    groups = classified.groupBy("file_date", "outcome", customer)
+    groups = groups.agg(*named(versions=F.sum(versions), kept=F.count("*")))
+
+    def rows(count: Column, where: Column) -> Column:
+        return F.sum(F.when(where, count).otherwise(0))
+
+    return groups.groupBy("file_date").agg(
+        F.sum(versions).alias("raw_rows"),
+        rows(versions, outcome == NULL_KEY).alias("null_key_rows"),
+        rows(versions - F.col("kept"), outcome != NULL_KEY).alias("duplicate_rows"),
+        *(
+            rows(F.col("kept"), outcome == name).alias(f"{name}_rows")
+            for name in (OTHER_COMPANY, BAD_DATE, UNMATCHED, STAGED)
+        ),
+        F.count("customer").alias("parties"),
+        percent(F.count_if(outcome == STAGED), F.count("customer")).alias("match_pct"),
+    )
+
+
+def staged_events(classified: DataFrame) -> DataFrame:
+    """The rows that may be loaded, in the event table's names and types, with their ``file_date``."""
+    staged = classified.where(F.col("outcome") == STAGED).withColumnsRenamed(EVENT_NAMES)
+    typed = staged.withColumns({column: read_date(column) for column in ("process_date", "consent_date")})
+    return typed.select(*EVENT_COLUMNS, "file_date")
+
+
+def from_last_file(events: DataFrame) -> DataFrame:
+    """Each partition's events from the last file that has any: what loading day by day would leave."""
+    dated = with_totals(events, PARTITION, last_file_date=F.max("file_date"))
+    return dated.where(F.col("file_date") == F.col("last_file_date")).drop("last_file_date")
+
+
+def is_grant() -> Column:
+    return (F.col("conset_id") == GROUP_PURPOSE) & (F.col("consent_type") == GRANTED)
+
+
+def grants(events: DataFrame) -> DataFrame:
+    """One row for each event in which a customer of the bank grants the group's purpose."""
+    granting = events.where(is_grant() & F.col("company_id").isin(*BANK_COMPANIES))
+    return granting.withColumn("approval_channel_name", F.lit(None).cast("string")).select(*GRANT_COLUMNS)
+
+
+def decisions(feed: DataFrame, identity: DataFrame) -> DataFrame:
+    """Who decided what and when, as the event table would hold it after loading the whole feed."""
+    staged = staged_events(classify(feed, identity))
+    return from_last_file(materialize(staged.select(*PARTITION, "file_date", "id", "conset_id", "consent_type")))
+
+
+def in_force(events: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Per person, company and purpose, ``granted_on`` if the last word up to ``as_of`` is a grant.
+
+    Events carry only a date, so anything other than a grant on the same day counts against it.
+    """
+    known = events.dropna(subset=["id", "conset_id"])
+    if as_of is not None:
+        known = known.where(F.col("consent_date") <= as_of)
+    keys = ["id", "company_id", "consent_id"]
+    refused = ~holds(F.col("consent_type") == GRANTED)
+    words = known.withColumnsRenamed(FEED_NAMES).select(*keys, "consent_date", refused.alias("refused"))
+    last = keep_latest(words, keys, ["consent_date", "refused"])
+    return last.where(~F.col("refused")).select(*keys, F.col("consent_date").alias("granted_on"))

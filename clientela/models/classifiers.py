@@ -1,5 +1,6 @@
 """Yes-or-no models that carry their own preprocessing. They learn a boolean column."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -39,6 +40,13 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: Column)
     return Pipeline(stages=stages).fit(examples.select(*features, outcome.cast("double").alias("label")))
 
 
+def save_version(model: PipelineModel, folder: str, name: str) -> str:
+    """Save the model with its preprocessing and return the path. No earlier version is overwritten."""
+    path = f"{folder}/{name}-{uuid.uuid4().hex}"
+    model.save(path)
+    return path
+
+
 def with_score(model: PipelineModel, df: DataFrame, name: str = "score") -> DataFrame:
     """Add the model's probability of the outcome."""
     return model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias(name))

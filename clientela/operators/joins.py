@@ -4,8 +4,7 @@ No join here forces a broadcast. Spark broadcasts a side whose size is under its
 when it plans and again when it has run that side, and otherwise shuffles both.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +33,16 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(matched), conditions, how).drop(*matched.values())
 
 
-def join_snapshots(spine: DataFrame, sources: Iterable[DataFrame], key: str = "id") -> DataFrame:
-    """Left-join sources that each have one row per key, so that all of them share one partitioning."""
-    return reduce(lambda joined, source: joined.join(source, key, "left"), sources, spine)
+def join_snapshots(spine: DataFrame, sources: Sequence[DataFrame], key: str = "id") -> DataFrame:
+    """Left-join sources that each have one row per key, so that all of them share one partitioning.
+
+    Each source passes through the joins as one struct, which is copied whole, and is unpacked at the
+    end. Otherwise every join would copy, field by field, all the columns gathered before it.
+    """
+    joined, packed = spine, [f"_source_{number}" for number in range(len(sources))]
+    for name, source in zip(packed, sources, strict=True):
+        joined = joined.join(source.selectExpr(key, f"struct(* EXCEPT ({key})) AS {name}"), key, "left")
+    return joined.select(*spine.columns, *(f"{name}.*" for name in packed))
 
 
 def with_totals(df: DataFrame, within: Sequence[str], **aggregates: Column) -> DataFrame:

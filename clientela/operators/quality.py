@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import named
-from clientela.functions.labels import empty_to_null
+from clientela.functions.labels import empty_to_null, first_that_holds, map_values
 from clientela.functions.numbers import flag, percent, rounded_percent
 from clientela.operators.joins import lookup
 from clientela.operators.rows import union_all
@@ -151,15 +151,19 @@ def score_rules(
     totals = union_all(counts).groupBy(*by, "rule_id")
     totals = totals.agg(*(F.sum(count).alias(count) for count in ("total_records", "invalid_records")))
 
-    settings = [(rule.rule_id, rule.criticality, rule.threshold) for rule in rules]
-    limits = literal_table(df.sparkSession, settings, "rule_id string, criticality string, threshold_pct double")
-    valid = F.col("total_records") - F.col("invalid_records")
-    compliance = F.coalesce(rounded_percent(F.greatest(valid, F.lit(0)), "total_records"), F.lit(100))
+    threshold = map_values("rule_id", {rule.rule_id: rule.threshold for rule in rules}).cast("double")
+    criticality = map_values("rule_id", {rule.rule_id: rule.criticality for rule in rules}).cast("string")
+    valid = F.greatest(F.col("total_records") - F.col("invalid_records"), F.lit(0))
+    compliance = F.coalesce(rounded_percent(valid, "total_records"), F.lit(100)).cast("decimal(5,2)")
     judged = F.coalesce(percent(valid, "total_records"), F.lit(100.0)) if strict else compliance
-    threshold = F.col("threshold_pct")
-    status = F.when(judged >= threshold, "pass").when(judged >= threshold - WARNING_MARGIN, "warn")
-    return totals.join(limits, "rule_id").withColumns(
-        {"pct_compliance": compliance.cast("decimal(5,2)"), "dq_status": status.otherwise("fail")}
+    grades = [(judged >= threshold, "pass"), (judged + WARNING_MARGIN >= threshold, "warn")]
+    return totals.withColumns(
+        {
+            "criticality": criticality,
+            "threshold_pct": threshold,
+            "pct_compliance": compliance,
+            "dq_status": first_that_holds(grades, "fail"),
+        }
     )
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from clientela.business import WINDOWS
 from clientela.functions import named
 from clientela.functions.dates import Period, month_end
-from clientela.functions.numbers import flag, ratio, total
+from clientela.functions.numbers import flag, or_zero, ratio, total
 
-# What a metric is for a customer who bought nothing: totals are 0, and statistics of tickets do not exist.
+# What each metric is for a customer who bought nothing: totals are 0, and statistics do not exist.
 METRIC_DEFAULTS = {
     "amount": 0,
     "tickets": 0,
@@ -22,8 +22,12 @@ METRIC_DEFAULTS = {
     "avg_ticket": None,
     "min_ticket": None,
     "max_ticket": None,
+    "recency": None,
 }
 
+# Given the condition that a row lies in a window, and the window's length, the named aggregates for it.
+Measures = Callable[[Column, int], Mapping[str, Column]]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -47,60 +51,77 @@ class Spend:
 
 
 def per_window(
-    df: DataFrame,
-    keys: Sequence[str],
-    day: str,
-    windows: Windows,
-    measures: Callable[[Column], Mapping[str, Column]],
+    df: DataFrame, keys: Sequence[str], day: str, windows: Windows, measures: Measures
 ) -> DataFrame:
-    """One row per key and ``window_months`` that has rows, from a single aggregation.
+    """The measures for each key and ``window_months`` that has rows, from a single aggregation."""
+    return _one_row_each(_side_by_side(df, keys, day, windows, measures), keys)
 
-    ``measures`` is given the condition that a row lies in the window, and returns named aggregates.
-    """
+
+def _side_by_side(
+    df: DataFrame, keys: Sequence[str], day: str, windows: Windows, measures: Measures
+) -> DataFrame:
+    """One row per key, with the measures of all its windows in the array ``_windows``."""
     results = []
     for length in windows.lengths:
         inside = F.col(day) >= Period.trailing(windows.month, length).start
-        results.append(F.struct(*named(window_months=F.lit(length), _any=F.bool_or(inside), **measures(inside))))
-    side_by_side = df.where(windows.widest.contains(day)).groupBy(*keys).agg(F.array(*results).alias("_windows"))
+        fields = named(window_months=F.lit(length), _any=F.bool_or(inside), **measures(inside, length))
+        results.append(F.struct(*fields))
+    return df.where(windows.widest.contains(day)).groupBy(*keys).agg(F.array(*results).alias("_windows"))
+
+
+def _one_row_each(side_by_side: DataFrame, keys: Sequence[str]) -> DataFrame:
     return side_by_side.select(*keys, F.inline("_windows")).where("_any").drop("_any")
 
 
-def last_seen(df: DataFrame, keys: Sequence[str], day: str, values: Sequence[str], **sums: Column) -> DataFrame:
+def last_seen(
+    df: DataFrame, keys: Sequence[str], day: str, values: Sequence[str], **sums: Column
+) -> DataFrame:
     """Per key, a row for each distinct value of each of the ``values`` columns, with its ``last_day``.
 
-    In each row the other value columns are null. As trailing windows end together, a value lies in one
-    exactly if its last day does: distinct counts for any number of windows become plain counts of these rows.
+    In each row the other value columns are null. Trailing windows end together, so a value lies in one
+    exactly if its last day does: distinct counts for any number of windows are plain counts of these rows.
     """
     sets = [[*keys, value] for value in values]
     return df.groupingSets(sets, *keys, *values).agg(*named(last_day=F.max(day), **sums))
 
 
-def window_measures(df: DataFrame, keys: Sequence[str], spend: Spend, windows: Windows) -> DataFrame:
-    """One row per key and window with purchases: every metric in ``METRIC_DEFAULTS``, and ``recency``.
+def window_measures(
+    df: DataFrame,
+    keys: Sequence[str],
+    spend: Spend,
+    windows: Windows,
+    metrics: Sequence[str] = tuple(METRIC_DEFAULTS),
+) -> DataFrame:
+    """The spend metrics for each key and ``window_months`` with purchases.
 
-    ``recency`` is the number of days from the last purchase to the end of the window.
+    ``avg_ticket`` is the amount per ticket and ``monthly_avg`` the amount per month. ``recency`` is the
+    number of days from the last purchase to the end of the window.
     """
-    recent = df.where(windows.widest.contains(spend.day))
-    reduced = last_seen(recent, keys, spend.day, [spend.ticket, spend.day], _amount=total(spend.amount))
+    return _one_row_each(_spend_side_by_side(df, keys, spend, windows, metrics), keys)
+
 
-    def measures(inside: Column) -> dict[str, Column]:
+def _spend_side_by_side(
+    df: DataFrame, keys: Sequence[str], spend: Spend, windows: Windows, metrics: Sequence[str]
+) -> DataFrame:
+    def measures(inside: Column, length: int) -> dict[str, Column]:
         a_day, a_ticket = inside & F.isnotnull(spend.day), inside & F.isnotnull(spend.ticket)
-        ticket_amount = F.when(a_ticket, F.col("_amount"))
-        return {
-            "amount": total("_amount", a_day),
+        amount, ticket_amount = or_zero(total("_amount", a_day)), F.when(a_ticket, F.col("_amount"))
+        known = {
+            "amount": amount,
             "tickets": F.count_if(a_ticket),
             "active_days": F.count_if(a_day),
+            "monthly_avg": ratio(amount, F.lit(length)),
+            "bought": flag(amount > 0),
+            "avg_ticket": ratio(amount, F.count_if(a_ticket)),
             "min_ticket": F.min(ticket_amount),
             "max_ticket": F.max(ticket_amount),
-            "recency": F.datediff(F.lit(month_end(windows.month)), F.max("last_day")),
+            "recency": F.min(F.when(inside, F.datediff(F.lit(month_end(windows.month)), "last_day"))),
         }
+        return {metric: known[metric] for metric in metrics}
 
-    derived = {
-        "avg_ticket": ratio("amount", "tickets"),
-        "monthly_avg": ratio("amount", "window_months"),
-        "bought": flag(F.col("amount") > 0),
-    }
-    return per_window(reduced, keys, "last_day", windows, measures).withColumns(derived)
+    recent = df.where(windows.widest.contains(spend.day))
+    reduced = last_seen(recent, keys, spend.day, [spend.ticket, spend.day], _amount=total(spend.amount))
+    return _side_by_side(reduced, keys, "last_day", windows, measures)
 
 
 def rolling_features(
@@ -111,43 +132,58 @@ def rolling_features(
     member_of: Column,
     slices: Mapping[str, Sequence[str]],
 ) -> DataFrame:
-    """A wide table with one row per key: ``<slice>_<metric>_<n>m`` and ``<slice>_recency``.
+    """A wide table with one row per key that has purchases, and the columns ``<slice>_<metric>_<n>m``.
 
     ``slices`` gives the metrics wanted for each slice, such as a business, a channel or a category, and
-    ``member_of`` is the array of slices to which a row belongs. A row is aggregated only under its own
-    few slices, and columns are laid out once per customer at the end. The work per purchase therefore
-    stays the same whether the table has fifty columns or five thousand.
+    ``member_of`` is the array of slices to which a row belongs. Recency is the same in every window
+    that has it, and is given for the widest only.
+
+    A row is aggregated only under its own few slices, and columns are laid out once per key at the end,
+    so the work per purchase is the same whether the table has fifty columns or five thousand.
     """
     memberships = df.withColumn("_slice", F.explode(F.array_distinct(member_of)))
-    narrow = window_measures(memberships.where(F.col("_slice").isin(*slices)), [key, "_slice"], spend, windows)
-    cell = F.struct(F.concat_ws("_", "_slice", "window_months"), F.struct(*METRIC_DEFAULTS, "recency"))
-    # A customer has at most one cell per declared slice and window.
-    packed = narrow.groupBy(key).agg(F.map_from_entries(F.collect_list(cell)).alias("_cells"))
-
-    cells, columns = [], []
-    for name, metrics in slices.items():
-        cells += [f"_cells['{name}_{length}'] AS `{name}_{length}`" for length in windows.lengths]
-        columns += [_feature(name, metric, length) for metric in metrics for length in windows.lengths]
-        columns.append(f"`{name}_{max(windows.lengths)}`.recency AS `{name}_recency`")
-    return packed.selectExpr(key, *cells).selectExpr(key, *columns)
-
-
-def _feature(slice_name: str, metric: str, length: int) -> str:
+    memberships = memberships.where(F.col("_slice").isin(*slices))
+    metrics = list(dict.fromkeys(metric for wanted in slices.values() for metric in wanted))
+    per_slice = _spend_side_by_side(memberships, [key, "_slice"], spend, windows, metrics)
+    # A key has at most one entry for each declared slice.
+    entries = F.map_from_entries(F.collect_list(F.struct("_slice", "_windows")))
+    packed = per_slice.groupBy(key).agg(entries.alias("_slices"))
+
+    columns = [
+        _feature(name, metric, position, length)
+        for name, wanted in slices.items()
+        for metric in wanted
+        for position, length in enumerate(windows.lengths)
+        if metric != "recency" or length == max(windows.lengths)
+    ]
+    by_slice = packed.select(key, *(F.col("_slices")[name].alias(name) for name in slices))
+    return by_slice.selectExpr(key, *columns)
+
+
+def _feature(slice_name: str, metric: str, position: int, length: int) -> str:
     """One column as SQL text, which Spark takes in thousands far faster than as ``Column`` objects."""
-    value, default = f"`{slice_name}_{length}`.{metric}", METRIC_DEFAULTS[metric]
+    value, default = f"`{slice_name}`[{position}].{metric}", METRIC_DEFAULTS[metric]
     filled = value if default is None else f"coalesce({value}, {default})"
     return f"{filled} AS `{slice_name}_{metric}_{length}m`"
 
 
-def trailing_sums(monthly: DataFrame, keys: Sequence[str], amount: str, months: Period, length: int) -> DataFrame:
-    """From sums per key and ``month_start``, the sum of the ``length`` months ending with each of ``months``."""
-    counts_toward = F.sequence("month_start", F.add_months("month_start", length - 1), F.expr("INTERVAL 1 MONTH"))
-    spread = monthly.select(*keys, amount, F.explode(counts_toward).alias("month_start"))
-    return spread.where(months.contains("month_start")).groupBy(*keys, "month_start").agg(total(amount).alias(amount))
+def trailing_sums(
+    monthly: DataFrame, keys: Sequence[str], amount: str, months: Period, length: int
+) -> DataFrame:
+    """From sums per key and ``month_start``, the sums of ``length`` months ending with each of ``months``."""
+    last = F.add_months("month_start", length - 1)
+    counts_toward = F.explode(F.sequence("month_start", last, F.expr("INTERVAL 1 MONTH")))
+    spread = monthly.withColumn("month_start", counts_toward).where(months.contains("month_start"))
+    return spread.groupBy(*keys, "month_start").agg(total(amount).alias(amount))
 
 
 def intent_flags(
-    events: DataFrame, key: str, day: str, as_of: Column, actions: Mapping[str, Column], spans: Mapping[str, int]
+    events: DataFrame,
+    key: str,
+    day: str,
+    as_of: Column,
+    actions: Mapping[str, Column],
+    spans: Mapping[str, int],
 ) -> DataFrame:
     """Per key seen up to ``as_of``, ``<action>_<span>``: 1 if it did the action in that many last days."""
     past = events.withColumn("_age", F.datediff(as_of, day)).where(F.col("_age") >= 0)

@@ -27,9 +27,9 @@ from clientela.functions import ColumnOrName, as_column, named
 from clientela.functions.dates import Period
 from clientela.functions.labels import map_values, slug
 from clientela.functions.numbers import total
-from clientela.operators.joins import lookup
+from clientela.operators.joins import join_snapshots, lookup
 from clientela.operators.merges import update_columns
-from clientela.operators.rows import AUDIT_COLUMNS, with_audit
+from clientela.operators.rows import AUDIT_COLUMNS, union_all, with_audit
 from clientela.operators.windows import METRIC_DEFAULTS, Spend, Windows, rolling_features
 from clientela.plans.attributes.categories import labelled_products
 from clientela.plans.attributes.shopping import LINE_SPEND
@@ -146,11 +146,11 @@ def attribute_families_full_width(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, database)
     stored = []
     for name, source, build in FAMILIES:
-        table = warehouse.table(name, partition_by=["process_date"], cluster_by=["id"])
+        table = warehouse.table(name, partition_by=["process_date"], rebalance=False)
         attributes = with_audit(build(inputs, Windows(month)), source)
         stored.append(store_month(table, attributes, month).drop("process_date", *AUDIT_COLUMNS))
-    joined = reduce(lambda left, right: left.join(right, "id", "full"), stored)
-    return joined.select(F.lit(month).alias("process_date"), "*")
+    customers = union_all(family.select("id") for family in stored).distinct()
+    return join_snapshots(customers.select(F.lit(month).alias("process_date"), "id"), stored)
 
 
 def backfill_pharmacy_spend(table: Table, inputs: Inputs, month: date) -> None:

@@ -11,7 +11,7 @@ from clientela.functions.dates import Period
 from clientela.functions.numbers import total
 from clientela.operators.joins import lookup
 from clientela.plans.audiences.contacts import fully_authorized
-from clientela.plans.consent.staging import GROUP_PURPOSE, decisions, in_force
+from clientela.plans.consent.events import GROUP_PURPOSE, decisions, in_force
 from clientela.plans.inputs import PRODUCT, Inputs
 
 # The product divisions that together suggest a young family.

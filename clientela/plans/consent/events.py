@@ -74,34 +74,37 @@ UNMATCHED = "unmatched"
 STAGED = "staged"
 
 
-def resolve_identity(rows: DataFrame, identity: DataFrame) -> DataFrame:
-    """Add ``id`` from the newest identity row of the bank's customer, and ``known`` if there is one."""
+def current_identities(identity: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``id`` in the newest identity row of each customer of the bank that ``wanted`` names.
+
+    A day's file names few of them. If so, Spark broadcasts their keys and drops the rest of the identity
+    map before it is shuffled.
+    """
     versions = identity.where(F.col("company_id").isin(*BANK_COMPANIES))
-    current = keep_latest(versions.select(*IDENTITY_KEY, "process_date", "id"), IDENTITY_KEY, ["process_date"])
-    found = lookup(rows, current.select(*IDENTITY_KEY, "id", F.lit(True).alias("known")), IDENTITY_KEY)
-    return found.withColumn("known", holds("known"))
+    newest = keep_latest(versions.select(*IDENTITY_KEY, "process_date", "id"), IDENTITY_KEY, ["process_date"])
+    keys = wanted.select(*IDENTITY_KEY).distinct()
+    return newest.join(keys, list(IDENTITY_KEY), "left_semi").drop("process_date")
 
 
 def classify(feed: DataFrame, identity: DataFrame) -> DataFrame:
-    """The newest version of each event in each file, with its number of ``versions``, ``id`` and ``outcome``.
+    """The newest version of each event in each file, with its ``id``, ``outcome`` and count of ``versions``.
 
     Company and date are judged only after deduplication: an older version never stands in for a newer
     one that is out of scope.
     """
     rows = feed.select("file_date", *(empty_to_null(field).alias(field) for field in CONSENT_FIELDS))
     newest = keep_latest(rows, ["file_date", *FEED_KEY], ["consent_date_time"], versions=F.count("*"))
-    # A day's file names few of the group's customers, and the others need not be shuffled.
-    named_in_feed = lookup(identity, rows.select(*IDENTITY_KEY).distinct(), IDENTITY_KEY, "left_semi")
+    known = current_identities(identity, rows).withColumn("known", F.lit(True))
     outcome = first_that_holds(
         [
             (F.isnull("party_id") | F.isnull("consent_transaction_id"), NULL_KEY),
             (~holds(F.col("company_id").isin(*BANK_COMPANIES)), OTHER_COMPANY),
             (read_date("consent_date").isNull(), BAD_DATE),
-            (~F.col("known"), UNMATCHED),
+            (F.isnull("known"), UNMATCHED),
         ],
         STAGED,
     )
-    return resolve_identity(newest, named_in_feed).withColumn("outcome", outcome).drop("known")
+    return lookup(newest, known, IDENTITY_KEY).withColumn("outcome", outcome).drop("known")
 
 
 def funnel(classified: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clientela.functions import named
 from clientela.functions.dates import ONE_DAY, Period
 from clientela.operators.integrity import check_keys, gate_decisions, gate_status
-from clientela.plans.consent.staging import FEED_KEY, IDENTITY_KEY
+from clientela.plans.consent.events import FEED_KEY, IDENTITY_KEY
 from clientela.sources.control import date_spine
 from clientela.sources.feed import Feed
 from clientela.sources.warehouse import Warehouse
@@ -27,8 +27,8 @@ class ConsentGate:
     def __init__(self, feed: Feed, identity: DataFrame, warehouse: Warehouse) -> None:
         self._feed = feed
         self._identity = identity
-        self.results = warehouse.table("consent_gate_results", cluster_by=["run_date"])
-        self.decisions = warehouse.table("consent_gate_decisions", cluster_by=["run_date"])
+        self.results = warehouse.table("consent_gate_results")
+        self.decisions = warehouse.table("consent_gate_decisions")
 
     def evaluate(self, runs: Period) -> DataFrame:
         """One row per run date and rule. The files of all the dates are read in one pass."""

@@ -13,7 +13,7 @@ from clientela.business import RUN_DATE
 from clientela.functions import named
 from clientela.functions.dates import ONE_DAY, Period
 from clientela.plans.batches import backlog_then_latest, delivery_dates
-from clientela.plans.consent import staging
+from clientela.plans.consent import events as consent
 from clientela.plans.consent.gate import ConsentGate
 from clientela.plans.consent.run import ConsentRun, RunStoppedError
 from clientela.plans.consent.store import ConsentStore, MissingFileError
@@ -62,7 +62,7 @@ def consent_integrity_gate(spark: SparkSession, data_dir: str, database: str | N
 
 def consent_load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of each consent file, so that none is left out of the load unnoticed."""
-    return staging.funnel(staging.classify(*_sources(spark, data_dir)))
+    return consent.funnel(consent.classify(*_sources(spark, data_dir)))
 
 
 def consent_event_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def consent_event_load(spark: SparkSession, data_dir: str, database: str | None
     feed, store = _as_files(archive), ConsentStore(Warehouse.open(spark, database))
     for days in backlog_then_latest(feed.delivered_dates()):
         store.load_events(feed.read(days), days, identity)
-    return store.events.read().select(*staging.EVENT_COLUMNS)
+    return store.events.read().select(*consent.EVENT_COLUMNS)
 
 
 def consent_grants_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def consent_grants_load(spark: SparkSession, data_dir: str, database: str | None
     store = ConsentStore(Warehouse.open(spark, database))
     for days in backlog_then_latest(delivery_dates(archive, "file_date")):
         store.load_grants(store.load_events(archive, days, identity).partitions)
-    return store.grants.read().select(*staging.GRANT_COLUMNS)
+    return store.grants.read().select(*consent.GRANT_COLUMNS)
 
 
 def consent_event_upsert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -89,9 +89,9 @@ def consent_event_upsert(spark: SparkSession, data_dir: str, database: str | Non
     store = ConsentStore(Warehouse.open(spark, database))
     for days in backlog_then_latest(delivery_dates(archive, "file_date")):
         store.merge_events(archive, days, identity)
-    events = store.merged_events.read().withColumnsRenamed(staging.FEED_NAMES)
+    events = store.merged_events.read().withColumnsRenamed(consent.FEED_NAMES)
     details = ("company_id", "id", "consent_id", "consent_type", "approval_channel_id", "consent_date")
-    return events.select(*staging.FEED_KEY, *details, "first_file_date", "last_file_date")
+    return events.select(*consent.FEED_KEY, *details, "first_file_date", "last_file_date")
 
 
 def consent_quality_scores(
@@ -111,9 +111,9 @@ def consent_row_flags(spark: SparkSession, data_dir: str, database: str | None =
     store = ConsentStore(Warehouse.open(spark, database))
     store.load_events(archive, delivery_dates(archive, "file_date"), identity)
     store.flag_events()
-    events = store.events.read().withColumnsRenamed(staging.FEED_NAMES)
+    events = store.events.read().withColumnsRenamed(consent.FEED_NAMES)
     flags = ("dq_flag_ind", "dq_config_id", "dq_control_msg")
-    return events.select("company_id", "consent_date", *staging.FEED_KEY, "id", *flags)
+    return events.select("company_id", "consent_date", *consent.FEED_KEY, "id", *flags)
 
 
 def consent_range_run(
@@ -164,15 +164,15 @@ def consent_range_replay(
 
 def consents_in_force(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE - ONE_DAY) -> DataFrame:
     """List the consents in force at a date; a later rejection cancels an earlier grant."""
-    return staging.in_force(staging.decisions(*_sources(spark, data_dir)), as_of)
+    return consent.in_force(consent.decisions(*_sources(spark, data_dir)), as_of)
 
 
 def consent_daily_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, by company and day, the decisions on the group's purpose and the people who granted it."""
-    decided = staging.decisions(*_sources(spark, data_dir))
-    decided = decided.where(F.col("conset_id") == staging.GROUP_PURPOSE)
+    decided = consent.decisions(*_sources(spark, data_dir))
+    decided = decided.where(F.col("conset_id") == consent.GROUP_PURPOSE)
     return decided.groupBy("company_id", "consent_date").agg(
         F.count("*").alias("decisions"),
-        F.count_if(staging.is_grant()).alias("grants"),
-        F.count_distinct(F.when(staging.is_grant(), F.col("id"))).alias("people_granting"),
+        F.count_if(consent.is_grant()).alias("grants"),
+        F.count_distinct(F.when(consent.is_grant(), F.col("id"))).alias("people_granting"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.dates import ONE_DAY, Period
 from clientela.operators.quality import quality_verdict
+from clientela.plans.consent.events import PARTITION, is_grant
 from clientela.plans.consent.gate import FRESHNESS, ConsentGate
 from clientela.plans.consent.store import ConsentStore
 from clientela.sources.control import collect_bounded, literal_table
@@ -70,7 +71,7 @@ class ConsentRun:
         self._batch_days = batch_days
         self.gate = ConsentGate(feed, identity, warehouse)
         self.store = ConsentStore(warehouse)
-        self.run_log = warehouse.table("consent_run_log", cluster_by=["run_date"])
+        self.run_log = warehouse.table("consent_run_log")
 
     def run(self, dates: Period, attempt: int = 1) -> None:
         """Run the dates in order. The first that fails is logged and raises ``RunStoppedError``."""
@@ -110,9 +111,15 @@ class ConsentRun:
             raise self._stopped(stop.run_date, attempt, stop.stop_reason)
 
     def _load(self, rows_in_file: dict[date, int], attempt: int) -> None:
+        """Load the files of the given run dates, and log each with what its own file brought."""
         last_run = max(rows_in_file)
         days = [run_date - ONE_DAY for run_date in rows_in_file]
-        load = self.store.load_events(self._feed.read(days), days, self._identity)
+        with self.store.stage(self._feed.read(days), days, self._identity) as staged:
+            load = self.store.replace_events(staged)
+            counts = staged.events.groupBy(F.date_add("file_date", 1)).agg(
+                F.count("*"), F.count_if(is_grant()), F.count_distinct(*PARTITION)
+            )
+            brought = {run_date: rest for run_date, *rest in collect_bounded(counts, len(days), "files")}
         event_scores = self.store.score_events(last_run)
         self.store.load_grants(load.partitions)
         grant_scores = self.store.score_grants(last_run)
@@ -121,7 +128,7 @@ class ConsentRun:
         if failed_rules:
             log.warning("%d quality rule(s) fail after the run of %s", failed_rules, last_run)
         entries = [
-            _LogEntry(run_date, "SUCCESS", rows, *astuple(load.files[run_date - ONE_DAY]), failed_rules)
+            _LogEntry(run_date, "SUCCESS", rows, *brought.get(run_date, ()), failed_rules=failed_rules)
             for run_date, rows in rows_in_file.items()
         ]
         self._log(entries, attempt)
@@ -131,5 +138,5 @@ class ConsentRun:
         return RunStoppedError(run_date, reason)
 
     def _log(self, entries: list[_LogEntry], attempt: int) -> None:
-        rows = literal_table(self._feed.spark, map(astuple, entries), _LOG_SCHEMA)
+        rows = literal_table(self._feed.spark, map(astuple, entries), _LOG_SCHEMA).coalesce(1)
         self.run_log.append(rows.withColumns({"attempt": F.lit(attempt), "logged_at": F.current_timestamp()}))

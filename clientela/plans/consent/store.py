@@ -1,7 +1,7 @@
 """The stored consent tables, and the loads and checks that keep them."""
 
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientela.business import BANK_COMPANIES
-from clientela.functions import named
 from clientela.functions.numbers import holds
 from clientela.operators import quality
 from clientela.operators.joins import lookup
 from clientela.operators.merges import LoadCounts, upsert
 from clientela.operators.rows import keep_latest, with_audit
-from clientela.plans.consent import staging
+from clientela.plans.consent import events as consent
 from clientela.plans.scorecard import Scorecard
-from clientela.sources.control import collect_bounded
 from clientela.sources.tables import CONSENT_FIELDS
-from clientela.sources.warehouse import Partition, Warehouse
+from clientela.sources.warehouse import Partition, Table, Warehouse, Written
 from clientela.sources.workspace import Staging
 
 log = logging.getLogger(__name__)
@@ -38,7 +36,7 @@ GRANT_RULES = (
     quality.sql_rule(
         "G2",
         "a person granted consent to one company several times in a day",
-        "SELECT company_id, consent_date, id FROM {table} GROUP BY ALL HAVING count(*) > 1",
+        "SELECT company_id, consent_date, id, count(*) FROM {table} GROUP BY ALL HAVING count(*) > 1",
     ),
 )
 
@@ -48,20 +46,18 @@ class MissingFileError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class FileCounts:
-    """What one file brought, before any later file of the same batch replaced it."""
+class StagedFiles:
+    """The events that some files offer for loading, each with its ``file_date``, and the rows they had."""
 
-    events: int = 0
-    grants: int = 0
-    partitions: int = 0
+    events: DataFrame
+    rows_read: int
 
 
 @dataclass(frozen=True)
-class EventLoad(LoadCounts):
-    """The counts of an event load, the partitions that it replaced, and each file's part in it."""
+class ConsentLoad(LoadCounts):
+    """The counts of a load, and the partitions to which it wrote."""
 
     partitions: frozenset[Partition]
-    files: Mapping[date, FileCounts]
 
 
 class ConsentStore:
@@ -71,94 +67,84 @@ class ConsentStore:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
-        self.events = warehouse.table("consent_events", staging.PARTITION, cluster_by=["id"])
-        self.grants = warehouse.table("consent_grants", staging.PARTITION, cluster_by=["id"])
+        self._spark = warehouse.spark
+        self.events = warehouse.table("consent_events", consent.PARTITION, cluster_by=["id"])
+        self.grants = warehouse.table("consent_grants", consent.PARTITION, cluster_by=["id"])
         self.merged_events = warehouse.table("consent_merged_events", ["consent_date"], cluster_by=["id"])
         self.rejects = warehouse.table("consent_rejects", ["file_date"])
-        self._scorecard = Scorecard(warehouse)
+        self.scorecard = Scorecard(warehouse)
 
     def load_events(
         self, rows: DataFrame, days: Sequence[date], identity: DataFrame, keep_newer: bool = False
-    ) -> EventLoad:
-        """Replace each (consent date, company) partition for which the files of ``days`` stage any event.
+    ) -> ConsentLoad:
+        """``stage`` the files of ``days`` and ``replace_events`` with them."""
+        with self.stage(rows, days, identity) as staged:
+            return self.replace_events(staged, keep_newer)
+
+    @contextmanager
+    def stage(self, rows: DataFrame, days: Sequence[date], identity: DataFrame) -> Iterator[StagedFiles]:
+        """Deduplicate and resolve the rows of the days' files, and set aside those with a bad date.
+
+        If a day has no rows, ``MissingFileError`` is raised before any table is touched.
+        """
+        with Staging(self._spark) as staging:
+            classified, seen = staging.keep_and_measure(
+                consent.classify(rows.where(F.col("file_date").isin(*days)), identity),
+                rows=F.zeroifnull(F.sum("versions")),
+                days=F.collect_set("file_date"),
+            )
+            missing = sorted(set(days) - set(seen["days"]))
+            if missing:
+                raise MissingFileError(f"no consent rows for {', '.join(map(str, missing))}")
+            bad_dates = classified.where(F.col("outcome") == consent.BAD_DATE)
+            scope = [(day,) for day in days]
+            self.rejects.replace_partitions(bad_dates.select("file_date", *CONSENT_FIELDS), scope)
+            yield StagedFiles(consent.staged_events(classified), seen["rows"])
+
+    def replace_events(self, staged: StagedFiles, keep_newer: bool = False) -> ConsentLoad:
+        """Replace each (consent date, company) partition for which the files have any event.
 
         A replayed file wins over what is stored. With ``keep_newer``, for files that arrive out of order,
         a partition that came from a later file stays.
         """
-        with self._classified(rows, days, identity) as (classified, rows_read):
-            staged = staging.staged_events(classified)
-            events = staging.from_last_file(staged)
-            if keep_newer and self.events.exists():
-                events = self._not_superseded(events, self.events.partitions_of(staged))
-            written = self.events.replace_partitions(with_audit(events, RECORD_SOURCE))
-            files = _file_counts(staged, days)
-        log.info("%s: read %d rows, wrote %d", self.events.name, rows_read, written.rows)
-        return EventLoad(rows_read, written.rows, written.partitions, files)
-
-    def merge_events(self, rows: DataFrame, days: Sequence[date], identity: DataFrame) -> LoadCounts:
+        events = consent.from_last_file(staged.events)
+        if keep_newer and self.events.exists():
+            stored = self.events.read(self.events.partitions_of(staged.events)).groupBy(*consent.PARTITION)
+            events = lookup(events, stored.agg(F.max("file_date").alias("stored_from")), consent.PARTITION)
+            events = events.where(~holds(F.col("stored_from") > F.col("file_date"))).drop("stored_from")
+        written = self.events.replace_partitions(with_audit(events, RECORD_SOURCE))
+        return _report(self.events, staged.rows_read, written)
+
+    def merge_events(self, rows: DataFrame, days: Sequence[date], identity: DataFrame) -> ConsentLoad:
         """For files that carry only changes: update known events, insert new ones and delete none."""
-        with self._classified(rows, days, identity) as (classified, rows_read):
-            staged = staging.staged_events(classified)
-            batch = keep_latest(staged, staging.EVENT_KEY, ["file_date"], first_file_date=F.min("file_date"))
+        with self.stage(rows, days, identity) as staged:
+            first_file = F.min("file_date")
+            batch = keep_latest(staged.events, consent.EVENT_KEY, ["file_date"], first_file_date=first_file)
             batch = with_audit(batch.withColumnRenamed("file_date", "last_file_date"), RECORD_SOURCE)
-            written = upsert(self.merged_events, batch, staging.EVENT_KEY, insert_only=["first_file_date"])
-        log.info("%s: read %d rows, wrote %d", self.merged_events.name, rows_read, written.rows)
-        return LoadCounts(rows_read, written.rows)
+            written = upsert(self.merged_events, batch, consent.EVENT_KEY, insert_only=["first_file_date"])
+        return _report(self.merged_events, staged.rows_read, written)
 
-    def load_grants(self, partitions: Collection[Partition]) -> LoadCounts:
+    def load_grants(self, partitions: Collection[Partition]) -> ConsentLoad:
         """Rebuild those partitions of the grants from the stored events, emptying any left without grants."""
         events = self.events.read(partitions)
-        written = self.grants.replace_partitions(with_audit(staging.grants(events), RECORD_SOURCE), partitions)
-        counts = LoadCounts(events.count(), written.rows)
-        log.info("%s: read %d rows, wrote %d", self.grants.name, counts.read, counts.written)
-        return counts
+        grants = with_audit(consent.grants(events), RECORD_SOURCE)
+        return _report(self.grants, events.count(), self.grants.replace_partitions(grants, partitions))
 
     def score_events(self, run_date: date) -> DataFrame:
         """Score the whole event table against its stored rules, and record the results."""
-        return self._scorecard.score("consent_events", self.events.read(), EVENT_RULES, run_date)
+        return self.scorecard.score("consent_events", self.events.read(), EVENT_RULES, run_date)
 
     def score_grants(self, run_date: date) -> DataFrame:
         """Score the whole grants table against its stored rules, and record the results."""
-        return self._scorecard.score("consent_grants", self.grants.read(), GRANT_RULES, run_date)
+        return self.scorecard.score("consent_grants", self.grants.read(), GRANT_RULES, run_date)
 
     def flag_events(self, partitions: Collection[Partition] | None = None) -> None:
         """Add the row-level quality columns if they are absent, and fill them; by default everywhere."""
         self.events.add_columns(StructType.fromDDL(quality.FLAG_SCHEMA))
-        rules = self._scorecard.rules("consent_events", EVENT_RULES)
+        rules = self.scorecard.rules("consent_events", EVENT_RULES)
         self.events.replace_partitions(quality.flag_rows(self.events.read(partitions), rules))
 
-    @contextmanager
-    def _classified(
-        self, rows: DataFrame, days: Sequence[date], identity: DataFrame
-    ) -> Iterator[tuple[DataFrame, int]]:
-        """Stage the days' rows and count them. Stop if a day has none; else set the bad dates aside."""
-        with Staging(self.warehouse.spark) as stage:
-            classified, seen = stage.keep_and_measure(
-                staging.classify(rows.where(F.col("file_date").isin(*days)), identity),
-                rows=F.zeroifnull(F.sum("versions")),
-                days=F.collect_set("file_date"),
-            )
-            missing = sorted(set(days) - set(seen["days"]))
-            if missing:
-                raise MissingFileError(f"no consent rows for {', '.join(map(str, missing))}")
-            bad_dates = classified.where(F.col("outcome") == staging.BAD_DATE)
-            self.rejects.replace_partitions(bad_dates.select("file_date", *CONSENT_FIELDS), list(zip(days)))
-            yield classified, seen["rows"]
-
-    def _not_superseded(self, events: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        stored = self.events.read(partitions).groupBy(*staging.PARTITION)
-        compared = lookup(events, stored.agg(F.max("file_date").alias("stored_from")), staging.PARTITION)
-        return compared.where(~holds(F.col("stored_from") > F.col("file_date"))).drop("stored_from")
-
-
-def _file_counts(staged: DataFrame, days: Sequence[date]) -> dict[date, FileCounts]:
-    counts = staged.groupBy("file_date").agg(
-        *named(
-            events=F.count("*"),
-            grants=F.count_if(staging.is_grant()),
-            partitions=F.count_distinct(*staging.PARTITION),
-        )
-    )
-    found = {day: FileCounts(*rest) for day, *rest in collect_bounded(counts, len(days), "files")}
-    return {day: found.get(day, FileCounts()) for day in days}
+
+def _report(table: Table, rows_read: int, written: Written) -> ConsentLoad:
+    log.info("%s: read %d rows, wrote %d", table.name, rows_read, written.rows)
+    return ConsentLoad(rows_read, written.rows, written.partitions)

@@ -1,6 +1,5 @@
 """Which pharmacy customers are about to stop buying."""
 
-import uuid
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from clientela.business import PHARMACIES, REPORT_MONTH, TRAIN_DATE
 from clientela.functions import named
 from clientela.functions.numbers import ratio
-from clientela.models.classifiers import area_under_roc, fit_boosted_trees, with_score
+from clientela.models.classifiers import area_under_roc, fit_boosted_trees, save_version, with_score
 from clientela.models.history import HISTORY_FEATURES, history_at_cutoffs, training_cutoffs
 from clientela.operators.rows import with_audit
 from clientela.plans.inputs import Inputs
@@ -51,12 +50,12 @@ def churn_scores(
     ``model_registry`` only if its area under the ROC curve on what then happened exceeds ``min_auc``.
     """
     warehouse = Warehouse.open(spark, database)
-    model_path = f"{model_dir or new_folder(spark, 'models')}/churn-{score_date}-{uuid.uuid4().hex}"
     cutoffs = [score_date, *training_cutoffs(score_date, IDLE_DAYS, TRAINING_MONTHS)]
     with Staging(spark) as staging:
         examples = staging.keep(churn_examples(Inputs(spark, data_dir), cutoffs, month))
         to_score = F.col("cutoff") == score_date
-        fit_boosted_trees(examples.where(~to_score), FEATURES, F.col("churned")).save(model_path)
+        model = fit_boosted_trees(examples.where(~to_score), FEATURES, F.col("churned"))
+        model_path = save_version(model, model_dir or new_folder(spark, "models"), f"churn-{score_date}")
         scored = with_score(PipelineModel.load(model_path), examples.where(to_score))
         scored = staging.keep(scored.select("id", "score", "churned"))
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from clientela.business import DEPARTMENT_STORES, TRAIN_DATE
 from clientela.functions import named
 from clientela.functions.numbers import holds, ratio
-from clientela.models.classifiers import fit_logistic, with_score
+from clientela.models.classifiers import fit_logistic, save_version, with_score
 from clientela.models.history import HISTORY_FEATURES, YEAR_DAYS, history_at_cutoffs, training_cutoffs
 from clientela.models.parallel import side_by_side
 from clientela.operators.joins import lookup
 from clientela.operators.rows import with_suffix
 from clientela.operators.segments import prioritize_scores
 from clientela.plans.inputs import PRODUCT, Inputs
-from clientela.sources.workspace import Staging, materialize
+from clientela.sources.workspace import Staging, materialize, new_folder
 
 HORIZON_DAYS = (7, 30, 90)
 TRAINING_MONTHS = 6
@@ -51,19 +51,23 @@ def _bought_within(days: int) -> Column:
     return holds(F.col("days_to_next") <= days)
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, score_date: date = TRAIN_DATE) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, score_date: date = TRAIN_DATE
+) -> DataFrame:
     """Score each customer's chance of buying in each division within 7, 30 and 90 days of ``score_date``.
 
     The models learn from earlier cutoffs whose outcome was known on that date. ``bought`` says what then
     happened; each customer's likeliest division sets their contact ``priority``.
     """
+    model_dir = model_dir or new_folder(spark, "models")
     cutoffs = [score_date, *training_cutoffs(score_date, max(HORIZON_DAYS), TRAINING_MONTHS)]
     with Staging(spark) as staging:
         examples = materialize(propensity_examples(Inputs(spark, data_dir), staging, cutoffs))
     to_score = F.col("cutoff") == score_date
 
     def fit(days: int) -> PipelineModel:
-        return fit_logistic(examples.where(~to_score), FEATURES, _bought_within(days))
+        model = fit_logistic(examples.where(~to_score), FEATURES, _bought_within(days))
+        return PipelineModel.load(save_version(model, model_dir, f"propensity-{days}d-{score_date}"))
 
     scored, horizons = examples.where(to_score), []
     for days, model in zip(HORIZON_DAYS, side_by_side(spark, fit, HORIZON_DAYS), strict=True):

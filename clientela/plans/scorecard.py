@@ -16,11 +16,14 @@ class Scorecard:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.rule_table = warehouse.table("quality_rules")
-        self.results = warehouse.table("quality_results", partition_by=["target"])
+        self.results = warehouse.table("quality_results")
+        self._rules: dict[str, list[Rule]] = {}
 
     def rules(self, target: str, defaults: Sequence[Rule]) -> list[Rule]:
-        """The target's active rules, after storing ``defaults`` if it has no rules yet."""
-        return stored_rules(self.rule_table, target, defaults)
+        """The target's active rules, after storing ``defaults`` if it has none. A run reads them once."""
+        if target not in self._rules:
+            self._rules[target] = stored_rules(self.rule_table, target, defaults)
+        return self._rules[target]
 
     def score(
         self,
@@ -42,4 +45,4 @@ class Scorecard:
         run_id = uuid.uuid4().hex
         stamps = {"target": F.lit(target), "run_id": F.lit(run_id), "scored_at": F.current_timestamp()}
         self.results.append(scores.withColumns(stamps))
-        return self.results.read([(target,)]).where(F.col("run_id") == run_id)
+        return self.results.read().where(F.col("run_id") == run_id)

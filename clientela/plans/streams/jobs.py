@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from clientela.business import RUN_DATE
 from clientela.functions.numbers import holds
+from clientela.plans.consent.events import FEED_KEY, FEED_NAMES
 from clientela.plans.consent.jobs import consent_files
-from clientela.plans.consent.staging import FEED_KEY, FEED_NAMES
 from clientela.plans.consent.store import ConsentStore
 from clientela.plans.streams.loads import follow_consents, follow_payments, follow_terminals
 from clientela.sources.tables import read_table

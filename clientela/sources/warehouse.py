@@ -7,13 +7,14 @@ expects one writer at a time; all changes but ``append`` can be repeated safely
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -36,12 +37,17 @@ class Written:
 
 @dataclass(frozen=True)
 class Table:
-    """A table in the catalog, with its layout. The first write creates it."""
+    """A table in the catalog, with its layout. The first write creates it.
+
+    Files are sorted by ``cluster_by``. Turn ``rebalance`` off where a write fills one partition from
+    tasks that are already of a good size, which saves shuffling the result.
+    """
 
     spark: SparkSession
     name: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -81,10 +87,8 @@ class Table:
 
     def replace(self, df: DataFrame) -> Written:
         """Make ``df`` the whole table, with its schema. ``df`` must not read this table."""
-        observation = Observation()
-        writer = self._arrange(df, observation).write.option("partitionOverwriteMode", "dynamic")
-        writer.saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by) or None)
-        return _written(observation)
+        layout = {"partitionBy": list(self.partition_by) or None, "partitionOverwriteMode": "dynamic"}
+        return self._write(df, lambda writer: writer.saveAsTable(self.name, "parquet", "overwrite", **layout))
 
     def replace_partitions(self, df: DataFrame, scope: Collection[Partition] = ()) -> Written:
         """Replace the partitions that have rows in ``df``, and empty those of ``scope`` that have none.
@@ -104,24 +108,25 @@ class Table:
         unknown = set(df.columns) - set(schema.names)
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")
-        observation = Observation()
-        self._arrange(df.to(schema), observation).write.insertInto(self.name, overwrite)
-        return _written(observation)
+        return self._write(df.to(schema), lambda writer: writer.insertInto(self.name, overwrite))
 
-    def _arrange(self, df: DataFrame, observation: Observation) -> DataFrame:
-        """Bring together the rows that belong in one file, sort them, and count them on the way out.
+    def _write(self, df: DataFrame, save: Callable[[DataFrameWriter], None]) -> Written:
+        """Bring together the rows that belong in one file, sort them, and count them on their way out.
 
         A rebalance merges small partitions into few files and, unlike a repartition, spreads a large
         one over as many tasks as its size calls for.
         """
-        measures = [F.count("*").alias("rows")]
+        observation, measures = Observation(), [F.count("*").alias("rows")]
         if self.partition_by:
             measures.append(F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
-        order = self.partition_by + self.cluster_by
-        if not order:
-            return df.observe(observation, *measures)
-        grouped = df.hint("rebalance", *(self.partition_by or self.cluster_by))
-        return grouped.observe(observation, *measures).sortWithinPartitions(*order)
+        if self.rebalance and (self.partition_by or self.cluster_by):
+            df = df.hint("rebalance", *(self.partition_by or self.cluster_by))
+        df = df.observe(observation, *measures)
+        if self.cluster_by:
+            df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        with _many_writers(self.spark) if self.partition_by else nullcontext():
+            save(df.write)
+        return Written(observation.get["rows"], frozenset(map(tuple, observation.get.get("partitions", ()))))
 
     def _within(self, partitions: Collection[Partition]) -> Column:
         """A filter on the partition columns, with one ``IN`` list for the leading column's many values."""
@@ -165,8 +170,15 @@ class Warehouse:
             spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(new_folder(spark, 'warehouse'))}")
         return cls(spark, database)
 
-    def table(self, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.database}.{name}", tuple(partition_by), tuple(cluster_by))
+    def table(
+        self,
+        name: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ) -> Table:
+        """The database's table of that name, which need not exist yet."""
+        return Table(self.spark, f"{self.database}.{name}", tuple(partition_by), tuple(cluster_by), rebalance)
 
     def publish(self, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table as a whole and return what it now holds."""
@@ -186,6 +198,13 @@ def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
 
 
-def _written(observation: Observation) -> Written:
-    measures = observation.get
-    return Written(measures["rows"], frozenset(map(tuple, measures.get("partitions", ()))))
+@contextmanager
+def _many_writers(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from handing a small write to a single task, which would create its files one at a time."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "1k")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -10,6 +10,7 @@ from dataclasses import is_dataclass
 from datetime import date
 from typing import get_args
 
+from clientela.functions.dates import require_month
 from clientela.plans.catalog import AREAS, JOBS, Job
 from clientela.plans.consent.jobs import FILE_NAME, consent_files
 from clientela.plans.consent.run import ConsentRun, RunStoppedError, choose_dates
@@ -39,7 +40,8 @@ def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, object]:
         if name not in settable:
             raise ValueError(f"{job.__name__} has no setting {name!r}; it has: {', '.join(settable) or 'none'}")
         try:
-            arguments[name] = _read_value(text, parameters[name].annotation)
+            value = _read_value(text, parameters[name].annotation)
+            arguments[name] = require_month(value) if name.endswith("month") else value
         except (TypeError, ValueError) as error:
             raise ValueError(f"cannot read {assignment!r}: {error}") from error
     return arguments

@@ -16,6 +16,13 @@ ONE_DAY = timedelta(days=1)
 DAY_PARTS = {0: "noche", 6: "mañana", 12: "tarde", 19: "noche"}
 
 
+def require_month(month: date) -> date:
+    """The month itself. Any other day than a first would silently match no monthly snapshot."""
+    if month.day != 1:
+        raise ValueError(f"a month is given as its first day, not as {month}")
+    return month
+
+
 def shift_month(day: date, months: int) -> date:
     """The first day of the month that lies ``months`` after that of ``day``."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
@@ -41,7 +48,7 @@ class Period:
     @classmethod
     def trailing(cls, month: date, months: int = 12) -> Self:
         """That many whole calendar months, ending with ``month``."""
-        return cls(shift_month(month, 1 - months), month_end(month))
+        return cls(shift_month(require_month(month), 1 - months), month_end(month))
 
     def days(self) -> list[date]:
         """Every day of the period, in order."""

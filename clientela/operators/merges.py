@@ -68,17 +68,19 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str], insert_only: Seq
 
 
 def _overlay(stored: DataFrame, batch: DataFrame, keys: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    old = stored.select(F.struct("*").alias("old"))
-    new = batch.select(F.struct("*").alias("new"))
-    pairs = old.join(new, [F.equal_null(f"old.{key}", f"new.{key}") for key in keys], "full")
+    unmatched = lookup(stored, batch.select(*keys), keys, "left_anti", nulls_match=True)
+    if kept:
+        matched = lookup(stored.select(*keys, *kept), batch.select(*keys), keys, "left_semi", nulls_match=True)
+        batch = _set_columns(batch, keep_latest(matched, keys, kept), keys)
+    return unmatched.unionByName(batch, allowMissingColumns=True)
 
-    def value(column: str):
-        if column not in batch.columns:
-            return F.col(f"old.{column}")
-        preferred, other = ("old", "new") if column in kept else ("new", "old")
-        return F.when(F.isnull(preferred), F.col(other)[column]).otherwise(F.col(preferred)[column])
 
-    return pairs.select(*(value(column).alias(column) for column in stored.columns))
+def _set_columns(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, with the other columns of ``updates`` taken from there wherever the key matches."""
+    columns, update = [column for column in updates.columns if column not in keys], F.col("_update")
+    matched = lookup(rows, updates.select(*keys, F.struct(*columns).alias("_update")), keys, nulls_match=True)
+    values = {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in columns}
+    return matched.withColumns(values).drop("_update")
 
 
 def update_columns(table: Table, updates: DataFrame, keys: Sequence[str]) -> Written:
@@ -88,18 +90,10 @@ def update_columns(table: Table, updates: DataFrame, keys: Sequence[str]) -> Wri
     """
     if not set(table.partition_by) <= set(keys):
         raise ValueError(f"the key must include the partition columns of {table.name}")
-    columns = [column for column in updates.columns if column not in keys]
-
-    def set_columns(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        matched = lookup(stored, batch.select(*keys, F.struct(*columns).alias("_update")), keys)
-        update = F.col("_update")
-        values = {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in columns}
-        return matched.withColumns(values).drop("_update")
-
     with Staging(table.spark) as staging:
         updates = staging.keep(updates)
         require_unique(updates, keys)
-        return merge_partitions(table, updates, set_columns)
+        return merge_partitions(table, updates, lambda stored, batch: _set_columns(stored, batch, keys))
 
 
 def detect_changes(

@@ -126,28 +126,29 @@ def _spend_side_by_side(
 
 def rolling_features(
     df: DataFrame,
-    key: str,
+    population: DataFrame,
     spend: Spend,
     windows: Windows,
     member_of: Column,
     slices: Mapping[str, Sequence[str]],
 ) -> DataFrame:
-    """A wide table with one row per key that has purchases, and the columns ``<slice>_<metric>_<n>m``.
+    """The columns ``<slice>_<metric>_<n>m`` for everyone in ``population``, whether or not they bought.
 
-    ``slices`` gives the metrics wanted for each slice, such as a business, a channel or a category, and
-    ``member_of`` is the array of slices to which a row belongs. Recency is the same in every window
-    that has it, and is given for the widest only.
+    ``population`` is one column of distinct keys. ``slices`` gives the metrics wanted for each slice,
+    such as a business, a channel or a category, and ``member_of`` is the array of slices to which a row
+    belongs. Recency is the same in every window that has it, and is given for the widest only.
 
     A row is aggregated only under its own few slices, and columns are laid out once per key at the end,
     so the work per purchase is the same whether the table has fifty columns or five thousand.
     """
+    (key,) = population.columns
     memberships = df.withColumn("_slice", F.explode(F.array_distinct(member_of)))
     memberships = memberships.where(F.col("_slice").isin(*slices))
     metrics = list(dict.fromkeys(metric for wanted in slices.values() for metric in wanted))
     per_slice = _spend_side_by_side(memberships, [key, "_slice"], spend, windows, metrics)
     # A key has at most one entry for each declared slice.
     entries = F.map_from_entries(F.collect_list(F.struct("_slice", "_windows")))
-    packed = per_slice.groupBy(key).agg(entries.alias("_slices"))
+    packed = population.join(per_slice.groupBy(key).agg(entries.alias("_slices")), key, "left")
 
     columns = [
         _feature(name, metric, position, length)

@@ -1,8 +1,7 @@
 """The monthly attribute tables: one row per customer and month, with a column per slice, metric and window.
 
-A customer has a row in a table if they have any of its kind of spend in the year. There, 0 means that
-they bought nothing in the slice and window. Category slices follow the masters, so a new division or
-trade adds columns, which are null for the months before it.
+A total of 0 means that the customer bought nothing in the slice and window. Category slices follow the
+masters, so a new division or trade adds columns, which are null for the months stored before it.
 """
 
 from collections.abc import Sequence
@@ -36,6 +35,7 @@ from clientela.plans.attributes.shopping import LINE_SPEND
 from clientela.plans.inputs import PRODUCT, Inputs, company_group
 from clientela.sources.control import distinct_values
 from clientela.sources.warehouse import Table, Warehouse
+from clientela.sources.workspace import materialize
 
 # Businesses and channels get every metric; the many category slices get those that campaigns select on.
 ALL_METRICS = tuple(METRIC_DEFAULTS)
@@ -62,7 +62,9 @@ def _metrics(headline: Sequence[str], categories: Sequence[str]) -> dict[str, Se
     return dict.fromkeys(headline, ALL_METRICS) | dict.fromkeys(categories, CATEGORY_METRICS)
 
 
-def retail_attributes(inputs: Inputs, windows: Windows, with_categories: bool = True) -> DataFrame:
+def retail_attributes(
+    inputs: Inputs, customers: DataFrame, windows: Windows, with_categories: bool = True
+) -> DataFrame:
     """Spend in the group's stores: overall and by business and channel; by division, price tier and tag."""
     scopes, channel = (F.lit("retail"), F.col("company_group")), map_values("channel_class", RETAIL_CHANNELS)
     member_of = F.array(*scopes, *(_slice_name(scope, channel) for scope in scopes))
@@ -74,7 +76,7 @@ def retail_attributes(inputs: Inputs, windows: Windows, with_categories: bool =
         categories = _listed(products, F.explode("slices"))
         lines = lookup(lines, products, PRODUCT)
         member_of = F.concat(member_of, F.coalesce("slices", F.array()))
-    return rolling_features(lines, "id", LINE_SPEND, windows, member_of, _metrics(headline, categories))
+    return rolling_features(lines, customers, LINE_SPEND, windows, member_of, _metrics(headline, categories))
 
 
 def _product_slices(inputs: Inputs) -> DataFrame:
@@ -86,7 +88,7 @@ def _product_slices(inputs: Inputs) -> DataFrame:
     return labelled_products(inputs).select(*PRODUCT, F.array_compact(slices).alias("slices"))
 
 
-def card_attributes(inputs: Inputs, windows: Windows) -> DataFrame:
+def card_attributes(inputs: Inputs, customers: DataFrame, windows: Windows) -> DataFrame:
     """Card spend at outside merchants: overall and by channel; by card type, card level, trade and bank."""
 
     def name(kind: str, label: str) -> Column:
@@ -109,10 +111,10 @@ def card_attributes(inputs: Inputs, windows: Windows) -> DataFrame:
     payments = inputs.with_card(inputs.with_bank(inputs.with_merchants(inputs.terminal_payments(), "segment")))
     spend = Spend(day="transaction_date", ticket="transaction_ticket", amount="paid")
     slices = _metrics(["card", *TERMINAL_CHANNELS.values()], categories)
-    return rolling_features(payments, "id", spend, windows, member_of, slices)
+    return rolling_features(payments, customers, spend, windows, member_of, slices)
 
 
-def wallet_attributes(inputs: Inputs, windows: Windows) -> DataFrame:
+def wallet_attributes(inputs: Inputs, customers: DataFrame, windows: Windows) -> DataFrame:
     """Payments in the group's stores by wallet, by each other tender and by the group's own cards."""
     own_card = F.when((F.col("payment_tender_class") == CARD) & F.col("own_bank"), "own_card")
     overall = [_slice_name(F.lit("paid"), means) for means in ("tender", own_card)]
@@ -121,7 +123,7 @@ def wallet_attributes(inputs: Inputs, windows: Windows) -> DataFrame:
     by_business = [f"{group}_{name}" for group, name in product(RETAIL_GROUPS, headline)]
     payments = inputs.with_card(inputs.payments().dropna(subset=["id"]))
     spend = Spend(day="payment_date", ticket="ticket", amount="paid")
-    return rolling_features(payments, "id", spend, windows, member_of, _metrics(headline, by_business))
+    return rolling_features(payments, customers, spend, windows, member_of, _metrics(headline, by_business))
 
 
 FAMILIES = (
@@ -142,14 +144,18 @@ def store_month(table: Table, attributes: DataFrame, month: date) -> DataFrame:
 def attribute_families_full_width(
     spark: SparkSession, data_dir: str, database: str | None = None, month: date = REPORT_MONTH
 ) -> DataFrame:
-    """Build the month's retail, card and wallet attribute tables, and return them side by side."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, database)
+    """Build the month's retail, card and wallet attribute tables, and return them side by side.
+
+    Each table has a row for everyone who spent anything, of any of the three kinds, in the year.
+    """
+    inputs, warehouse, windows = Inputs(spark, data_dir), Warehouse.open(spark, database), Windows(month)
+    kinds = (inputs.retail_lines, inputs.terminal_payments, inputs.payments)
+    customers = materialize(union_all(kind(windows.widest).select("id") for kind in kinds).dropna().distinct())
     stored = []
     for name, source, build in FAMILIES:
         table = warehouse.table(name, partition_by=["process_date"], rebalance=False)
-        attributes = with_audit(build(inputs, Windows(month)), source)
+        attributes = with_audit(build(inputs, customers, windows), source)
         stored.append(store_month(table, attributes, month).drop("process_date", *AUDIT_COLUMNS))
-    customers = union_all(family.select("id") for family in stored).distinct()
     return join_snapshots(customers.select(F.lit(month).alias("process_date"), "id"), stored)
 
 

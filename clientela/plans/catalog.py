@@ -41,7 +41,10 @@ JOBS: dict[str, Job] = {name: getattr(area, name) for area in AREAS for name in
 def sql_definition(job: Job) -> str | None:
     """One DuckDB statement over the raw tables that gives the job's result; ``None`` if SQL cannot state it."""
     statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_terms(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_shared_terms(query: str) -> str:
+    """A complete statement from a query that uses the terms defined in ``shared_terms.sql``."""
     terms = (resources.files(__package__) / "shared_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{query})"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientela import business
-from clientela.functions.dates import Period, month_start, shift_month
+from clientela.functions.dates import Period, month_start, require_month, shift_month
 from clientela.functions.labels import map_values
 from clientela.functions.numbers import holds, or_zero
 from clientela.functions.parsing import read_amount, read_day_first_time, read_number
@@ -101,12 +101,13 @@ class Inputs:
 
     def people(self, month: date, *columns: str, valid_only: bool = False) -> DataFrame:
         """One row per ``id`` in the month's demographics, with the chosen columns."""
-        snapshot = self.table("person_snapshots").where(F.col("process_date") == month)
+        snapshot = self.table("person_snapshots").where(F.col("process_date") == require_month(month))
         return (snapshot.where("is_valid") if valid_only else snapshot).select("id", *columns).distinct()
 
     def contacts(self, month: date) -> DataFrame:
         """The month's contact rows that belong to somebody."""
-        return self.table("contact_points").where((F.col("process_date") == month) & F.isnotnull("id"))
+        snapshot = self.table("contact_points").where(F.col("process_date") == require_month(month))
+        return snapshot.dropna(subset=["id"])
 
     def contracts(self, *months: date, kind: str | None = None) -> DataFrame:
         """Distinct reports of somebody's loans and policies; ``balance`` is 0 if unreadable."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +45,8 @@ class Feed:
 
     def delivered_dates(self) -> list[date]:
         """The dates that have a file, ascending. No file is opened."""
-        days = {path.getParent().getParent().getName() for path in self._matches(self._pattern(_ANY_DAY))}
-        return sorted(datetime.strptime(day, "%Y%m%d").date() for day in days)
+        folders = self._matches(f"{self.root}/{_ANY_DAY}")
+        return sorted(filter(self.has_file, (date.fromisoformat(folder.getName()) for folder in folders)))
 
     def has_file(self, day: date) -> bool:
         return next(self._matches(self._pattern(f"{day:%Y%m%d}")), None) is not None
@@ -64,7 +64,8 @@ class Feed:
         """The feed as a stream of whole files, in order of arrival and however old they are."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         rows = reader.csv(self._pattern(_ANY_DAY), self.schema, lineSep=self.line_end, **_READ_OPTIONS)
-        return _with_file(rows)
+        named_for_its_folder = F.col("file_path").rlike(r"/([0-9]{8})/[^/]+/[^/]+_\1\.txt\.gz\z")
+        return _with_file(rows).where(named_for_its_folder)
 
     def deliver(self, rows: DataFrame, rows_per_file: int = 1_000_000) -> None:
         """Write rows that have ``file_date`` and the feed's fields as new files; existing files stay.

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,13 @@ def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan as it was run if ``df`` has been collected, else as it would start."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first; of the given columns, or of all."""
     return _ordered((df.select(*columns) if columns else df).collect())

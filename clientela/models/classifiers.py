@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -11,17 +11,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Features are not negative, so a tree can give a missing value a branch of its own.
+# Counts, days and ages are not negative, so a tree can give a missing one a branch of its own.
 _MISSING = -1
 
 
-def _preprocessing(features: Sequence[str], template: str) -> list:
-    """Pipeline stages that pass each feature through a SQL ``template`` and assemble the vector."""
-    prepared = ", ".join(f"{template.format(name)} AS _{name}" for name in features)
-    return [
+def _fit(
+    classifier: Estimator, examples: DataFrame, features: Sequence[str], preparation: str, outcome: Column
+) -> PipelineModel:
+    """Fit the classifier behind stages that pass each feature through the SQL template ``preparation``."""
+    if examples.isEmpty():
+        raise ValueError("there are no examples to learn from: the history is too short for these dates")
+    prepared = ", ".join(f"{preparation.format(name)} AS _{name}" for name in features)
+    stages = [
         SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
         VectorAssembler(inputCols=[f"_{name}" for name in features], outputCol="features"),
+        classifier,
     ]
+    return Pipeline(stages=stages).fit(examples.select(*features, outcome.cast("double").alias("label")))
 
 
 def fit_boosted_trees(
@@ -29,15 +35,13 @@ def fit_boosted_trees(
 ) -> PipelineModel:
     """Gradient-boosted trees, for features that may be missing or interact."""
     classifier = GBTClassifier(maxIter=trees, maxDepth=depth, minInstancesPerNode=20, seed=seed)
-    stages = [*_preprocessing(features, f"coalesce({{}}, {_MISSING})"), classifier]
-    return Pipeline(stages=stages).fit(examples.select(*features, outcome.cast("double").alias("label")))
+    return _fit(classifier, examples, features, f"coalesce({{}}, {_MISSING})", outcome)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: Column) -> PipelineModel:
     """Logistic regression on the logarithms of counts, whose scores can be read as probabilities."""
     classifier = LogisticRegression(maxIter=50, regParam=0.001, tol=1e-4, family="binomial")
-    stages = [*_preprocessing(features, "log1p(greatest({}, 0))"), classifier]
-    return Pipeline(stages=stages).fit(examples.select(*features, outcome.cast("double").alias("label")))
+    return _fit(classifier, examples, features, "log1p(greatest({}, 0))", outcome)
 
 
 def save_version(model: PipelineModel, folder: str, name: str) -> str:

@@ -28,7 +28,10 @@ def cluster_by_mix(
     """
     spend = purchases.dropna(subset=[category]).groupBy(key, category).agg(total(amount).alias("spend"))
     spend = materialize(spend.where(F.col("spend") > 0))
-    categories = F.lit(distinct_values(spend, category, MAX_CATEGORIES))
+    names = distinct_values(spend, category, MAX_CATEGORIES)
+    if not names:
+        raise ValueError("nobody has positive spend in any category, so there is nothing to cluster")
+    categories = F.lit(names)
 
     by_category = F.map_from_entries(F.collect_list(F.struct(category, "spend")))
     customers = spend.groupBy(key).agg(

@@ -2,30 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.functions import named
-from clientela.functions.labels import map_values
 from clientela.functions.numbers import ratio, total
-from clientela.operators.ranking import leader, top_k_per_group
+from clientela.operators.ranking import leader
 
 
 def podium(df: DataFrame, keys: Sequence[str], label: str, measures: Sequence[str], places: int = 3) -> DataFrame:
     """From one row per key and label, ``top<n>_<measure>_name`` and ``top<n>_<measure>`` for each key.
 
-    Labels are ranked by each measure in turn, descending and with ties to the least label.
+    Labels are ranked by each measure in turn, descending and with ties to the least label. A key has at
+    most as many rows as there are labels, and all the rankings and the pivot share one shuffle.
     """
-    rankings = df.withColumn("_by", F.explode(F.lit(list(measures))))
-    standing = map_values("_by", {measure: F.col(measure) for measure in measures})
-    ranked = top_k_per_group(rankings, [*keys, "_by"], [standing.desc(), label], places, "_place")
-    columns = {}
+    ranks, columns = {}, {}
     for measure in measures:
+        rank = f"_place_by_{measure}"
+        ranks[rank] = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(measure), label))
         for place in range(1, places + 1):
-            here = (F.col("_by") == measure) & (F.col("_place") == place)
-            columns[f"top{place}_{measure}_name"] = F.max(F.when(here, F.col(label)))
-            columns[f"top{place}_{measure}"] = F.max(F.when(here, F.col(measure)))
-    return ranked.groupBy(*keys).agg(*named(**columns))
+            columns[f"top{place}_{measure}_name"] = F.max(F.when(F.col(rank) == place, F.col(label)))
+            columns[f"top{place}_{measure}"] = F.max(F.when(F.col(rank) == place, F.col(measure)))
+    return df.withColumns(ranks).groupBy(*keys).agg(*named(**columns))
 
 
 def _per_trait(df: DataFrame, key: str, traits: Mapping[str, Column], **measures: Column) -> DataFrame:

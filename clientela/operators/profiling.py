@@ -1,19 +1,20 @@
 """Profiles of large tables, for a data catalog. Each profile covers all its columns in one scan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from clientela.functions import named
+from clientela.functions import ColumnOrName, named
 from clientela.functions.dates import month_start, months_apart
 from clientela.functions.numbers import percent, ratio, rounded_percent
 from clientela.operators.joins import lookup, with_totals
-from clientela.operators.ranking import top_k_per_group
+from clientela.operators.ranking import quantile_cuts, top_k_per_group
 from clientela.sources.control import collect_bounded, literal_table
+from clientela.sources.workspace import materialize
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+QUARTILES = ("p25", "p50", "p75")
 
 
 def volume_profile(
@@ -50,32 +51,42 @@ def _as_text(field: StructField) -> Column:
     return column.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(column)
 
 
+def _value_counts(df: DataFrame, columns: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+    """The ``frequency`` of each non-null ``value``, per ``column_name`` and group."""
+    cells = df.unpivot(list(by), list(columns), "column_name", "value").dropna(subset=["value"])
+    return cells.groupBy("column_name", *by, "value").agg(F.count("*").alias("frequency"))
+
+
 def category_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str], top: int = 30) -> DataFrame:
     """Per column and group, the most frequent non-null values, with their percentage of all such rows."""
     group = ["column_name", *by]
-    texts = [F.col(column).cast("string").alias(column) for column in columns]
-    cells = df.unpivot(list(by), texts, "column_name", "value").dropna(subset=["value"])
-    counts = cells.groupBy(*group, "value").agg(F.count("*").alias("frequency"))
+    counts = materialize(_value_counts(df, [F.col(name).cast("string").alias(name) for name in columns], by))
     filled = counts.groupBy(*group).agg(F.sum("frequency").alias("_filled"))
     frequent = top_k_per_group(counts, group, [F.desc("frequency"), "value"], top, "value_rank")
-    shares = lookup(frequent, filled, group, nulls_match=True)
-    return shares.select(*group, "value_rank", "value", "frequency", percent("frequency", "_filled").alias("pct"))
+    shares = lookup(frequent, filled, group, nulls_match=True).withColumn("pct", percent("frequency", "_filled"))
+    return shares.select(*group, "value_rank", "value", "frequency", "pct")
 
 
-def numeric_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Per column and group with values: count, mean, extremes and quartiles.
+def numeric_profile(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], read: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """Per column and group with numbers: their count, mean, extremes and quartiles.
 
-    A quartile is a value of the group whose rank is off by about ``1 / accuracy`` of its size at most.
+    ``read`` turns a stored value into a number or null. Prices and quantities repeat, so equal values are
+    counted first. Each is then read once, and exact quartiles cost less than sketching every row would.
     """
-    cells = df.unpivot(list(by), list(columns), "column_name", "value").dropna(subset=["value"])
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    return cells.groupBy("column_name", *by).agg(
-        F.count("*").alias("value_count"),
-        ratio(F.sum("value"), F.count("*")).alias("mean_value"),
+    group, frequency = ["column_name", *by], F.col("frequency")
+    counts = materialize(_value_counts(df, columns, by).withColumn("value", read("value")))
+    counts = counts.dropna(subset=["value"])
+    statistics = counts.groupBy(*group).agg(
+        F.sum(frequency).alias("value_count"),
+        ratio(F.sum(F.col("value") * frequency), F.sum(frequency)).alias("mean_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        *(quartiles[position].alias(name) for position, name in enumerate(QUARTILES)),
     )
+    quartiles = quantile_cuts(counts, group, "value", parts=4, weight="frequency")
+    quartiles = quartiles.select(*group, *(F.col("cuts")[at].alias(name) for at, name in enumerate(QUARTILES)))
+    return lookup(statistics, quartiles, group, nulls_match=True)
 
 
 def sampled_day_profile(

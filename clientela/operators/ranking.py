@@ -42,15 +42,19 @@ def leader(label: ColumnOrName, measure: ColumnOrName, where: Column | None = No
     return F.min(F.when(eligible, standing))["label"]
 
 
-def quantile_cuts(df: DataFrame, keys: Sequence[str], value: str, parts: int) -> DataFrame:
+def quantile_cuts(
+    df: DataFrame, keys: Sequence[str], value: str, parts: int, weight: str | None = None
+) -> DataFrame:
     """Per group, ``cuts``: the exact values at positions ``ceil(n * k / parts)``, for ``0 < k < parts``.
 
-    Equal values are counted together, and the distinct ones are sorted in many narrow ranges side by
-    side. Only the sizes of the ranges are added up in one place, to give each range its offset.
+    A row stands for ``weight`` values, or for one. Equal values are counted together, and the distinct
+    ones are sorted in many narrow ranges side by side. Only the sizes of the ranges are added up in one
+    place, to give each range its offset.
     """
     number = F.col(value).cast("double")
     value_range = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _RANGES_PER_LOG_UNIT)
-    counts = df.dropna(subset=[value]).groupBy(*keys, value).count().withColumn("_range", value_range)
+    counts = df.dropna(subset=[value]).groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("count"))
+    counts = counts.withColumn("_range", value_range)
 
     group = Window.partitionBy(*keys)
     sizes = counts.groupBy(*keys, "_range").agg(F.sum("count").alias("_size"))

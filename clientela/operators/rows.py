@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import named
+from clientela.sources.tables import column_names
 
-AUDIT_COLUMNS = ("record_source", "load_date", "creation_user")
+AUDIT_FIELDS = "record_source string, load_date timestamp, creation_user string"
+AUDIT_COLUMNS = column_names(AUDIT_FIELDS)
 
 # The choice in a dashboard filter that stands for every value.
 EVERY_VALUE = "Todos"

@@ -14,6 +14,11 @@ from clientela.functions.numbers import total
 # 2**14 registers: a standard error of 0.8%, in at most 16 KB per sketch.
 PRECISION = 14
 
+# Settings under which to compute a cube. By default a task that meets more than 128 cells sorts all its
+# rows instead of updating sketches in place. A sketch starts small and grows only with what it has seen,
+# so even this many take less memory than the task's rows would.
+CUBE_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000"}
+
 
 def sketch_cube(
     df: DataFrame, dimensions: Sequence[str], sums: Mapping[str, str], distinct: Mapping[str, str], *others: Column

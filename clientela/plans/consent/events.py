@@ -12,7 +12,7 @@ from clientela.functions.numbers import holds, percent
 from clientela.functions.parsing import read_date
 from clientela.operators.joins import lookup, with_totals
 from clientela.operators.rows import keep_latest
-from clientela.sources.tables import CONSENT_FIELDS
+from clientela.sources.tables import CONSENT_FIELDS, column_names
 from clientela.sources.workspace import materialize
 
 FEED_KEY = ("party_id", "consent_transaction_id")
@@ -28,39 +28,16 @@ EVENT_NAMES = {
 FEED_NAMES = {event: field for field, event in EVENT_NAMES.items()}
 EVENT_KEY = tuple(EVENT_NAMES[field] for field in FEED_KEY)
 
-EVENT_COLUMNS = (
-    "process_date",
-    "company_id",
-    "company_name",
-    "business_unit_id",
-    "business_unit",
-    "conset_transaction_id",
-    "customer_id",
-    "id",
-    "conset_id",
-    "documento_legal_id",
-    "approval_channel_id",
-    "employee_id",
-    "place_id",
-    "consent_type",
-    "consent_date",
-    "signed_document",
-)
-GRANT_COLUMNS = (
-    "process_date",
-    "company_id",
-    "company_name",
-    "business_unit_id",
-    "business_unit",
-    "id",
-    "documento_legal_id",
-    "approval_channel_id",
-    "approval_channel_name",
-    "employee_id",
-    "place_id",
-    "consent_date",
-    "signed_document",
-)
+EVENT_FIELDS = """
+    process_date date, company_id string, company_name string, business_unit_id string, business_unit string,
+    conset_transaction_id string, customer_id string, id string, conset_id string, documento_legal_id string,
+    approval_channel_id string, employee_id string, place_id string, consent_type string, consent_date date,
+    signed_document string"""
+GRANT_FIELDS = """
+    process_date date, company_id string, company_name string, business_unit_id string, business_unit string,
+    id string, documento_legal_id string, approval_channel_id string, approval_channel_name string,
+    employee_id string, place_id string, consent_date date, signed_document string"""
+EVENT_COLUMNS, GRANT_COLUMNS = column_names(EVENT_FIELDS), column_names(GRANT_FIELDS)
 
 # The purpose that lets the whole group use a person's data, and the event type that grants a purpose.
 GROUP_PURPOSE = "CP_2"

@@ -15,7 +15,7 @@ from clientela.functions.numbers import holds
 from clientela.operators import quality
 from clientela.operators.joins import lookup
 from clientela.operators.merges import LoadCounts, upsert
-from clientela.operators.rows import keep_latest, with_audit
+from clientela.operators.rows import AUDIT_FIELDS, keep_latest, with_audit
 from clientela.plans.consent import events as consent
 from clientela.plans.scorecard import Scorecard
 from clientela.sources.tables import CONSENT_FIELDS
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 RECORD_SOURCE = "consent_feed"
 
+EVENT_SCHEMA = f"{consent.EVENT_FIELDS}, file_date date, {AUDIT_FIELDS}"
+
 EVENT_RULES = (
     quality.not_null("E1", "id"),
     quality.not_null("E2", "consent_date"),

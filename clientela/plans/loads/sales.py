@@ -21,7 +21,8 @@ def sales_base_load(
     those from the month of ``since`` on. Lines whose net amount is unreadable go to ``sales_base_rejects``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, database)
-    base = warehouse.table("sales_base", ["month_start"], cluster_by=["company_id", "transaction_date"])
+    # The lines are stored by date, so each task holds few months and the largest table needs no shuffle.
+    base = warehouse.table("sales_base", ["month_start"], rebalance=False)
     rejects = warehouse.table("sales_base_rejects", ["month_start"])
 
     lines = inputs.lines()

@@ -37,8 +37,7 @@ def profile_categories(spark: SparkSession, data_dir: str, top: int = 30) -> Dat
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the readable quantities and amounts of each company: count, mean, extremes and quartiles."""
     lines = read_table(spark, data_dir, "ticket_lines")
-    numbers = lines.withColumns({column: read_number(column) for column in NUMBER_COLUMNS})
-    return profiling.numeric_profile(numbers, NUMBER_COLUMNS, ["company_id"])
+    return profiling.numeric_profile(lines, NUMBER_COLUMNS, ["company_id"], read=read_number)
 
 
 def profile_sample_days(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

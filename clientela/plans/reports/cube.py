@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from clientela.functions.dates import last_closed_month, months_apart
 from clientela.functions.numbers import ratio
 from clientela.operators.joins import with_totals
-from clientela.operators.sketches import roll_up, sketch_cube, with_estimates
+from clientela.operators.sketches import CUBE_SETTINGS, roll_up, sketch_cube, with_estimates
 from clientela.plans.inputs import Inputs
+from clientela.session import tuned
 from clientela.sources.warehouse import Warehouse
 
 UNIT = ("company_id", "business_unit", "channel_class")
@@ -22,7 +23,8 @@ def publish_cube(warehouse: Warehouse, name: str, lines: DataFrame, dimensions:
     """Replace a cube by month and the dimensions, stored by month, and return it."""
     last_date = F.max("transaction_date").alias("last_date")
     table = warehouse.table(name, partition_by=["month_start"], cluster_by=dimensions)
-    table.replace(sketch_cube(lines, ["month_start", *dimensions], SUMS, DISTINCT, last_date))
+    with tuned(warehouse.spark, CUBE_SETTINGS):
+        table.replace(sketch_cube(lines, ["month_start", *dimensions], SUMS, DISTINCT, last_date))
     return table.read()
 
 

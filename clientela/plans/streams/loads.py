@@ -1,13 +1,16 @@
 """The group's streaming loads. Each takes in what has arrived since its checkpoint, and then stops."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clientela.functions import named
 from clientela.functions.dates import month_start
 from clientela.functions.numbers import or_zero, total
 from clientela.functions.parsing import read_amount
-from clientela.plans.consent.store import ConsentStore
+from clientela.plans.consent.store import EVENT_SCHEMA, ConsentStore
 from clientela.sources.feed import Feed
 from clientela.sources.tables import stream_table
 from clientela.sources.warehouse import Table, Warehouse
@@ -25,12 +28,9 @@ def follow_consents(
     feed: Feed, identity: DataFrame, store: ConsentStore, checkpoint: str, files_per_batch: int = 1000
 ) -> None:
     """Load newly arrived consent files into the event table; an older file overwrites nothing newer."""
-    follow_feed(
-        feed,
-        lambda rows, days: store.load_events(rows, days, identity, keep_newer=True),
-        checkpoint,
-        files_per_batch,
-    )
+    store.events.ensure(StructType.fromDDL(EVENT_SCHEMA))
+    load = partial(store.load_events, identity=identity, keep_newer=True)
+    follow_feed(feed, load, checkpoint, files_per_batch)
 
 
 def follow_payments(landing: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int = 1000) -> Table:

@@ -6,32 +6,14 @@ saves reading footers, and keeps codes such as ``000`` as text when they are par
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The fields of the bank's daily consent file, in the order in which they are delivered.
-CONSENT_FIELDS = (
-    "process_date",
-    "company_id",
-    "company_name",
-    "business_unit_id",
-    "business_unit",
-    "consent_transaction_id",
-    "party_id",
-    "consent_id",
-    "documento_legal_id",
-    "approval_channel_id",
-    "approval_channel_name",
-    "employee_id",
-    "place_id",
-    "consent_type",
-    "consent_date",
-    "consent_date_time",
-    "signed_document",
-    "record_source",
-    "load_date",
-    "creation_user",
-)
-
 SCHEMAS = {
-    "consent_feed": "file_date date, " + ", ".join(f"{field} string" for field in CONSENT_FIELDS),
+    "consent_feed": """
+        file_date date, process_date string, company_id string, company_name string, business_unit_id string,
+        business_unit string, consent_transaction_id string, party_id string, consent_id string,
+        documento_legal_id string, approval_channel_id string, approval_channel_name string,
+        employee_id string, place_id string, consent_type string, consent_date string,
+        consent_date_time string, signed_document string, record_source string, load_date string,
+        creation_user string""",
     "party_identity": """
         party_id string, company_id string, id string, doc_type string, party_type_id string,
         process_date date, load_date timestamp_ntz""",
@@ -73,6 +55,15 @@ SCHEMAS = {
 }
 
 
+def column_names(schema: str) -> tuple[str, ...]:
+    """The names in a list of ``name type`` pairs whose types have no parameters."""
+    return tuple(field.split()[0] for field in schema.split(","))
+
+
+# The fields of the bank's daily consent file, in order. The archive adds the date from the file's name.
+CONSENT_FIELDS = column_names(SCHEMAS["consent_feed"])[1:]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")

@@ -7,8 +7,7 @@ expects one writer at a time; all changes but ``append`` can be repeated safely
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -18,12 +17,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from clientela.session import tuned
 from clientela.sources.control import collect_bounded
 from clientela.sources.workspace import new_folder
 
 # A write that touches more partitions than this has a wrong partition column.
 MAX_PARTITIONS = 100_000
 
+# By default Spark hands a small write to one task, which then creates every partition's file in turn.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 Partition = tuple
 
 
@@ -124,7 +127,7 @@ class Table:
         df = df.observe(observation, *measures)
         if self.cluster_by:
             df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        with _many_writers(self.spark) if self.partition_by else nullcontext():
+        with tuned(self.spark, _MANY_WRITERS if self.partition_by else {}):
             save(df.write)
         return Written(observation.get["rows"], frozenset(map(tuple, observation.get.get("partitions", ()))))
 
@@ -196,15 +199,3 @@ def sql_text(value: object) -> str:
 
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
-
-
-@contextmanager
-def _many_writers(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from handing a small write to a single task, which would create its files one at a time."""
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, "1k")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

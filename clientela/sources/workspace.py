@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="clientela-")
     if not context.getCheckpointDir():

@@ -40,7 +40,8 @@ def fold_batch(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str]
 
     ``rows`` have the table's columns, and ``folds`` are the aggregates that combine several of them into
     one. The key includes the partition columns, so only the batch's partitions are read. Each stored row
-    remembers the last batch folded into it, and so is not changed if that batch comes again.
+    remembers the last batch folded into it, and so is not changed if that batch comes again. Batch numbers
+    belong to a checkpoint, so a table must be fed from one checkpoint only.
     """
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:

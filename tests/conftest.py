@@ -1,12 +1,13 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
 
 import os
+from contextlib import ExitStack
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from clientela.session import build_session
+from clientela.session import build_session, tuned
 from clientela.sources.control import literal_table
 from clientela.sources.warehouse import Warehouse
 from tests.comparison import sql_tables
@@ -42,16 +43,8 @@ def warehouse(spark):
 @pytest.fixture
 def set_conf(spark):
     """Changes session settings until the test ends."""
-    usual = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            usual.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in usual.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(tuned(spark, settings))
 
 
 @pytest.fixture(scope="session")

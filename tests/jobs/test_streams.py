@@ -7,6 +7,7 @@ from clientela.plans.consent.jobs import consent_files
 from clientela.plans.consent.store import ConsentStore
 from clientela.plans.streams.loads import follow_consents, follow_payments, follow_terminals
 from clientela.sources.warehouse import Table
+from clientela.streaming.feeds import follow_feed
 from tests.comparison import rows
 from tests.jobs.consent_rows import (
     EVENTS_AFTER_THREE_FILES,
@@ -45,6 +46,14 @@ def test_consent_files_may_arrive_in_any_order_and_in_parts(spark, frame, wareho
     assert rows(store.events.read(), "conset_transaction_id") == EVENTS_AFTER_THREE_FILES
 
 
+def test_a_restart_reads_no_finished_file_again(spark, frame, tmp_path):
+    feed, loaded = consent_files(spark, str(tmp_path / "landing")), []
+    for days in ([2], [1, 3], []):
+        feed.deliver(frame([row for row in THREE_FILES if row[0].day in days], FEED_LAYOUT))
+        follow_feed(feed, lambda batch, dates: loaded.append((dates, batch.count())), str(tmp_path / "state"))
+    assert loaded == [([march(2)], 3), ([march(1), march(3)], 4)]
+
+
 def test_a_late_payment_counts_once_on_its_own_day_despite_a_crash(frame, warehouse, tmp_path, crashing):
     layout = "payment_date date, process_date date, payment_amount double, payment_tender_class string"
 

@@ -4,13 +4,15 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
+from clientela.models.best_products import best_products
 from clientela.models.classifiers import area_under_roc
 from clientela.models.clusters import cluster_by_mix
 from clientela.models.history import HISTORY_FEATURES, history_at_cutoffs, training_cutoffs
 from clientela.models.recommender import AlsSettings, SegmentRecommenders, hit_rates
-from tests.comparison import rows
+from tests.comparison import assert_same_rows, rows
 
 CUTOFF = date(2025, 11, 30)
 
@@ -40,6 +42,39 @@ def test_the_area_under_the_curve_equals_comparing_every_pair(frame):
     assert area_under_roc(examples.where("happened"), "happened") is None
 
 
+def test_pruned_search_finds_what_scoring_every_product_does(frame):
+    chance = np.random.default_rng(1)
+
+    def vectors(size):
+        return (chance.normal(size=(size, 6)) * chance.lognormal(sigma=1.5, size=(size, 1))).astype("float32")
+
+    segments = {
+        "long tail": (np.vstack([vectors(150), np.zeros((1, 6))]), vectors(400)),
+        "few products": (vectors(2), vectors(3)),
+        "disliked": (-abs(vectors(30)), abs(vectors(90))),
+    }
+    customers, products = (
+        frame(
+            [(name, *row) for name, sides in segments.items() for row in enumerate(sides[side].tolist())],
+            "segment string, number int, factors array<float>",
+        )
+        for side in (0, 1)
+    )
+    scores = {name: some.astype(float) @ others.astype(float).T for name, (some, others) in segments.items()}
+    found = best_products(customers, products, count=5, probes=8, block=32).collect()
+    assert len({(row.segment, row.customer_no, row.product_no) for row in found}) == len(found)
+    assert all(row.score == pytest.approx(scores[row.segment][row.customer_no, row.product_no]) for row in found)
+    assert_same_rows(
+        [(row.segment, row.customer_no, row.rec_rank, row.score) for row in found],
+        [
+            (name, customer, rank, score)
+            for name, matrix in scores.items()
+            for customer, own in enumerate(matrix.tolist())
+            for rank, score in enumerate(sorted(own, reverse=True)[:5], start=1)
+        ],
+    )
+
+
 def test_saved_recommenders_follow_each_customers_taste(spark, frame, tmp_path):
     chance = random.Random(2)
     tastes = {f"c{number}": "abc"[number % 3] for number in range(90)}

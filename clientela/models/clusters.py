@@ -51,4 +51,5 @@ def _describe(members: DataFrame, categories: Column) -> DataFrame:
     sums = cells.groupBy("cluster", "category").agg(*named(shares=F.sum("share"), size=F.count("*")))
     compared = with_totals(sums, ["category"], usual=F.sum("shares") / F.sum("size"))
     excess = F.col("shares") / F.col("size") - F.col("usual")
-    return compared.groupBy("cluster").agg(*named(cluster_interest=leader("category", excess), cluster_size=F.max("size")))
+    description = named(cluster_interest=leader("category", excess), cluster_size=F.max("size"))
+    return compared.groupBy("cluster").agg(*description)

@@ -16,6 +16,7 @@ PASSED, FAILED = "PASSED", "FAILED"
 
 
 def gate_status(failed: Column) -> Column:
+    """``FAILED`` where the condition holds, else ``PASSED``."""
     return F.when(failed, FAILED).otherwise(PASSED)
 
 

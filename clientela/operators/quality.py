@@ -56,6 +56,7 @@ class Rule:
 
     @property
     def threshold(self) -> float:
+        """The rule's own threshold, or else that of its criticality."""
         return THRESHOLDS[self.criticality] if self.threshold_pct is None else float(self.threshold_pct)
 
 
@@ -139,7 +140,7 @@ def score_rules(
 ) -> DataFrame:
     """One row per active rule and value of ``by``: counts, compliance and ``pass``, ``warn`` or ``fail``.
 
-    Compliance is rounded to hundredths before it is judged, unless ``strict``; an empty table complies.
+    Compliance is rounded to hundredths before it is graded, unless ``strict``; an empty table complies.
     All row rules share one scan, and every other rule reads only its own columns.
     """
     rules = [rule for rule in rules if rule.is_active]
@@ -155,8 +156,8 @@ def score_rules(
     criticality = map_values("rule_id", {rule.rule_id: rule.criticality for rule in rules}).cast("string")
     valid = F.greatest(F.col("total_records") - F.col("invalid_records"), F.lit(0))
     compliance = F.coalesce(rounded_percent(valid, "total_records"), F.lit(100)).cast("decimal(5,2)")
-    judged = F.coalesce(percent(valid, "total_records"), F.lit(100.0)) if strict else compliance
-    grades = [(judged >= threshold, "pass"), (judged + WARNING_MARGIN >= threshold, "warn")]
+    graded = F.coalesce(percent(valid, "total_records"), F.lit(100.0)) if strict else compliance
+    grades = [(graded >= threshold, "pass"), (graded + WARNING_MARGIN >= threshold, "warn")]
     return totals.withColumns(
         {
             "criticality": criticality,

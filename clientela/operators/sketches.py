@@ -35,7 +35,9 @@ def sketch_cube(
     return df.groupBy(*dimensions).agg(*totals, *sketches, *others)
 
 
-def roll_up(cube: DataFrame, grains: Sequence[Sequence[str]], sums: Sequence[str], distinct: Sequence[str]) -> DataFrame:
+def roll_up(
+    cube: DataFrame, grains: Sequence[Sequence[str]], sums: Sequence[str], distinct: Sequence[str]
+) -> DataFrame:
     """A coarser cube with the cells of each of the ``grains``; a dimension that one lacks is null there."""
     dimensions = dict.fromkeys(dimension for grain in grains for dimension in grain)
     sketches = [F.hll_union_agg(f"{name}_sketch").alias(f"{name}_sketch") for name in distinct]

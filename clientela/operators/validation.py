@@ -103,16 +103,12 @@ def flag_outliers(df: DataFrame, measure: str, within: Sequence[str] = (), facto
     return with_totals(df, within, _sum=F.sum(value), _count=F.count(value)).select(*df.columns, *verdicts)
 
 
-def reconcile(expected: DataFrame, actual: DataFrame, keys: Sequence[str], due: str, found: str) -> DataFrame:
-    """Compare column ``due`` of one table of totals with ``found`` of another, for the keys of either.
-
-    ``difference`` and ``status`` are null for a key that only one of them has.
-    """
+def reconcile(df: DataFrame, due: str, found: str) -> DataFrame:
+    """Add the ``difference`` between two totals that should agree, and its ``status``; null if one is missing."""
     difference = F.col(found) - F.col(due)
     gap_pct, size = F.abs(difference) * 100, F.abs(due)
     status = F.when(difference.isNotNull(), grade(gap_pct > size * AGREEMENT_PCT, gap_pct > size * WARNING_PCT))
-    both = expected.join(actual, list(keys), "full")
-    return both.withColumns({"difference": difference.cast(MONEY), "status": status})
+    return df.withColumns({"difference": difference.cast(MONEY), "status": status})
 
 
 def missing_days(df: DataFrame, member: str, day: str, expected_members: Sequence[str] = ()) -> DataFrame:

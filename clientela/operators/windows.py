@@ -38,6 +38,7 @@ class Windows:
 
     @property
     def widest(self) -> Period:
+        """The longest window, which contains all the others."""
         return Period.trailing(self.month, max(self.lengths))
 
 

@@ -12,16 +12,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.business import (
-    CARD,
-    DIGITAL,
-    IN_STORE,
-    OTHER_TENDER,
-    PHARMACIES,
-    REPORT_MONTH,
-    RETAIL_GROUPS,
-    TENDERS,
-)
+from clientela.business import CARD, DIGITAL, IN_STORE, OTHER_TENDER, PHARMACIES, REPORT_MONTH, RETAIL_GROUPS, TENDERS
 from clientela.functions import ColumnOrName, as_column, named
 from clientela.functions.dates import Period
 from clientela.functions.labels import map_values, slug
@@ -33,6 +24,7 @@ from clientela.operators.windows import METRIC_DEFAULTS, Spend, Windows, rolling
 from clientela.plans.attributes.categories import labelled_products
 from clientela.plans.attributes.shopping import LINE_SPEND
 from clientela.plans.inputs import PRODUCT, Inputs, company_group
+from clientela.session import side_by_side
 from clientela.sources.control import distinct_values
 from clientela.sources.warehouse import Table, Warehouse
 from clientela.sources.workspace import materialize
@@ -126,11 +118,12 @@ def wallet_attributes(inputs: Inputs, customers: DataFrame, windows: Windows) ->
     return rolling_features(payments, customers, spend, windows, member_of, _metrics(headline, by_business))
 
 
-FAMILIES = (
-    ("retail_attributes", "ticket_lines", retail_attributes),
-    ("card_attributes", "terminal_snapshots", card_attributes),
-    ("wallet_attributes", "ticket_payments", wallet_attributes),
-)
+# Each attribute table, with the raw table that it describes and the function that builds it.
+FAMILIES = {
+    "retail_attributes": ("ticket_lines", retail_attributes),
+    "card_attributes": ("terminal_snapshots", card_attributes),
+    "wallet_attributes": ("ticket_payments", wallet_attributes),
+}
 
 
 def store_month(table: Table, attributes: DataFrame, month: date) -> DataFrame:
@@ -151,11 +144,14 @@ def attribute_families_full_width(
     inputs, warehouse, windows = Inputs(spark, data_dir), Warehouse.open(spark, database), Windows(month)
     kinds = (inputs.retail_lines, inputs.terminal_payments, inputs.payments)
     customers = materialize(union_all(kind(windows.widest).select("id") for kind in kinds).dropna().distinct())
-    stored = []
-    for name, source, build in FAMILIES:
+
+    def store(name: str) -> DataFrame:
+        source, build = FAMILIES[name]
         table = warehouse.table(name, partition_by=["process_date"], rebalance=False)
         attributes = with_audit(build(inputs, customers, windows), source)
-        stored.append(store_month(table, attributes, month).drop("process_date", *AUDIT_COLUMNS))
+        return store_month(table, attributes, month).drop("process_date", *AUDIT_COLUMNS)
+
+    stored = side_by_side(spark, store, FAMILIES)
     return join_snapshots(customers.select(F.lit(month).alias("process_date"), "id"), stored)
 
 

@@ -1,10 +1,6 @@
 """Segments, contacts and campaign audiences."""
 
-from clientela.plans.audiences.campaigns import (
-    both_categories_cohort,
-    campaign_audience,
-    card_cross_sell_cohort,
-)
+from clientela.plans.audiences.campaigns import both_categories_cohort, campaign_audience, card_cross_sell_cohort
 from clientela.plans.audiences.contacts import best_contact, contact_coverage
 from clientela.plans.audiences.segments import (
     cross_shopping,

@@ -66,7 +66,7 @@ def current_identities(identity: DataFrame, wanted: DataFrame) -> DataFrame:
 def classify(feed: DataFrame, identity: DataFrame) -> DataFrame:
     """The newest version of each event in each file, with its ``id``, ``outcome`` and count of ``versions``.
 
-    Company and date are judged only after deduplication: an older version never stands in for a newer
+    Company and date are checked only after deduplication: an older version never stands in for a newer
     one that is out of scope.
     """
     rows = feed.select("file_date", *(empty_to_null(field).alias(field) for field in CONSENT_FIELDS))
@@ -122,6 +122,7 @@ def from_last_file(events: DataFrame) -> DataFrame:
 
 
 def is_grant() -> Column:
+    """The event grants the purpose that lets the whole group use the person's data."""
     return (F.col("conset_id") == GROUP_PURPOSE) & (F.col("consent_type") == GRANTED)
 
 

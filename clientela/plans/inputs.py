@@ -49,6 +49,7 @@ class Inputs:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """A raw table, untouched."""
         return read_table(self.spark, self.folder, name)
 
     def _dated(self, name: str, date_column: str, period: Period | None) -> DataFrame:

@@ -19,11 +19,12 @@ PLACE_DETAILS = ("place_name", "segment", "status", "region", "district", "mall"
 
 
 def product_master(warehouse: Warehouse) -> Table:
+    """The versions of products. Only their start is stored; ``with_validity`` derives their end."""
     return warehouse.table("product_master", partition_by=["start_date"], cluster_by=PRODUCT)
 
 
 def place_master(warehouse: Warehouse) -> Table:
-    """Partitioned by a date that never changes, so that a merge moves no place between partitions."""
+    """The places, partitioned by a date that never changes so that a merge moves none between partitions."""
     return warehouse.table("place_master", partition_by=["first_date"], cluster_by=PLACE)
 
 

@@ -44,7 +44,7 @@ def churn_scores(
     month: date = REPORT_MONTH,
     min_auc: float = 0.78,
 ) -> DataFrame:
-    """Train the churn model on earlier cutoffs, score the customers active on ``score_date``, and judge it.
+    """Train the churn model on earlier cutoffs, score the customers active on ``score_date``, and evaluate it.
 
     The scores come from the model as it was saved, and are stored either way. The model is entered in
     ``model_registry`` only if its area under the ROC curve on what then happened exceeds ``min_auc``.

@@ -11,11 +11,11 @@ from clientela.functions import named
 from clientela.functions.numbers import holds, ratio
 from clientela.models.classifiers import fit_logistic, save_version, with_score
 from clientela.models.history import HISTORY_FEATURES, YEAR_DAYS, history_at_cutoffs, training_cutoffs
-from clientela.models.parallel import side_by_side
 from clientela.operators.joins import lookup
 from clientela.operators.rows import with_suffix
 from clientela.operators.segments import prioritize_scores
 from clientela.plans.inputs import PRODUCT, Inputs
+from clientela.session import side_by_side
 from clientela.sources.workspace import Staging, materialize, new_folder
 
 HORIZON_DAYS = (7, 30, 90)
@@ -42,7 +42,8 @@ def propensity_examples(inputs: Inputs, staging: Staging, cutoffs: list[date]) -
         *named(divisions=F.collect_list(F.struct("division", "buyers")), most_buyers=F.max("buyers"))
     )
     candidates = lookup(with_suffix(customers, "_store", ["id", "cutoff"]), on_sale, ["cutoff"], "inner")
-    candidates = candidates.select("*", F.inline("divisions")).withColumn("division_reach", ratio("buyers", "most_buyers"))
+    candidates = candidates.select("*", F.inline("divisions"))
+    candidates = candidates.withColumn("division_reach", ratio("buyers", "most_buyers"))
     examples = candidates.join(in_division, ["id", "division", "cutoff"], "left").fillna(YEAR_DAYS, "recency")
     return examples.select("id", "division", "cutoff", *FEATURES, "days_to_next")
 

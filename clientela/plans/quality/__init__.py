@@ -14,7 +14,11 @@ from clientela.plans.quality.profiles import (
     profile_sample_days,
     profile_volume,
 )
-from clientela.plans.quality.results import payment_reconciliation, sales_result_validation
+from clientela.plans.quality.results import (
+    payment_reconciliation,
+    regional_total_reconciliation,
+    sales_result_validation,
+)
 
 __all__ = [
     "buyer_identity_coverage",
@@ -27,6 +31,7 @@ __all__ = [
     "profile_numeric",
     "profile_sample_days",
     "profile_volume",
+    "regional_total_reconciliation",
     "sales_result_validation",
     "ticket_rule_scores",
 ]

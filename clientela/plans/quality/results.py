@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.business import FIRST_MONTH, RETAIL_COMPANIES, RUN_DATE
+from clientela.business import FIRST_MONTH, IN_STORE, RETAIL_COMPANIES, RUN_DATE
 from clientela.functions import named
 from clientela.functions.dates import Period, months_apart, shift_month
 from clientela.functions.labels import first_that_holds
-from clientela.functions.numbers import total
+from clientela.functions.numbers import or_zero, total
 from clientela.operators import validation
 from clientela.plans.inputs import PLACE, TICKET, Inputs
 from clientela.sources.workspace import materialize
@@ -43,5 +43,16 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = inputs.lines().dropna(subset=TICKET).groupBy(*TICKET).agg(total("net").alias("lines_amount"))
     paid = inputs.payments().dropna(subset=TICKET).groupBy(*TICKET).agg(total("paid").alias("paid_amount"))
     one_sided = [(F.isnull("paid_amount"), "NO_PAYMENT"), (F.isnull("lines_amount"), "NO_LINES")]
-    compared = validation.reconcile(sold, paid, TICKET, "lines_amount", "paid_amount")
+    compared = validation.reconcile(sold.join(paid, list(TICKET), "full"), "lines_amount", "paid_amount")
     return compared.withColumn("status", first_that_holds(one_sided, F.col("status")))
+
+
+def regional_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each company's regions add up to its monthly store sales, which they do not if stores lack one."""
+    inputs, keys = Inputs(spark, data_dir), ["month_start", "company_id"]
+    in_store = inputs.lines().where(F.col("channel_class") == IN_STORE)
+    stores = in_store.groupBy("month_start", *PLACE).agg(total("net").alias("amount"))
+    regional_amount = or_zero(total("amount", F.isnotnull("region")))
+    totals = inputs.with_places(stores, "region").groupBy(keys)
+    totals = totals.agg(*named(amount=total("amount"), regional_amount=regional_amount))
+    return validation.reconcile(totals, "amount", "regional_amount")

@@ -10,7 +10,6 @@ from clientela.functions import named
 from clientela.functions.dates import ONE_DAY
 from clientela.operators.graph import both_directions, connected_components, degrees, unordered_pairs
 from clientela.operators.joins import lookup
-from clientela.operators.rows import keep_latest
 from clientela.plans.inputs import Inputs
 from clientela.sources.tables import read_table
 

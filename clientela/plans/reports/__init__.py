@@ -9,9 +9,10 @@ from clientela.plans.reports.payments import (
     split_payments,
     top_merchants,
 )
-from clientela.plans.reports.periods import adaptive_year_on_year, period_change, period_totals
+from clientela.plans.reports.periods import adaptive_year_on_year, period_change, period_totals, store_top_movers
 from clientela.plans.reports.sales import (
     brand_ranking,
+    daily_sales_summary,
     geo_level_sales,
     hourly_sales_summary,
     monthly_sales_report,
@@ -26,6 +27,7 @@ __all__ = [
     "campaign_performance",
     "coupon_label_match",
     "coupon_top_movers",
+    "daily_sales_summary",
     "employer_name_match",
     "geo_level_sales",
     "hourly_sales_summary",
@@ -39,6 +41,7 @@ __all__ = [
     "sketch_period_counts",
     "split_payments",
     "store_monthly_series",
+    "store_top_movers",
     "top_merchants",
     "weekly_subtotals",
 ]

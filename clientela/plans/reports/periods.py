@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clientela.functions import named
+from clientela.functions.numbers import MONEY, or_zero
 from clientela.operators.periods import latest_month_change, standard_periods, year_on_year
-from clientela.plans.inputs import Inputs
+from clientela.operators.ranking import top_k_per_group
+from clientela.plans.inputs import PLACE, Inputs
 
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +18,18 @@ def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.withColumn("sales_rank", F.when(F.isnotnull("amount"), rank))
 
 
+def store_top_movers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """List each company's stores whose sales moved most, either way, in the last closed month.
+
+    A month without sales counts as 0 here, so that a store that opened or closed shows up.
+    """
+    stores = latest_month_change(Inputs(spark, data_dir).lines(), PLACE, "transaction_date", "net")
+    now, before = or_zero("amount"), or_zero("amount_prev_month")
+    figures = named(amount=now, amount_prev_month=before, change=(now - before).cast(MONEY))
+    moves = stores.select(*PLACE, "anchor_month", *figures).where(F.isnotnull("place_id") & (F.col("change") != 0))
+    return top_k_per_group(moves, ["company_id"], [F.abs("change").desc(), "place_id"], top, "mover_rank")
+
+
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each company's store and digital sales for the standard reporting periods."""
     lines = Inputs(spark, data_dir).lines()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientela.business import CAPITAL_REGIONS, DIGITAL, REPORT_MONTH, UNDEFINED
-from clientela.functions import named
+from clientela.functions import ColumnOrName, named
 from clientela.functions.dates import Period, shift_month, week_start
 from clientela.functions.labels import clean_label
 from clientela.functions.numbers import or_zero, percent, ratio, total
@@ -47,10 +47,9 @@ def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.groupBy(keys).agg(*report)
 
 
-def hourly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize sales without returns by company, month and hour of day; unreadable times have a null hour."""
-    sales = Inputs(spark, data_dir).lines().where("is_sale")
-    summary = sales.groupBy("company_id", "month_start", F.hour("sold_at").alias("hour_of_day")).agg(
+def sales_summary(lines: DataFrame, *grain: ColumnOrName) -> DataFrame:
+    """Tickets, customers, net amount, discount and average ticket of the sales, by company and any grain."""
+    summary = lines.where("is_sale").groupBy("company_id", *grain).agg(
         F.count_distinct("transaction_id").alias("tickets"),
         F.count_distinct("id").alias("customers"),
         total("net").alias("amount"),
@@ -59,6 +58,16 @@ def hourly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumn("avg_ticket", ratio("amount", "tickets"))
 
 
+def hourly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize sales without returns by company, month and hour of day; unreadable times have a null hour."""
+    return sales_summary(Inputs(spark, data_dir).lines(), "month_start", F.hour("sold_at").alias("hour_of_day"))
+
+
+def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize sales without returns by company, day and channel."""
+    return sales_summary(Inputs(spark, data_dir).lines(), "transaction_date", "channel_class")
+
+
 def _tickets_by_region(inputs: Inputs, lines: DataFrame, period: str, amount: str) -> DataFrame:
     """Lines reduced to tickets before a report repeats each row once per level and distinct count."""
     tickets = lines.groupBy(period, *PLACE, "id", "ticket").agg(total(amount).alias("amount"))

@@ -1,10 +1,16 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""Starting a Spark session, tuning it for one step, and sharing it between independent steps."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     # Adaptive execution sizes partitions, splits hot keys and broadcasts only sides it has measured.
     "spark.sql.adaptive.enabled": "true",
@@ -33,3 +39,15 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in usual.items():
             spark.conf.set(name, value)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """The result of ``work`` for each item, with several running at once.
+
+    It suits independent steps that are each a chain of short Spark jobs, and so leave a cluster half idle.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in pending]

@@ -41,6 +41,7 @@ class Feed:
 
     @property
     def schema(self) -> StructType:
+        """The fields, all as text."""
         return StructType([StructField(field, StringType()) for field in self.fields])
 
     def delivered_dates(self) -> list[date]:
@@ -49,10 +50,11 @@ class Feed:
         return sorted(filter(self.has_file, (date.fromisoformat(folder.getName()) for folder in folders)))
 
     def has_file(self, day: date) -> bool:
+        """Whether any part of the day has been delivered."""
         return next(self._matches(self._pattern(f"{day:%Y%m%d}")), None) is not None
 
     def read(self, days: Collection[date]) -> DataFrame:
-        """The rows of those days' files. A day without a file has no rows, and is for the caller to judge."""
+        """The rows of those days' files. A day without a file simply has no rows."""
         patterns = [self._pattern(f"{day:%Y%m%d}") for day in sorted(set(days)) if self.has_file(day)]
         if not patterns:
             nothing = literal_table(self.spark, [], self.schema)

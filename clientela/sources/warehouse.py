@@ -53,6 +53,7 @@ class Table:
     rebalance: bool = True
 
     def exists(self) -> bool:
+        """Whether the catalog has the table yet."""
         return self.spark.catalog.tableExists(self.name)
 
     def ensure(self, schema: StructType) -> Self:
@@ -127,7 +128,7 @@ class Table:
         df = df.observe(observation, *measures)
         if self.cluster_by:
             df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        with tuned(self.spark, _MANY_WRITERS if self.partition_by else {}):
+        with tuned(df.sparkSession, _MANY_WRITERS if self.rebalance and self.partition_by else {}):
             save(df.write)
         return Written(observation.get["rows"], frozenset(map(tuple, observation.get.get("partitions", ()))))
 

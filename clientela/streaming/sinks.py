@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clientela.functions import named
 from clientela.functions.numbers import holds
 from clientela.operators.merges import merge_partitions, upsert
+from clientela.session import tuned
 from clientela.sources.warehouse import Table
 from clientela.sources.workspace import Staging
 
@@ -27,12 +28,16 @@ def drain(
         query.stop()
 
 
-def keep_totals(totals: DataFrame, table: Table, keys: Sequence[str], checkpoint: str) -> None:
+def keep_totals(
+    totals: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, state_partitions: int = 8
+) -> None:
     """Store a streaming aggregate whose keys are few enough to live in Spark's state store.
 
-    A batch holds the full new totals of the keys that changed, so writing it twice does no harm.
+    A batch holds the full new totals of the keys that changed, so writing it twice does no harm. Rows are
+    summed before they reach the state, which therefore needs few partitions however large the input is.
     """
-    drain(totals, lambda changed, _: upsert(table, changed, keys), checkpoint, mode="update")
+    with tuned(table.spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        drain(totals, lambda changed, _: upsert(table, changed, keys), checkpoint, mode="update")
 
 
 def fold_batch(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str], **folds: Column) -> None:

@@ -1,4 +1,4 @@
-"""The prediction jobs on the sample tables, judged on purchases that they did not learn from."""
+"""The prediction jobs on the sample tables, measured on purchases that they did not learn from."""
 
 from collections import Counter, defaultdict
 
@@ -58,10 +58,11 @@ def test_recommendations_beat_chance(spark, folder, query, warehouse, tmp_path):
             hits_by_chance += 1 - (1 - len(later[customer] & catalog[segment]) / len(catalog[segment])) ** 10
     assert hits.total() >= 2 * hits_by_chance
 
+    rates = {segment: hits[segment] / count for segment, count in tested.items()}
     assert_same_rows(
         [(row.segment, row.products, row.interactions, row.test_customers, row.hit_rate) for row in metrics],
         [
-            (segment, len(catalog[segment]), count, tested[segment], hits[segment] / tested[segment] if tested[segment] else None)
+            (segment, len(catalog[segment]), count, tested[segment], rates.get(segment))
             for segment, count in Counter(row[0] for row in interactions).items()
         ],
     )

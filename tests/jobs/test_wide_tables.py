@@ -54,7 +54,7 @@ def spend(sql):
     """The day, ticket and amount of every row, by customer and slice."""
     found = defaultdict(list)
     for customer, day, ticket, amount, labels in sql.sql(with_shared_terms(MEMBERSHIPS)).fetchall():
-        plain = (re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", label)) for label in filter(None, labels))
+        plain = (re.sub(r"[\u0300-\u036f]", "", unicodedata.normalize("NFD", label)) for label in filter(None, labels))
         for name in {"_".join(re.findall("[a-z0-9]+", label.lower())) for label in plain}:
             found[customer, name].append((day, ticket, amount))
     return dict(found)

@@ -79,7 +79,9 @@ def test_saved_recommenders_follow_each_customers_taste(spark, frame, tmp_path):
     chance = random.Random(2)
     tastes = {f"c{number}": "abc"[number % 3] for number in range(90)}
     interactions = [
-        ("big/ñ", customer, f"{taste}{item}", 1) for customer, taste in tastes.items() for item in chance.sample(range(12), 6)
+        ("big/ñ", customer, f"{taste}{item}", 1)
+        for customer, taste in tastes.items()
+        for item in chance.sample(range(12), 6)
     ]
     interactions += [("small", "loner", "a0", 2), ("small", "loner", "z", 1)]
     sizes = SegmentRecommenders(spark, str(tmp_path), CUTOFF).train(

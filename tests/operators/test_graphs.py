@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from clientela.functions import named
 from clientela.operators.encounters import repeat_encounters
 from clientela.operators.graph import connected_components, impact, reachable
 from tests.comparison import assert_same_rows, rows
@@ -97,10 +98,8 @@ def test_encounters_equal_comparing_every_pair(frame, min_days):
 
 def test_a_huge_crowd_is_not_paired_off(spark):
     """Pairing the 40,000 people who meet on two days would give 800 million rows for each."""
-    third_store = F.floor(F.col("id") / 2) + 1
-    slots = [F.struct(store.alias("store"), F.lit(date(2026, 1, day)).alias("day")) for day, store in enumerate(
-        [F.lit(0), F.lit(0), third_store], start=1
-    )]
+    store_by_day = {1: F.lit(0), 2: F.lit(0), 3: F.floor(F.col("id") / 2) + 1}
+    slots = [F.struct(*named(store=store, day=F.lit(date(2026, 1, day)))) for day, store in store_by_day.items()]
     visits = spark.range(40_000).select("id", F.inline(F.array(*slots)), F.lit(9).alias("hour"))
     pairs = repeat_encounters(visits, "id", ["store"], "day", "hour")
     assert rows(pairs.groupBy("shared_slots", "shared_places").count()) == [(3, 2, 20_000)]

@@ -48,9 +48,8 @@ def test_match_labels_finds_the_nearest_code(frame, max_edits):
             at = chance.randint(0, len(code))
             code = code[:at] + chance.choice(["", *alphabet]) + code[at + chance.randint(0, 1) :]
         texts.add(code)
-    catalog = [(code, label) for code in codes for label in ("z", "y", None)]
-
-    matched = match_labels(frame(zip(texts), "text string"), frame(catalog, "code string, label string"), "text", max_edits)
+    catalog = frame([(code, label) for code in codes for label in ("z", "y", None)], "code string, label string")
+    matched = match_labels(frame(zip(texts), "text string"), catalog, "text", max_edits)
 
     def nearest(text):
         distance, code = min((edit_distance(text, code), code) for code in codes)

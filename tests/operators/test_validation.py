@@ -63,9 +63,6 @@ def test_totals_reconcile_exactly_at_their_limits(frame):
         ("0", "0", "PASS"),
         ("0", "0.01", "FAIL"),
     ]
-    due, found = (
-        frame([(key, Decimal(case[side])) for key, case in enumerate(cases)], f"key int, {name} decimal(18,2)")
-        for side, name in enumerate(("due", "found"))
-    )
-    compared = validation.reconcile(due, found, ["key"], "due", "found")
+    totals = [(key, Decimal(due), Decimal(found)) for key, (due, found, _) in enumerate(cases)]
+    compared = validation.reconcile(frame(totals, "key int, due decimal(18,2), found decimal(18,2)"), "due", "found")
     assert rows(compared, "key", "status") == [(key, case[2]) for key, case in enumerate(cases)]

@@ -23,7 +23,7 @@ def put_file(root, path, text):
 
 def test_any_text_survives_the_round_trip(feed, frame):
     # Made-up text from the characters that trouble delimited files.
-    chance, alphabet = random.Random(1), ' \t\r\n"|\\#0ñ😀﻿'
+    chance, alphabet = random.Random(1), ' \t\r\n"|\\#0ñ😀\ufeff'
     texts = ["".join(chance.choices(alphabet, k=chance.randrange(6))) for _ in range(2000)]
     written = [(MONDAY, a, b) for a, b in zip(texts[::2], texts[1::2], strict=True)]
     written += [(TUESDAY, None, None), (TUESDAY, None, None), (TUESDAY, "007", "x" * 100_000)]

@@ -5,11 +5,14 @@ import inspect
 import json
 import logging
 import sys
+import traceback
 from collections.abc import Sequence
 from dataclasses import is_dataclass
 from datetime import date
 from typing import get_args
 
+from pyspark.sql import SparkSession
+
 from clientela.functions.dates import require_month
 from clientela.plans.catalog import AREAS, JOBS, Job
 from clientela.plans.consent.jobs import FILE_NAME, consent_files
@@ -56,6 +59,11 @@ def _read_value(text: str, annotation: type) -> object:
     return annotation(**json.loads(text)) if is_dataclass(annotation) else json.loads(text)
 
 
+def _session(master: str | None, database: str | None) -> SparkSession:
+    """A named database must outlast the process, so it is kept in the metastore."""
+    return build_session(master, {"spark.sql.catalogImplementation": "hive"} if database else None)
+
+
 def _list_jobs(_: argparse.Namespace) -> int:
     for area in AREAS:
         print(f"\n{area.__doc__}")
@@ -71,7 +79,7 @@ def _run_job(arguments: argparse.Namespace) -> int:
     except ValueError as error:
         print(error, file=sys.stderr)
         return 2
-    result = job(build_session(arguments.master), arguments.data, **settings)
+    result = job(_session(arguments.master, settings.get("database")), arguments.data, **settings)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -85,7 +93,7 @@ def _run_consent(arguments: argparse.Namespace) -> int:
     except ValueError as error:
         print(error, file=sys.stderr)
         return 2
-    spark = build_session(arguments.master)
+    spark = _session(arguments.master, arguments.database)
     job = ConsentRun(
         consent_files(spark, arguments.feed, arguments.file_name),
         read_table(spark, arguments.data, "party_identity"),
@@ -94,6 +102,8 @@ def _run_consent(arguments: argparse.Namespace) -> int:
     try:
         job.run(dates, arguments.attempt)
     except RunStoppedError as stop:
+        if stop.__cause__:
+            traceback.print_exception(stop.__cause__)
         print(stop, file=sys.stderr)
         return 1
     return 0

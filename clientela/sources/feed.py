@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clientela.sources.control import literal_table
+from clientela.sources.tables import ANY_FILE_AGE
 from clientela.sources.workspace import Staging, hadoop_path
 
 # Quotes are escaped by doubling them, so a backslash is an ordinary character; spaces are data.
@@ -55,19 +56,17 @@ class Feed:
 
     def read(self, days: Collection[date]) -> DataFrame:
         """The rows of those days' files. A day without a file simply has no rows."""
-        patterns = [self._pattern(f"{day:%Y%m%d}") for day in sorted(set(days)) if self.has_file(day)]
-        if not patterns:
-            nothing = literal_table(self.spark, [], self.schema)
-            file_date, file_path = F.lit(None).cast("date"), F.lit(None).cast("string")
-            return nothing.select(file_date.alias("file_date"), "*", file_path.alias("file_path"))
-        return _with_file(self.spark.read.csv(patterns, self.schema, lineSep=self.line_end, **_READ_OPTIONS))
+        folders = [f"{self.root}/{day:%Y%m%d}" for day in sorted(set(days)) if self.has_file(day)]
+        if not folders:
+            fields = ", ".join(f"{field} string" for field in self.fields)
+            return literal_table(self.spark, [], f"file_date date, {fields}, file_path string")
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{self.name}_{_ANY_DAY}.txt.gz")
+        return _with_file(reader.csv(folders, self.schema, lineSep=self.line_end, **_READ_OPTIONS))
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The feed as a stream of whole files, in order of arrival and however old they are."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        rows = reader.csv(self._pattern(_ANY_DAY), self.schema, lineSep=self.line_end, **_READ_OPTIONS)
-        named_for_its_folder = F.col("file_path").rlike(r"/([0-9]{8})/[^/]+/[^/]+_\1\.txt\.gz\z")
-        return _with_file(rows).where(named_for_its_folder)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return _with_file(reader.csv(self._pattern(_ANY_DAY), self.schema, lineSep=self.line_end, **_READ_OPTIONS))
 
     def deliver(self, rows: DataFrame, rows_per_file: int = 1_000_000) -> None:
         """Write rows that have ``file_date`` and the feed's fields as new files; existing files stay.
@@ -99,5 +98,7 @@ class Feed:
 
 
 def _with_file(rows: DataFrame) -> DataFrame:
-    day = F.regexp_extract("_metadata.file_name", r"_([0-9]{8})\.txt\.gz\z", 1)
-    return rows.select(F.to_date(day, "yyyyMMdd").alias("file_date"), "*", "_metadata.file_path")
+    """Add the file's date and path. A file that lies in another day's folder is not opened."""
+    in_place = F.col("_metadata.file_path").rlike(r"/([0-9]{8})/[^/]+/[^/]+_\1\.txt\.gz\z")
+    day = F.to_date(F.substring("_metadata.file_name", -len("yyyyMMdd.txt.gz"), len("yyyyMMdd")), "yyyyMMdd")
+    return rows.where(in_place).select(day.alias("file_date"), "*", "_metadata.file_path")

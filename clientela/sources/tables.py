@@ -6,6 +6,9 @@ saves reading footers, and keeps codes such as ``000`` as text when they are par
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a file stream skips files over a week older than its newest, which would lose late deliveries.
+ANY_FILE_AGE = "36500d"
+
 SCHEMAS = {
     "consent_feed": """
         file_date date, process_date string, company_id string, company_name string, business_unit_id string,
@@ -76,5 +79,6 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, landing: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A raw table's Parquet files as they arrive anywhere under ``landing``, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(landing, recursiveFileLookup=True)

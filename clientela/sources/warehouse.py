@@ -165,7 +165,8 @@ class Warehouse:
     def open(cls, spark: SparkSession, database: str | None = None) -> Self:
         """Open the database, creating it if absent.
 
-        Without a name it is a new, empty one in the shared folder, so a trial run disturbs nothing.
+        Later sessions find its tables only if they share a metastore with this one. Without a name it
+        is a new, empty database in the shared folder, so a trial run disturbs nothing.
         """
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the daily consent load over real files."""
+"""The command line: list the jobs, run one, or run the daily and streaming loads over delivered files."""
 
 import argparse
 import inspect
@@ -17,6 +17,8 @@ from clientela.functions.dates import require_month
 from clientela.plans.catalog import AREAS, JOBS, Job
 from clientela.plans.consent.jobs import FILE_NAME, consent_files
 from clientela.plans.consent.run import ConsentRun, RunStoppedError, choose_dates
+from clientela.plans.consent.store import ConsentStore
+from clientela.plans.streams.loads import follow_consents, follow_payments, follow_terminals
 from clientela.session import build_session
 from clientela.sources.tables import read_table
 from clientela.sources.warehouse import Warehouse
@@ -24,6 +26,8 @@ from clientela.sources.warehouse import Warehouse
 # Anything on a command line shows in the process list, so keys can only be passed from Python.
 _NOT_SETTABLE = ("spark", "data_dir", "keys")
 
+_FOLLOWED_TABLES = {"payments": follow_payments, "terminals": follow_terminals}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
@@ -95,7 +99,7 @@ def _run_consent(arguments: argparse.Namespace) -> int:
         return 2
     spark = _session(arguments.master, arguments.database)
     job = ConsentRun(
-        consent_files(spark, arguments.feed, arguments.file_name),
+        consent_files(spark, arguments.landing, arguments.file_name),
         read_table(spark, arguments.data, "party_identity"),
         Warehouse.open(spark, arguments.database),
     )
@@ -109,6 +113,18 @@ def _run_consent(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _follow(arguments: argparse.Namespace) -> int:
+    spark = _session(arguments.master, arguments.database)
+    warehouse = Warehouse.open(spark, arguments.database)
+    if arguments.source == "consents":
+        feed = consent_files(spark, arguments.landing, arguments.file_name)
+        identity = read_table(spark, arguments.data, "party_identity")
+        follow_consents(feed, identity, ConsentStore(warehouse), arguments.checkpoint)
+    else:
+        _FOLLOWED_TABLES[arguments.source](arguments.landing, warehouse, arguments.checkpoint)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clientela", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -124,10 +140,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result as Parquet; without it, a preview is shown")
     run.set_defaults(command=_run_job)
 
-    consent = commands.add_parser("consent", parents=[on_spark], help="load the daily consent files")
-    consent.add_argument("--feed", required=True, help="folder that holds the dated folders of files")
-    consent.add_argument("--file-name", default=FILE_NAME, help="the files' name before their date")
-    consent.add_argument("--database", required=True, help="database of the consent tables")
+    on_files = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    on_files.add_argument("--landing", required=True, help="folder to which the files are delivered")
+    on_files.add_argument("--file-name", default=FILE_NAME, help="the consent files' name before their date")
+    on_files.add_argument("--database", required=True, help="database of the loaded tables")
+
+    follow = commands.add_parser("follow", parents=[on_files], help="load whatever files have newly arrived")
+    follow.add_argument("source", choices=["consents", *_FOLLOWED_TABLES])
+    follow.add_argument("--checkpoint", required=True, help="folder in which the load records its progress")
+    follow.set_defaults(command=_follow)
+
+    consent = commands.add_parser("consent", parents=[on_files], help="run the daily consent job")
     consent.add_argument("--date", type=date.fromisoformat, help="the one run date; by default today")
     consent.add_argument("--start", type=date.fromisoformat, help="first run date of a range")
     consent.add_argument("--end", type=date.fromisoformat, help="last run date of a range")

@@ -1,16 +1,18 @@
 """Customer measures over trailing windows of whole calendar months."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.business import WINDOWS
 from clientela.functions import named
-from clientela.functions.dates import Period, month_end
-from clientela.functions.numbers import flag, or_zero, ratio, total
+from clientela.functions.dates import Period
+from clientela.functions.numbers import MONEY, flag, or_zero, ratio, total
 
 # What each metric is for a customer who bought nothing: totals are 0, and statistics do not exist.
 METRIC_DEFAULTS = {
@@ -25,6 +27,9 @@ METRIC_DEFAULTS = {
     "recency": None,
 }
 
+# The bits of a 64-bit number, without its sign.
+_DAYS_PER_WORD = 63
+
 # Given the condition that a row lies in a window, and the window's length, the named aggregates for it.
 Measures = Callable[[Column, int], Mapping[str, Column]]
 
@@ -41,6 +46,10 @@ class Windows:
         """The longest window, which contains all the others."""
         return Period.trailing(self.month, max(self.lengths))
 
+    def days_by_length(self) -> dict[int, int]:
+        """How many days each window has."""
+        return {length: len(Period.trailing(self.month, length).days()) for length in self.lengths}
+
 
 @dataclass(frozen=True)
 class Spend:
@@ -51,39 +60,32 @@ class Spend:
     amount: str
 
 
-def per_window(
-    df: DataFrame, keys: Sequence[str], day: str, windows: Windows, measures: Measures
-) -> DataFrame:
+def per_window(df: DataFrame, keys: Sequence[str], day: str, windows: Windows, measures: Measures) -> DataFrame:
     """The measures for each key and ``window_months`` that has rows, from a single aggregation."""
-    return _one_row_each(_side_by_side(df, keys, day, windows, measures), keys)
-
-
-def _side_by_side(
-    df: DataFrame, keys: Sequence[str], day: str, windows: Windows, measures: Measures
-) -> DataFrame:
-    """One row per key, with the measures of all its windows in the array ``_windows``."""
     results = []
     for length in windows.lengths:
         inside = F.col(day) >= Period.trailing(windows.month, length).start
-        fields = named(window_months=F.lit(length), _any=F.bool_or(inside), **measures(inside, length))
-        results.append(F.struct(*fields))
-    return df.where(windows.widest.contains(day)).groupBy(*keys).agg(F.array(*results).alias("_windows"))
+        results.append(_window(length, F.bool_or(inside), measures(inside, length)))
+    recent = df.where(windows.widest.contains(day))
+    return _one_row_each(recent.groupBy(*keys).agg(F.array(*results).alias("_windows")), keys)
+
+
+def _window(length: int, has_rows: Column, measures: Mapping[str, Column]) -> Column:
+    return F.struct(*named(window_months=F.lit(length), _has_rows=has_rows, **measures))
 
 
 def _one_row_each(side_by_side: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return side_by_side.select(*keys, F.inline("_windows")).where("_any").drop("_any")
+    return side_by_side.select(*keys, F.inline("_windows")).where("_has_rows").drop("_has_rows")
 
 
-def last_seen(
-    df: DataFrame, keys: Sequence[str], day: str, values: Sequence[str], **sums: Column
-) -> DataFrame:
+def last_seen(df: DataFrame, keys: Sequence[str], day: str, values: Sequence[str]) -> DataFrame:
     """Per key, a row for each distinct value of each of the ``values`` columns, with its ``last_day``.
 
     In each row the other value columns are null. Trailing windows end together, so a value lies in one
     exactly if its last day does: distinct counts for any number of windows are plain counts of these rows.
     """
     sets = [[*keys, value] for value in values]
-    return df.groupingSets(sets, *keys, *values).agg(*named(last_day=F.max(day), **sums))
+    return df.groupingSets(sets, *keys, *values).agg(F.max(day).alias("last_day"))
 
 
 def window_measures(
@@ -96,33 +98,68 @@ def window_measures(
     """The spend metrics for each key and ``window_months`` with purchases.
 
     ``avg_ticket`` is the amount per ticket and ``monthly_avg`` the amount per month. ``recency`` is the
-    number of days from the last purchase to the end of the window.
+    number of days from the last purchase to the end of the window. Only lines dated in a window count in it.
     """
-    return _one_row_each(_spend_side_by_side(df, keys, spend, windows, metrics), keys)
+    return _one_row_each(_spend_side_by_side(_in_whole_numbers(df, spend, windows), keys, windows, metrics), keys)
+
+
+def _in_whole_numbers(df: DataFrame, spend: Spend, windows: Windows) -> DataFrame:
+    """The purchases of the widest window, with their ``_ticket``, ``_cents`` and ``_age`` in days at its end."""
+    columns = {
+        "_ticket": F.col(spend.ticket),
+        "_cents": (or_zero(spend.amount) * 100).cast("bigint"),
+        "_age": F.datediff(F.lit(windows.widest.end), spend.day),
+    }
+    return df.where(windows.widest.contains(spend.day)).withColumns(columns)
 
 
 def _spend_side_by_side(
-    df: DataFrame, keys: Sequence[str], spend: Spend, windows: Windows, metrics: Sequence[str]
+    purchases: DataFrame, keys: Sequence[str], windows: Windows, metrics: Sequence[str]
 ) -> DataFrame:
-    def measures(inside: Column, length: int) -> dict[str, Column]:
-        a_day, a_ticket = inside & F.isnotnull(spend.day), inside & F.isnotnull(spend.ticket)
-        amount, ticket_amount = or_zero(total("_amount", a_day)), F.when(a_ticket, F.col("_amount"))
-        known = {
-            "amount": amount,
-            "tickets": F.count_if(a_ticket),
-            "active_days": F.count_if(a_day),
-            "monthly_avg": ratio(amount, F.lit(length)),
-            "bought": flag(amount > 0),
-            "avg_ticket": ratio(amount, F.count_if(a_ticket)),
-            "min_ticket": F.min(ticket_amount),
-            "max_ticket": F.max(ticket_amount),
-            "recency": F.min(F.when(inside, F.datediff(F.lit(month_end(windows.month)), "last_day"))),
-        }
-        return {metric: known[metric] for metric in metrics}
-
-    recent = df.where(windows.widest.contains(spend.day))
-    reduced = last_seen(recent, keys, spend.day, [spend.ticket, spend.day], _amount=total(spend.amount))
-    return _side_by_side(reduced, keys, "last_day", windows, measures)
+    """One row per key, with the metrics of all its windows in the array ``_windows``.
+
+    A distinct count per window would repeat every row for each of them. Here purchases are reduced to
+    tickets once, which are then simply counted, and a set of days is a few numbers with one bit per day.
+    """
+    age, spans = F.col("_age"), windows.days_by_length()
+    word, bit = F.floor(age / _DAYS_PER_WORD), F.expr(f"shiftleft(1L, _age % {_DAYS_PER_WORD})")
+    words = range(math.ceil(max(spans.values()) / _DAYS_PER_WORD))
+    tickets = purchases.groupBy(*keys, "_ticket").agg(
+        F.min(age).alias("_age"),
+        *(F.sum(F.when(age < days, F.col("_cents"))).alias(f"_cents_{length}") for length, days in spans.items()),
+        *(F.bit_or(F.when(word == number, bit).otherwise(0)).alias(f"_days_{number}") for number in words),
+    )
+    results = []
+    for length, days in spans.items():
+        known = _metrics_of_tickets(length, days)
+        results.append(_window(length, F.min(age) < days, {metric: known[metric] for metric in metrics}))
+    return tickets.groupBy(*keys).agg(F.array(*results).alias("_windows"))
+
+
+def _metrics_of_tickets(length: int, days: int) -> dict[str, Column]:
+    """Every metric of one window, as an aggregate over tickets. Lines without a ticket add only spend and days."""
+
+    def money(cents: Column) -> Column:
+        return (cents * Decimal("0.01")).cast(MONEY)
+
+    active_days = 0
+    for number, first_day in enumerate(range(0, days, _DAYS_PER_WORD)):
+        inside = 2 ** min(days - first_day, _DAYS_PER_WORD) - 1
+        active_days += F.bit_count(F.bit_or(f"_days_{number}").bitwiseAND(inside))
+
+    cents = F.zeroifnull(F.sum(f"_cents_{length}"))
+    ticket_cents = F.when(F.isnotnull("_ticket"), F.col(f"_cents_{length}"))
+    return {
+        "amount": money(cents),
+        "tickets": F.count(ticket_cents),
+        "active_days": active_days.cast("bigint"),
+        "monthly_avg": cents / 100 / length,
+        "bought": flag(cents > 0),
+        "avg_ticket": ratio(cents / 100, F.count(ticket_cents)),
+        "min_ticket": money(F.min(ticket_cents)),
+        "max_ticket": money(F.max(ticket_cents)),
+        "recency": F.when(F.min("_age") < days, F.min("_age")),
+    }
 
 
 def rolling_features(
@@ -143,10 +180,10 @@ def rolling_features(
     so the work per purchase is the same whether the table has fifty columns or five thousand.
     """
     (key,) = population.columns
-    memberships = df.withColumn("_slice", F.explode(F.array_distinct(member_of)))
+    memberships = _in_whole_numbers(df, spend, windows).withColumn("_slice", F.explode(F.array_distinct(member_of)))
     memberships = memberships.where(F.col("_slice").isin(*slices))
     metrics = list(dict.fromkeys(metric for wanted in slices.values() for metric in wanted))
-    per_slice = _spend_side_by_side(memberships, [key, "_slice"], spend, windows, metrics)
+    per_slice = _spend_side_by_side(memberships, [key, "_slice"], windows, metrics)
     # A key has at most one entry for each declared slice.
     entries = F.map_from_entries(F.collect_list(F.struct("_slice", "_windows")))
     packed = population.join(per_slice.groupBy(key).agg(entries.alias("_slices")), key, "left")

@@ -5,6 +5,7 @@ overwrite, which builds the new files aside and swaps partitions only once the j
 expects one writer at a time; all changes but ``append`` can be repeated safely after a failure.
 """
 
+import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
@@ -42,8 +43,8 @@ class Written:
 class Table:
     """A table in the catalog, with its layout. The first write creates it.
 
-    Files are sorted by ``cluster_by``. Turn ``rebalance`` off where a write fills one partition from
-    tasks that are already of a good size, which saves shuffling the result.
+    Files are sorted by ``cluster_by``. Turn ``rebalance`` off where the tasks of a write are already of
+    a good size and each hold few partitions, which saves shuffling the result.
     """
 
     spark: SparkSession
@@ -59,10 +60,8 @@ class Table:
     def ensure(self, schema: StructType) -> Self:
         """Create the table if it is absent. An existing table is left as it is."""
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(schema.fields)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning}"
-        )
+        columns = _column_list(schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning}")
         return self
 
     def add_columns(self, schema: StructType) -> list[str]:
@@ -87,12 +86,12 @@ class Table:
 
     def append(self, df: DataFrame) -> Written:
         """Add the rows. Columns of the table that ``df`` lacks are null."""
-        return self._insert(df, overwrite=False)
+        return self.ensure(df.schema)._insert(df, overwrite=False)
 
     def replace(self, df: DataFrame) -> Written:
         """Make ``df`` the whole table, with its schema. ``df`` must not read this table."""
-        layout = {"partitionBy": list(self.partition_by) or None, "partitionOverwriteMode": "dynamic"}
-        return self._write(df, lambda writer: writer.saveAsTable(self.name, "parquet", "overwrite", **layout))
+        partitioning = list(self.partition_by) or None
+        return self._write(df, lambda writer: writer.saveAsTable(self.name, "parquet", "overwrite", partitioning))
 
     def replace_partitions(self, df: DataFrame, scope: Collection[Partition] = ()) -> Written:
         """Replace the partitions that have rows in ``df``, and empty those of ``scope`` that have none.
@@ -100,6 +99,7 @@ class Table:
         ``df`` may read this table. All other partitions stay untouched.
         """
         self._require_partitions()
+        self.ensure(df.schema)._confine_overwrites()
         written = self._insert(df, overwrite=True)
         emptied = set(scope) - written.partitions
         if emptied:
@@ -107,8 +107,16 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
         return written
 
+    def _confine_overwrites(self) -> None:
+        """Whoever created the table, make sure that an overwrite clears only the partitions that it writes."""
+        description = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        stored = tuple(description.get("partition_columns", ()))
+        if stored != self.partition_by:
+            raise ValueError(f"{self.name} is partitioned by {stored}, not by {self.partition_by}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+
     def _insert(self, df: DataFrame, overwrite: bool) -> Written:
-        schema = self.ensure(df.schema).read().schema
+        schema = self.read().schema
         unknown = set(df.columns) - set(schema.names)
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")

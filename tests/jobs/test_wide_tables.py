@@ -66,8 +66,8 @@ def metrics(purchases, month, months):
     days, tickets = {day for day, _, _ in inside}, {ticket for _, ticket, _ in inside} - {None}
     amount = sum((amount for _, _, amount in inside), Decimal(0))
     sizes = defaultdict(Decimal)
-    for day, ticket, part in purchases:
-        if ticket in tickets and Period.trailing(month).start <= day <= period.end:
+    for _, ticket, part in inside:
+        if ticket is not None:
             sizes[ticket] += part
     return {
         "amount": amount,

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -38,6 +38,15 @@ def test_windows_are_whole_months(purchases):
     ]
 
 
+def test_a_ticket_across_a_windows_edge_counts_once_with_its_lines_inside(frame):
+    every_day = [("a", date(2026, 2, 28) - timedelta(back), "t", 1) for back in range(400)]
+    purchases = frame(every_day * 2, "id string, day date, ticket string, amount int")
+    measures = window_measures(purchases, ["id"], SPEND, Windows(date(2026, 2, 1)))
+    assert rows(measures, "active_days", "tickets", "max_ticket") == [
+        (days, 1, 2 * days) for days in (28, 90, 181, 273, 365)
+    ]
+
+
 def test_features_are_zero_or_null_where_nothing_was_bought(purchases):
     slices = {"all": ["bought"], "toys": ["amount", "avg_ticket", "recency"]}
     member_of = F.array(F.lit("all"), "kind", "kind")

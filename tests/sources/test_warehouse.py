@@ -25,6 +25,22 @@ def test_only_the_partitions_in_a_batch_are_replaced(table, frame):
     assert rows(table.read()) == [*STORED[1:], (7, MONDAY, "000"), (8, MONDAY, "000")]
 
 
+def test_other_partitions_also_survive_in_a_table_that_somebody_else_created(warehouse, frame):
+    table = warehouse.table("inherited", partition_by=["day", "company"])
+    frame(STORED, LAYOUT).write.partitionBy("day", "company").saveAsTable(table.name)
+    table.replace_partitions(frame([(7, MONDAY, "000")], LAYOUT))
+    assert rows(table.read()) == [*STORED[1:], (7, MONDAY, "000")]
+
+
+def test_a_table_with_coarser_partitions_than_expected_is_not_overwritten(warehouse, frame):
+    by_day = warehouse.table("readings", partition_by=["day"])
+    by_day.replace(frame(STORED, LAYOUT))
+    by_company = warehouse.table("readings", partition_by=["day", "company"])
+    with pytest.raises(ValueError, match="is partitioned by"):
+        by_company.replace_partitions(frame([(7, MONDAY, "000")], LAYOUT))
+    assert rows(by_day.read(), "value", "day", "company") == STORED
+
+
 def test_a_partition_in_scope_is_emptied_if_the_batch_has_nothing_for_it(table, frame):
     written = table.replace_partitions(frame([], LAYOUT), scope=[(MONDAY, "1000"), (TUESDAY, "it's absent")])
     assert written.rows == 0

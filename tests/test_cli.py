@@ -1,10 +1,13 @@
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from clientela.cli import job_arguments, main
 from clientela.models.recommender import AlsSettings
 from clientela.plans.catalog import JOBS
+from tests.comparison import rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -13,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in listed] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in page] == []
+
+
 def test_settings_are_read_by_their_type():
     texts = ["database=123", "month=2026-01-01", 'settings={"factors": 8}']
     assert job_arguments(JOBS["recommender_training"], texts) == {
@@ -40,6 +48,16 @@ def test_a_job_writes_its_result(spark, data_dir, tmp_path):
 
 
 def test_the_consent_command_fails_with_the_date_to_resume_from(data_dir, warehouse, tmp_path, capsys):
-    arguments = ["--feed", str(tmp_path), "--data", data_dir, "--database", warehouse.database]
+    arguments = ["--landing", str(tmp_path), "--data", data_dir, "--database", warehouse.database]
     assert main(["consent", *arguments, "--date", "2026-03-09"]) == 1
     assert "no consent rows for 2026-03-08; resume from 2026-03-09" in capsys.readouterr().err
+
+
+def test_following_a_landing_folder_twice_loads_its_files_once(data_dir, sql, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    shutil.copy(f"{data_dir}/ticket_payments.parquet", tmp_path / "landing")
+    folders = ["--landing", str(tmp_path / "landing"), "--checkpoint", str(tmp_path / "state"), "--data", data_dir]
+    for _ in range(2):
+        assert main(["follow", "payments", *folders, "--database", warehouse.database]) == 0
+    counted = warehouse.table("daily_payment_totals").read().groupBy().sum("payments")
+    assert rows(counted) == sql.sql("SELECT count(*) FROM ticket_payments").fetchall()

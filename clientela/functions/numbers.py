@@ -1,4 +1,6 @@
-"""Money, ratios and flags. Money is summed as exact decimals; a zero divisor gives null."""
+"""Money, ratios and flags. Sums of money are exact, and a zero divisor gives null."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,10 +15,24 @@ def or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(as_column(amount).cast(MONEY), F.lit(0).cast(MONEY))
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """An amount of money as a whole number of cents."""
+    return (as_column(amount).cast(MONEY) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as an amount of money."""
+    return (cents * Decimal("0.01")).cast(MONEY)
+
+
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum of the rows that meet ``where``, null if there are none."""
-    amount = as_column(amount)
-    return F.sum(amount if where is None else F.when(where, amount)).cast(MONEY)
+    """Aggregate: the exact sum of money over the rows that meet ``where``, null if there are none.
+
+    It adds whole cents. Spark holds a sum of decimals as a big integer, which is several times as slow to
+    update and as large to shuffle.
+    """
+    cents = to_cents(amount)
+    return from_cents(F.sum(cents if where is None else F.when(where, cents)))
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:

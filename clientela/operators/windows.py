@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from clientela.business import WINDOWS
 from clientela.functions import named
 from clientela.functions.dates import Period
-from clientela.functions.numbers import MONEY, flag, or_zero, ratio, total
+from clientela.functions.numbers import flag, from_cents, ratio, to_cents, total
 
 # What each metric is for a customer who bought nothing: totals are 0, and statistics do not exist.
 METRIC_DEFAULTS = {
@@ -107,7 +106,7 @@ def _in_whole_numbers(df: DataFrame, spend: Spend, windows: Windows) -> DataFram
     """The purchases of the widest window, with their ``_ticket``, ``_cents`` and ``_age`` in days at its end."""
     columns = {
         "_ticket": F.col(spend.ticket),
-        "_cents": (or_zero(spend.amount) * 100).cast("bigint"),
+        "_cents": F.zeroifnull(to_cents(spend.amount)),
         "_age": F.datediff(F.lit(windows.widest.end), spend.day),
     }
     return df.where(windows.widest.contains(spend.day)).withColumns(columns)
@@ -138,10 +137,6 @@ def _spend_side_by_side(
 
 def _metrics_of_tickets(length: int, days: int) -> dict[str, Column]:
     """Every metric of one window, as an aggregate over tickets. Lines without a ticket add only spend and days."""
-
-    def money(cents: Column) -> Column:
-        return (cents * Decimal("0.01")).cast(MONEY)
-
     active_days = 0
     for number, first_day in enumerate(range(0, days, _DAYS_PER_WORD)):
         inside = 2 ** min(days - first_day, _DAYS_PER_WORD) - 1
@@ -150,14 +145,14 @@ def _metrics_of_tickets(length: int, days: int) -> dict[str, Column]:
     cents = F.zeroifnull(F.sum(f"_cents_{length}"))
     ticket_cents = F.when(F.isnotnull("_ticket"), F.col(f"_cents_{length}"))
     return {
-        "amount": money(cents),
+        "amount": from_cents(cents),
         "tickets": F.count(ticket_cents),
         "active_days": active_days.cast("bigint"),
         "monthly_avg": cents / 100 / length,
         "bought": flag(cents > 0),
         "avg_ticket": ratio(cents / 100, F.count(ticket_cents)),
-        "min_ticket": money(F.min(ticket_cents)),
-        "max_ticket": money(F.max(ticket_cents)),
+        "min_ticket": from_cents(F.min(ticket_cents)),
+        "max_ticket": from_cents(F.max(ticket_cents)),
         "recency": F.when(F.min("_age") < days, F.min("_age")),
     }
 

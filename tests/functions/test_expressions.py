@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clientela.functions.dates import Period, day_part, last_closed_month, months_apart, week_start
 from clientela.functions.identifiers import person_hash
 from clientela.functions.labels import band, clean_label, map_values, normalize_text, slug
-from clientela.functions.numbers import percent_change, rounded_percent
+from clientela.functions.numbers import percent_change, rounded_percent, total
 from clientela.functions.parsing import read_amount, read_date, read_day_first_time, read_number
 
 
@@ -67,6 +67,12 @@ def test_percentages(check):
     check("x int, y int", percent_change("x", "y"), {(3, 2): 50.0, (3, 0): None, (None, 2): None})
 
 
+def test_money_adds_up_to_the_cent_at_any_size(frame):
+    amounts = [Decimal("9000000000000000.01"), Decimal("0.10"), Decimal("0.20"), Decimal("-0.07"), None]
+    sums = frame(zip(amounts), "x decimal(18,2)").agg(total("x"), total("x", F.col("x") < 0), total("x", F.lit(False)))
+    assert tuple(sums.first()) == (Decimal("9000000000000000.24"), Decimal("-0.07"), None)
+
+
 def test_calendar_expressions(check):
     closed = {date(2026, 2, 27): date(2026, 1, 1), date(2026, 2, 28): date(2026, 2, 1)}
     check("x date", last_closed_month("x"), closed)

@@ -121,8 +121,8 @@ def consent_range_run(
 ) -> DataFrame:
     """Run the whole daily consent job over every date of the feed, and return its run log.
 
-    A date that fails stops the job. It is then started again from the next date, as an operator would
-    once the bank has confirmed that the file will not come.
+    A date without a file stops the job. It is then started again from the next date, as an operator would
+    once the bank has confirmed that the file will not come. Any other failure is raised.
     """
     archive, identity = _sources(spark, data_dir)
     feed = _as_files(archive)

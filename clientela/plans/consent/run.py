@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientela.functions import named
 from clientela.functions.dates import ONE_DAY, Period
 from clientela.operators.quality import quality_verdict
 from clientela.plans.consent.events import PARTITION, is_grant
@@ -39,7 +40,7 @@ class _LogEntry:
 
 
 class RunStoppedError(RuntimeError):
-    """A run date failed. All earlier dates are loaded and no later one was run."""
+    """A run date failed. All earlier dates are loaded; it and the later ones are still to be run."""
 
     def __init__(self, resume_from: date, reason: str) -> None:
         super().__init__(f"the consent job stopped: {reason}; resume from {resume_from}")
@@ -59,8 +60,10 @@ def choose_dates(start: date | None = None, end: date | None = None, on: date |
 class ConsentRun:
     """Runs the job over a feed; the run of a date loads the file of the day before.
 
-    Up to ``batch_days`` consecutive dates go through the steps together, which leaves the same tables
-    and log as running them one by one. Quality is scored once per batch, under its last date.
+    Up to ``batch_days`` consecutive dates go through the steps together, which leaves the same tables and
+    counts as running them one by one. Quality is scored once per batch, under its last date. A missing or
+    corrupt file is found before anything of its date or a later one is written. If a write itself fails,
+    the tables may hold part of the batch until the job is resumed.
     """
 
     def __init__(self, feed: Feed, identity: DataFrame, warehouse: Warehouse, batch_days: int = 31) -> None:
@@ -116,10 +119,7 @@ class ConsentRun:
         days = [run_date - ONE_DAY for run_date in rows_in_file]
         with self.store.stage(self._feed.read(days), days, self._identity) as staged:
             load = self.store.replace_events(staged)
-            counts = staged.events.groupBy(F.date_add("file_date", 1)).agg(
-                F.count("*"), F.count_if(is_grant()), F.count_distinct(*PARTITION)
-            )
-            brought = {run_date: rest for run_date, *rest in collect_bounded(counts, len(days), "files")}
+            counts = _counts_by_run_date(staged.events, len(days))
         event_scores = self.store.score_events(last_run)
         self.store.load_grants(load.partitions)
         grant_scores = self.store.score_grants(last_run)
@@ -128,7 +128,7 @@ class ConsentRun:
         if failed_rules:
             log.warning("%d quality rule(s) fail after the run of %s", failed_rules, last_run)
         entries = [
-            _LogEntry(run_date, "SUCCESS", rows, *brought.get(run_date, ()), failed_rules=failed_rules)
+            _LogEntry(run_date, "SUCCESS", rows, failed_rules=failed_rules, **counts.get(run_date, {}))
             for run_date, rows in rows_in_file.items()
         ]
         self._log(entries, attempt)
@@ -140,3 +140,14 @@ class ConsentRun:
     def _log(self, entries: list[_LogEntry], attempt: int) -> None:
         rows = literal_table(self._feed.spark, map(astuple, entries), _LOG_SCHEMA).coalesce(1)
         self.run_log.append(rows.withColumns({"attempt": F.lit(attempt), "logged_at": F.current_timestamp()}))
+
+
+def _counts_by_run_date(events: DataFrame, files: int) -> dict[date, dict[str, int]]:
+    """What each file writes when it is loaded in its turn, whether or not a later one then replaces it."""
+    counts = named(
+        events_written=F.count("*"),
+        grants_written=F.count_if(is_grant()),
+        partitions_replaced=F.count_distinct(*PARTITION),
+    )
+    by_run = events.groupBy(F.date_add("file_date", 1)).agg(F.struct(*counts))
+    return {run_date: counted.asDict() for run_date, counted in collect_bounded(by_run, files, "files")}

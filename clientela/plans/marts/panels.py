@@ -1,4 +1,7 @@
-"""The dashboard's panels. Each takes the stored customer mart, already filtered, and scans it once."""
+"""The dashboard's panels. Each takes the stored customer mart, already filtered, and scans it once.
+
+They also work on the wide mart, which has more columns to filter by, such as ``contactable``.
+"""
 
 from collections.abc import Mapping
 from datetime import date

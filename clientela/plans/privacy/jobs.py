@@ -18,6 +18,7 @@ from clientela.operators.joins import lookup
 from clientela.operators.privacy import KEY_BYTES, FieldCipher, export_period, pseudonymize
 from clientela.operators.rows import AUDIT_COLUMNS, keep_latest, latest_snapshot, with_audit
 from clientela.plans.inputs import Inputs
+from clientela.sources.control import literal_table
 from clientela.sources.tables import read_table
 from clientela.sources.warehouse import Warehouse
 from clientela.sources.workspace import Staging, new_folder
@@ -79,10 +80,7 @@ def education_attribute_load(spark: SparkSession, data_dir: str, database: str |
     groups = groups.agg(F.min("label").alias("education"))
     with Staging(spark) as staging:
         people = staging.keep(_reported_people(inputs))
-        coverage = match_coverage(people, ["person_hash"], holds("known"))
-        coverage = coverage.withColumn("on_target", holds(F.col("match_pct") >= COVERAGE_TARGET_PCT))
-        warehouse.table("education_coverage").append(with_audit(coverage, "contract_reports"))
-
+        _report_coverage(people, warehouse)
         education = lookup(people.where("known"), groups, ["education_raw"]).fillna(NO_EDUCATION_GROUP, "education")
         attribute = with_audit(education.select("person_hash", "education", "report_date"), "contract_reports")
         return warehouse.publish("education_attribute", attribute).drop(*AUDIT_COLUMNS)
@@ -99,3 +97,14 @@ def _reported_people(inputs: Inputs) -> DataFrame:
     reports = keep_latest(hashed("contract_reports", *newest_first), ["person_hash"], newest_first)
     known = hashed("party_identity").distinct().withColumn("known", F.lit(True))
     return reports.join(known, "person_hash", "left")
+
+
+def _report_coverage(people: DataFrame, warehouse: Warehouse) -> None:
+    """Record how many of the people are known, and warn if that is below the target."""
+    coverage = match_coverage(people, ["person_hash"], holds("known"))
+    coverage = coverage.withColumn("on_target", holds(F.col("match_pct") >= COVERAGE_TARGET_PCT))
+    result = coverage.first()
+    level = logging.INFO if result.on_target else logging.WARNING
+    log.log(level, "identity coverage is %.1f%%; the target is %d%%", result.match_pct or 0, COVERAGE_TARGET_PCT)
+    record = literal_table(warehouse.spark, [result], coverage.schema)
+    warehouse.table("education_coverage").append(with_audit(record, "contract_reports"))

@@ -30,7 +30,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the actions inside the ``with`` block, and put the earlier values back after it."""
+    """Change settings for the actions inside the ``with`` block, and put the earlier values back after it.
+
+    Settings belong to the whole session, so steps that run side by side must not tune the same one.
+    """
     usual = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():

@@ -13,7 +13,16 @@ from tests.comparison import assert_matches_sql, rows
 
 
 @pytest.mark.parametrize(
-    "name", ["attribute_column_backfill", "freshness_gate_history", "place_master_upsert", "product_master_history"]
+    "name",
+    [
+        "attribute_column_backfill",
+        "consent_row_flags",
+        "freshness_gate_history",
+        "place_master_upsert",
+        "product_master_history",
+        "ticket_rule_scores",
+        "value_tiers",
+    ],
 )
 def test_a_second_run_changes_nothing(spark, data_dir, sql, warehouse, name):
     JOBS[name](spark, data_dir, warehouse.database)

@@ -11,6 +11,7 @@ import pytest
 from clientela.functions.dates import Period
 from clientela.plans import attributes, marts
 from clientela.plans.catalog import sql_definition, with_shared_terms
+from clientela.plans.marts import panels
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 FEBRUARY, JANUARY = date(2026, 2, 1), date(2026, 1, 1)
@@ -104,6 +105,7 @@ def test_the_wide_mart_agrees_with_the_narrow_jobs(spark, data_dir, sql, spend):
     wide = marts.customer_360_full_width(spark, data_dir)
     narrow = sql_definition(marts.customer_360_mart)
     assert_matches_sql(wide.select(sql.sql(narrow).columns), sql, narrow)
+    assert_matches_sql(panels.distributions(wide), sql, sql_definition(marts.dashboard_distributions))
 
     for suffix, month in (("", "2026-01-01"), ("_prior", "2025-01-01")):
         debts = sql.sql(sql_definition(attributes.debt_matrix)).filter(f"report_date = '{month}'")

@@ -29,8 +29,8 @@ class ContaminationRule:
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each ``item_id`` with each different ``phrase`` of ``window`` consecutive words; a shorter item is one phrase."""
+    items = benchmark.withColumn("words", F.regexp_extract_all(ascii_lower("text"), F.lit(WORD_PATTERN), 0))
     words = F.col("words")
-    items = benchmark.select("item_id", F.regexp_extract_all(ascii_lower("text"), F.lit(WORD_PATTERN), 0).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)))
     phrases = F.transform(firsts, lambda first: F.array_join(F.slice(words, first, window), " "))
     return items.where(F.size(words) > 0).select("item_id", F.explode(phrases).alias("phrase")).distinct()

@@ -1,22 +1,30 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
+import re
 import string
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from clientela.llm.arrays import offsets_of, pack, portions, unpack
+from clientela.llm.arrays import unpack
 from clientela.llm.text import Texts, as_bytes
 
+# Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others in order from U+0100.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = "".join(chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+
 # The first bytes of characters that are never white space: visible ASCII, and UTF-8 leads other than C2 and E1 to E3.
 _NEVER_BLANK = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _REMEMBERED_CHUNKS = 500_000
-_BYTES_AT_ONCE = 1 << 16
+_LONGEST_REMEMBERED = 40
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -28,28 +36,24 @@ class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens, several times as fast for byte-level BPE.
 
     Such a tokenizer never merges across the space before a word, or across the end of a word. So texts are cut there,
-    and each different chunk is encoded only once. Any other kind of tokenizer is given whole texts.
+    and a chunk that comes again is not encoded again. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
         parts = json.loads(definition)
         self._in_chunks = _splits_at_words(parts)
-        if self._in_chunks:
-            added = "".join(token["content"] for token in parts["added_tokens"])
-            self._word_stops = "".join(set(string.punctuation + "\n") - set(added)).encode()
-            vocabulary = self._tokenizer.get_vocab()
-            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = "".join(token["content"] for token in parts["added_tokens"])
+        self._word_stops = "".join(set(string.punctuation + "\n") - set(added)).encode()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts and the offsets of each. Null is empty, and the texts must be valid UTF-8."""
         if not self._in_chunks:
-            encoded = self._ids_of(as_bytes(column))
-            return np.concatenate(encoded).astype(np.uint32), offsets_of(list(map(len, encoded)))
+            return unpack(pa.array(map(self._text_ids, as_bytes(column)), pa.binary()), np.uint32)
         texts = Texts.of(column, ending=b"")
         cuts = texts.mask(b" ") & np.roll(texts.mask(_NEVER_BLANK), -1)
         cuts |= texts.mask(self._word_stops) & np.roll(texts.mask(string.ascii_letters.encode()), 1)
@@ -57,41 +61,35 @@ class Encoder:
         cuts[firsts - 1] = False
         cuts[firsts] = True
         chunks = texts.tokens(np.flatnonzero(cuts), step=1)
-        ids, chunk_offsets = unpack(self._packed_ids(chunks.spellings()).take(chunks.codes), np.uint32)
+        packed = [self._known.get(chunk) or self._learn(chunk) for chunk in chunks.spellings()]
+        ids, chunk_offsets = unpack(pa.array(packed, pa.binary()).take(chunks.codes), np.uint32)
         return ids, chunk_offsets[chunks.offsets]
 
-    def _ids_of(self, texts: list[bytes]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _packed_ids(self, chunks: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_CHUNKS:
+    def _text_ids(self, text: bytes) -> bytes:
+        return array("I", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, chunk: bytes) -> bytes:
+        """The packed ids of a new chunk. A single word needs no splitting, and goes straight to the merges."""
+        if _LATIN_WORD.fullmatch(chunk.decode()):
+            spelling, _ = codecs.charmap_decode(chunk, "strict", BYTE_LETTERS)
+            ids = array("I", [token.id for token in self._merge(spelling)]).tobytes()
+        else:
+            ids = self._text_ids(chunk)
+        if len(self._known) >= _REMEMBERED_CHUNKS:
             self._known.clear()
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        sizes = np.fromiter(map(len, new), np.int64)
-        for part in portions(sizes, _BYTES_AT_ONCE):
-            words = [[chunk.decode() for chunk in new[part]]]
-            encoding = self._tokenizer.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)[0]
-            ids = np.array(encoding.ids, np.uint32)
-            offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes[part]))
-            self._known.update(zip(new[part], pack(ids, offsets).to_numpy(zero_copy_only=False), strict=True))
-        packed = pa.array(map(self._known.__getitem__, chunks), pa.binary(), size=len(chunks))
-        for place in np.flatnonzero(sizes > 64):
-            del self._known[new[place]]
-        return packed
+        if len(chunk) <= _LONGEST_REMEMBERED:
+            self._known[chunk] = ids
+        return ids
 
 
 def _splits_at_words(parts: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level BPE, whose tokens spell out every byte of a text."""
-    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
-    plain_specials = all(
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
-        for token in parts["added_tokens"]
-    )
+    """Whether the tokenizer is a plain byte-level BPE, with no special token that could span a cut."""
+    plain_splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     return (
         parts["normalizer"] is None
-        and plain_specials
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
-        and model["type"] == "BPE"
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and plain_splitter.items() <= (parts["pre_tokenizer"] or {}).items()
+        and parts["model"]["type"] == "BPE"
+        and not parts["model"].get("dropout")
+        and not any(" " in token["content"] for token in parts["added_tokens"])
+        and not any(token[option] for token in parts["added_tokens"] for option in ("lstrip", "rstrip", "single_word"))
     )

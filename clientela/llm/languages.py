@@ -55,7 +55,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
-    """Learn the languages in ``lang`` from the whole texts. Rows without a language or without letters teach nothing."""
+    """Learn the languages in ``lang`` from the whole texts. Rows without a language or letters teach nothing."""
     labelled = docs.select(F.col("lang").cast("string").alias("label"), F.col("text").cast("string")).dropna()
     idf = _inverse_frequencies(labelled, settings)
     sample = draw_examples(labelled.select("text"), labelled.select("label", *text_keys()), settings.sample)
@@ -102,7 +102,8 @@ def _ngrams(texts: ArrowColumn, sizes: tuple[int, ...], bits: int) -> SparseRows
     kept = letter | np.roll(letter, 1)
     kept[offsets[:-1]] = sums_of(letter, offsets) > 0
     letters = np.where(letter, characters, np.uint32(ord(" ")))[kept].tobytes().decode("utf-32-le")
-    return ngram_counts([letters[start:end] for start, end in pairwise(offsets_of(sums_of(kept, offsets)))], sizes, bits)
+    bounds = offsets_of(sums_of(kept, offsets))
+    return ngram_counts([letters[start:end] for start, end in pairwise(bounds)], sizes, bits)
 
 
 def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:

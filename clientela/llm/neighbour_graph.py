@@ -90,7 +90,7 @@ def refine_graph(nodes: DataFrame, settings: DescentSettings, staging: Staging)
     lists = staging.keep(_best_lists(nodes, offers, settings))
     for iteration in range(1, settings.max_iterations + 1):
         known = lists.select("node", F.inline(F.concat("links", "others")))
-        offers = _shared_neighbour_offers(lists, known, settings, iteration)
+        offers = _neighbour_offers(lists, known, settings, iteration)
         offers = offers.union(_leaf_offers(lists, settings, iteration)).withColumn("fresh", F.lit(True))
         lists, counts = staging.keep_and_measure(
             _best_lists(nodes, offers.unionByName(known.withColumn("fresh", F.lit(False))), settings),
@@ -115,7 +115,8 @@ def _best_lists(nodes: DataFrame, offers: DataFrame, settings: DescentSettings)
     def listed(wanted: Column, ascending: bool) -> Column:
         return F.sort_array(F.collect_list(F.when(wanted, F.struct("cosine", "neighbour", "fresh"))), ascending)
 
-    lists = pairs.groupBy("node").agg(*named(links=listed(F.col("linked"), True), others=listed(~F.col("linked"), False)))
+    sides = named(links=listed(F.col("linked"), ascending=True), others=listed(~F.col("linked"), ascending=False))
+    lists = pairs.groupBy("node").agg(*sides)
     links = F.size("links")
     doublings = F.ceil(F.log2(F.greatest(2 * links / settings.list_size, F.lit(1)))).cast("int")
     room = F.least((settings.list_size * F.pow(2, doublings)).cast("int") - links, F.lit(settings.most_links))
@@ -129,7 +130,7 @@ def _best_lists(nodes: DataFrame, offers: DataFrame, settings: DescentSettings)
     return nodes.join(lists.select("node", "links", *limits), "node")
 
 
-def _shared_neighbour_offers(lists: DataFrame, known: DataFrame, settings: DescentSettings, iteration: int) -> DataFrame:
+def _neighbour_offers(lists: DataFrame, known: DataFrame, settings: DescentSettings, iteration: int) -> DataFrame:
     """The neighbours-of-neighbours join. A vector travels once to each neighbour, not once to each pair."""
     ends = both_directions(known.withColumnsRenamed({"node": "first", "neighbour": "second"}), "first", "second")
     order = [F.desc("fresh"), F.xxhash64("node", "neighbour", F.lit(settings.seed), F.lit(iteration))]

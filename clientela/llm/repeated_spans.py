@@ -62,7 +62,9 @@ def find_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()
         return materialize(_merge_ranges(later.union(spans.where("again"))))
 
 
-def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings(), cuts: str | None = None) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, settings: SpanSettings = SpanSettings(), cuts: str | None = None
+) -> DataFrame:
     """Every row of ``docs``, with all its columns, and with the ranges of ``find_repeated_spans`` cut from its text.
 
     A sentence goes with the white space after it, and what stays is not changed. A null text stays null, and one that
@@ -113,8 +115,9 @@ def _sentence_runs(words_before: np.ndarray, settings: SpanSettings) -> tuple[np
     def behind(words: int) -> np.ndarray:
         return np.searchsorted(words_before, words_before - words, side="right") - 1
 
-    ends = np.minimum(np.maximum(at + settings.sentences, ahead(settings.least_words)), ahead(settings.enough_words))
-    firsts = np.maximum(np.minimum(at - settings.sentences, behind(settings.least_words)), behind(settings.enough_words))
+    sentences, least, enough = settings.sentences, settings.least_words, settings.enough_words
+    ends = np.minimum(np.maximum(at + sentences, ahead(least)), ahead(enough))
+    firsts = np.maximum(np.minimum(at - sentences, behind(least)), behind(enough))
     runs = np.union1d((at * len(at) + ends)[ends < len(at)], (firsts * len(at) + at)[firsts >= 0])
     return np.divmod(runs, len(at))
 

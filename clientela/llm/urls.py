@@ -50,12 +50,12 @@ class ReputationSettings:
 
 
 def url_host(url: ColumnOrName) -> Column:
-    """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z in lower case, or nothing."""
+    """The text between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z in lower case; never null."""
     return F.coalesce(ascii_lower(F.regexp_extract(url, "://([^/?#]*)", 1)), F.lit(""))
 
 
 def url_path(url: ColumnOrName) -> Column:
-    """What stands between the host and the next ``?`` or ``#``, or nothing."""
+    """The text between the host and the next ``?`` or ``#``; never null."""
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
@@ -131,7 +131,7 @@ def _site(url: ColumnOrName) -> Column:
 
 
 def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add each site's registered ``domain`` and public ``suffix``. An IP address is its own domain and has no suffix."""
+    """Add each site's registered ``domain`` and public ``suffix``. An IP address is a domain without a suffix."""
     site = F.col("site")
     labels = F.when(site.rlike(rf"\.({'|'.join(_REGISTRY_LEVELS)})\.[a-z]{{2}}\z"), 2).otherwise(1)
     for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):

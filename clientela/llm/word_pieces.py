@@ -17,6 +17,7 @@ from pyspark.sql import Column
 
 from clientela.functions import ColumnOrName
 from clientela.llm.arrays import sums_of
+from clientela.llm.encoding import BYTE_LETTERS
 from clientela.llm.text import WHITESPACE, Texts, per_text
 
 _WORD_START, _PIECE_START, _NOWHERE = 0, 1, -1
@@ -52,12 +53,9 @@ def read_vocabulary(path: str | Path) -> Vocabulary:
     model = json.loads(content)["model"]
     if model["type"] == "WordPiece":
         return word_piece_vocabulary(list(model["vocab"]), model["continuing_subword_prefix"])
-    # Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others in order from U+0100.
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = dict(enumerate(sorted(set(range(256)) - set(visible)), start=0x100))
-    if model["type"] != "BPE" or model.get("end_of_word_suffix") or not {*map(chr, hidden)} <= model["vocab"].keys():
+    if model["type"] != "BPE" or model.get("end_of_word_suffix") or not set(BYTE_LETTERS) <= model["vocab"].keys():
         raise ValueError(f"{path} holds neither a WordPiece nor a plain byte-level BPE vocabulary")
-    tokens = {token.translate(hidden).encode("latin-1") for token in model["vocab"]}
+    tokens = {bytes(map(BYTE_LETTERS.index, token)) for token in model["vocab"]}
     return Vocabulary(
         frozenset(token.removeprefix(b" ") for token in tokens),
         frozenset(token for token in tokens if not token.startswith(b" ")),
@@ -129,7 +127,7 @@ def piece_counts(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
         firsts, lasts = (np.flatnonzero(~blank & (mark | np.roll(blank | mark, shift))) for shift in (1, -1))
         words = texts.tokens(np.column_stack([firsts, lasts + 1]).ravel(), step=2)
         pieces = np.fromiter(map(automaton.count, words.spellings()), np.int64)[words.codes]
-        counts = np.diff(words.offsets), sums_of(np.maximum(pieces, 1), words.offsets), sums_of(pieces == 0, words.offsets)
-        return pa.StructArray.from_arrays(counts, _COUNTS)
+        known, unknown = sums_of(pieces, words.offsets), sums_of(pieces == 0, words.offsets)
+        return pa.StructArray.from_arrays([np.diff(words.offsets), known + unknown, unknown], _COUNTS)
 
     return per_text(text, count, ", ".join(f"{name} long" for name in _COUNTS))

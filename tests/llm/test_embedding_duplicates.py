@@ -32,7 +32,7 @@ def test_links_and_components_are_those_of_every_pair(frame):
 
 def test_neighbours_of_neighbours_find_what_small_leaves_miss(spark, frame):
     vectors = np.random.default_rng(1).normal(size=(1500, 5))
-    nodes = frame([(n, 0, vector) for n, vector in enumerate(vectors.tolist())], "node long, group long, vector array<double>")
+    nodes = frame(enumerate(vectors.tolist()), "node long, vector array<double>").selectExpr("*", "0L AS group")
     with Staging(spark) as staging:
         with pytest.warns(UserWarning, match="not settled"):
             early = refine_graph(nodes, DescentSettings(trees=2, leaf_size=4, max_iterations=1), staging)

@@ -70,7 +70,8 @@ def test_sequences_give_back_every_document(frame, tokenizer, tokenizer_path):
         restored[piece.doc_id] += tokens
     assert restored == {number: [*tokenizer.encode(text or "").ids, 1] for number, text in enumerate(texts)}
     assert sum(row.n_tokens for row in sequences.values()) == sum(map(len, restored.values()))
-    assert all(len(row.input_ids) == (row.n_tokens if row.n_tokens.bit_count() == 1 else 100) for row in sequences.values())
+    for row in sequences.values():
+        assert len(row.input_ids) == (row.n_tokens if row.n_tokens.bit_count() == 1 else 100)
 
 
 def test_repeated_rows_broken_text_and_an_empty_table(frame, tokenizer_path):

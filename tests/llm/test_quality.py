@@ -24,12 +24,13 @@ def junk(seed):
 def model(frame):
     texts = [*(prose(60, seed) for seed in range(40)), *(junk(seed) for seed in range(40, 60)), *ODD_TEXTS[:3]]
     labels = [(number, int(number < 40)) for number in range(len(texts))] + [(None, 1), (1, None), (2, 7), (3, 1)]
-    return train_quality_model(frame(enumerate(texts), DOCUMENTS).withColumn("label", F.lit("x")), frame(labels, LABELS))
+    docs = frame(enumerate(texts), DOCUMENTS).withColumn("label", F.lit("x"))
+    return train_quality_model(docs, frame(labels, LABELS))
 
 
 def test_held_out_documents_are_classified_well(spark, corpus_dir):
-    rows = document_quality(spark, corpus_dir).join(spark.read.parquet(f"{corpus_dir}/labels.parquet"), "doc_id", "left")
-    rows = rows.collect()
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet")
+    rows = document_quality(spark, corpus_dir).join(labels, "doc_id", "left").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):

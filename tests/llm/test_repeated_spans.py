@@ -17,8 +17,8 @@ def cleaned_one_by_one(texts, settings):
             return tuple(words_of(" ".join(sentences[first:after])))
 
         def long_enough(first, after):
-            count = len(words(first, after))
-            return count >= settings.enough_words or (after - first >= settings.sentences and count >= settings.least_words)
+            needed = settings.least_words if after - first >= settings.sentences else settings.enough_words
+            return len(words(first, after)) >= needed
 
         removed = set()
         for first, after in combinations(range(len(sentences) + 1), 2):
@@ -42,7 +42,8 @@ def test_removal_equals_a_plain_walk(frame):
 
 
 def test_a_passage_stays_only_where_it_first_appears(frame):
-    passage, long_sentence, (a, b, c, d) = prose(56, 0), prose(55, 9, sentence_words=55), (prose(16, n) for n in range(1, 5))
+    passage, long_sentence = prose(56, 0), prose(55, 9, sentence_words=55)
+    a, b, c, d = (prose(16, seed) for seed in range(1, 5))
     texts = [f"{a} {passage} {b}", f"{c}\n{passage.upper()}\n{d}", passage, long_sentence, f"Yes. {long_sentence}"]
     assert cleaned(frame, texts) == [texts[0], f"{c}\n{d}", "", long_sentence, "Yes. "]
 

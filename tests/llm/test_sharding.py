@@ -28,7 +28,8 @@ def loads(rows):
 
 def assert_gapless(rows):
     counts = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, slot) for s in sorted(counts) for slot in range(counts[s])]
+    places = [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == places
 
 
 @pytest.mark.parametrize(("shards", "hot_rows"), [(1, 0), (8, 0), (8, 400), (37, 10)])

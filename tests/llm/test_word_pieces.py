@@ -38,7 +38,8 @@ def counted(frame, texts, vocabulary):
 def test_the_automaton_counts_the_greedy_pieces(initial, continuing, words):
     for letters in (frozenset(), frozenset([b"a", b"b"]), frozenset([b"a", b"b", b"c"])):
         vocabulary = Vocabulary(initial | letters, continuing | letters)
-        assert list(map(PieceAutomaton(vocabulary).count, words)) == [len(greedy_pieces(word, vocabulary)) for word in words]
+        expected = [len(greedy_pieces(word, vocabulary)) for word in words]
+        assert list(map(PieceAutomaton(vocabulary).count, words)) == expected
 
 
 def test_whole_texts_with_a_byte_level_vocabulary(frame, tokenizer_path):

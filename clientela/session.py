@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,5 +53,5 @@ def side_by_side(
     It suits independent steps that are each a chain of short Spark jobs, and so leave a cluster half idle.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]

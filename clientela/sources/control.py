@@ -32,6 +32,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def in_memory(df: DataFrame, limit: int, what: str) -> DataFrame:
+    """A small result as a literal table, which can be read again and again without computing it."""
+    return literal_table(df.sparkSession, collect_bounded(df, limit, what), df.schema)
+
+
 def distinct_values(df: DataFrame, column: str, limit: int) -> list:
     """The column's different non-null values, ascending. More than ``limit`` is an error."""
     values = df.select(column).dropna().distinct()

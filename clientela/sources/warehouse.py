@@ -1,8 +1,8 @@
 """Stored tables: Parquet tables in Spark's catalog, and the ways in which loads change them.
 
 Every change is an ordinary Spark write or DDL statement. Changes in place use dynamic partition
-overwrite, which builds the new files aside and swaps partitions only once the job has succeeded. A table
-expects one writer at a time; all changes but ``append`` can be repeated safely after a failure.
+overwrite, and a refresh renames a new table, so both build the new files aside and swap them in only once the job
+has succeeded. A table expects one writer at a time; all changes but ``append`` can be repeated safely after a failure.
 """
 
 import json
@@ -31,6 +31,10 @@ _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 Partition = tuple
 
 
+class EmptyRefreshError(RuntimeError):
+    """A refresh has no rows, which points to an absent source, so it may not replace a table that has some."""
+
+
 @dataclass(frozen=True)
 class Written:
     """What a write stored: its row count, and the values of each partition that received rows."""
@@ -78,6 +82,10 @@ class Table:
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self._within(partitions))
 
+    def holds(self, partition: Partition) -> bool:
+        """Whether the table exists and has rows in that partition."""
+        return self.exists() and not self.read([partition]).isEmpty()
+
     def partitions_of(self, df: DataFrame) -> frozenset[Partition]:
         """The partitions in which the rows of ``df`` belong."""
         self._require_partitions()
@@ -88,10 +96,30 @@ class Table:
         """Add the rows. Columns of the table that ``df`` lacks are null."""
         return self.ensure(df.schema)._insert(df, overwrite=False)
 
-    def replace(self, df: DataFrame) -> Written:
-        """Make ``df`` the whole table, with its schema. ``df`` must not read this table."""
-        partitioning = list(self.partition_by) or None
-        return self._write(df, lambda writer: writer.saveAsTable(self.name, "parquet", "overwrite", partitioning))
+    def replace(self, df: DataFrame, may_empty: bool = True) -> Written:
+        """Make ``df`` the whole table, with its schema. ``df`` may read this table.
+
+        The rows are written to a table of another name, which takes this one's only when it is complete, so a failure
+        leaves the stored rows as they were. So does an ``EmptyRefreshError``, unless the refresh ``may_empty`` the
+        table.
+        """
+        if not self.exists():
+            return self._create(df, self.name)
+        new, old = (f"{self.name}_{role}_{uuid.uuid4().hex}" for role in ("new", "old"))
+        try:
+            written = self._create(df, new)
+            if not (written.rows or may_empty or self.read().isEmpty()):
+                raise EmptyRefreshError(f"the refresh of {self.name} has no rows; the stored ones were kept")
+            self._rename(self.name, old)
+            try:
+                self._rename(new, self.name)
+            except Exception:
+                self._rename(old, self.name)
+                raise
+            self.spark.sql(f"DROP TABLE {old}")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {new}")
+        return written
 
     def replace_partitions(self, df: DataFrame, scope: Collection[Partition] = ()) -> Written:
         """Replace the partitions that have rows in ``df``, and empty those of ``scope`` that have none.
@@ -101,19 +129,36 @@ class Table:
         self._require_partitions()
         self.ensure(df.schema)._confine_overwrites()
         written = self._insert(df, overwrite=True)
-        emptied = set(scope) - written.partitions
-        if emptied:
-            clauses = ", ".join(self._partition_clause(partition) for partition in emptied)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+        self.empty_partitions(set(scope) - written.partitions)
         return written
 
+    def empty_partitions(self, partitions: Collection[Partition]) -> None:
+        """Take those partitions out of the table, if it has them."""
+        if partitions:
+            clauses = ", ".join(map(self._partition_clause, partitions))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
+    def _create(self, df: DataFrame, name: str) -> Written:
+        partitioning = list(self.partition_by) or None
+        return self._write(df, lambda writer: writer.saveAsTable(name, "parquet", partitionBy=partitioning))
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
+        if self._describe(new_name).get("partition_columns"):
+            # Spark's own catalog moves the files of a renamed table, but can lose track of its partitions.
+            self.spark.sql(f"REPAIR TABLE {new_name} SYNC PARTITIONS")
+
+    def _describe(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
     def _confine_overwrites(self) -> None:
         """Whoever created the table, make sure that an overwrite clears only the partitions that it writes."""
-        description = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        description = self._describe(self.name)
         stored = tuple(description.get("partition_columns", ()))
         if stored != self.partition_by:
             raise ValueError(f"{self.name} is partitioned by {stored}, not by {self.partition_by}")
-        self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+        if description.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
 
     def _insert(self, df: DataFrame, overwrite: bool) -> Written:
         schema = self.read().schema
@@ -130,7 +175,8 @@ class Table:
         """
         observation, measures = Observation(), [F.count("*").alias("rows")]
         if self.partition_by:
-            measures.append(F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
+            touched = F.collect_set(F.struct(*self.partition_by))
+            measures.append(F.slice(touched, 1, MAX_PARTITIONS + 1).alias("partitions"))
         if self.rebalance and (self.partition_by or self.cluster_by):
             df = df.hint("rebalance", *(self.partition_by or self.cluster_by))
         df = df.observe(observation, *measures)
@@ -138,7 +184,10 @@ class Table:
             df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         with tuned(df.sparkSession, _MANY_WRITERS if self.rebalance and self.partition_by else {}):
             save(df.write)
-        return Written(observation.get["rows"], frozenset(map(tuple, observation.get.get("partitions", ()))))
+        partitions = frozenset(map(tuple, observation.get.get("partitions", ())))
+        if len(partitions) > MAX_PARTITIONS:
+            raise ValueError(f"a write to {self.name} touched more than {MAX_PARTITIONS} partitions")
+        return Written(observation.get["rows"], partitions)
 
     def _within(self, partitions: Collection[Partition]) -> Column:
         """A filter on the partition columns, with one ``IN`` list for the leading column's many values."""
@@ -194,11 +243,15 @@ class Warehouse:
         return Table(self.spark, f"{self.database}.{name}", tuple(partition_by), tuple(cluster_by), rebalance)
 
     def publish(self, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table as a whole and return what it now holds."""
+        """Replace a table as a whole and return what it now holds. Stored rows are never replaced by none."""
         table = self.table(name, cluster_by=cluster_by)
-        table.replace(df)
+        table.replace(df, may_empty=False)
         return table.read()
 
+    def model_folder(self) -> str:
+        """A folder for trained models beside the tables, so that they last as long as what refers to them."""
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/trained-models"
+
 
 def sql_text(value: object) -> str:
     """A value as a quoted Spark SQL string, or ``NULL``."""

@@ -6,6 +6,9 @@ cache, it outlives any executor; it also cuts the lineage and gives the planner
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +18,8 @@ from clientela.functions import named
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -30,8 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses; within ``job_folder``, a path in that job's folder."""
+    return f"{_job_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -51,9 +56,9 @@ class Staging:
     They live in a new folder that this object names, and nothing outside that folder is ever removed.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, purpose: str = "staging") -> None:
         self._spark = spark
-        self.folder = new_folder(spark, "staging")
+        self.folder = new_folder(spark, purpose)
 
     def __enter__(self) -> Self:
         return self
@@ -62,16 +67,34 @@ class Staging:
         file_system, folder = hadoop_path(self._spark, self.folder)
         file_system.delete(folder, True)
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` once and return the stored rows, readable until the block ends."""
-        return _write_and_read(df, f"{self.folder}/{uuid.uuid4().hex}")
+        return _write_and_read(df, f"{self.folder}/{uuid.uuid4().hex}", partition_by)
 
-    def keep_and_measure(self, df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    def keep_and_measure(
+        self, df: DataFrame, partition_by: Sequence[str] = (), **aggregates: Column
+    ) -> tuple[DataFrame, dict]:
         """Like ``keep``, and also give whole-table aggregates that are taken in the same pass."""
         observation = Observation()
-        return self.keep(df.observe(observation, *named(**aggregates))), observation.get
+        return self.keep(df.observe(observation, *named(**aggregates)), partition_by), observation.get
+
 
+@contextmanager
+def job_folder(spark: SparkSession) -> Iterator[str]:
+    """Keep all that jobs leave in the shared folder in one new folder, which is removed when the block ends.
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    That is the intermediate results that their returned frames read, which may hold personal data, and their trial
+    databases. Write or collect a result inside the block.
+    """
+    with Staging(spark, "job") as own:
+        outer = _job_folder.set(own.folder)
+        try:
+            yield own.folder
+        finally:
+            _job_folder.reset(outer)
+
+
+def _write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored

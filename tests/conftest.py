@@ -5,10 +5,15 @@ from contextlib import ExitStack
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clientela.session import build_session, tuned
 from clientela.sources.control import literal_table
+from clientela.sources.tables import SCHEMAS
 from clientela.sources.warehouse import Warehouse
 from tests.comparison import sql_tables
 from tests.odd_rows import copy_with_odd_rows
@@ -53,9 +58,25 @@ def set_conf(spark):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def tables(spark, tmp_path_factory):
+    """Makes a data folder from rows given as dictionaries. Other columns are null and other tables are empty."""
+
+    def write(**rows_by_table):
+        folder = tmp_path_factory.mktemp("tables")
+        for name, layout in SCHEMAS.items():
+            schema = to_arrow_schema(StructType.fromDDL(layout))
+            pq.write_table(pa.Table.from_pylist(rows_by_table.get(name, []), schema), folder / f"{name}.parquet")
+        return str(folder)
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def data_dir(sample_tables, tmp_path_factory):
     """The smallest sample tables, with repeated, null and malformed rows added."""

@@ -51,3 +51,9 @@ def test_a_missing_day_has_no_rows(feed):
     nothing = feed.read([MONDAY])
     assert nothing.columns == ["file_date", "a", "b", "file_path"]
     assert nothing.isEmpty() and not feed.has_file(MONDAY)
+
+
+def test_lines_may_end_with_carriage_returns(spark, tmp_path):
+    put_file(tmp_path, "20260302/first/NOTES_20260302.txt.gz", 'a|plain\r\nb|"quoted"\r\nc|\r\n')
+    feed = Feed(spark, str(tmp_path), "NOTES", ("a", "b"), line_end="\r\n")
+    assert rows(feed.read([MONDAY]), "a", "b") == [("a", "plain"), ("b", "quoted"), ("c", None)]

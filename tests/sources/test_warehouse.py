@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clientela.sources.warehouse import EmptyRefreshError
 from tests.comparison import rows
 
 LAYOUT = "value int, day date, company string"
@@ -59,6 +60,21 @@ def test_replace_drops_every_earlier_partition(table, frame):
     assert rows(table.read()) == [(9, TUESDAY, "1000")]
 
 
+def test_a_failed_refresh_keeps_the_stored_rows_and_leaves_no_other_table(spark, warehouse, table, frame):
+    with pytest.raises(PySparkException, match="broken"):
+        table.replace(table.read().withColumn("value", F.raise_error(F.lit("broken")).cast("int")))
+    with pytest.raises(EmptyRefreshError):
+        table.replace(frame([], LAYOUT), may_empty=False)
+    assert rows(table.read()) == STORED
+    assert [found.name for found in spark.catalog.listTables(warehouse.database)] == ["readings"]
+
+
+def test_a_refresh_may_read_its_own_table_which_can_be_changed_in_place_afterwards(table, frame):
+    table.replace(table.read().where("value > 1"))
+    table.replace_partitions(frame([(9, TUESDAY, "000")], LAYOUT))
+    assert rows(table.read()) == [STORED[1], (9, TUESDAY, "000")]
+
+
 def test_chosen_partitions_can_be_read_including_null_ones(table, frame):
     table.append(frame([(4, None, "000"), (5, TUESDAY, None)], LAYOUT))
     chosen = [(MONDAY, "1000"), (None, "000"), (TUESDAY, None)]

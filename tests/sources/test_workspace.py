@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientela.functions.dates import Period
+from clientela.session import side_by_side
 from clientela.sources.control import collect_bounded, date_spine
-from clientela.sources.workspace import Staging, materialize, shared_folder
+from clientela.sources.workspace import Staging, job_folder, materialize, shared_folder
 from tests.comparison import rows
 
 
@@ -34,6 +35,15 @@ def test_staging_removes_its_own_data_and_nothing_else_even_after_an_error(spark
     assert neighbour.count() == 1
 
 
+def test_a_job_folder_takes_the_results_of_its_block_with_it(spark):
+    earlier = materialize(spark.range(1))
+    with job_folder(spark) as folder:
+        results = side_by_side(spark, lambda count: materialize(spark.range(count)), [1, 2])
+        assert all(folder in path for result in results for path in result.inputFiles())
+    assert not Path(folder).exists()
+    assert earlier.count() == materialize(earlier).count() == 1
+
+
 def test_a_result_larger_than_expected_is_an_error_and_not_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="at most 2 numbers"):

@@ -9,6 +9,7 @@ import traceback
 from collections.abc import Sequence
 from dataclasses import is_dataclass
 from datetime import date
+from types import UnionType
 from typing import get_args
 
 from pyspark.sql import SparkSession
@@ -20,13 +21,16 @@ from clientela.plans.consent.run import ConsentRun, RunStoppedError, choose_date
 from clientela.plans.consent.store import ConsentStore
 from clientela.plans.streams.loads import follow_consents, follow_payments, follow_terminals
 from clientela.session import build_session
+from clientela.sources.feed import Feed
 from clientela.sources.tables import read_table
 from clientela.sources.warehouse import Warehouse
+from clientela.sources.workspace import job_folder
 
 # Anything on a command line shows in the process list, so keys can only be passed from Python.
 _NOT_SETTABLE = ("spark", "data_dir", "keys")
 
 _FOLLOWED_TABLES = {"payments": follow_payments, "terminals": follow_terminals}
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -55,7 +59,7 @@ def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, object]:
 
 
 def _read_value(text: str, annotation: type) -> object:
-    kinds = (annotation, *get_args(annotation))
+    kinds = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
     if date in kinds:
         return date.fromisoformat(text)
     if str in kinds:
@@ -83,14 +87,20 @@ def _run_job(arguments: argparse.Namespace) -> int:
     except ValueError as error:
         print(error, file=sys.stderr)
         return 2
-    result = job(_session(arguments.master, settings.get("database")), arguments.data, **settings)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    spark = _session(arguments.master, settings.get("database"))
+    with job_folder(spark):
+        result = job(spark, arguments.data, **settings)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=40)
     return 0
 
 
+def _consent_feed(spark: SparkSession, arguments: argparse.Namespace) -> Feed:
+    return consent_files(spark, arguments.landing, arguments.file_name, _LINE_ENDS[arguments.line_end])
+
+
 def _run_consent(arguments: argparse.Namespace) -> int:
     try:
         dates = choose_dates(arguments.start, arguments.end, arguments.date)
@@ -99,7 +109,7 @@ def _run_consent(arguments: argparse.Namespace) -> int:
         return 2
     spark = _session(arguments.master, arguments.database)
     job = ConsentRun(
-        consent_files(spark, arguments.landing, arguments.file_name),
+        _consent_feed(spark, arguments),
         read_table(spark, arguments.data, "party_identity"),
         Warehouse.open(spark, arguments.database),
     )
@@ -117,7 +127,7 @@ def _follow(arguments: argparse.Namespace) -> int:
     spark = _session(arguments.master, arguments.database)
     warehouse = Warehouse.open(spark, arguments.database)
     if arguments.source == "consents":
-        feed = consent_files(spark, arguments.landing, arguments.file_name)
+        feed = _consent_feed(spark, arguments)
         identity = read_table(spark, arguments.data, "party_identity")
         follow_consents(feed, identity, ConsentStore(warehouse), arguments.checkpoint)
     else:
@@ -143,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     on_files = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     on_files.add_argument("--landing", required=True, help="folder to which the files are delivered")
     on_files.add_argument("--file-name", default=FILE_NAME, help="the consent files' name before their date")
+    on_files.add_argument("--line-end", choices=_LINE_ENDS, default="lf", help="how the consent files end their lines")
     on_files.add_argument("--database", required=True, help="database of the loaded tables")
 
     follow = commands.add_parser("follow", parents=[on_files], help="load whatever files have newly arrived")

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clientela.functions import named
-from clientela.functions.dates import ONE_DAY, Period
+from clientela.functions.dates import Period
 from clientela.operators.integrity import check_keys, gate_decisions, gate_status
 from clientela.plans.consent.events import FEED_KEY, IDENTITY_KEY
-from clientela.sources.control import date_spine
-from clientela.sources.feed import Feed
+from clientela.sources.control import date_spine, in_memory
 from clientela.sources.warehouse import Warehouse
 
 # Kinds of check: the file arrived, no key is repeated, no key is null.
@@ -24,20 +23,19 @@ class ConsentGate:
     Only a missing file stops a run, because the load itself leaves out rows with faulty keys.
     """
 
-    def __init__(self, feed: Feed, identity: DataFrame, warehouse: Warehouse) -> None:
-        self._feed = feed
+    def __init__(self, identity: DataFrame, warehouse: Warehouse) -> None:
+        self._spark = warehouse.spark
         self._identity = identity
         self.results = warehouse.table("consent_gate_results")
         self.decisions = warehouse.table("consent_gate_decisions")
 
-    def evaluate(self, runs: Period) -> DataFrame:
-        """One row per run date and rule. The files of all the dates are read in one pass."""
-        rows = self._feed.read([day - ONE_DAY for day in runs.days()])
-        days = date_spine(self._feed.spark, runs, "run_date").withColumn("file_date", F.date_sub("run_date", 1))
+    def evaluate(self, rows: DataFrame, runs: Period) -> DataFrame:
+        """One row per run date and rule, from a single pass over the ``rows`` of the dates' files."""
+        days = date_spine(self._spark, runs, "run_date").withColumn("file_date", F.date_sub("run_date", 1))
         counts = days.join(check_keys(rows, FEED_KEY, by=["file_date"]), "file_date", "left").fillna(0)
 
         identity = self._identity_counts
-        rules = F.array(
+        rules = (
             _rule(1, FRESHNESS, F.col("row_count"), 0),
             _rule(2, DUPLICATES, F.col("row_count"), F.col("surplus_rows")),
             _rule(3, NULL_KEYS, F.col("row_count"), F.col("null_key_rows")),
@@ -50,16 +48,15 @@ class ConsentGate:
             "stop_process": stop,
             "stop_reason": F.when(stop, F.concat(F.lit("no consent rows for "), F.col("file_date").cast("string"))),
         }
-        return counts.select("run_date", "file_date", F.inline(rules)).withColumns(verdicts).drop("file_date")
+        results = counts.select("run_date", "file_date", F.inline(F.array(*rules))).withColumns(verdicts)
+        return in_memory(results.drop("file_date"), len(rules) * len(runs.days()), "gate results")
 
-    def check(self, runs: Period) -> DataFrame:
-        """Evaluate the dates, append results and decisions to the history, and return the stored results."""
-        check_id = uuid.uuid4().hex
-        stamps = {"check_id": F.lit(check_id), "checked_at": F.current_timestamp()}
-        self.results.append(self.evaluate(runs).withColumns(stamps))
-        stored = self.results.read().where(F.col("check_id") == check_id).drop(*stamps)
-        self.decisions.append(gate_decisions(stored, "run_date", "rule_no").withColumns(stamps))
-        return stored
+    def record(self, results: DataFrame) -> None:
+        """Append results of ``evaluate``, and the decision that they make for each date, to the history."""
+        stamps = {"check_id": F.lit(uuid.uuid4().hex), "checked_at": F.current_timestamp()}
+        results = results.coalesce(1)
+        self.results.append(results.withColumns(stamps))
+        self.decisions.append(gate_decisions(results, "run_date", "rule_no").withColumns(stamps))
 
     @cached_property
     def _identity_counts(self) -> Row:

@@ -25,9 +25,9 @@ from clientela.sources.workspace import new_folder
 FILE_NAME = "CONSENTS"
 
 
-def consent_files(spark: SparkSession, root: str, name: str = FILE_NAME) -> Feed:
-    """The bank's daily consent files under ``root``."""
-    return Feed(spark, root, name, CONSENT_FIELDS)
+def consent_files(spark: SparkSession, root: str, name: str = FILE_NAME, line_end: str = "\n") -> Feed:
+    """The bank's daily consent files under ``root``, whose lines end with ``line_end``."""
+    return Feed(spark, root, name, CONSENT_FIELDS, line_end)
 
 
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -56,8 +56,10 @@ def consent_feed_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def consent_integrity_gate(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Check for each run date that yesterday's file arrived, and count null and repeated keys."""
     archive, identity = _sources(spark, data_dir)
-    feed = _as_files(archive)
-    return ConsentGate(feed, identity, Warehouse.open(spark, database)).check(_run_dates(feed))
+    feed, gate = _as_files(archive), ConsentGate(identity, Warehouse.open(spark, database))
+    results = gate.evaluate(feed.read(feed.delivered_dates()), _run_dates(feed))
+    gate.record(results)
+    return results
 
 
 def consent_load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def consent_event_load(spark: SparkSession, data_dir: str, database: str | None
     archive, identity = _sources(spark, data_dir)
     feed, store = _as_files(archive), ConsentStore(Warehouse.open(spark, database))
     for days in backlog_then_latest(feed.delivered_dates()):
-        store.load_events(feed.read(days), days, identity)
+        store.load_files(feed, days, identity)
     return store.events.read().select(*consent.EVENT_COLUMNS)
 
 
@@ -153,7 +155,7 @@ def consent_range_replay(
     feed, store = _as_files(archive), ConsentStore(Warehouse.open(spark, database))
     delivered = feed.delivered_dates()
     for days in (delivered, [day for day in delivered if start <= day <= end]):
-        store.load_grants(store.load_events(feed.read(days), days, identity).partitions)
+        store.load_grants(store.load_files(feed, days, identity).partitions)
 
     keys = ["company_id", "consent_date"]
     events = store.events.read().groupBy(keys)

@@ -7,15 +7,15 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.functions import named
 from clientela.functions.dates import ONE_DAY, Period
 from clientela.operators.quality import quality_verdict
-from clientela.plans.consent.events import PARTITION, is_grant
+from clientela.plans.consent.events import classify
 from clientela.plans.consent.gate import FRESHNESS, ConsentGate
-from clientela.plans.consent.store import ConsentStore
-from clientela.sources.control import collect_bounded, literal_table
+from clientela.plans.consent.store import ConsentStore, StagedFiles, receive
+from clientela.sources.control import literal_table
 from clientela.sources.feed import Feed
 from clientela.sources.warehouse import Warehouse
+from clientela.sources.workspace import Staging
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +60,9 @@ def choose_dates(start: date | None = None, end: date | None = None, on: date |
 class ConsentRun:
     """Runs the job over a feed; the run of a date loads the file of the day before.
 
-    Up to ``batch_days`` consecutive dates go through the steps together, which leaves the same tables and
-    counts as running them one by one. Quality is scored once per batch, under its last date. A missing or
-    corrupt file is found before anything of its date or a later one is written. If a write itself fails,
-    the tables may hold part of the batch until the job is resumed.
+    Each date is gated, loaded, scored and logged before the next one touches any table. Only the work that changes no
+    table, which is reading the files and matching them to the large identity map, is done for up to ``batch_days``
+    dates at once, so the size of a batch never shows in what is stored.
     """
 
     def __init__(self, feed: Feed, identity: DataFrame, warehouse: Warehouse, batch_days: int = 31) -> None:
@@ -72,7 +71,7 @@ class ConsentRun:
         self._feed = feed
         self._identity = identity
         self._batch_days = batch_days
-        self.gate = ConsentGate(feed, identity, warehouse)
+        self.gate = ConsentGate(identity, warehouse)
         self.store = ConsentStore(warehouse)
         self.run_log = warehouse.table("consent_run_log")
 
@@ -81,73 +80,59 @@ class ConsentRun:
         start = dates.start
         while start <= dates.end:
             batch = self._batch_from(start, dates.end)
-            self._run_or_narrow(batch, attempt)
+            self._run_batch(batch, attempt)
             start = batch.end + ONE_DAY
 
     def _batch_from(self, start: date, last: date) -> Period:
-        """The next dates to run together. A date without a file ends them, since nothing after it will run."""
+        """The next dates to read together. A date without a file ends them, since nothing after it will run."""
         days = Period(start, min(last, start + (self._batch_days - 1) * ONE_DAY)).days()
         return Period(start, next((day for day in days if not self._feed.has_file(day - ONE_DAY)), days[-1]))
 
-    def _run_or_narrow(self, batch: Period, attempt: int) -> None:
-        """Run a batch. If it breaks, as on a corrupt file, halve it until the first bad date stands alone."""
+    def _run_batch(self, batch: Period, attempt: int) -> None:
+        with Staging(self._feed.spark) as staging:
+            try:
+                rows = receive(self._feed, [day - ONE_DAY for day in batch.days()], staging)
+                checks = self.gate.evaluate(rows, batch)
+                classified = staging.keep(classify(rows, self._identity), partition_by=["file_date"])
+            except Exception as error:
+                if batch.start == batch.end:
+                    raise self._stopped(batch.start, attempt, f"reading raised {type(error).__name__}") from error
+                log.warning("reading the files for %s to %s failed; taking them one at a time", *astuple(batch))
+                for run_date in batch.days():
+                    self._run_batch(Period(run_date, run_date), attempt)
+            else:
+                for run_date in batch.days():
+                    self._run_date(run_date, checks.where(F.col("run_date") == run_date), classified, attempt)
+
+    def _run_date(self, run_date: date, checks: DataFrame, classified: DataFrame, attempt: int) -> None:
+        (arrival,) = checks.where(F.col("check_type") == FRESHNESS).collect()
         try:
-            self._run_batch(batch, attempt)
-        except RunStoppedError:
-            raise
+            self.gate.record(checks)
+            if not arrival.stop_process:
+                self._log(self._load(run_date, classified, arrival.records_evaluated), attempt)
         except Exception as error:
-            if batch.start == batch.end:
-                raise self._stopped(batch.start, attempt, f"the load raised {type(error).__name__}") from error
-            log.warning("runs %s to %s raised %s; retrying in halves", *astuple(batch), type(error).__name__)
-            middle = batch.start + (batch.end - batch.start).days // 2 * ONE_DAY
-            self._run_or_narrow(Period(batch.start, middle), attempt)
-            self._run_or_narrow(Period(middle + ONE_DAY, batch.end), attempt)
-
-    def _run_batch(self, batch: Period, attempt: int) -> None:
-        arrivals = self.gate.check(batch).where(F.col("check_type") == FRESHNESS)
-        arrivals = collect_bounded(arrivals.orderBy("run_date"), len(batch.days()), "run dates")
-        stop = next((arrival for arrival in arrivals if arrival.stop_process), None)
-        cleared = [arrival for arrival in arrivals if stop is None or arrival.run_date < stop.run_date]
-        if cleared:
-            self._load({arrival.run_date: arrival.records_evaluated for arrival in cleared}, attempt)
-        if stop is not None:
-            raise self._stopped(stop.run_date, attempt, stop.stop_reason)
-
-    def _load(self, rows_in_file: dict[date, int], attempt: int) -> None:
-        """Load the files of the given run dates, and log each with what its own file brought."""
-        last_run = max(rows_in_file)
-        days = [run_date - ONE_DAY for run_date in rows_in_file]
-        with self.store.stage(self._feed.read(days), days, self._identity) as staged:
-            load = self.store.replace_events(staged)
-            counts = _counts_by_run_date(staged.events, len(days))
-        event_scores = self.store.score_events(last_run)
-        self.store.load_grants(load.partitions)
-        grant_scores = self.store.score_grants(last_run)
-
-        failed_rules = quality_verdict(event_scores.union(grant_scores)).first().failed_rules
+            raise self._stopped(run_date, attempt, f"the load raised {type(error).__name__}") from error
+        if arrival.stop_process:
+            raise self._stopped(run_date, attempt, arrival.stop_reason)
+
+    def _load(self, run_date: date, classified: DataFrame, rows_in_file: int) -> _LogEntry:
+        day = run_date - ONE_DAY
+        staged = StagedFiles(classified.where(F.col("file_date") == day), [day], rows_in_file)
+        events = self.store.replace_events(staged)
+        event_scores = self.store.score_events(run_date)
+        grants = self.store.load_grants(events.partitions)
+        grant_scores = self.store.score_grants(run_date)
+
+        failed_rules = quality_verdict(event_scores.union(grant_scores).coalesce(1)).first().failed_rules
         if failed_rules:
-            log.warning("%d quality rule(s) fail after the run of %s", failed_rules, last_run)
-        entries = [
-            _LogEntry(run_date, "SUCCESS", rows, failed_rules=failed_rules, **counts.get(run_date, {}))
-            for run_date, rows in rows_in_file.items()
-        ]
-        self._log(entries, attempt)
+            log.warning("%d quality rule(s) fail after the run of %s", failed_rules, run_date)
+        counts = rows_in_file, events.written, grants.written, len(events.partitions)
+        return _LogEntry(run_date, "SUCCESS", *counts, failed_rules)
 
     def _stopped(self, run_date: date, attempt: int, reason: str) -> RunStoppedError:
-        self._log([_LogEntry(run_date, "FAILED", message=reason)], attempt)
+        self._log(_LogEntry(run_date, "FAILED", message=reason), attempt)
         return RunStoppedError(run_date, reason)
 
-    def _log(self, entries: list[_LogEntry], attempt: int) -> None:
-        rows = literal_table(self._feed.spark, map(astuple, entries), _LOG_SCHEMA).coalesce(1)
-        self.run_log.append(rows.withColumns({"attempt": F.lit(attempt), "logged_at": F.current_timestamp()}))
-
-
-def _counts_by_run_date(events: DataFrame, files: int) -> dict[date, dict[str, int]]:
-    """What each file writes when it is loaded in its turn, whether or not a later one then replaces it."""
-    counts = named(
-        events_written=F.count("*"),
-        grants_written=F.count_if(is_grant()),
-        partitions_replaced=F.count_distinct(*PARTITION),
-    )
-    by_run = events.groupBy(F.date_add("file_date", 1)).agg(F.struct(*counts))
-    return {run_date: counted.asDict() for run_date, counted in collect_bounded(by_run, files, "files")}
+    def _log(self, entry: _LogEntry, attempt: int) -> None:
+        row = literal_table(self._feed.spark, [astuple(entry)], _LOG_SCHEMA)
+        self.run_log.append(row.withColumns({"attempt": F.lit(attempt), "logged_at": F.current_timestamp()}))

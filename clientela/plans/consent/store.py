@@ -18,6 +18,7 @@ from clientela.operators.merges import LoadCounts, upsert
 from clientela.operators.rows import AUDIT_FIELDS, keep_latest, with_audit
 from clientela.plans.consent import events as consent
 from clientela.plans.scorecard import Scorecard
+from clientela.sources.feed import Feed
 from clientela.sources.tables import CONSENT_FIELDS
 from clientela.sources.warehouse import Partition, Table, Warehouse, Written
 from clientela.sources.workspace import Staging
@@ -49,11 +50,25 @@ class MissingFileError(RuntimeError):
 
 @dataclass(frozen=True)
 class StagedFiles:
-    """The events that some files offer for loading, each with its ``file_date``, and the rows they had."""
+    """The ``classified`` rows of the files of some ``days``, and how many rows those files had."""
 
-    events: DataFrame
+    classified: DataFrame
+    days: Sequence[date]
     rows_read: int
 
+    @property
+    def events(self) -> DataFrame:
+        """The events that the files offer for loading, each with its ``file_date``."""
+        return consent.staged_events(self.classified)
+
+
+def receive(feed: Feed, days: Sequence[date], staging: Staging) -> DataFrame:
+    """The rows of the days' files, parsed once and stored in parts of even size.
+
+    A gzip file is read by a single task, so that task does nothing but deal out the rows.
+    """
+    return staging.keep(feed.read(days).drop("file_path").hint("rebalance", *consent.FEED_KEY, "consent_date_time"))
+
 
 @dataclass(frozen=True)
 class ConsentLoad(LoadCounts):
@@ -76,18 +91,25 @@ class ConsentStore:
         self.rejects = warehouse.table("consent_rejects", ["file_date"])
         self.scorecard = Scorecard(warehouse)
 
+    def load_files(
+        self, feed: Feed, days: Sequence[date], identity: DataFrame, keep_newer: bool = False
+    ) -> ConsentLoad:
+        """``load_events`` from the delivered files of ``days``."""
+        with Staging(self._spark) as staging:
+            return self.load_events(receive(feed, days, staging), days, identity, keep_newer)
+
     def load_events(
         self, rows: DataFrame, days: Sequence[date], identity: DataFrame, keep_newer: bool = False
     ) -> ConsentLoad:
-        """``stage`` the files of ``days`` and ``replace_events`` with them."""
+        """``stage`` the rows of ``days`` and ``replace_events`` with them."""
         with self.stage(rows, days, identity) as staged:
             return self.replace_events(staged, keep_newer)
 
     @contextmanager
     def stage(self, rows: DataFrame, days: Sequence[date], identity: DataFrame) -> Iterator[StagedFiles]:
-        """Deduplicate and resolve the rows of the days' files, and set aside those with a bad date.
+        """Deduplicate and resolve the stored raw rows of the days, without touching any table.
 
-        If a day has no rows, ``MissingFileError`` is raised before any table is touched.
+        If a day has no rows, ``MissingFileError`` is raised.
         """
         with Staging(self._spark) as staging:
             classified, seen = staging.keep_and_measure(
@@ -98,18 +120,16 @@ class ConsentStore:
             missing = sorted(set(days) - set(seen["days"]))
             if missing:
                 raise MissingFileError(f"no consent rows for {', '.join(map(str, missing))}")
-            bad_dates = classified.where(F.col("outcome") == consent.BAD_DATE)
-            scope = [(day,) for day in days]
-            self.rejects.replace_partitions(bad_dates.select("file_date", *CONSENT_FIELDS), scope)
-            yield StagedFiles(consent.staged_events(classified), seen["rows"])
+            yield StagedFiles(classified, days, seen["rows"])
 
     def replace_events(self, staged: StagedFiles, keep_newer: bool = False) -> ConsentLoad:
         """Replace each (consent date, company) partition for which the files have any event.
 
         A replayed file wins over what is stored. With ``keep_newer``, for files that arrive out of order,
-        a partition that came from a later file stays.
+        a partition that came from a later file stays. Rows with a bad date are set aside.
         """
-        events = consent.from_last_file(staged.events)
+        self._set_aside(staged)
+        events = consent.from_last_file(staged.events) if len(staged.days) > 1 else staged.events
         if keep_newer and self.events.exists():
             stored = self.events.read(self.events.partitions_of(staged.events)).groupBy(*consent.PARTITION)
             events = lookup(events, stored.agg(F.max("file_date").alias("stored_from")), consent.PARTITION)
@@ -120,6 +140,7 @@ class ConsentStore:
     def merge_events(self, rows: DataFrame, days: Sequence[date], identity: DataFrame) -> ConsentLoad:
         """For files that carry only changes: update known events, insert new ones and delete none."""
         with self.stage(rows, days, identity) as staged:
+            self._set_aside(staged)
             first_file = F.min("file_date")
             batch = keep_latest(staged.events, consent.EVENT_KEY, ["file_date"], first_file_date=first_file)
             batch = with_audit(batch.withColumnRenamed("file_date", "last_file_date"), RECORD_SOURCE)
@@ -146,6 +167,10 @@ class ConsentStore:
         rules = self.scorecard.rules("consent_events", EVENT_RULES)
         self.events.replace_partitions(quality.flag_rows(self.events.read(partitions), rules))
 
+    def _set_aside(self, staged: StagedFiles) -> None:
+        bad_dates = staged.classified.where(F.col("outcome") == consent.BAD_DATE)
+        self.rejects.replace_partitions(bad_dates.select("file_date", *CONSENT_FIELDS), [(day,) for day in staged.days])
+
 
 def _report(table: Table, rows_read: int, written: Written) -> ConsentLoad:
     log.info("%s: read %d rows, wrote %d", table.name, rows_read, written.rows)

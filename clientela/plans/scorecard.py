@@ -2,12 +2,14 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.operators.quality import Rule, score_rules, stored_rules
+from clientela.plans.batches import MAX_DAYS
+from clientela.sources.control import in_memory
 from clientela.sources.warehouse import Warehouse
 
 
@@ -38,11 +40,11 @@ class Scorecard:
         With ``process_date`` the whole of ``df`` is scored under that date. Without it, each value of its
         own ``process_date`` column is scored apart.
         """
-        by = [] if process_date else ["process_date"]
-        scores = score_rules(df, self.rules(target, defaults), by, related)
+        rules, by = self.rules(target, defaults), [] if process_date else ["process_date"]
+        scores = in_memory(score_rules(df, rules, by, related), len(rules) * MAX_DAYS, "quality results")
+        stamps = {"target": target, "run_id": uuid.uuid4().hex, "scored_at": datetime.now(UTC)}
         if process_date:
-            scores = scores.withColumn("process_date", F.lit(process_date))
-        run_id = uuid.uuid4().hex
-        stamps = {"target": F.lit(target), "run_id": F.lit(run_id), "scored_at": F.current_timestamp()}
-        self.results.append(scores.withColumns(stamps))
-        return self.results.read().where(F.col("run_id") == run_id)
+            stamps["process_date"] = process_date
+        scores = scores.withColumns({name: F.lit(value) for name, value in stamps.items()})
+        self.results.append(scores.coalesce(1))
+        return scores

@@ -28,6 +28,6 @@ def follow_feed(
             )
             if seen["days"]:
                 other_parts = feed.read(seen["days"]).where(~F.col("file_path").isin(seen["files"]))
-                load(other_parts.unionByName(rows), sorted(seen["days"]))
+                load(staging.keep(other_parts).unionByName(rows), sorted(seen["days"]))
 
     drain(feed.stream(files_per_batch), load_whole_days, checkpoint)

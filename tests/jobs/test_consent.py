@@ -1,15 +1,17 @@
 import gzip
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from clientela.functions.dates import Period
 from clientela.operators.rows import AUDIT_COLUMNS
-from clientela.plans.consent.events import current_identities, in_force
+from clientela.plans.consent.events import classify, current_identities, in_force
 from clientela.plans.consent.jobs import consent_files
 from clientela.plans.consent.run import ConsentRun, RunStoppedError, choose_dates
-from clientela.plans.consent.store import ConsentStore, MissingFileError
+from clientela.plans.consent.store import ConsentStore, MissingFileError, receive
 from clientela.sources.tables import read_table
+from clientela.sources.workspace import Staging
 from tests.comparison import physical_plan, rows
 from tests.jobs.consent_rows import (
     EVENTS_AFTER_THREE_FILES,
@@ -125,10 +127,43 @@ def test_a_run_stops_at_a_missing_file_and_resumes_there(feed, identity, warehou
     assert rows(job.run_log.read(), "attempt", "run_date", "status", "events_written", "failed_rules") == [
         (1, march(2), "SUCCESS", 2, 0),
         (1, march(3), "FAILED", 0, None),
-        (2, march(3), "SUCCESS", 3, 1),
+        (2, march(3), "SUCCESS", 3, 0),
         (2, march(4), "SUCCESS", 2, 1),
     ]
-    assert job.store.scorecard.results.read().count() == 10
+    assert job.store.scorecard.results.read().count() == 15
+
+
+@pytest.fixture
+def whole_feed(spark, tmp_path, frame):
+    feed = consent_files(spark, str(tmp_path))
+    feed.deliver(frame(THREE_FILES, FEED_LAYOUT))
+    return feed
+
+
+@pytest.mark.parametrize("batch_days", [1, 31])
+def test_every_date_is_scored_whatever_the_batch_size(whole_feed, identity, warehouse, batch_days):
+    job = ConsentRun(whole_feed, identity, warehouse, batch_days)
+    job.run(Period(march(2), march(4)))
+    assert rows(job.run_log.read(), "run_date", "failed_rules") == [(march(2), 0), (march(3), 0), (march(4), 1)]
+    scores = job.store.scorecard.results.read()
+    assert rows(scores.groupBy("process_date").count()) == [(march(2), 5), (march(3), 5), (march(4), 5)]
+    assert rows(job.gate.decisions.read(), "run_date") == [(march(2),), (march(3),), (march(4),)]
+
+
+@pytest.mark.parametrize("step", ["score_events", "load_grants"])
+def test_a_failing_step_leaves_nothing_of_later_dates(whole_feed, identity, warehouse, monkeypatch, step):
+    job = ConsentRun(whole_feed, identity, warehouse)
+    monkeypatch.setattr(job.store, step, Mock(side_effect=OSError))
+    with pytest.raises(RunStoppedError, match="resume from 2026-03-02"):
+        job.run(Period(march(2), march(4)))
+    assert rows(job.run_log.read(), "run_date", "status") == [(march(2), "FAILED")]
+    assert rows(job.store.events.read(), "conset_transaction_id") == [("e1",), ("e2",)]
+    assert rows(job.gate.decisions.read(), "run_date") == [(march(2),)]
+
+
+def test_a_load_parses_its_files_once(spark, whole_feed, identity):
+    with Staging(spark) as staging:
+        assert "FileScan csv" not in physical_plan(classify(receive(whole_feed, [march(1)], staging), identity))
 
 
 def test_a_corrupt_file_fails_its_own_date_and_keeps_the_earlier_ones(feed, identity, warehouse, tmp_path):

@@ -16,6 +16,15 @@ _ISO_DATE_FORM = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9]\z"
 _DAY_FIRST_TIME_FORM = rf"\A[0-9][0-9]/[0-9][0-9]/{_YEAR} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _AMOUNT_LIMIT = 1e9
 
+_WHOLE_FORM = r"\A *[-+]?[0-9]+ *\z"
+_DECIMAL_FORM = r"\A *[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *\z"
+_FORMS = {
+    **dict.fromkeys(("tinyint", "smallint", "int", "bigint", "long"), _WHOLE_FORM),
+    **dict.fromkeys(("float", "double", "decimal"), _DECIMAL_FORM),
+    "date": _ISO_DATE_FORM,
+}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_number(text: ColumnOrName) -> Column:
     """Text of up to nine digits and two decimals, with an optional minus and outer spaces, as a decimal."""
@@ -41,3 +50,21 @@ def read_day_first_time(text: ColumnOrName) -> Column:
     day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
     iso_time = F.concat(day, text.substr(11, 9))
     return F.when(text.rlike(_DAY_FIRST_TIME_FORM), iso_time.try_cast("timestamp_ntz"))
+
+
+def read_as(text: ColumnOrName, kind: str) -> Column:
+    """Text as a value of the Spark type ``kind``, or null. Numbers must be finite and in decimal notation."""
+    text, form = as_column(text), _FORMS.get(kind.partition("(")[0])
+    value = text.try_cast(kind)
+    if kind in ("float", "double"):
+        value = F.when(F.abs(value) < float("inf"), value)
+    return F.when(text.rlike(form), value) if form else value
+
+
+def read_json_field(document: ColumnOrName, field: str) -> Column:
+    """A top-level field of a JSON object, as text; null if it is absent or the document is not exactly one object."""
+    # Spark stops reading after the first value. In a list, the parser has to get past the document to its neighbour.
+    neighbour = F.concat(F.lit('{"_digest": "'), F.md5(document), F.lit('"}'))
+    listed = F.concat(F.lit("["), document, F.lit(","), neighbour, F.lit("]"))
+    parsed = F.from_json(listed, f"array<struct<`{field}`: string, _digest: string>>", _STRICT_JSON)
+    return F.when(F.get(parsed, 1)["_digest"] == F.md5(document), F.get(parsed, 0)[field])

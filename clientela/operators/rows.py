@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.functions import named
@@ -18,6 +18,8 @@ EVERY_VALUE = "Todos"
 
 Selections = Mapping[str, Sequence[object] | None]
 
+_NUMBERING_BUCKETS = 4096
+
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """One whole row per key: the greatest by ``order_by``, then by the other columns, with nulls least.
@@ -30,6 +32,17 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **t
     return winners.select(*keys, "_row.*", *totals).select(*df.columns, *totals)
 
 
+def own_number(key: str, within: Sequence[str] = ()) -> Column:
+    """In a table with one row per ``key`` and group, an integer that no other key of the group has.
+
+    Keys are counted off within many hash buckets whose numbers interleave. That needs no sort of a
+    whole group, and gives the same numbers if a lost task is run again.
+    """
+    bucket = F.pmod(F.xxhash64(key), _NUMBERING_BUCKETS)
+    position = F.row_number().over(Window.partitionBy(*within, bucket).orderBy(key)).cast("bigint") - 1
+    return position * _NUMBERING_BUCKETS + bucket
+
+
 def latest_snapshot(df: DataFrame, date_column: str = "process_date") -> DataFrame:
     """The rows at the table's greatest date. If the date is a partition, Spark skips the others."""
     return df.where(F.col(date_column) == df.agg(F.max(date_column)).scalar())

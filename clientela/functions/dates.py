@@ -54,11 +54,20 @@ class Period:
         """Every day of the period, in order."""
         return [self.start + offset * ONE_DAY for offset in range((self.end - self.start).days + 1)]
 
+    def months(self) -> list[date]:
+        """Every month that the period touches, in order."""
+        return sorted({day.replace(day=1) for day in self.days()})
+
     def contains(self, day: ColumnOrName) -> Column:
         """A plain range predicate, which Spark pushes down to partitions and row groups."""
         return as_column(day).between(self.start, self.end)
 
 
+def from_month_of(since: date | None, day: ColumnOrName) -> Column:
+    """Whether the date lies in the month of ``since`` or later; without ``since``, every row does."""
+    return F.lit(True) if since is None else as_column(day) >= since.replace(day=1)
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

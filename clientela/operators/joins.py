@@ -51,7 +51,11 @@ def with_totals(df: DataFrame, within: Sequence[str], **aggregates: Column) -> D
     A window would send each group through one task; this aggregates and joins back instead. It reads
     ``df`` twice, so store ``df`` first if it is costly to compute.
     """
-    totals = df.groupBy(*within).agg(*named(**aggregates))
+    return attach(df, df.groupBy(*within).agg(*named(**aggregates)), within)
+
+
+def attach(df: DataFrame, totals: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the columns of ``totals``, which has one row per group, or a single row if ``within`` is empty."""
     if within:
         return lookup(df, totals, within, nulls_match=True)
     return df.withColumn("_totals", totals.select(F.struct("*")).scalar()).select(*df.columns, "_totals.*")

@@ -9,8 +9,9 @@ from clientela.business import DIGITAL, IN_STORE, OMNICHANNEL
 from clientela.functions import ColumnOrName, as_column, named
 from clientela.functions.labels import band, first_that_holds
 from clientela.functions.numbers import ratio
-from clientela.operators.joins import with_totals
+from clientela.operators.joins import attach
 from clientela.operators.ranking import quantile_cuts
+from clientela.sources.workspace import materialize
 
 VIP, TOP, REGULAR = "CLIENTE VIP", "CLIENTE TOP", "CLIENTE REGULAR"
 
@@ -26,18 +27,21 @@ def with_value_tier(df: DataFrame, amount: str, within: Sequence[str] = (), cap:
 
     In each group the top limit is the mean of the positive amounts below the cap, and the VIP limit the
     mean of those between it and the cap. A limit that nobody defines is never reached. Amounts are
-    compared with sums and counts, so rounding moves nobody across a limit. ``df`` is read several times.
+    compared with sums and counts, so rounding moves nobody across a limit. ``df`` is read twice for the
+    small table of limits, which is stored, and once more by the result.
     """
     value = F.col(amount)
 
-    def with_mean(rows: DataFrame, name: str, above: Column) -> DataFrame:
+    def mean_parts(name: str, above: Column) -> list[Column]:
         counted = F.when(above & (value < cap), value)
-        return with_totals(rows, within, **{f"_{name}_sum": F.sum(counted), f"_{name}_count": F.count(counted)})
+        return named(**{f"_{name}_sum": F.sum(counted), f"_{name}_count": F.count(counted)})
 
     def excess(name: str) -> Column:
         return value * F.col(f"_{name}_count") - F.col(f"_{name}_sum")
 
-    limits = with_mean(with_mean(df, "top", value > 0), "vip", excess("top") > 0)
+    with_top = attach(df, df.groupBy(*within).agg(*mean_parts("top", value > 0)), within)
+    both = with_top.groupBy(*within, "_top_sum", "_top_count").agg(*mean_parts("vip", excess("top") > 0))
+    limits = attach(df, materialize(both), within)
     tier = first_that_holds([(excess("vip") >= 0, VIP), (excess("top") >= 0, TOP), (value > 0, REGULAR)])
     means = {f"{name}_limit": ratio(f"_{name}_sum", f"_{name}_count") for name in ("top", "vip")}
     return limits.select(*df.columns, *named(**means, tier=tier))

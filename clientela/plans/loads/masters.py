@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.operators.joins import lookup
 from clientela.operators.merges import LoadCounts, append_versions, require_unique, upsert, with_validity
 from clientela.operators.rows import keep_latest
 from clientela.plans.batches import backlog_then_latest, delivery_dates
@@ -24,7 +25,7 @@ def product_master(warehouse: Warehouse) -> Table:
 
 
 def place_master(warehouse: Warehouse) -> Table:
-    """The places, partitioned by a date that never changes so that a merge moves none between partitions."""
+    """The places, partitioned by a date that only a late snapshot changes, so that a merge seldom moves any."""
     return warehouse.table("place_master", partition_by=["first_date"], cluster_by=PLACE)
 
 
@@ -37,11 +38,17 @@ def apply_product_snapshots(master: Table, snapshots: DataFrame) -> LoadCounts:
 
 
 def merge_place_snapshots(master: Table, snapshots: DataFrame) -> Written:
-    """Merge one or more days of snapshots; a day with two different rows for a place is refused."""
+    """Merge one or more days of snapshots; a day with two different rows for a place is refused.
+
+    Days may come in any order: a late one can make ``first_date`` earlier, but overwrites nothing newer.
+    """
     rows = snapshots.distinct().withColumnRenamed("process_date", "last_date")
     require_unique(rows, [*PLACE, "last_date"])
-    batch = keep_latest(rows, PLACE, ["last_date"], first_date=F.min("last_date"))
-    return upsert(master, batch, PLACE, insert_only=["first_date"])
+    rows = rows.withColumn("first_date", F.col("last_date"))
+    stored = lookup(master.ensure(rows.schema).read(), rows.select(*PLACE), PLACE, "left_semi")
+    versions = rows.withColumn("incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    newest = keep_latest(versions, PLACE, ["last_date", "incoming"], earliest=F.min("first_date"))
+    return upsert(master, newest.withColumn("first_date", F.col("earliest")).drop("earliest", "incoming"), PLACE)
 
 
 def _batches(snapshots: DataFrame) -> list[DataFrame]:

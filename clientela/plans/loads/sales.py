@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.functions import named
+from clientela.functions.dates import from_month_of
 from clientela.functions.parsing import read_amount, read_number
 from clientela.operators.rows import AUDIT_COLUMNS, with_audit
 from clientela.plans.inputs import CATEGORY_LEVELS, Inputs
@@ -21,14 +22,12 @@ def sales_base_load(
     those from the month of ``since`` on. Lines whose net amount is unreadable go to ``sales_base_rejects``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, database)
-    # The lines are stored by date, so each task holds few months and the largest table needs no shuffle.
-    base = warehouse.table("sales_base", ["month_start"], rebalance=False)
+    base = warehouse.table("sales_base", ["month_start"])
     rejects = warehouse.table("sales_base_rejects", ["month_start"])
 
-    lines = inputs.lines()
-    if since is not None:
-        lines = lines.where(F.col("transaction_date") >= since.replace(day=1))
-    sales = inputs.with_products(lines.where(F.col("is_sale") & (F.col("net") > 0)), *CATEGORY_LEVELS).select(
+    lines, covered = inputs.lines().where(from_month_of(since, "transaction_date")), Observation()
+    observed = lines.observe(covered, F.collect_set("month_start").alias("months"))
+    sales = inputs.with_products(observed.where(F.col("is_sale") & (F.col("net") > 0)), *CATEGORY_LEVELS).select(
         "company_id",
         "transaction_id",
         "product_item_seq",
@@ -47,9 +46,11 @@ def sales_base_load(
     unreadable = lines.where(read_number("product_item_amount").isNull())
     unreadable = unreadable.select(*inputs.table("ticket_lines").columns, "month_start")
 
-    months = base.partitions_of(lines)
+    written = base.replace_partitions(with_audit(sales, "ticket_lines"))
+    # Spark drops a step whose result is empty from the plan, and what it observed with it.
+    months = {(month,) for month in covered.get["months"]} if written.rows else base.partitions_of(lines)
+    base.empty_partitions(months - written.partitions)
     rejects.replace_partitions(with_audit(unreadable, "ticket_lines"), months)
-    base.replace_partitions(with_audit(sales, "ticket_lines"), months)
     return base.read().drop("month_start", *AUDIT_COLUMNS)
 
 

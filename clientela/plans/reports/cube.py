@@ -1,31 +1,37 @@
 """The monthly sales cube, from which distinct customers and tickets can be had for any period or grain."""
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.functions.dates import last_closed_month, months_apart
+from clientela.functions.dates import from_month_of, last_closed_month, months_apart
 from clientela.functions.numbers import ratio
 from clientela.operators.joins import with_totals
 from clientela.operators.sketches import CUBE_SETTINGS, roll_up, sketch_cube, with_estimates
 from clientela.plans.inputs import Inputs
 from clientela.session import tuned
-from clientela.sources.warehouse import Warehouse
+from clientela.sources.warehouse import Table, Warehouse
 
 UNIT = ("company_id", "business_unit", "channel_class")
 CATEGORY = ("jq1_value", "jq2_value")
 SUMS = {"gross_amount": "gross", "net_amount": "net"}
 DISTINCT = {"customers": "id", "tickets": "ticket"}
 
+CATEGORY_CUBE, UNIT_CUBE = "category_sales_cube", "unit_sales_cube"
+DIMENSIONS = {CATEGORY_CUBE: UNIT + CATEGORY, UNIT_CUBE: UNIT}
 
-def publish_cube(warehouse: Warehouse, name: str, lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Replace a cube by month and the dimensions, stored by month, and return it."""
+
+def _cube(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(name, partition_by=["month_start"], cluster_by=DIMENSIONS[name])
+
+
+def refresh_cube(cube: Table, lines: DataFrame, since: date | None = None) -> None:
+    """Replace the cube's months that the lines cover: all of them, or those from the month of ``since`` on."""
     last_date = F.max("transaction_date").alias("last_date")
-    table = warehouse.table(name, partition_by=["month_start"], cluster_by=dimensions)
-    with tuned(warehouse.spark, CUBE_SETTINGS):
-        table.replace(sketch_cube(lines, ["month_start", *dimensions], SUMS, DISTINCT, last_date))
-    return table.read()
+    recent = lines.where(from_month_of(since, "transaction_date"))
+    with tuned(cube.spark, CUBE_SETTINGS):
+        cube.replace_partitions(sketch_cube(recent, ["month_start", *cube.cluster_by], SUMS, DISTINCT, last_date))
 
 
 def period_counts(cube: DataFrame) -> DataFrame:
@@ -39,16 +45,31 @@ def period_counts(cube: DataFrame) -> DataFrame:
     return with_estimates(merged, list(DISTINCT)).withColumn("avg_ticket", ratio("amount", "tickets_est"))
 
 
-def sales_sketch_cube(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Build the monthly cube by unit and category, with mergeable sketches of customers and tickets."""
-    inputs = Inputs(spark, data_dir)
-    lines = inputs.with_products(inputs.lines(), *CATEGORY)
-    cube = publish_cube(Warehouse.open(spark, database), "category_sales_cube", lines, UNIT + CATEGORY)
+def sales_sketch_cube(
+    spark: SparkSession, data_dir: str, database: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Build the monthly cube by unit and category, with mergeable sketches of customers and tickets.
+
+    With ``since``, only the lines from its month on are read, and earlier months stay as they are stored.
+    """
+    inputs, cube = Inputs(spark, data_dir), _cube(Warehouse.open(spark, database), CATEGORY_CUBE)
+    refresh_cube(cube, inputs.with_products(inputs.lines(), *CATEGORY), since)
     estimates = (f"{name}_est" for name in DISTINCT)
-    return with_estimates(cube, list(DISTINCT)).select("month_start", *UNIT, *CATEGORY, *SUMS, *estimates)
+    return with_estimates(cube.read(), list(DISTINCT)).select("month_start", *UNIT, *CATEGORY, *SUMS, *estimates)
+
 
+def sketch_period_counts(
+    spark: SparkSession, data_dir: str, database: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Answer customers, tickets and average ticket for four periods from a stored cube, counting nobody twice.
 
-def sketch_period_counts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Answer customers, tickets and average ticket for four periods from a stored cube, counting nobody twice."""
-    lines = Inputs(spark, data_dir).lines()
-    return period_counts(publish_cube(Warehouse.open(spark, database), "unit_sales_cube", lines, UNIT))
+    The cube is the one that ``sales_sketch_cube`` keeps in the database. If there is none, the job keeps a smaller one
+    by unit: it builds that on its first run, and afterwards reads lines only to refresh the months from ``since`` on.
+    """
+    warehouse = Warehouse.open(spark, database)
+    cube = _cube(warehouse, CATEGORY_CUBE)
+    if not cube.exists():
+        cube = _cube(warehouse, UNIT_CUBE)
+        if since or not cube.exists():
+            refresh_cube(cube, Inputs(spark, data_dir).lines(), since if cube.exists() else None)
+    return period_counts(cube.read())

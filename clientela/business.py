@@ -4,6 +4,7 @@ from datetime import date
 
 # Company codes. They are text, and their leading zeros matter.
 BANK_COMPANIES = ("000", "1000")
+SUPERMARKETS = "010"
 DEPARTMENT_STORES = "011"
 PHARMACIES = ("025", "048")
 CARD_TERMINALS = "086"

@@ -1,4 +1,4 @@
-"""Yes-or-no models that carry their own preprocessing. They learn a boolean column."""
+"""Classifiers that carry their own preprocessing. They learn a boolean column, or one of class numbers."""
 
 import uuid
 from collections.abc import Sequence
@@ -44,9 +44,20 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: Column)
     return _fit(classifier, examples, features, "log1p(greatest({}, 0))", outcome)
 
 
+def fit_multinomial(examples: DataFrame, features: Sequence[str], outcome: Column) -> PipelineModel:
+    """Logistic regression on the logarithms of counts and amounts, for several classes numbered from 0."""
+    classifier = LogisticRegression(maxIter=50, regParam=0.01, tol=1e-4, family="multinomial")
+    return _fit(classifier, examples, features, "log1p(greatest({}, 0))", outcome)
+
+
+def version_path(folder: str, name: str) -> str:
+    """A path for a new version of a model, so that no earlier one is overwritten."""
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
 def save_version(model: PipelineModel, folder: str, name: str) -> str:
-    """Save the model with its preprocessing and return the path. No earlier version is overwritten."""
-    path = f"{folder}/{name}-{uuid.uuid4().hex}"
+    """Save the model with its preprocessing and return the path of this version."""
+    path = version_path(folder, name)
     model.save(path)
     return path
 
@@ -56,6 +67,13 @@ def with_score(model: PipelineModel, df: DataFrame, name: str = "score") -> Data
     return model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias(name))
 
 
+def with_class(model: PipelineModel, df: DataFrame, classes: Sequence[str], name: str) -> DataFrame:
+    """Add the likeliest of the ``classes``, which are in the order of their numbers, and its ``probability``."""
+    likeliest = F.get(F.lit(list(classes)), F.col("prediction").cast("int")).alias(name)
+    probability = F.array_max(vector_to_array("probability")).alias("probability")
+    return model.transform(df).select(*df.columns, likeliest, probability)
+
+
 def area_under_roc(scored: DataFrame, outcome: str, score: str = "score") -> float | None:
     """The exact area under the ROC curve, with ties counting half; ``None`` unless both outcomes occur."""
     if not scored.agg(F.min(outcome) != F.max(outcome)).first()[0]:

@@ -9,15 +9,19 @@ from clientela.functions import named
 from clientela.functions.numbers import ratio, total
 from clientela.operators.joins import lookup, with_totals
 from clientela.operators.ranking import leader
-from clientela.sources.control import distinct_values
+from clientela.sources.control import distinct_values, literal_table
 from clientela.sources.workspace import materialize
 
-# A customer's mix is a dense vector over the categories, so they must be a short list.
-MAX_CATEGORIES = 2000
-
 
 def cluster_by_mix(
-    purchases: DataFrame, key: str, category: str, amount: str, clusters: int, seed: int = 0
+    purchases: DataFrame,
+    key: str,
+    category: str,
+    amount: str,
+    clusters: int,
+    seed: int = 0,
+    max_categories: int = 2000,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Put each key with positive spend into one of at most ``clusters`` groups with a like mix of categories.
 
@@ -25,10 +29,13 @@ def cluster_by_mix(
     ``cluster_size``, and ``cluster_interest``: the category in which the cluster's mean share of spend
     most exceeds everybody's. k-means runs on the square roots of the shares (the Hellinger distance), so
     a big spender and a small one with the same tastes fall together, and minor categories still count.
+
+    A mix is a dense vector, so more than ``max_categories`` is an error. With ``model_path``, a new folder, the
+    ``model`` is saved there, with the ``categories`` that the components of its vectors stand for.
     """
     spend = purchases.dropna(subset=[category]).groupBy(key, category).agg(total(amount).alias("spend"))
     spend = materialize(spend.where(F.col("spend") > 0))
-    names = distinct_values(spend, category, MAX_CATEGORIES)
+    names = distinct_values(spend, category, max_categories)
     if not names:
         raise ValueError("nobody has positive spend in any category, so there is nothing to cluster")
     categories = F.lit(names)
@@ -41,7 +48,12 @@ def cluster_by_mix(
     customers = materialize(customers.withColumn("shares", shares).drop("by_category"))
     customers = customers.withColumn("features", array_to_vector(F.transform("shares", F.sqrt)))
 
-    members = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(customers).transform(customers)
+    model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(customers)
+    if model_path:
+        model.save(f"{model_path}/model")
+        listed = literal_table(purchases.sparkSession, enumerate(map(str, names)), "component int, category string")
+        listed.coalesce(1).write.parquet(f"{model_path}/categories")
+    members = model.transform(customers)
     described = lookup(members, _describe(members, categories), ["cluster"])
     return described.select(key, "cluster", "cluster_interest", "cluster_size", "top_category", "spend")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions import named
 from clientela.functions.numbers import ratio, total
-from clientela.operators.ranking import leader
+from clientela.operators.ranking import leader, top_k_per_group
 
 
 def podium(df: DataFrame, keys: Sequence[str], label: str, measures: Sequence[str], places: int = 3) -> DataFrame:
@@ -26,6 +26,23 @@ def podium(df: DataFrame, keys: Sequence[str], label: str, measures: Sequence[st
     return df.withColumns(ranks).groupBy(*keys).agg(*named(**columns))
 
 
+def leading_values(
+    df: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str], places: int = 3
+) -> DataFrame:
+    """From one row per key and value, ``top<n>_by_<measure>`` for each key, with ties to the least value.
+
+    Unlike ``podium``, it suits a key that may have any number of values: each task passes on only its best.
+    """
+    standings = df.unpivot([*keys, value], list(measures), "_measure", "_score")
+    best = top_k_per_group(standings, [*keys, "_measure"], [F.desc("_score"), value], places, "_place")
+    columns = {
+        f"top{place}_by_{measure}": F.when((F.col("_measure") == measure) & (F.col("_place") == place), F.col(value))
+        for measure in measures
+        for place in range(1, places + 1)
+    }
+    return best.groupBy(*keys).agg(*(F.max(chosen).alias(name) for name, chosen in columns.items()))
+
+
 def _per_trait(df: DataFrame, key: str, traits: Mapping[str, Column], **measures: Column) -> DataFrame:
     """The measures per key, ``_trait`` and ``_value``, for all the traits in one aggregation."""
     pairs = [F.struct(*named(_trait=F.lit(name), _value=value.cast("string"))) for name, value in traits.items()]

@@ -5,12 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.business import WINDOWS
 from clientela.functions import named
-from clientela.functions.dates import Period
+from clientela.functions.dates import Period, month_start, months_apart
 from clientela.functions.numbers import flag, from_cents, ratio, to_cents, total
 
 # What each metric is for a customer who bought nothing: totals are 0, and statistics do not exist.
@@ -211,9 +211,50 @@ def trailing_sums(
     return spread.groupBy(*keys, "month_start").agg(total(amount).alias(amount))
 
 
+def monthly_history(
+    df: DataFrame,
+    keys: Sequence[str],
+    spend: Spend,
+    months: Period,
+    lengths: Sequence[int] = WINDOWS,
+    **parts: Column,
+) -> DataFrame:
+    """The windows that end with each of the ``months``, for every key that has purchases in the widest one.
+
+    A row has the month as ``process_date``, ``amount_<n>m``, ``tickets_<n>m``, ``recency_days``, and for each
+    condition in ``parts`` the month's ``<part>_amount_1m``.
+
+    All the months come from one pass. A ticket may have lines in several months, and counts for a window in the last
+    of them that the window reaches, so distinct tickets become sums and no ticket is repeated for each month.
+    """
+    widest, cents = max(lengths), F.zeroifnull(to_cents(spend.amount))
+    sums = {"_cents": cents, **{f"_{name}": F.when(part, cents).otherwise(0) for name, part in parts.items()}}
+    needed = Period(Period.trailing(months.start, widest).start, Period.trailing(months.end, 1).end)
+    tickets = df.where(needed.contains(spend.day)).groupBy(*keys, spend.ticket, month_start(spend.day).alias("_month"))
+    tickets = tickets.agg(F.max(spend.day).alias("_last"), *(F.sum(value).alias(name) for name, value in sums.items()))
+    next_month = F.lead("_month").over(Window.partitionBy(*keys, spend.ticket).orderBy("_month"))
+    monthly = tickets.withColumn("_next", next_month).groupBy(*keys, "_month", "_next")
+    monthly = monthly.agg(
+        *named(_last=F.max("_last"), _tickets=F.count(spend.ticket), **{name: F.sum(name) for name in sums})
+    )
+    reached = F.explode(F.sequence("_month", F.add_months("_month", widest - 1), F.expr("INTERVAL 1 MONTH")))
+    spread = monthly.withColumn("process_date", reached).where(months.contains("process_date"))
+
+    def within(length: int, value: Column) -> Column:
+        return F.sum(F.when(months_apart("process_date", "_month") < length, value).otherwise(0))
+
+    counted = F.when(F.col("_next") <= F.col("process_date"), 0).otherwise(F.col("_tickets"))
+    return spread.groupBy("process_date", *keys).agg(
+        *(from_cents(within(1, F.col(f"_{name}"))).alias(f"{name}_amount_1m") for name in parts),
+        *(from_cents(within(length, F.col("_cents"))).alias(f"amount_{length}m") for length in lengths),
+        *(within(length, counted).alias(f"tickets_{length}m") for length in lengths),
+        F.datediff(F.last_day("process_date"), F.max("_last")).alias("recency_days"),
+    )
+
+
 def intent_flags(
     events: DataFrame,
-    key: str,
+    keys: Sequence[str],
     day: str,
     as_of: Column,
     actions: Mapping[str, Column],
@@ -226,4 +267,4 @@ def intent_flags(
         for action, done in actions.items()
         for span, days in spans.items()
     }
-    return past.groupBy(key).agg(*named(**flags))
+    return past.groupBy(*keys).agg(*named(**flags))

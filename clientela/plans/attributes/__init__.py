@@ -1,15 +1,24 @@
 """Attributes of each customer, from their purchases, payments, contracts and browsing."""
 
-from clientela.plans.attributes.browsing import browsing_intent_flags
-from clientela.plans.attributes.categories import category_tag_mix, price_tier_spend, top_categories
+from clientela.plans.attributes.browsing import browsing_intent_flags, category_intent_flags, digital_attribute_load
+from clientela.plans.attributes.categories import (
+    category_tag_mix,
+    price_tier_spend,
+    retail_slice_attributes,
+    top_categories,
+)
 from clientela.plans.attributes.families import attribute_column_backfill, attribute_families_full_width
 from clientela.plans.attributes.finance import (
     card_habits,
+    card_level_spend,
+    card_top_three,
     debt_matrix,
     insurance_holdings,
+    tender_basket_items,
     tender_basket_stats,
     tender_mix,
 )
+from clientela.plans.attributes.history import attribute_history_load, history_sales_report
 from clientela.plans.attributes.shopping import (
     basket_stats,
     channel_recency,
@@ -23,19 +32,27 @@ from clientela.plans.attributes.shopping import (
 __all__ = [
     "attribute_column_backfill",
     "attribute_families_full_width",
+    "attribute_history_load",
     "basket_stats",
     "browsing_intent_flags",
     "card_habits",
+    "card_level_spend",
+    "card_top_three",
+    "category_intent_flags",
     "category_tag_mix",
     "channel_recency",
     "debt_matrix",
+    "digital_attribute_load",
+    "history_sales_report",
     "insurance_holdings",
     "location_affinity",
     "price_tier_spend",
+    "retail_slice_attributes",
     "rolling_spend",
     "shopper_flags",
     "shopping_habits",
     "spend_outlier_flags",
+    "tender_basket_items",
     "tender_basket_stats",
     "tender_mix",
     "top_categories",

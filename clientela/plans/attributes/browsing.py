@@ -1,13 +1,29 @@
 """What people have lately done on the group's sites."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.business import DIGITAL, REPORT_MONTH
+from clientela.functions import named
+from clientela.functions.dates import ONE_DAY, Period, from_month_of, month_end
+from clientela.functions.numbers import flag
 from clientela.operators.windows import intent_flags
+from clientela.plans.inputs import Inputs
 from clientela.sources.tables import read_as_stored
+from clientela.sources.warehouse import Table, Warehouse
 
 ACTIONS = ("view", "click", "signup", "purchase")
 
+# What a visitor can do with the products of a category, by the name of its flags.
+CATEGORY_ACTIONS = {"viewed": "product_view", "carted": "add_to_cart", "saw_cart": "view_cart"}
+
+# The department stores and home improvement, whose goods people consider for a while before they buy.
+INTENT_COMPANIES = ("011", "024")
+
+DEVICES = ("desktop", "tablet", "mobile")
+
 # The spans over which intent is flagged, in days.
 SPANS = {"1w": 7, "2w": 14, "3w": 21, "1m": 30, "2m": 60}
 
@@ -17,4 +33,53 @@ def browsing_intent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_as_stored(spark, data_dir, "events").withColumn("day", F.to_date("ts"))
     actions = {action: F.col("event_type") == action for action in ACTIONS}
     last_day = events.agg(F.max("day")).scalar()
-    return intent_flags(events.dropna(subset=["user_id"]), "user_id", "day", last_day, actions, SPANS)
+    return intent_flags(events.dropna(subset=["user_id"]), ["user_id"], "day", last_day, actions, SPANS)
+
+
+def stored_intent(warehouse: Warehouse) -> Table:
+    """The intent flags of every month that has been stored."""
+    return warehouse.table("category_intent_flags", partition_by=["process_date"], cluster_by=["id"])
+
+
+def category_intent_flags(
+    spark: SparkSession, data_dir: str, database: str | None = None, month: date = REPORT_MONTH
+) -> DataFrame:
+    """Store, per customer and category, whether they viewed or carted it in the weeks up to the month's end."""
+    last_day = month_end(month)
+    events = Inputs(spark, data_dir).browsing(Period(last_day - (max(SPANS.values()) - 1) * ONE_DAY, last_day))
+    events = events.where(F.col("company_id").isin(*INTENT_COMPANIES)).dropna(subset=["category"])
+    events = events.withColumn("category", F.upper(F.trim("category")))
+    actions = {name: F.col("action") == action for name, action in CATEGORY_ACTIONS.items()}
+    flags = intent_flags(events, ["id", "category"], "day", F.lit(last_day), actions, SPANS)
+    table = stored_intent(Warehouse.open(spark, database))
+    table.replace_partitions(flags.withColumn("process_date", F.lit(month)), [(month,)])
+    return table.read([(month,)])
+
+
+def digital_attribute_load(
+    spark: SparkSession, data_dir: str, database: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Keep each customer's monthly visits, logins, devices and identification per company, beside their purchases.
+
+    A run replaces the months it covers: all of them, or those from the month of ``since`` on.
+    """
+    inputs, keys = Inputs(spark, data_dir), named(process_date="month_start", id="id", company_id="company_id")
+    online = F.col("channel_class") == DIGITAL
+    visits = {"visited": F.lit(True), "logged_in": F.col("action") == "login"}
+    means = {
+        **{f"device_{device}": F.upper(F.trim("device")) == device.upper() for device in DEVICES},
+        **{f"{way}_identified": F.col("identified_by") == way for way in ("email", "account")},
+    }
+    purchases = {"bought_digital": online, "bought_store": ~online}
+    events = inputs.browsing().where(from_month_of(since, "day")).select(*keys, "session_id", *named(**visits, **means))
+    lines = inputs.lines().where(from_month_of(since, "transaction_date")).select(*keys, *named(**purchases))
+
+    def ever(*names: str) -> list[Column]:
+        return [flag(F.bool_or(name)).alias(name) for name in names]
+
+    customers = events.unionByName(lines, allowMissingColumns=True).groupBy("process_date", "id", "company_id")
+    sessions = F.count_distinct("session_id").alias("sessions")
+    customers = customers.agg(*ever(*visits), sessions, *ever(*means, *purchases))
+    table = Warehouse.open(spark, database).table("digital_attributes", ["process_date"], cluster_by=["id"])
+    table.replace_partitions(customers)
+    return table.read().select(*customers.columns)

@@ -1,12 +1,15 @@
 """The monthly attribute tables: one row per customer and month, with a column per slice, metric and window.
 
-A total of 0 means that the customer bought nothing in the slice and window. Category slices follow the
-masters, so a new division or trade adds columns, which are null for the months stored before it.
+Every slice has every metric, and a total of 0 means that the customer bought nothing in the slice and window. Category
+slices follow the data, so a new division, trade or bank adds columns, which are null for the months stored before it. A
+row without a division, business unit, card type, card level, trade or bank lies in that kind's ``no_definido`` slice,
+so the slices of each of these kinds add up to the total.
 """
 
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,22 +26,19 @@ from clientela.operators.rows import AUDIT_COLUMNS, union_all, with_audit
 from clientela.operators.windows import METRIC_DEFAULTS, Spend, Windows, rolling_features
 from clientela.plans.attributes.categories import labelled_products
 from clientela.plans.attributes.shopping import LINE_SPEND
-from clientela.plans.inputs import PRODUCT, Inputs, company_group
+from clientela.plans.inputs import PRODUCT, UNKNOWN_ISSUER, Inputs, company_group
 from clientela.session import side_by_side
 from clientela.sources.control import distinct_values
 from clientela.sources.warehouse import Table, Warehouse
 from clientela.sources.workspace import materialize
 
-# Businesses and channels get every metric; the many category slices get those that campaigns select on.
-ALL_METRICS = tuple(METRIC_DEFAULTS)
-CATEGORY_METRICS = ("amount", "tickets", "avg_ticket", "bought")
-
-# More slices than this from one master means that its labels are not a list of categories.
+# By default, more slices than this in one table is taken to mean that some labels are not a list of categories.
 MAX_SLICES = 1000
 
 RETAIL_CHANNELS = {DIGITAL: "digital", IN_STORE: "store"}
 TERMINAL_CHANNELS = {"01": "card_in_person", "02": "card_remote"}
 CARD_TYPES = {"CRÉDITO": "card_credit", "DÉBITO": "card_debit"}
+UNLABELLED = "no_definido"
 
 
 def _slice_name(*parts: ColumnOrName) -> Column:
@@ -46,29 +46,36 @@ def _slice_name(*parts: ColumnOrName) -> Column:
     return reduce(lambda name, part: F.concat(name, F.lit("_"), part), map(as_column, parts))
 
 
-def _listed(master: DataFrame, name: Column) -> list[str]:
-    return distinct_values(master.select(name.alias("slice")), "slice", MAX_SLICES)
+def _category(scope: ColumnOrName, kind: str, label: ColumnOrName) -> Column:
+    return _slice_name(scope, F.lit(kind), F.coalesce(slug(label), F.lit(UNLABELLED)))
 
 
-def _metrics(headline: Sequence[str], categories: Sequence[str]) -> dict[str, Sequence[str]]:
-    return dict.fromkeys(headline, ALL_METRICS) | dict.fromkeys(categories, CATEGORY_METRICS)
+def _found(max_slices: int, *names: DataFrame) -> list[str]:
+    """The different slice names in some tables of one column."""
+    return distinct_values(union_all(table.toDF("slice") for table in names), "slice", max_slices)
 
 
 def retail_attributes(
-    inputs: Inputs, customers: DataFrame, windows: Windows, with_categories: bool = True
+    inputs: Inputs, customers: DataFrame, windows: Windows, max_slices: int = MAX_SLICES, with_categories: bool = True
 ) -> DataFrame:
-    """Spend in the group's stores: overall and by business and channel; by division, price tier and tag."""
+    """Spend in the group's stores: overall, and by business, channel, business unit, division, price tier and tag."""
     scopes, channel = (F.lit("retail"), F.col("company_group")), map_values("channel_class", RETAIL_CHANNELS)
     member_of = F.array(*scopes, *(_slice_name(scope, channel) for scope in scopes))
     suffixes = ("", *(f"_{name}" for name in RETAIL_CHANNELS.values()))
-    headline = [scope + suffix for scope, suffix in product(("retail", *RETAIL_GROUPS), suffixes)]
-    lines, categories = inputs.retail_lines(), []
+    slices = [scope + suffix for scope, suffix in product(("retail", *RETAIL_GROUPS), suffixes)]
+    lines = inputs.retail_lines(windows.widest)
     if with_categories:
-        products = _product_slices(inputs)
-        categories = _listed(products, F.explode("slices"))
-        lines = lookup(lines, products, PRODUCT)
-        member_of = F.concat(member_of, F.coalesce("slices", F.array()))
-    return rolling_features(lines, customers, LINE_SPEND, windows, member_of, _metrics(headline, categories))
+        products, unit = materialize(_product_slices(inputs)), _category("company_group", "unit", "business_unit")
+        units = materialize(lines.select("company_group", "business_unit").distinct().withColumn("unit", unit))
+        unknown = _slice_name("company_group", F.lit("division"), F.lit(UNLABELLED))
+        slices += _found(max_slices, products.select(F.explode("slices")), units.select("unit"), units.select(unknown))
+        lines = lookup(lookup(lines, products, PRODUCT), units, ["company_group", "business_unit"], nulls_match=True)
+        member_of = F.concat(member_of, F.array("unit"), F.coalesce("slices", F.array(unknown)))
+    return rolling_features(lines, customers, LINE_SPEND, windows, member_of, _every_metric(slices))
+
+
+def _every_metric(slices: Sequence[str]) -> dict[str, Sequence[str]]:
+    return dict.fromkeys(slices, tuple(METRIC_DEFAULTS))
 
 
 def _product_slices(inputs: Inputs) -> DataFrame:
@@ -76,34 +83,30 @@ def _product_slices(inputs: Inputs) -> DataFrame:
         return _slice_name(company_group(), F.lit(kind), slug(label))
 
     tags = F.transform(F.coalesce("tags", F.array()), lambda tag: name("tag", tag))
-    slices = F.concat(F.array(name("division", "division"), name("tier", "price_tier")), tags)
+    slices = F.concat(F.array(_category(company_group(), "division", "division"), name("tier", "price_tier")), tags)
     return labelled_products(inputs).select(*PRODUCT, F.array_compact(slices).alias("slices"))
 
 
-def card_attributes(inputs: Inputs, customers: DataFrame, windows: Windows) -> DataFrame:
-    """Card spend at outside merchants: overall and by channel; by card type, card level, trade and bank."""
+def card_attributes(inputs: Inputs, customers: DataFrame, windows: Windows, max_slices: int = MAX_SLICES) -> DataFrame:
+    """Card spend at outside merchants: overall, and by channel, card type, trade, bank and card level.
 
-    def name(kind: str, label: str) -> Column:
-        return _slice_name(F.lit(f"card_{kind}"), slug(label))
-
-    member_of = F.array(
-        F.lit("card"),
-        map_values("channel_id", TERMINAL_CHANNELS),
-        map_values("payment_card_type", CARD_TYPES),
-        name("level", "card_level"),
-        name("trade", "segment"),
-        name("bank", "bank"),
+    Each card level is also given apart for the cards of the group's own bank and of other banks.
+    """
+    card, issuer = F.lit("card"), F.when(F.col("issuer") != UNKNOWN_ISSUER, F.lower("issuer"))
+    categories = F.array(
+        map_values("payment_card_type", CARD_TYPES, f"card_type_{UNLABELLED}"),
+        _category(card, "level", "card_level"),
+        _category(_slice_name(card, issuer), "level", "card_level"),
+        _category(card, "trade", "segment"),
+        _category(card, "bank", "bank"),
     )
-    categories = [
-        *CARD_TYPES.values(),
-        *_listed(inputs.code_list("card_bin"), name("level", "subcode")),
-        *_listed(inputs.merchants("segment"), name("trade", "segment")),
-        *_listed(inputs.code_list("bank_alias"), name("bank", "label")),
-    ]
-    payments = inputs.with_card(inputs.with_bank(inputs.with_merchants(inputs.terminal_payments(), "segment")))
+    payments = inputs.with_merchants(inputs.terminal_payments(windows.widest), "segment")
     spend = Spend(day="transaction_date", ticket="transaction_ticket", amount="paid")
-    slices = _metrics(["card", *TERMINAL_CHANNELS.values()], categories)
-    return rolling_features(payments, customers, spend, windows, member_of, slices)
+    member_of = F.concat(F.array(card, map_values("channel_id", TERMINAL_CHANNELS)), categories).alias("slices")
+    payments = materialize(inputs.with_card(inputs.with_bank(payments)).select("id", *astuple(spend), member_of))
+    slices = ["card", *TERMINAL_CHANNELS.values(), *CARD_TYPES.values()]
+    slices += _found(max_slices, payments.select(F.explode("slices")))
+    return rolling_features(payments, customers, spend, windows, F.col("slices"), _every_metric(slices))
 
 
 def wallet_attributes(inputs: Inputs, customers: DataFrame, windows: Windows) -> DataFrame:
@@ -111,19 +114,11 @@ def wallet_attributes(inputs: Inputs, customers: DataFrame, windows: Windows) ->
     own_card = F.when((F.col("payment_tender_class") == CARD) & F.col("own_bank"), "own_card")
     overall = [_slice_name(F.lit("paid"), means) for means in ("tender", own_card)]
     member_of = F.array(*overall, *(_slice_name("company_group", name) for name in overall))
-    headline = [f"paid_{means}" for means in (*TENDERS.values(), OTHER_TENDER, "own_card")]
-    by_business = [f"{group}_{name}" for group, name in product(RETAIL_GROUPS, headline)]
+    slices = [f"paid_{means}" for means in (*TENDERS.values(), OTHER_TENDER, "own_card")]
+    slices += [f"{group}_{name}" for group, name in product(RETAIL_GROUPS, slices)]
     payments = inputs.with_card(inputs.payments().dropna(subset=["id"]))
     spend = Spend(day="payment_date", ticket="ticket", amount="paid")
-    return rolling_features(payments, customers, spend, windows, member_of, _metrics(headline, by_business))
-
-
-# Each attribute table, with the raw table that it describes and the function that builds it.
-FAMILIES = {
-    "retail_attributes": ("ticket_lines", retail_attributes),
-    "card_attributes": ("terminal_snapshots", card_attributes),
-    "wallet_attributes": ("ticket_payments", wallet_attributes),
-}
+    return rolling_features(payments, customers, spend, windows, member_of, _every_metric(slices))
 
 
 def store_month(table: Table, attributes: DataFrame, month: date) -> DataFrame:
@@ -135,23 +130,34 @@ def store_month(table: Table, attributes: DataFrame, month: date) -> DataFrame:
 
 
 def attribute_families_full_width(
-    spark: SparkSession, data_dir: str, database: str | None = None, month: date = REPORT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    month: date = REPORT_MONTH,
+    max_slices: int = MAX_SLICES,
 ) -> DataFrame:
     """Build the month's retail, card and wallet attribute tables, and return them side by side.
 
-    Each table has a row for everyone who spent anything, of any of the three kinds, in the year.
+    Each table has a row for everyone who spent anything, of any of the three kinds, in the year. A table that would
+    have more than ``max_slices`` slices is an error; none is ever left out.
     """
     inputs, warehouse, windows = Inputs(spark, data_dir), Warehouse.open(spark, database), Windows(month)
     kinds = (inputs.retail_lines, inputs.terminal_payments, inputs.payments)
     customers = materialize(union_all(kind(windows.widest).select("id") for kind in kinds).dropna().distinct())
 
+    families = {
+        "retail_attributes": ("ticket_lines", partial(retail_attributes, max_slices=max_slices)),
+        "card_attributes": ("terminal_snapshots", partial(card_attributes, max_slices=max_slices)),
+        "wallet_attributes": ("ticket_payments", wallet_attributes),
+    }
+
     def store(name: str) -> DataFrame:
-        source, build = FAMILIES[name]
+        source, build = families[name]
         table = warehouse.table(name, partition_by=["process_date"], rebalance=False)
         attributes = with_audit(build(inputs, customers, windows), source)
         return store_month(table, attributes, month).drop("process_date", *AUDIT_COLUMNS)
 
-    stored = side_by_side(spark, store, FAMILIES)
+    stored = side_by_side(spark, store, families)
     return join_snapshots(customers.select(F.lit(month).alias("process_date"), "id"), stored)
 
 

@@ -10,8 +10,10 @@ from clientela.plans.audiences.segments import (
     segment_profile,
     trend_segments,
 )
+from clientela.plans.audiences.selections import attribute_audience, scored_audience
 
 __all__ = [
+    "attribute_audience",
     "best_contact",
     "both_categories_cohort",
     "campaign_audience",
@@ -21,6 +23,7 @@ __all__ = [
     "multi_company_identities",
     "own_card_penetration",
     "rfm_segments",
+    "scored_audience",
     "segment_profile",
     "trend_segments",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clientela import business
 from clientela.functions.dates import Period, month_start, require_month, shift_month
 from clientela.functions.labels import map_values
-from clientela.functions.numbers import holds, or_zero
+from clientela.functions.numbers import or_zero
 from clientela.functions.parsing import read_amount, read_day_first_time, read_number
 from clientela.operators.joins import canonicalize, lookup
 from clientela.operators.rows import latest_snapshot, same_day_rows
@@ -25,6 +25,9 @@ CATEGORY_LEVELS = ("jq1_value", "jq2_value", "jq3_value")
 # Kinds of contract.
 CREDIT, INSURANCE = "credit", "insurance"
 
+# Who issued a card: the group's bank, another one, or nobody that the list of card prefixes knows.
+OWN_ISSUER, OTHER_ISSUER, UNKNOWN_ISSUER = "OWN", "OTHER", "UNKNOWN"
+
 
 def contract_month(month: date) -> date:
     """The latest month for which lenders and insurers have reported when ``month`` is closed."""
@@ -100,6 +103,12 @@ class Inputs:
         payments = same_day_rows(snapshots, "transaction_date", "snapshot_date")
         return payments.withColumn("paid", or_zero(read_amount("product_item_gross_amount")))
 
+    def browsing(self, period: Period | None = None) -> DataFrame:
+        """What identified visitors did in the web shops and apps, with its ``day``, however late it arrived."""
+        events = self.table("browsing_events").dropna(subset=["id", "company_id", "event_time"])
+        events = events.withColumn("day", F.to_date("event_time")).withColumn("month_start", month_start("day"))
+        return events if period is None else events.where(period.contains("day"))
+
     def people(self, month: date, *columns: str, valid_only: bool = False) -> DataFrame:
         """One row per ``id`` in the month's demographics, with the chosen columns."""
         snapshot = self.table("person_snapshots").where(F.col("process_date") == require_month(month))
@@ -154,10 +163,9 @@ class Inputs:
         return canonicalize(df, aliases, "payment_bank", "bank")
 
     def with_card(self, df: DataFrame) -> DataFrame:
-        """Add what the card prefix tells: ``card_level``, and ``own_bank`` if the group's bank issued it."""
+        """Add what the card prefix tells: ``card_level``, ``issuer``, and ``own_bank`` if that is the group's."""
         prefixes = self.code_list("card_bin").groupBy(F.col("code").alias("bin_card_id"))
-        cards = prefixes.agg(
-            F.min("subcode").alias("card_level"),
-            F.bool_or(F.upper("label").contains(business.OWN_BANK)).alias("own_bank"),
-        )
-        return lookup(df, cards, ["bin_card_id"]).withColumn("own_bank", holds("own_bank"))
+        issuer = F.when(F.bool_or(F.upper("label").contains(business.OWN_BANK)), OWN_ISSUER).otherwise(OTHER_ISSUER)
+        cards = prefixes.agg(F.min("subcode").alias("card_level"), issuer.alias("issuer"))
+        described = lookup(df, cards, ["bin_card_id"]).fillna(UNKNOWN_ISSUER, "issuer")
+        return described.withColumn("own_bank", F.col("issuer") == OWN_ISSUER)

@@ -1,7 +1,12 @@
 """The customer marts, and the dashboard served from them."""
 
 from clientela.plans.marts.activity import customer_activity_history, value_tiers
-from clientela.plans.marts.customer import customer_360_contact_mart, customer_360_full_width, customer_360_mart
+from clientela.plans.marts.customer import (
+    cross_sell_credit_summary,
+    customer_360_contact_mart,
+    customer_360_full_width,
+    customer_360_mart,
+)
 from clientela.plans.marts.dashboard import (
     dashboard_activity_trend,
     dashboard_distributions,
@@ -11,6 +16,7 @@ from clientela.plans.marts.dashboard import (
 )
 
 __all__ = [
+    "cross_sell_credit_summary",
     "customer_360_contact_mart",
     "customer_360_full_width",
     "customer_360_mart",

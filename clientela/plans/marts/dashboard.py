@@ -76,9 +76,13 @@ def dashboard_activity_trend(
     month: date = REPORT_MONTH,
     selections: Selections | None = None,
 ) -> DataFrame:
-    """Serve the 13-month trend of active customers, in total and by channel type."""
+    """Serve the 13-month trend of active customers, in total and by channel type.
+
+    The months are those for which the mart was built, whatever ``month`` says.
+    """
     mart = _stored_mart(spark, data_dir, database, month, with_history=True)
-    return panels.activity_trend(facet_filter(mart, selections), month)
+    stamp = mart.select("process_date").first()
+    return panels.activity_trend(facet_filter(mart, selections), stamp.process_date if stamp else month)
 
 
 def dashboard_spend_per_buyer(

@@ -1,12 +1,14 @@
 """Recommendations, churn and propensity scores, and interest clusters."""
 
 from clientela.plans.predictions.churn import churn_scores
+from clientela.plans.predictions.income import income_estimation
 from clientela.plans.predictions.interests import interest_clusters
 from clientela.plans.predictions.propensity import purchase_propensity
 from clientela.plans.predictions.recommendations import product_recommendations, recommender_training
 
 __all__ = [
     "churn_scores",
+    "income_estimation",
     "interest_clusters",
     "product_recommendations",
     "purchase_propensity",

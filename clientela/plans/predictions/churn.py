@@ -15,11 +15,10 @@ from clientela.operators.rows import with_audit
 from clientela.plans.inputs import Inputs
 from clientela.sources.control import literal_table
 from clientela.sources.warehouse import Warehouse
-from clientela.sources.workspace import Staging, new_folder
+from clientela.sources.workspace import Staging
 
 # A customer has churned after this many days without a purchase, and is not scored once they have.
 IDLE_DAYS = 90
-TRAINING_MONTHS = 9
 
 DEMOGRAPHICS = ("age", "children")
 FEATURES = (*HISTORY_FEATURES, *DEMOGRAPHICS, "usual_gap", "gaps_missed")
@@ -43,19 +42,23 @@ def churn_scores(
     score_date: date = TRAIN_DATE,
     month: date = REPORT_MONTH,
     min_auc: float = 0.78,
+    training_months: int = 9,
 ) -> DataFrame:
     """Train the churn model on earlier cutoffs, score the customers active on ``score_date``, and evaluate it.
 
+    It learns from every customer who was active at any of the last ``training_months`` month ends whose outcome
+    is known on that date.
+
     The scores come from the model as it was saved, and are stored either way. The model is entered in
     ``model_registry`` only if its area under the ROC curve on what then happened exceeds ``min_auc``.
     """
     warehouse = Warehouse.open(spark, database)
-    cutoffs = [score_date, *training_cutoffs(score_date, IDLE_DAYS, TRAINING_MONTHS)]
+    cutoffs = [score_date, *training_cutoffs(score_date, IDLE_DAYS, training_months)]
     with Staging(spark) as staging:
         examples = staging.keep(churn_examples(Inputs(spark, data_dir), cutoffs, month))
         to_score = F.col("cutoff") == score_date
         model = fit_boosted_trees(examples.where(~to_score), FEATURES, F.col("churned"))
-        model_path = save_version(model, model_dir or new_folder(spark, "models"), f"churn-{score_date}")
+        model_path = save_version(model, model_dir or warehouse.model_folder(), f"churn-{score_date}")
         scored = with_score(PipelineModel.load(model_path), examples.where(to_score))
         scored = staging.keep(scored.select("id", "score", "churned"))
 

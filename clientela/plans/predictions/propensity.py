@@ -1,5 +1,6 @@
 """How likely each department-store customer is to buy in each division soon."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -16,10 +17,10 @@ from clientela.operators.rows import with_suffix
 from clientela.operators.segments import prioritize_scores
 from clientela.plans.inputs import PRODUCT, Inputs
 from clientela.session import side_by_side
-from clientela.sources.workspace import Staging, materialize, new_folder
+from clientela.sources.warehouse import Table, Warehouse
+from clientela.sources.workspace import Staging
 
 HORIZON_DAYS = (7, 30, 90)
-TRAINING_MONTHS = 6
 
 # The customer's history in the division and in the whole store, and how popular the division is.
 FEATURES = (*HISTORY_FEATURES, *(f"{name}_store" for name in HISTORY_FEATURES), "division_reach")
@@ -52,27 +53,54 @@ def _bought_within(days: int) -> Column:
     return holds(F.col("days_to_next") <= days)
 
 
-def purchase_propensity(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, score_date: date = TRAIN_DATE
-) -> DataFrame:
-    """Score each customer's chance of buying in each division within 7, 30 and 90 days of ``score_date``.
+def purchase_scores(warehouse: Warehouse) -> Table:
+    """The stored scores of every date and horizon that has been scored."""
+    return warehouse.table("purchase_scores", partition_by=["score_date", "horizon_days"], cluster_by=["id"])
 
-    The models learn from earlier cutoffs whose outcome was known on that date. ``bought`` says what then
-    happened; each customer's likeliest division sets their contact ``priority``.
-    """
-    model_dir = model_dir or new_folder(spark, "models")
-    cutoffs = [score_date, *training_cutoffs(score_date, max(HORIZON_DAYS), TRAINING_MONTHS)]
-    with Staging(spark) as staging:
-        examples = materialize(propensity_examples(Inputs(spark, data_dir), staging, cutoffs))
+
+def store_purchase_scores(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    score_date: date,
+    horizons: Sequence[int],
+    training_months: int,
+    model_dir: str | None = None,
+) -> None:
+    """Train and save a model per horizon, and replace the stored scores of that date and those horizons."""
+    model_dir = model_dir or warehouse.model_folder()
+    cutoffs = [score_date, *training_cutoffs(score_date, max(horizons), training_months)]
     to_score = F.col("cutoff") == score_date
+    with Staging(inputs.spark) as staging:
+        examples = staging.keep(propensity_examples(inputs, staging, cutoffs))
+
+        def fit(days: int) -> PipelineModel:
+            model = fit_logistic(examples.where(~to_score), FEATURES, _bought_within(days))
+            return PipelineModel.load(save_version(model, model_dir, f"propensity-{days}d-{score_date}"))
 
-    def fit(days: int) -> PipelineModel:
-        model = fit_logistic(examples.where(~to_score), FEATURES, _bought_within(days))
-        return PipelineModel.load(save_version(model, model_dir, f"propensity-{days}d-{score_date}"))
+        scored, outcomes = examples.where(to_score), []
+        for days, model in zip(horizons, side_by_side(inputs.spark, fit, horizons), strict=True):
+            scored = with_score(model, scored, f"score_{days}")
+            outcome = named(horizon_days=F.lit(days), score=f"score_{days}", bought=_bought_within(days))
+            outcomes.append(F.struct(*outcome))
+        scores = scored.select("id", "division", F.col("cutoff").alias("score_date"), F.inline(F.array(*outcomes)))
+        scores = prioritize_scores(scores, ["id", "horizon_days"], "division")
+        purchase_scores(warehouse).replace_partitions(scores, [(score_date, days) for days in horizons])
 
-    scored, horizons = examples.where(to_score), []
-    for days, model in zip(HORIZON_DAYS, side_by_side(spark, fit, HORIZON_DAYS), strict=True):
-        scored = with_score(model, scored, f"score_{days}")
-        horizons.append(F.struct(*named(horizon_days=F.lit(days), score=f"score_{days}", bought=_bought_within(days))))
-    scores = scored.select("id", "division", F.inline(F.array(*horizons)))
-    return prioritize_scores(scores, ["id", "horizon_days"], "division")
+
+def purchase_propensity(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    model_dir: str | None = None,
+    score_date: date = TRAIN_DATE,
+    training_months: int = 6,
+) -> DataFrame:
+    """Score and store each customer's chance of buying in each division within 7, 30 and 90 days of ``score_date``.
+
+    The models learn from all customers at the last ``training_months`` month ends whose outcome was known on that date.
+    ``bought`` says what has happened since; each customer's likeliest division sets their contact ``priority``.
+    """
+    warehouse = Warehouse.open(spark, database)
+    store_purchase_scores(Inputs(spark, data_dir), warehouse, score_date, HORIZON_DAYS, training_months, model_dir)
+    scores = purchase_scores(warehouse).read([(score_date, days) for days in HORIZON_DAYS])
+    return scores.select("id", "division", "horizon_days", "score", "bought", "is_likeliest", "priority")

@@ -1,7 +1,9 @@
 """Reports on sales, payments and coupons."""
 
 from clientela.plans.reports.coupons import campaign_performance, coupon_label_match, coupon_top_movers
+from clientela.plans.reports.credit import lender_region_balances
 from clientela.plans.reports.cube import sales_sketch_cube, sketch_period_counts
+from clientela.plans.reports.lifecycle import coupon_lifecycle_sales
 from clientela.plans.reports.payments import (
     employer_name_match,
     issuer_market_share,
@@ -26,12 +28,14 @@ __all__ = [
     "brand_ranking",
     "campaign_performance",
     "coupon_label_match",
+    "coupon_lifecycle_sales",
     "coupon_top_movers",
     "daily_sales_summary",
     "employer_name_match",
     "geo_level_sales",
     "hourly_sales_summary",
     "issuer_market_share",
+    "lender_region_balances",
     "monthly_sales_report",
     "period_change",
     "period_totals",

@@ -54,6 +54,9 @@ SCHEMAS = {
         contract_id string, report_date date, doc_type string, id string, contract_kind string,
         provider string, product_type string, start_date date, end_date date, status string, amount double,
         claims bigint, education_raw string""",
+    "browsing_events": """
+        event_id bigint, session_id bigint, id string, company_id string, event_time timestamp_ntz,
+        process_date date, action string, category string, device string, identified_by string""",
     "code_lists": "list_name string, company_id string, code string, subcode string, label string",
 }
 

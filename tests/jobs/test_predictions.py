@@ -1,12 +1,15 @@
 """The prediction jobs on the sample tables, measured on purchases that they did not learn from."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
-from clientela.plans import predictions
+from clientela.models.recommender import AlsSettings, block_count
+from clientela.plans import audiences, predictions
 from clientela.plans.catalog import with_shared_terms
-from tests.comparison import assert_same_rows, sql_tables
+from clientela.plans.predictions.income import MissingSourceError
+from tests.comparison import assert_same_rows, rows, sql_tables
 
 PURCHASES = "(SELECT * FROM lines WHERE transaction_type IN ('VENTA', 'VENTAS'))"
 DAYS_AFTER_CUTOFF = "transaction_date - DATE '2025-11-30'"
@@ -29,10 +32,12 @@ def pairwise_auc(scored):
     return sum(wins) / len(wins)
 
 
-def test_recommendations_beat_chance(spark, folder, query, warehouse, tmp_path):
-    metrics = predictions.recommender_training(spark, folder, warehouse.database, str(tmp_path)).collect()
+def test_recommendations_beat_chance(spark, folder, query, warehouse):
+    compact = AlsSettings(factors=32, iterations=10)
+    metrics = predictions.recommender_training(spark, folder, warehouse.database, settings=compact).collect()
+    assert {(row.factors, row.iterations) for row in metrics} == {(32, 10)}
     picks = defaultdict(list)
-    for row in sorted(predictions.product_recommendations(spark, "not read", model_dir=str(tmp_path)).collect()):
+    for row in sorted(predictions.product_recommendations(spark, "not read", warehouse.database).collect()):
         picks[row.segment, row.id].append(row)
 
     interactions = query(f"""
@@ -69,6 +74,19 @@ def test_recommendations_beat_chance(spark, folder, query, warehouse, tmp_path):
     assert warehouse.table("recommender_metrics").read().count() == len(metrics)
 
 
+def test_a_caller_who_sets_nothing_gets_the_full_size_recommender(spark, tables):
+    sale = {"company_id": "011", "transaction_type": "VENTA", "transaction_date": date(2025, 6, 1)}
+    lines = [{**sale, "id": str(who), "product_item_id": str(who * step % 7)} for who in range(6) for step in (1, 2)]
+    (trained,) = predictions.recommender_training(spark, tables(ticket_lines=lines)).collect()
+    assert (trained.factors, trained.iterations, trained.regularization, trained.alpha) == (304, 46, 0.0618, 49.153)
+
+
+def test_blocks_follow_the_rank_and_the_size_of_a_segment():
+    assert block_count(parties=400, interactions=3000, factors=32, cores=8) == 1
+    assert block_count(parties=400, interactions=3000, factors=304, cores=8) == 7
+    assert block_count(parties=10**7, interactions=10**9, factors=304, cores=8) > 5000
+
+
 def test_churn_is_predicted_and_registered_only_if_accepted(spark, folder, query, warehouse):
     scores = predictions.churn_scores(spark, folder, warehouse.database).collect()
     eligible = query(f"""
@@ -82,8 +100,9 @@ def test_churn_is_predicted_and_registered_only_if_accepted(spark, folder, query
     assert {row.accepted for row in scores} == {auc > 0.78} == {warehouse.table("model_registry").exists()}
 
 
-def test_propensity_ranks_the_buyers_first_at_every_horizon(spark, folder, query):
-    scores = predictions.purchase_propensity(spark, folder).collect()
+def test_propensity_ranks_the_buyers_first_at_every_horizon(spark, folder, query, warehouse):
+    scores = predictions.purchase_propensity(spark, folder, warehouse.database).collect()
+    assert warehouse.table("purchase_scores").read().count() == len(scores)
     outcomes = query(f"""
         WITH bought AS (
             SELECT id, upper(jq1_value) AS division, {DAYS_AFTER_CUTOFF} AS delay
@@ -100,9 +119,68 @@ def test_propensity_ranks_the_buyers_first_at_every_horizon(spark, folder, query
     assert sum(row.is_likeliest for row in scores) == len({(row.id, row.horizon_days) for row in scores})
 
 
-def test_most_members_of_a_cluster_favour_the_division_that_names_it(spark, folder):
-    members = predictions.interest_clusters(spark, folder).collect()
+def test_most_members_of_a_cluster_favour_the_division_that_names_it(spark, folder, warehouse):
+    members = predictions.interest_clusters(spark, folder, warehouse.database).collect()
+    assert warehouse.table("interest_segments").read().count() == len(members)
+    saved = rows(spark.read.parquet(f"{warehouse.model_folder()}/interests-*/categories"), "category")
+    assert {(row.top_division,) for row in members} <= set(saved)
     sizes = Counter(row.cluster for row in members)
     assert len({row.id for row in members}) == len(members) and len(sizes) == 8
     assert all(row.cluster_size == sizes[row.cluster] for row in members)
     assert sum(row.top_division == row.interest_segment for row in members) > len(members) / 2
+
+
+def test_audiences_follow_scores_and_carts_of_those_who_may_be_contacted(spark, folder, query):
+    found = audiences.scored_audience(spark, folder).collect()
+    expected = query(f"""
+        WITH bought AS (
+            SELECT id, upper(jq1_value) AS division, transaction_date - DATE '2026-02-28' AS delay
+            FROM {PURCHASES} JOIN products USING (company_id, product_item_id)
+            WHERE company_id = '011' AND jq1_value IS NOT NULL
+        ), known AS (FROM bought WHERE delay BETWEEN -364 AND 0
+        ), last_words AS (
+            FROM consent_events WHERE consent_id = 'CP_2' AND consent_date <= DATE '2026-03-14'
+            QUALIFY consent_date = max(consent_date) OVER (PARTITION BY id, company_id)
+        ), emails AS (
+            SELECT id, max(hash_email) AS email FROM contact_points
+            WHERE process_date = '2026-02-01' AND flag_group_authorized AND flag_information_authorized
+                AND hash_email IS NOT NULL AND id IN (SELECT id FROM known)
+                AND id IN (SELECT id FROM last_words GROUP BY id, company_id HAVING bool_and(is_grant))
+            GROUP BY id
+        )
+        SELECT id, name, email,
+            EXISTS (FROM browsing_events AS event WHERE event.id = emails.id AND upper(trim(category)) = name
+                AND action = 'add_to_cart' AND company_id IN ('011', '024')
+                AND event_time::DATE BETWEEN '2026-02-22' AND '2026-02-28'),
+            EXISTS (FROM bought WHERE bought.id = emails.id AND division = name AND delay BETWEEN 1 AND 30)
+        FROM emails, (SELECT DISTINCT division AS name FROM known)""")
+    assert_same_rows([(*row[:3], row.in_cart) for row in found], [row[:4] for row in expected])
+    bought = {row[:2]: row[4] for row in expected}
+    assert pairwise_auc([(row.score, bought[row[:2]]) for row in found]) > 0.6
+    for row in found:
+        unless_carted = "HIGH_SCORE" if row.score > 0.7 else "NONE"
+        assert row.audience == ("DOUBLE_SIGNAL" if row.in_cart and row.score > 0.6 else unless_carted)
+
+
+def test_income_is_published_under_surrogates_only_with_enough_coverage(spark, folder, query, warehouse):
+    refused = predictions.income_estimation(spark, folder, warehouse.database, min_coverage_pct=100.0)
+    assert not refused.first().published and not warehouse.table("income_estimates").exists()
+
+    estimates = predictions.income_estimation(spark, folder, warehouse.database)
+    active = query("""
+        SELECT sandbox_id FROM people WHERE is_valid AND id IN (
+            SELECT id FROM year_lines WHERE company_group IS NOT NULL
+            UNION SELECT id FROM terminal_payments WHERE transaction_date BETWEEN '2025-03-01' AND '2026-02-28')""")
+    stored, run = warehouse.table("income_estimates").read(), estimates.first()
+    assert rows(stored, "sandbox_id") == sorted(row for row in active if row[0] is not None)
+    assert "id" not in stored.columns + estimates.columns
+    assert run.coverage_pct == pytest.approx(100 * stored.count() / len(active)) and run.accuracy > 0.3
+
+
+def test_income_is_not_estimated_without_all_its_sources(spark, folder, warehouse):
+    with pytest.raises(MissingSourceError, match="demographics, credit, insurance"):
+        predictions.income_estimation(spark, folder, warehouse.database, month=date(2025, 6, 1))
+    assert rows(warehouse.table("income_source_checks").read().where("status = 'PASSED'"), "source") == [
+        ("cards",),
+        ("retail",),
+    ]

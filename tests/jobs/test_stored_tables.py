@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 
 from clientela.operators.merges import RepeatedKeyError
-from clientela.plans import marts
+from clientela.plans import attributes, marts, reports
 from clientela.plans.catalog import JOBS, sql_definition, with_shared_terms
 from clientela.plans.loads import sales_base_load
 from clientela.plans.loads.masters import merge_place_snapshots, place_master
-from tests.comparison import assert_matches_sql, rows
+from clientela.sources.warehouse import EmptyRefreshError
+from tests.comparison import assert_matches_sql, assert_same_rows, rows
 
 
 @pytest.mark.parametrize(
@@ -17,6 +18,7 @@ from tests.comparison import assert_matches_sql, rows
     [
         "attribute_column_backfill",
         "consent_row_flags",
+        "digital_attribute_load",
         "freshness_gate_history",
         "place_master_upsert",
         "product_master_history",
@@ -59,3 +61,60 @@ def test_the_dashboard_is_served_from_the_stored_mart_alone(spark, data_dir, sql
     selections = {"tier": ["CLIENTE VIP"], "gender": ["Todos"]}
     bars = marts.dashboard_distributions(spark, data_dir, warehouse.database, selections=selections)
     assert rows(bars.where("dimension = 'tier'"), "label", "share") == [("CLIENTE VIP", 1.0)]
+
+
+def test_a_mart_keeps_its_own_month_and_outlives_an_absent_snapshot(spark, data_dir, warehouse):
+    customers = marts.customer_360_mart(spark, data_dir, warehouse.database, month=date(2025, 12, 1)).count()
+    with pytest.raises(EmptyRefreshError):
+        marts.customer_360_mart(spark, data_dir, warehouse.database, month=date(2026, 5, 1))
+    assert warehouse.table("customer_mart").read().count() == customers > 0
+    trend = marts.dashboard_activity_trend(spark, "no raw tables here", warehouse.database)
+    assert max(rows(trend, "month_start")) == (date(2025, 12, 1),)
+
+
+def test_a_late_snapshot_overwrites_nothing_newer(warehouse, frame):
+    master, layout = place_master(warehouse), "company_id string, place_id string, process_date date, name string"
+    for day, name in ((14, "new"), (12, "old"), (14, "corrected"), (13, "between")):
+        merge_place_snapshots(master, frame([("010", "L1", date(2026, 3, day), name)], layout))
+    (place,) = master.read().collect()
+    assert (place.name, place.first_date.day, place.last_date.day) == ("corrected", 12, 14)
+
+
+def test_shuffled_lines_give_one_file_per_month(spark, data_dir, warehouse, tmp_path):
+    for name in ("ticket_lines", "product_snapshots"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(16).write.parquet(f"{tmp_path}/{name}.parquet")
+    sales_base_load(spark, str(tmp_path), warehouse.database)
+    stored = warehouse.table("sales_base").read()
+    assert len(stored.inputFiles()) == stored.select("month_start").distinct().count()
+
+
+def test_a_month_whose_sales_are_all_gone_is_emptied(spark, tables, warehouse):
+    def load(*types):
+        sale = {"company_id": "010", "id": "1", "product_item_amount": "5"}
+        lines = [{**sale, "transaction_date": date(2026, n, 1), "transaction_type": kind} for n, kind in types]
+        return rows(sales_base_load(spark, tables(ticket_lines=lines), warehouse.database), "transaction_date")
+
+    load((1, "VENTA"), (2, "VENTA"), (3, "VENTA"))
+    assert load((2, "VENTA"), (3, "DEVOLUCION")) == [(date(2026, 1, 1),), (date(2026, 2, 1),)]
+    assert load((2, "DEVOLUCION")) == [(date(2026, 1, 1),)]
+
+
+def test_a_cube_is_refreshed_by_month_and_answers_without_raw_tables(spark, data_dir, warehouse):
+    def files():
+        return set(rows(warehouse.table("category_sales_cube").read(), "month_start", "_metadata.file_name"))
+
+    reports.sales_sketch_cube(spark, data_dir, warehouse.database)
+    before = files()
+    reports.sales_sketch_cube(spark, data_dir, warehouse.database, since=date(2026, 3, 9))
+    assert {month for month, _ in files() ^ before} == {date(2026, 3, 1)}
+    served = reports.sketch_period_counts(spark, "no raw tables here", warehouse.database)
+    assert_same_rows(served.collect(), reports.sketch_period_counts(spark, data_dir).collect())
+
+
+def test_history_loaded_in_parts_answers_the_sales_report_without_raw_tables(spark, data_dir, sql, warehouse):
+    for first, last in ((date(2025, 7, 1), date(2026, 2, 1)), (date(2024, 1, 1), date(2025, 7, 1))):
+        history = attributes.attribute_history_load(spark, data_dir, warehouse.database, first, last)
+    assert_matches_sql(history, sql, sql_definition(attributes.attribute_history_load))
+    served = attributes.history_sales_report(spark, "no raw tables here", warehouse.database)
+    report = reports.monthly_sales_report(spark, data_dir).where("month_start BETWEEN '2024-01-01' AND '2026-02-01'")
+    assert_same_rows(served.collect(), report.select(served.columns).collect())

@@ -25,9 +25,14 @@ MEMBERSHIPS = """
         SELECT *, if(channel_class = 'DIGITAL', ' digital', ' store') AS way,
             (SELECT min(label) FROM catalog WHERE list_name = 'brand_tier' AND company = company_id
                 AND code = upper(jq1_value) AND subcode = upper(brand_name)) AS tier,
-            ARRAY(SELECT company_group || ' tag ' || label FROM catalog WHERE list_name = 'category_tag'
+            ARRAY(SELECT company_group || ' tag ' || label FROM catalog
+                WHERE list_name = 'category_tag' AND or_undefined(label) = label
                 AND company = company_id AND code = upper(jq1_value) AND subcode = upper(jq2_value)) AS tags
         FROM lines LEFT JOIN products USING (company_id, product_item_id) WHERE company_group IS NOT NULL
+    ), prefixes AS (
+        SELECT code AS bin_card_id, min(subcode) AS level,
+            if(bool_or(label ILIKE '%zelmora%'), 'own', 'other') AS issuer
+        FROM code_lists WHERE list_name = 'card_bin' GROUP BY code
     ), tendered AS (
         SELECT *, if(by_own_card, 'paid own card', NULL) AS own,
             'paid ' || CASE WHEN by_card THEN 'card' WHEN payment_tender_class IN ('CASH', 'WALLET')
@@ -36,14 +41,17 @@ MEMBERSHIPS = """
     )
     SELECT id, transaction_date, company_id || '/' || transaction_id, gross,
         ['retail', 'retail' || way, company_group, company_group || way,
-            company_group || ' division ' || jq1_value, company_group || ' tier ' || tier] || tags
+            company_group || ' division ' || or_undefined(jq1_value),
+            company_group || ' unit ' || or_undefined(business_unit),
+            company_group || ' tier ' || nullif(or_undefined(tier), 'no definido')] || tags
     FROM retail
     UNION ALL SELECT id, transaction_date, transaction_ticket, paid,
         ['card', CASE channel_id WHEN '01' THEN 'card in person' WHEN '02' THEN 'card remote' END,
-            CASE payment_card_type WHEN 'CRÉDITO' THEN 'card credit' WHEN 'DÉBITO' THEN 'card debit' END,
-            'card trade ' || segment, 'card bank ' || bank,
-            'card level ' || (SELECT min(subcode) FROM code_lists WHERE list_name = 'card_bin' AND code = bin_card_id)]
-    FROM terminal_payments LEFT JOIN merchants USING (commerce_id)
+            CASE payment_card_type WHEN 'CRÉDITO' THEN 'card credit' WHEN 'DÉBITO' THEN 'card debit'
+                ELSE 'card type no definido' END,
+            'card trade ' || or_undefined(segment), 'card bank ' || or_undefined(bank),
+            'card level ' || or_undefined(level), 'card ' || issuer || ' level ' || or_undefined(level)]
+    FROM terminal_payments LEFT JOIN merchants USING (commerce_id) LEFT JOIN prefixes USING (bin_card_id)
     UNION ALL SELECT id, payment_date, company_id || '/' || transaction_id, paid,
         [tender, own, company_group || ' ' || tender, company_group || ' ' || own]
     FROM tendered WHERE id IS NOT NULL
@@ -53,6 +61,7 @@ MEMBERSHIPS = """
 @pytest.fixture(scope="module")
 def spend(sql):
     """The day, ticket and amount of every row, by customer and slice."""
+    sql.execute("CREATE MACRO or_undefined(x) AS if(regexp_matches(x, '[a-zA-Z0-9]'), x, 'no definido')")
     found = defaultdict(list)
     for customer, day, ticket, amount, labels in sql.sql(with_shared_terms(MEMBERSHIPS)).fetchall():
         plain = (re.sub(r"[\u0300-\u036f]", "", unicodedata.normalize("NFD", label)) for label in filter(None, labels))
@@ -94,6 +103,11 @@ def test_attribute_families(spark, data_dir, warehouse, spend):
     assert set(table.pop("process_date")) == {FEBRUARY}
     spenders = {who for (who, _), bought in spend.items() if any(year.start <= day <= year.end for day, *_ in bought)}
     assert sorted(customers) == sorted(spenders)
+    in_use = {name for (_, name), bought in spend.items() if any(year.start <= day <= year.end for day, *_ in bought)}
+    assert {f"{name}_{metric}_12m" for name in in_use for metric in METRIC.split("|")} <= table.keys()
+    for whole, kind in [("card", "bank"), ("card", "trade"), ("card", "level"), ("sup", "division"), ("pha", "unit")]:
+        parts = [values for column, values in table.items() if re.fullmatch(f"{whole}_{kind}_.+_amount_12m", column)]
+        assert list(map(sum, zip(*parts, strict=True))) == table[f"{whole}_amount_12m"], kind
     for column, values in table.items():
         feature = FEATURE.fullmatch(column)
         assert values == [expected_cell(spend, customer, feature) for customer in customers], column

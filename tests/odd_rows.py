@@ -20,6 +20,7 @@ FILLED = {
     "contact_points": ("process_date",),
     "customer_links": ("person_1", "person_2", "relation_type", "intensity", "last_seen"),
     "contract_reports": ("report_date",),
+    "browsing_events": ("event_id", "process_date"),
     "code_lists": ("code", "list_name"),
     "events": ("event_id",),
 }

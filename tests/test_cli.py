@@ -30,6 +30,7 @@ def test_settings_are_read_by_their_type():
     }
     chosen = job_arguments(JOBS["dashboard_kpi_cards"], ['selections={"gender": ["F"]}'])
     assert chosen == {"selections": {"gender": ["F"]}}
+    assert job_arguments(JOBS["scored_audience"], ['audiences={"ALL": "true"}']) == {"audiences": {"ALL": "true"}}
 
 
 @pytest.mark.parametrize(

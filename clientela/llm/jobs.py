@@ -77,7 +77,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_as_stored(spark, data_dir, "documents").select("doc_id", "text")
     removed = F.aggregate("cuts", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
     cleaned = remove_repeated_spans(docs, cuts="cuts")
-    return cleaned.select("doc_id", "text", *named(n_cuts=F.size("cuts"), chars_removed=removed))
+    return cleaned.select("doc_id", "text", *named(n_cuts=F.size("cuts"), bytes_removed=removed))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

@@ -46,7 +46,7 @@ class SpanSettings:
 
 
 def find_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()) -> DataFrame:
-    """For each text with repeats, ``doc_id``, its ``checksum``, and ``cuts``: the ranges of characters to remove.
+    """For each text with repeats, ``doc_id``, its ``checksum``, and ``cuts``: the ranges of UTF-8 bytes to remove.
 
     A range has ``start`` (from 0) and ``end`` (exclusive); they ascend and do not touch. The first occurrence of a span
     is the earliest one in the document of the least id. Rows without an id are not compared, and rows that share an id
@@ -89,8 +89,14 @@ def _merge_ranges(repeats: DataFrame) -> DataFrame:
 
 
 def _without(text: Column, cuts: Column) -> Column:
-    starts, ends = F.array_prepend(cuts["end"], F.lit(0).cast("long")), F.array_append(cuts["start"], F.length(text))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start)), "")
+    """The text between the cuts. It is encoded once and cut by byte, so the time is linear however many there are."""
+
+    def pieces(data: Column) -> Column:
+        starts = F.array_prepend(cuts["end"], F.lit(0).cast("long"))
+        ends = F.array_append(cuts["start"], F.length(data))
+        return F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start).cast("string"))
+
+    return F.array_join(F.transform(F.array(text.cast("binary")), pieces)[0], "")
 
 
 def _sentence_bounds(texts: Texts) -> np.ndarray:
@@ -124,7 +130,7 @@ def _sentence_runs(words_before: np.ndarray, settings: SpanSettings) -> tuple[np
 
 def _hash_spans(settings: SpanSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, docs in segments(batches, PORTION_BYTES):
-        texts = original = Texts.of(docs["text"])
+        texts = Texts.of(docs["text"])
         for stop in map(str.encode, _WIDE_STOPS):
             texts = Texts(texts.data.replace(stop, b".".ljust(len(stop))), texts.offsets)
         words, bounds = texts.words(), _sentence_bounds(texts)
@@ -141,8 +147,7 @@ def _hash_spans(settings: SpanSettings, batches: Iterator[pa.RecordBatch]) -> It
         again = np.ones(len(spans), bool)
         again[np.unique(spans + rows, return_index=True)[1]] = False
 
-        places = np.stack([texts.offsets[rows], starts, np.minimum(ends, texts.offsets[rows + 1] - 1)])
-        places -= np.searchsorted(np.flatnonzero(original.mask(bytes(range(0x80, 0xC0)))), places)
         columns = {name: docs[name].take(rows) for name in _TEXT}
-        columns |= {"start": places[1] - places[0], "end": places[2] - places[0], "span": spans, "again": again}
-        yield pa.record_batch(columns)
+        ends = np.minimum(ends, texts.offsets[rows + 1] - 1)
+        columns |= {"start": starts - texts.offsets[rows], "end": ends - texts.offsets[rows]}
+        yield pa.record_batch({**columns, "span": spans, "again": again})

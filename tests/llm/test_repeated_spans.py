@@ -63,10 +63,16 @@ def test_odd_rows_and_clashing_columns(frame):
     assert sorted(map(tuple, remove_repeated_spans(docs).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_a_long_text_with_very_many_cuts(frame):
+    refrain = prose(24, 0, "éßñ")
+    verses = [f"Verse {number}." for number in range(20_000)]
+    assert cleaned(frame, [refrain, f" {refrain} ".join(verses)]) == [refrain, " ".join(verses)]
+
+
 def test_cuts_are_reported_on_request(frame):
     docs = frame([(1, prose(40, 0)), (2, f"É. {prose(40, 0)}")], DOCUMENTS)
     first, second = remove_repeated_spans(docs, cuts="cuts").orderBy("doc_id").collect()
-    assert (first.cuts, second.cuts) == ([], [(3, 3 + len(first.text))])
+    assert (first.cuts, second.cuts) == ([], [(4, 4 + len(first.text))])
 
 
 def test_empty_table(frame):

@@ -5,6 +5,7 @@ compared with each other, and so are those that fall into one leaf of a new rand
 graph and keeps it from settling too early. A neighbour whose cosine reaches the threshold is a *link*.
 """
 
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions import named
 from clientela.llm.arrays import equal_runs, offsets_of, owners_of, sums_of
+from clientela.llm.staging import shuffle_partitions
 from clientela.operators.graph import both_directions
 from clientela.operators.joins import lookup
 from clientela.operators.ranking import top_k_per_group
@@ -27,6 +29,7 @@ _OFFERS = "node long, neighbour long, cosine double"
 _MEMBER = ("node", "vector", "floor", "ceiling")
 _BEYOND_ANY_COSINE = 2.0
 _TREE_DEPTH = 48
+_LEAST_LEAVES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -85,13 +88,16 @@ def refine_graph(nodes: DataFrame, settings: DescentSettings, staging: Staging)
     Only vectors of one length may share a group. Other columns of ``nodes`` are passed on in the lists.
     """
     true_links = _audited_link_counts(nodes, settings)
+    # Each task's end cuts a leaf short, so a small table is not spread thinly.
+    leaves = max(nodes.count(), 1) * settings.trees / settings.leaf_size
+    tasks = min(math.ceil(leaves / _LEAST_LEAVES_PER_TASK), shuffle_partitions(nodes.sparkSession))
     unlisted = nodes.withColumns({"floor": F.lit(-_BEYOND_ANY_COSINE), "ceiling": F.lit(_BEYOND_ANY_COSINE)})
-    offers = _leaf_offers(unlisted, settings, 0).withColumn("fresh", F.lit(True))
+    offers = _leaf_offers(unlisted, settings, 0, tasks).withColumn("fresh", F.lit(True))
     lists = staging.keep(_best_lists(nodes, offers, settings))
     for iteration in range(1, settings.max_iterations + 1):
         known = lists.select("node", F.inline(F.concat("links", "others")))
         offers = _neighbour_offers(lists, known, settings, iteration)
-        offers = offers.union(_leaf_offers(lists, settings, iteration)).withColumn("fresh", F.lit(True))
+        offers = offers.union(_leaf_offers(lists, settings, iteration, tasks)).withColumn("fresh", F.lit(True))
         lists, counts = staging.keep_and_measure(
             _best_lists(nodes, offers.unionByName(known.withColumn("fresh", F.lit(False))), settings),
             links=F.sum(F.size("links")),
@@ -116,7 +122,8 @@ def _best_lists(nodes: DataFrame, offers: DataFrame, settings: DescentSettings)
         return F.sort_array(F.collect_list(F.when(wanted, F.struct("cosine", "neighbour", "fresh"))), ascending)
 
     sides = named(links=listed(F.col("linked"), ascending=True), others=listed(~F.col("linked"), ascending=False))
-    lists = pairs.groupBy("node").agg(*sides)
+    lists = nodes.join(pairs.groupBy("node").agg(*sides), "node", "left")
+    lists = lists.withColumns({side: F.coalesce(side, F.array()) for side in ("links", "others")})
     links = F.size("links")
     doublings = F.ceil(F.log2(F.greatest(2 * links / settings.list_size, F.lit(1)))).cast("int")
     room = F.least((settings.list_size * F.pow(2, doublings)).cast("int") - links, F.lit(settings.most_links))
@@ -127,7 +134,7 @@ def _best_lists(nodes: DataFrame, offers: DataFrame, settings: DescentSettings)
         floor=F.coalesce(F.try_element_at("others.cosine", room), F.lit(-_BEYOND_ANY_COSINE)),
         ceiling=F.when(crowded, F.array_max("links.cosine")).otherwise(_BEYOND_ANY_COSINE),
     )
-    return nodes.join(lists.select("node", "links", *limits), "node")
+    return lists.select(*nodes.columns, "links", *limits)
 
 
 def _neighbour_offers(lists: DataFrame, known: DataFrame, settings: DescentSettings, iteration: int) -> DataFrame:
@@ -140,12 +147,12 @@ def _neighbour_offers(lists: DataFrame, known: DataFrame, settings: DescentSetti
     return cells.select("members").mapInArrow(partial(_compare_cells, settings), _OFFERS)
 
 
-def _leaf_offers(lists: DataFrame, settings: DescentSettings, iteration: int) -> DataFrame:
+def _leaf_offers(lists: DataFrame, settings: DescentSettings, iteration: int, tasks: int) -> DataFrame:
     """Offers from new trees. Leaves are runs in the order of the paths, so they are even however the vectors lie."""
     members = lists.select("group", *_MEMBER)
     placed = members.mapInArrow(partial(_place, settings, iteration), f"{members.schema.toDDL()}, tree long, path long")
     order = ["tree", "group", "path", F.xxhash64("node", "tree")]
-    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return placed.mapInArrow(partial(_compare_leaves, settings), _OFFERS)
 
 

@@ -17,6 +17,11 @@ def lean_staging(spark: SparkSession) -> Iterator[Staging]:
         yield staging
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many parts the session makes of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column is carried along or can clash with a working one."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -40,7 +40,8 @@ def test_neighbours_of_neighbours_find_what_small_leaves_miss(spark, frame):
     assert early.recall < 0.9 and late.recall >= 0.99 and late.iterations <= 6
 
 
-def test_odd_rows_and_clashing_columns(frame):
+def test_odd_rows_and_clashing_columns(frame, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     usable = [[1.0, 0.0], [1e200, 1e198], [1e-200, 0.0]]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate([*usable, *unusable, [1.0, 0.0, 0.0]])]

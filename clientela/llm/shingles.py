@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm.arrays import hash_ranges, offsets_of, owners_of, pack, ranges, sums_of, unpack
+from clientela.llm.staging import shuffle_partitions
 from clientela.llm.text import Texts, as_bytes, byte_length, segments
 from clientela.sources.workspace import Staging
 
@@ -61,9 +62,10 @@ def tfidf_vectors(docs: DataFrame, size: int, idf_floor: float, least_shared: fl
     that similar to any other.
     """
     rows, text_bytes = docs.agg(F.count("*"), F.sum(byte_length("text"))).first()
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil((text_bytes or 0) / _BUCKET_TEXT_BYTES), 2 * partitions)
-    parcels = docs.mapInArrow(partial(_send_shingles, size, buckets), _PARCELS)
+    buckets = max(math.ceil((text_bytes or 0) / _BUCKET_TEXT_BYTES), 2 * shuffle_partitions(docs.sparkSession))
+    # A task that is run again after a lost executor must form the same segments, in whatever order its rows arrive.
+    in_order = docs.sortWithinPartitions("doc_id", "text")
+    parcels = in_order.mapInArrow(partial(_send_shingles, size, buckets), _PARCELS)
     answers = staging.keep(parcels.groupBy("bucket").applyInArrow(_count_documents, _PARCELS))
     return answers.groupBy("segment").applyInArrow(lambda got: _weigh(got, rows, idf_floor, least_shared), _VECTORS)
 

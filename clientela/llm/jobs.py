@@ -124,3 +124,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out_of_quality() -> Column:
     return fold_of(4) == 2
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        benchmark_contamination,
+        document_quality,
+        document_near_duplicates,
+        embedding_near_duplicates,
+        packed_pieces,
+        documents_without_repeats,
+        document_shards,
+        document_token_counts,
+        page_verdicts,
+        document_languages,
+    )
+}

@@ -7,6 +7,7 @@ import pytest
 
 from clientela.llm.jobs import document_languages
 from clientela.llm.languages import language_of, train_language_model
+from clientela.llm.model_files import load_model, save_model
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 
 LABELLED = "text string, lang string, label string"
@@ -48,6 +49,11 @@ def test_texts_without_letters_are_undetermined(frame, model):
     assert {nearest.language for nearest in found[5:]} <= {"aa", "bb"} == set(model.languages)
 
 
+def test_a_stored_model_gives_the_same_answers(spark, frame, model, tmp_path):
+    save_model(spark, model, str(tmp_path / "model"))
+    assert identified(frame, ["fed"], load_model(spark, str(tmp_path / "model"))) == identified(frame, ["fed"], model)
+
+
 def test_empty_tables(frame, model):
     assert identified(frame, [], model) == []
     assert identified(frame, ["word"], train_language_model(frame([], LABELLED))) == [("und", 0.0, True)]

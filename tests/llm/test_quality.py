@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientela.llm.jobs import document_quality
+from clientela.llm.model_files import load_model, save_model
 from clientela.llm.quality import _Features, keep_good_documents, quality_score, train_quality_model
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, prose
 
@@ -51,6 +52,13 @@ def test_odd_texts_have_scores(frame, model):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_a_stored_model_gives_the_same_scores(spark, frame, model, tmp_path):
+    save_model(spark, model, str(tmp_path / "model"))
+    scores = (quality_score("text", version) for version in (model, load_model(spark, str(tmp_path / "model"))))
+    before, after = frame([(1, prose(30, 7))], DOCUMENTS).select(*scores).first()
+    assert before == after
+
+
 def test_scoring_averages_the_rows_that_training_updates():
     features = _Features(pa.array([prose(50, 1), junk(2), *ODD_TEXTS]), (2, 3, 4), 10)
     table = np.random.default_rng(0).normal(size=(1 << 10, 2))

@@ -14,15 +14,22 @@ from clientela.functions import named
 from clientela.functions.dates import Period, last_closed_month, month_start, months_apart
 from clientela.functions.labels import first_that_holds
 from clientela.functions.numbers import MONEY, percent_change, ratio, total
+from clientela.operators.joins import with_totals
+from clientela.sources.workspace import materialize
 
 # How the last value of a series compares with its first.
 RISING, FALLING, STEADY = "creciente", "decreciente", "estable"
 
 
 def _anchored_months(df: DataFrame, dimensions: Sequence[str], day: str, amount: str) -> DataFrame:
-    """Monthly sums in ``_amount``, with ``anchor_month`` and their ``_age`` in months before it."""
-    monthly = df.groupBy(*dimensions, month_start(day).alias("_month")).agg(total(amount).alias("_amount"))
-    anchored = monthly.withColumn("anchor_month", df.agg(last_closed_month(F.max(day))).scalar())
+    """Monthly sums in ``_amount``, with ``anchor_month``, their ``_age`` in months before it and the ``_first_month``.
+
+    The sums are stored with their last dates, so the facts are read only once.
+    """
+    monthly = df.groupBy(*dimensions, month_start(day).alias("_month"))
+    monthly = materialize(monthly.agg(*named(_amount=total(amount), _last_day=F.max(day))))
+    anchor = last_closed_month(F.max("_last_day"))
+    anchored = with_totals(monthly, [], anchor_month=anchor, _first_month=F.min("_month"))
     return anchored.withColumn("_age", months_apart("anchor_month", "_month"))
 
 
@@ -65,9 +72,8 @@ def year_on_year(df: DataFrame, dimensions: Sequence[str], day: str, amount: str
 
     The window is at most a year, and with no more than twelve months of history the result is empty.
     """
-    history = months_apart(last_closed_month(F.max(day)), F.min(day)) + 1
-    months = _anchored_months(df, dimensions, day, amount)
-    months = months.withColumn("window_months", df.agg(F.least(history - 12, F.lit(12))).scalar())
+    history = months_apart("anchor_month", "_first_month") + 1
+    months = _anchored_months(df, dimensions, day, amount).withColumn("window_months", F.least(history - 12, F.lit(12)))
     window = F.col("window_months")
     sums = months.where(window >= 1).groupBy(*dimensions, "window_months")
     sums = sums.agg(*named(amount=_months(window), amount_prev_year=_months(window, skipping=12)))

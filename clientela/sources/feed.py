@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clientela.session import side_by_side
 from clientela.sources.control import literal_table
 from clientela.sources.tables import ANY_FILE_AGE
 from clientela.sources.workspace import Staging, hadoop_path
@@ -80,9 +81,7 @@ class Feed:
             writer.option("maxRecordsPerFile", rows_per_file).csv(
                 staging.folder, compression="gzip", quoteAll=True, lineSep=self.line_end, **_DIALECT
             )
-            for part in self._matches(f"{staging.folder}/day=*/part-*"):
-                day = part.getParent().getName().removeprefix("day=")
-                self._move(part, self._pattern(day, part.getName().removesuffix(".csv.gz")))
+            side_by_side(self.spark, self._move_into_place, self._matches(f"{staging.folder}/day=*/part-*"))
 
     def _pattern(self, day: str, subfolder: str = "*") -> str:
         return f"{self.root}/{day}/{subfolder}/{self.name}_{day}.txt.gz"
@@ -91,7 +90,9 @@ class Feed:
         file_system, glob = hadoop_path(self.spark, pattern)
         return (status.getPath() for status in file_system.globStatus(glob) or ())
 
-    def _move(self, part: JavaObject, destination: str) -> None:
+    def _move_into_place(self, part: JavaObject) -> None:
+        day = part.getParent().getName().removeprefix("day=")
+        destination = self._pattern(day, part.getName().removesuffix(".csv.gz"))
         file_system, target = hadoop_path(self.spark, destination)
         if not (file_system.mkdirs(target.getParent()) and file_system.rename(part, target)):
             raise OSError(f"could not move {part} to {destination}; both must be on one file system")

@@ -99,26 +99,21 @@ class Table:
     def replace(self, df: DataFrame, may_empty: bool = True) -> Written:
         """Make ``df`` the whole table, with its schema. ``df`` may read this table.
 
-        The rows are written to a table of another name, which takes this one's only when it is complete, so a failure
-        leaves the stored rows as they were. So does an ``EmptyRefreshError``, unless the refresh ``may_empty`` the
-        table.
+        The rows are written to ``<name>_standby``, and the two tables swap names only when that is complete. So a
+        failure leaves the stored rows as they were, and after a success they stay in the standby table until the next
+        refresh. Unless the refresh ``may_empty`` the table, having no rows is a failure: ``EmptyRefreshError``.
         """
         if not self.exists():
-            return self._create(df, self.name)
-        new, old = (f"{self.name}_{role}_{uuid.uuid4().hex}" for role in ("new", "old"))
+            return self._save_as(df, self.name)
+        standby, parked = f"{self.name}_standby", f"{self.name}_{uuid.uuid4().hex}"
+        written = self._save_as(df, standby)
+        if not (written.rows or may_empty or self.read().isEmpty()):
+            raise EmptyRefreshError(f"the refresh of {self.name} has no rows; the stored ones were kept")
+        self._rename(self.name, parked)
         try:
-            written = self._create(df, new)
-            if not (written.rows or may_empty or self.read().isEmpty()):
-                raise EmptyRefreshError(f"the refresh of {self.name} has no rows; the stored ones were kept")
-            self._rename(self.name, old)
-            try:
-                self._rename(new, self.name)
-            except Exception:
-                self._rename(old, self.name)
-                raise
-            self.spark.sql(f"DROP TABLE {old}")
+            self._rename(standby, self.name)
         finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {new}")
+            self._rename(parked, standby if self.exists() else self.name)
         return written
 
     def replace_partitions(self, df: DataFrame, scope: Collection[Partition] = ()) -> Written:
@@ -138,9 +133,9 @@ class Table:
             clauses = ", ".join(map(self._partition_clause, partitions))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
-    def _create(self, df: DataFrame, name: str) -> Written:
+    def _save_as(self, df: DataFrame, name: str) -> Written:
         partitioning = list(self.partition_by) or None
-        return self._write(df, lambda writer: writer.saveAsTable(name, "parquet", partitionBy=partitioning))
+        return self._write(df, lambda writer: writer.saveAsTable(name, "parquet", "overwrite", partitioning))
 
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")

@@ -60,13 +60,14 @@ def test_replace_drops_every_earlier_partition(table, frame):
     assert rows(table.read()) == [(9, TUESDAY, "1000")]
 
 
-def test_a_failed_refresh_keeps_the_stored_rows_and_leaves_no_other_table(spark, warehouse, table, frame):
+def test_a_failed_refresh_keeps_the_stored_rows_and_a_later_one_keeps_them_in_standby(warehouse, table, frame):
     with pytest.raises(PySparkException, match="broken"):
         table.replace(table.read().withColumn("value", F.raise_error(F.lit("broken")).cast("int")))
     with pytest.raises(EmptyRefreshError):
         table.replace(frame([], LAYOUT), may_empty=False)
     assert rows(table.read()) == STORED
-    assert [found.name for found in spark.catalog.listTables(warehouse.database)] == ["readings"]
+    table.replace(frame(STORED[:1], LAYOUT))
+    assert (rows(table.read()), rows(warehouse.table("readings_standby").read())) == (STORED[:1], STORED)
 
 
 def test_a_refresh_may_read_its_own_table_which_can_be_changed_in_place_afterwards(table, frame):

@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from clientela.session import tuned
 from clientela.sources.workspace import Staging
 
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
+
 
 @contextmanager
 def lean_staging(spark: SparkSession) -> Iterator[Staging]:
-    """A ``Staging`` block in which Spark frees the shuffle files of a step as soon as its result is stored."""
-    with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}), Staging(spark) as staging:
+    """A ``Staging`` block that spares disk and memory.
+
+    Spark frees the shuffle files of a step as soon as its result is stored, and hands Python small batches.
+    """
+    with tuned(spark, _LEAN_SETTINGS), Staging(spark) as staging:
         yield staging
 
 

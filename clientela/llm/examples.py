@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from clientela.functions import named
 from clientela.llm.text import byte_length
-from clientela.operators.ranking import top_k, top_k_per_group
-from clientela.session import tuned
-from clientela.sources.control import collect_bounded, literal_table
+from clientela.operators.joins import with_totals
+from clientela.sources.control import in_memory
+from clientela.sources.workspace import Staging
 
 
 @dataclass(frozen=True)
@@ -41,15 +41,14 @@ def draw_examples(docs: DataFrame, candidates: DataFrame, bound: SampleBound) ->
     ``candidates`` has the ``text_keys`` and ``label`` of the texts to choose from. Copies with one label count once.
     """
     labelled = candidates.where(F.isnotnull("label") & (F.col("bytes") > 0)).select("key", "bytes", "label").distinct()
-    if bound.per_label:
-        strata, most = ["label"], bound.max_texts * bound.max_labels
-        drawn = top_k_per_group(labelled, strata, ["key"], bound.max_texts, "place")
-    else:
-        strata, most = [], bound.max_texts
-        drawn = top_k(labelled, ["key", "label"], bound.max_texts, "place")
-    before = F.sum("bytes").over(Window.partitionBy(*strata).orderBy("place")) - F.col("bytes")
-    drawn = drawn.withColumn("before", before).where(F.col("before") < bound.max_bytes).select("key", "label")
-    with tuned(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(bound.max_texts)}):
-        chosen = literal_table(docs.sparkSession, collect_bounded(drawn, most, "examples"), drawn.schema)
+    strata, samples = (["label"], bound.max_labels) if bound.per_label else ([], 1)
+    with Staging(docs.sparkSession) as staging:
+        counted = with_totals(staging.keep(labelled), strata, texts=F.count("*"))
+        # Keys are spread evenly, so a key's value tells its rank closely enough to sort only those that may be drawn.
+        likely = counted.where((F.col("key") / 2.0**64 + 0.5) * F.col("texts") < 1.2 * bound.max_texts + 100)
+        so_far = Window.partitionBy(*strata).orderBy("key", "label")
+        ranked = likely.withColumns({"place": F.count("*").over(so_far), "total": F.sum("bytes").over(so_far)})
+        drawn = ranked.where((F.col("place") <= bound.max_texts) & (F.col("total") - F.col("bytes") < bound.max_bytes))
+        chosen = in_memory(drawn.select("key", "label"), bound.max_texts * samples, "examples")
     texts = docs.select(*text_keys(), "text").join(F.broadcast(chosen), "key")
     return texts.select("key", "label", "text").distinct()

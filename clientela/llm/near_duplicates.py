@@ -5,8 +5,8 @@ that two vectors share as often as their weighted Jaccard similarity says. Texts
 are candidates, and are linked if their exact weighted Jaccard similarity reaches the threshold.
 
 Candidates are never listed as pairs. Each text is first compared with one central text of its buckets, which settles a
-group of close copies in linear time. Texts that this leaves apart from a bucket's centre are then compared with all of
-that bucket, in tiles of bounded size, so no bucket is capped and no link that would join two classes is lost.
+group of close copies in linear time. Texts that this leaves outside a bucket's largest class are then compared with all
+of that bucket, in tiles of bounded size, so no bucket is capped and no link that would join two classes is lost.
 """
 
 from collections.abc import Iterator
@@ -109,7 +109,7 @@ def _signed_texts(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The different texts that may have a partner, each as the ``node`` of its least id, with its ``bands``."""
     multipliers = sampling_multipliers(settings.bands * settings.band_samples, settings.seed)
     texts = vectors.where(F.length("shingles") > 0).groupBy("fingerprint")
-    texts = texts.agg(F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in (*_VECTOR, "rarity")))
+    texts = texts.agg(F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in _VECTOR))
     schema = f"{texts.schema.toDDL()}, size long, bands array<long>"
     return texts.mapInArrow(partial(_sign, multipliers, settings.bands), schema)
 
@@ -130,30 +130,42 @@ def _sign(multipliers: np.ndarray, bands: int, batches: Iterator[pa.RecordBatch]
 
 def _verified_links(signed: DataFrame, settings: MinHashSettings, staging: Staging) -> DataFrame:
     """Links from ``node`` to ``other`` that connect whatever all the similar candidate pairs would connect."""
-    buckets = signed.select("node", "size", "rarity", F.explode("bands").alias("bucket"))
-    # The text that others were copied from has the commonest shingles of its group.
-    buckets = with_totals(buckets, ["bucket"], texts=F.count("*"), centre=F.min(F.struct("rarity", "node", "size")))
-    buckets = staging.keep(buckets.where(F.col("texts") > 1))
-
-    followers = buckets.groupBy("node", "size").agg(F.min("centre").alias("centre"))
-    followers = followers.where(F.col("node") != F.col("centre.node"))
+    entries = signed.select("node", "size", F.explode("bands").alias("group"))
+    entries = with_totals(entries, ["group"], texts=F.count("*")).where(F.col("texts") > 1)
+    candidates = entries.groupBy("node", "size").agg(*named(groups=F.collect_list("group"), company=F.sum("texts")))
+    candidates = staging.keep(candidates)
+    # Only the centre is repeated in the tiles of a star, so making them smaller costs next to nothing.
+    stars = deal_into_tiles(staging.keep(_stars(candidates)), settings.tile_shingles // 16 + 1)
+    to_centres = staging.keep(_compare(stars, signed, settings.threshold))
+
+    labelled = candidates.join(to_centres, "node", "left").withColumn("label", F.coalesce("other", "node"))
+    members = labelled.select("node", "size", "label", F.explode("groups").alias("group"))
+    classes = members.groupBy("group", "label").count().groupBy("group")
+    classes = classes.agg(*named(classes=F.count("*"), largest=F.max(F.struct("count", "label"))["label"]))
+    mixed = lookup(members, classes.where(F.col("classes") > 1), ["group"], "inner")
+    mixed = mixed.select(*members.columns, (F.col("label") != F.col("largest")).alias("probing"))
+    tiles = deal_into_tiles(staging.keep(mixed), settings.tile_shingles)
+    return to_centres.union(_compare(tiles, signed, settings.threshold))
+
+
+def _stars(candidates: DataFrame) -> DataFrame:
+    """Groups of a probing centre and the texts for which it is the centre of more buckets than any other text is.
+
+    A bucket's centre is the member with the most company in all its buckets, as the text that others were copied from.
+    """
+    entries = candidates.select("node", "size", "company", F.explode("groups").alias("group"))
+    entries = with_totals(entries, ["group"], centre=F.min(F.struct(-F.col("company"), "node"))["node"])
+    followers = entries.groupBy("node", "size").agg(F.mode("centre", deterministic=True).alias("group"))
     roles = F.array(
-        F.struct("node", "size", F.lit(False).alias("probing")),
-        F.struct(*named(node="centre.node", size="centre.size", probing=F.lit(True))),
+        F.struct(*named(node="node", label="node", size="size", probing=F.lit(False))),
+        F.struct(*named(node="group", label="group", size=F.lit(1).cast("long"), probing=F.lit(True))),
     )
-    stars = followers.select(F.col("centre.node").alias("group"), F.inline(roles)).distinct()
-    to_centres = staging.keep(_compare(stars.withColumn("label", F.col("node")), signed, settings))
-
-    label = F.coalesce("other", "node")
-    members = named(group="bucket", label=label, probing=label != F.col("centre.node"))
-    rest = buckets.join(to_centres, "node", "left").select("node", "size", *members)
-    return to_centres.union(_compare(rest, signed, settings))
+    return followers.where(F.col("node") != F.col("group")).select("group", F.inline(roles)).distinct()
 
 
-def _compare(members: DataFrame, signed: DataFrame, settings: MinHashSettings) -> DataFrame:
-    tiles = lookup(deal_into_tiles(members, settings.tile_shingles), signed.select("node", *_VECTOR), ["node"], "inner")
-    threshold = settings.threshold
-    return tiles.groupBy(*TILE_KEYS).applyInArrow(lambda tile: _link_tile(tile, threshold), "node long, other long")
+def _compare(tiles: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    filled = lookup(tiles, signed.select("node", *_VECTOR), ["node"], "inner")
+    return filled.groupBy(*TILE_KEYS).applyInArrow(lambda tile: _link_tile(tile, threshold), "node long, other long")
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -34,7 +34,7 @@ _BUCKET_TEXT_BYTES = 8 << 20
 _PARCELS = """
     bucket long, segment long, shingles binary, rows binary, repeats binary, documents binary,
     members array<struct<doc_id: long, fingerprint: binary, plain_weight: double>>"""
-_VECTORS = "doc_id long, fingerprint binary, shingles binary, weights binary, total double, rarity double"
+_VECTORS = "doc_id long, fingerprint binary, shingles binary, weights binary, total double"
 
 
 class _Entries(NamedTuple):
@@ -57,9 +57,8 @@ def tfidf_vectors(docs: DataFrame, size: int, idf_floor: float, least_shared: fl
     ``idf_floor + (1 - idf_floor) * ln((n + 1) / df) / ln(n + 1)``.
 
     The result has ``doc_id``; ``fingerprint``, equal for texts of the same words; the packed hashes and ``weights`` of
-    the ``shingles`` that other rows have too; the ``total`` weight of all its shingles; and their mean IDF, ``rarity``.
-    The lists are left empty if they make up less than ``least_shared`` of the total, since the text then cannot be
-    that similar to any other.
+    the ``shingles`` that other rows have too; and the ``total`` weight of all its shingles. The lists are left empty if
+    they make up less than ``least_shared`` of the total, since the text then cannot be that similar to any other.
     """
     rows, text_bytes = docs.agg(F.count("*"), F.sum(byte_length("text"))).first()
     buckets = max(math.ceil((text_bytes or 0) / _BUCKET_TEXT_BYTES), 2 * shuffle_partitions(docs.sparkSession))
@@ -151,6 +150,5 @@ def _weigh(parcels: pa.Table, corpus_rows: int, idf_floor: float, least_shared:
             "shingles": pack(entries.shingles[listed[entries.rows]], bounds),
             "weights": pack(weights[listed[entries.rows]], bounds),
             "total": totals,
-            "rarity": totals / np.maximum(plain_weights, 1),
         }
     )

@@ -4,6 +4,7 @@ import pytest
 
 from clientela.llm.encoding import tokenizer_file
 from clientela.llm.jobs import TOKENIZER
+from clientela.llm.tiles import deal_into_tiles
 
 
 @pytest.fixture(scope="session")
@@ -14,3 +15,21 @@ def corpus_dir(sample_tables):
 @pytest.fixture(scope="session")
 def tokenizer_path():
     return tokenizer_file(TOKENIZER)
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Watches an operator's module, and gives the list of how many rows it deals into tiles each time."""
+
+    def watch(module):
+        counts = []
+
+        def counted(members, tile_size):
+            tiles = deal_into_tiles(members, tile_size)
+            counts.append(tiles.count())
+            return tiles
+
+        monkeypatch.setattr(module, "deal_into_tiles", counted)
+        return counts
+
+    return watch

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clientela.llm import near_duplicates
 from clientela.llm.near_duplicates import (
     MinHashSettings,
     drop_near_duplicates,
@@ -58,6 +59,15 @@ def test_classes_are_those_of_every_pair(frame, settings):
     assert len(set(expected.values())) < len(set(texts)) - 20
 
 
+def test_a_hot_group_of_close_copies_costs_linear_work_despite_an_odd_member(frame, tile_rows):
+    words, dealt = invented_words(100, 0), tile_rows(near_duplicates)
+    texts = [words[:76], *([*words, f"copy{number}"] for number in range(1500))]
+    docs = frame(enumerate(map(" ".join, texts)), DOCUMENTS)
+    found = near_duplicate_classes(docs, MinHashSettings(tile_shingles=5000)).collect()
+    assert Counter(row.class_id for row in found) == {0: 1, 1: 1500}
+    assert sum(dealt) < 12 * len(texts)
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity_says():
     draw, multipliers = np.random.default_rng(0), sampling_multipliers(4000, seed=1)
     keys = draw.integers(1 << 63, size=600).astype(np.uint64)

@@ -4,15 +4,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import ColumnOrName, as_column, named
+from clientela.functions.numbers import holds
 from clientela.llm.neighbour_graph import DescentSettings, UnitVectors, refine_graph
 from clientela.llm.staging import lean_staging
 from clientela.llm.tiles import TILE_KEYS, deal_into_tiles
 from clientela.operators.graph import connected_components
-from clientela.operators.joins import lookup
+from clientela.operators.joins import lookup, with_totals
 from clientela.operators.rows import keep_latest
 from clientela.sources.workspace import materialize
 
@@ -44,9 +45,9 @@ def find_embedding_duplicates(
     that is null, empty or zero, or has a null or non-finite component, links with nothing. A row without an id has no
     result, and of rows that share an id only the greatest counts.
 
-    Exact copies enter the search as one vector. Crowded vectors, which have more links than a list holds, are
-    afterwards compared with their whole component, ``tile_size`` against ``tile_size`` at a time, to count all their
-    links.
+    Exact copies enter the search as one vector. Crowded vectors have more links than a list holds, so theirs are
+    counted afterwards, exactly: by geometry in the core of a component, and otherwise ``tile_size`` against
+    ``tile_size`` at a time.
     """
     with lean_staging(embeddings.sparkSession) as staging:
         rows = staging.keep(_comparable(embeddings, F.lit(0) if within is None else as_column(within)))
@@ -57,7 +58,8 @@ def find_embedding_duplicates(
         linked = graph.lists.where(F.size("links") > 0)
         links = materialize(linked.select("node", "copies", "crowded", F.inline("links")))
         components = connected_components(links, "node", "neighbour").drop("size")
-        members = staging.keep(linked.select("node", "vector", "copies", "crowded").join(components, "node"))
+        members = staging.keep(linked.select("node", _unit("vector"), "copies", "crowded").join(components, "node"))
+        members = staging.keep(_with_roles(members, settings.threshold))
         counts = _count_links(links, members, settings.threshold, tile_size)
 
         found = lookup(rows, nodes.join(counts, "node", "left"), ["group", "vector"])
@@ -84,28 +86,56 @@ def _comparable(embeddings: DataFrame, within: ColumnOrName) -> DataFrame:
     return keep_latest(rows.dropna(subset=["vec_id"]), ["vec_id"], ["vector"])
 
 
+def _unit(vector: str) -> Column:
+    def scale(vectors: pa.Array) -> pa.Array:
+        return UnitVectors(vectors).as_lists()
+
+    return F.arrow_udf(scale, "array<double>")(vector).alias(vector)
+
+
+def _with_roles(members: DataFrame, threshold: float) -> DataFrame:
+    """Say which members are ``probing``, and give a component's ``core_copies`` if its core is counted as a whole.
+
+    The core is the vectors within half the threshold's angle of the mean of the crowded ones, so all its pairs are
+    links. Either everything outside the core probes, or all crowded vectors do, whichever are fewer. A group of close
+    copies is all core, and is counted in linear time however large it is.
+    """
+    parts = members.where("crowded").select("component", F.posexplode("vector"))
+    sums = parts.groupBy("component", "pos").agg(F.sum("col").alias("sum")).groupBy("component")
+    centres = sums.agg(
+        F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"),
+        F.sqrt(F.sum(F.col("sum") ** 2) * ((1 + threshold) / 2 + 1e-9)).alias("reach"),
+    )
+    closeness = F.aggregate(F.zip_with("vector", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    placed = lookup(members, centres, ["component"]).withColumn("core", holds(closeness > F.col("reach")))
+    core = F.col("core")
+    core_copies = F.when(F.count_if(~core) < F.count_if("crowded"), F.sum(F.when(core, F.col("copies"))))
+    placed = with_totals(placed.select(*members.columns, "core"), ["component"], core_copies=core_copies)
+    return placed.withColumn("probing", F.when(F.isnull("core_copies"), F.col("crowded")).otherwise(~core))
+
+
 def _count_links(links: DataFrame, members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Each linked ``node``, its ``component``, and how many rows are ``linked`` to it, not counting its own copies.
 
-    Tiles count every link that has a crowded end. The others are all in the lists, of both their ends.
+    Tiles count every link that has a probing end. The others lie within a core, or are in the lists of both ends.
     """
-    crowds = members.withColumns({"group": F.col("component"), "size": F.lit(1), "probing": F.col("crowded")})
+    crowds = members.withColumns({"group": F.col("component"), "size": F.lit(1)})
     tiles = deal_into_tiles(crowds, tile_size).groupBy(*TILE_KEYS)
     tiled = tiles.applyInArrow(lambda tile: _count_in_tile(tile, threshold), "node long, tiled long")
     listed = links.where(~F.col("crowded")).select(*named(node="neighbour", listed="copies"))
-    sums = listed.unionByName(tiled, allowMissingColumns=True).fillna(0).groupBy("node")
-    counts = members.join(sums.agg(*named(tiled=F.sum("tiled"), listed=F.sum("listed"))), "node")
-    linked = F.col("tiled") + F.when(F.col("crowded"), 0).otherwise(F.col("listed"))
-    return counts.select("node", "component", linked.alias("linked"))
+    sums = listed.unionByName(tiled, allowMissingColumns=True).groupBy("node")
+    counts = members.join(sums.agg(*named(tiled=F.sum("tiled"), listed=F.sum("listed"))), "node", "left")
+    others = F.when(~F.col("probing"), F.coalesce(F.col("core_copies") - F.col("copies"), "listed"))
+    return counts.select("node", "component", (F.zeroifnull("tiled") + F.zeroifnull(others)).alias("linked"))
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     vectors = UnitVectors(tile["vector"])[0 : len(tile)]
-    nodes, copies, crowded, probes, targets = (
-        tile[name].to_numpy() for name in ("node", "copies", "crowded", "is_probe", "is_target")
+    nodes, copies, probing, probes, targets = (
+        tile[name].to_numpy() for name in ("node", "copies", "probing", "is_probe", "is_target")
     )
     linked = (vectors[probes] @ vectors[targets].T >= threshold) & (nodes[probes, None] != nodes[targets])
     counts = np.zeros(len(nodes), np.int64)
     counts[probes] += linked @ copies[targets]
-    counts[targets] += (copies[probes] @ linked) * ~crowded[targets]
+    counts[targets] += (copies[probes] @ linked) * ~probing[targets]
     return pa.table({"node": nodes, "tiled": counts})

@@ -81,6 +81,10 @@ class UnitVectors:
         """Consecutive vectors of one length, as a matrix."""
         return self._values[self._offsets[rows.start] : self._offsets[rows.stop]].reshape(rows.stop - rows.start, -1)
 
+    def as_lists(self) -> pa.Array:
+        """All the vectors as a column."""
+        return pa.ListArray.from_arrays(self._offsets, self._values)
+
 
 def refine_graph(nodes: DataFrame, settings: DescentSettings, staging: Staging) -> NeighbourGraph:
     """The graph of ``nodes``, a stored table of a unique ``node``, its ``vector``, and the ``group`` it is compared in.

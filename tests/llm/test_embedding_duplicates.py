@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from clientela.llm import embedding_duplicates
 from clientela.llm.embedding_duplicates import find_embedding_duplicates
 from clientela.llm.neighbour_graph import DescentSettings, refine_graph
 from clientela.sources.workspace import Staging
@@ -13,7 +14,7 @@ EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
 def test_links_and_components_are_those_of_every_pair(frame):
     draw = np.random.default_rng(0)
-    clouds = [(150, 0.03), (120, 0.27), (20, 0.1), (5, 0.0), *[(2, 0.25)] * 40, *[(1, 0.0)] * 300]
+    clouds = [(150, 0.03), (120, 0.27), (120, 0.18), (20, 0.1), (5, 0.0), *[(2, 0.25)] * 40, *[(1, 0.0)] * 300]
     vectors = [draw.normal(size=32) + spread * draw.normal(size=(count, 32)) for count, spread in clouds]
     chain = np.cumsum(draw.normal(size=(30, 32)) * np.append(1, np.full(29, 0.3))[:, None], axis=0)
     vectors = np.concatenate([*vectors, chain, vectors[0][:10], vectors[1][:10]])
@@ -30,6 +31,13 @@ def test_links_and_components_are_those_of_every_pair(frame):
     assert found.recall == 1
 
 
+def test_a_hot_crowd_of_close_copies_is_counted_without_comparing_its_pairs(frame, tile_rows):
+    vectors, dealt = 1 + 0.05 * np.random.default_rng(2).normal(size=(3000, 16)), tile_rows(embedding_duplicates)
+    found = find_embedding_duplicates(frame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>"))
+    assert found.vectors.select("n_links", "component_id").distinct().collect() == [(2999, 0)]
+    assert dealt == [0] and found.edges.count() <= 32 * 3000
+
+
 def test_neighbours_of_neighbours_find_what_small_leaves_miss(spark, frame):
     vectors = np.random.default_rng(1).normal(size=(1500, 5))
     nodes = frame(enumerate(vectors.tolist()), "node long, vector array<double>").selectExpr("*", "0L AS group")

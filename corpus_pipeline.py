@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return the
-columns that they were given. The docstrings of the operators say what becomes of nulls and repeated rows.
+columns that they were given, whatever their names. Only ``doc_id`` and the whole ``text`` are looked at, so other
+columns may be null, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +21,43 @@ from clientela.sources.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the classifier learned from the folder's labels. Texts without words go."""
+    """Keep the documents that pass the classifier learned from the folder's labels.
+
+    Null and blank texts go. Each row is judged by itself, whether its id is null or repeated.
+    """
     return keep_good_documents(docs, corpus_quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the document of the least id in each group of exact and near copies.
+
+    Null and empty texts are one group. A repeated row stays once, and a row without an id goes.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that came earlier in the corpus, and bring ``n_chars`` up to date. Every row stays."""
+    """Cut the passages that a lower id, or the same text, had earlier, and bring ``n_chars`` up to date.
+
+    Every row stays, even if nothing is left of its text. Null texts and rows without an id are not changed.
+    """
     cleaned = remove_repeated_spans(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more quotes the folder's benchmark."""
+    """Drop the documents of which a twentieth or more quotes the folder's benchmark.
+
+    Texts without words stay. Rows that share an id, or lack one, go if any of them is contaminated.
+    """
     return drop_contaminated(docs, read_as_stored(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give their pieces with their ids, a checksum and their places in the sequences."""
+    """Tokenize the documents, and give their pieces with their ids, a checksum and their places in the sequences.
+
+    Every row is packed, also a repeated one, and a null or empty text is just the end token.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -43,3 +43,8 @@ def test_a_stage_takes_odd_rows_and_keeps_the_columns(spark, frame, planted_dir,
     result = stage(spark, docs, planted_dir)
     assert 5 in {row.doc_id for row in result.collect()}
     assert name == "packing" or result.dtypes == docs.dtypes
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_an_empty_table(spark, frame, planted_dir, name, stage):
+    assert stage(spark, frame([], COLUMNS), planted_dir).collect() == [], name

@@ -38,7 +38,7 @@ class PhraseIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str, segment_bytes: int = 8 << 20) -> Self:
+    def build(cls, docs: DataFrame, path: str, segment_bytes: int = 4 << 20) -> Self:
         """Index every word of ``docs`` into the new folder ``path``. A null text has no words."""
         ids_and_texts(docs).mapInArrow(partial(_invert, segment_bytes), _POSTINGS).write.parquet(path)
         return cls.open(docs.sparkSession, path)

@@ -29,7 +29,7 @@ from clientela.llm.text import Texts, as_bytes, byte_length, segments
 from clientela.sources.workspace import Staging
 
 _SEGMENT_BYTES = 4 << 20
-_BUCKET_TEXT_BYTES = 8 << 20
+_BUCKET_TEXT_BYTES = 4 << 20
 
 _PARCELS = """
     bucket long, segment long, shingles binary, rows binary, repeats binary, documents binary,

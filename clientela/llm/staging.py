@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from clientela.session import tuned
 from clientela.sources.workspace import Staging
 
-_LEAN_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
-}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3500k"}
+_EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand Python a few megabytes at a time.
+
+    By default a batch may have 64 MB, of which each task holds several copies outside the executor's heap.
+    """
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, value)
 
 
 @contextmanager
@@ -21,7 +28,7 @@ def lean_staging(spark: SparkSession) -> Iterator[Staging]:
 
     Spark frees the shuffle files of a step as soon as its result is stored, and hands Python small batches.
     """
-    with tuned(spark, _LEAN_SETTINGS), Staging(spark) as staging:
+    with tuned(spark, _SMALL_BATCHES | _EARLY_CLEANUP), Staging(spark) as staging:
         yield staging
 
 

@@ -39,7 +39,10 @@ def byte_length(text: ColumnOrName) -> Column:
 
 def text_portions(texts: ArrowColumn, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Stretches of whole texts of about ``limit`` bytes."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
+    for part in portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit):
+        # Workers are reused, and Arrow would keep what it has freed out of NumPy's reach.
+        pa.default_memory_pool().release_unused()
+        yield part
 
 
 def segments(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:

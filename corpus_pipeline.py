@@ -15,7 +15,7 @@ from clientela.llm.near_duplicates import drop_near_duplicates
 from clientela.llm.packing import pack_documents
 from clientela.llm.quality import keep_good_documents
 from clientela.llm.repeated_spans import remove_repeated_spans
-from clientela.llm.staging import lean_staging
+from clientela.llm.staging import lean_staging, use_small_batches
 from clientela.sources.tables import read_as_stored
 from clientela.sources.workspace import materialize
 
@@ -25,6 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and blank texts go. Each row is judged by itself, whether its id is null or repeated.
     """
+    use_small_batches(spark)
     return keep_good_documents(docs, corpus_quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
@@ -58,6 +59,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, also a repeated one, and a null or empty text is just the end token.
     """
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -87,7 +87,8 @@ def income_estimation(
     """Estimate each active customer's income class, and publish the month under surrogate ids.
 
     The model learns from four fifths of the customers whose class is on record, and ``accuracy`` is measured on the
-    rest. ``coverage_pct`` is the share of active customers that have a surrogate id; the others are left out. Below
+    rest; it has learned something only if that beats ``baseline_accuracy``, the share of their commonest class.
+    ``coverage_pct`` is the share of active customers that have a surrogate id; the others are left out. Below
     ``min_coverage_pct`` the estimates are returned but not ``published``. Every run is logged in ``income_runs``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, database)
@@ -101,8 +102,12 @@ def income_estimation(
         right = F.when(held_out, F.get(F.lit(list(INCOME_CLASSES)), known) == F.col("income_class"))
         scored = staging.keep(with_class(PipelineModel.load(path), customers, INCOME_CLASSES, "income_class"))
         coverage = percent(F.count("sandbox_id"), F.count("*"))
+        sizes = [F.count_if(held_out & (known == number)) for number in range(len(INCOME_CLASSES))]
         figures = named(
-            accuracy=F.avg(right.cast("int")), coverage_pct=coverage, published=holds(coverage >= min_coverage_pct)
+            accuracy=F.avg(right.cast("int")),
+            baseline_accuracy=ratio(F.greatest(*sizes), F.count(right)),
+            coverage_pct=coverage,
+            published=holds(coverage >= min_coverage_pct),
         )
         run = in_memory(scored.agg(F.lit(month).alias("process_date"), *figures), 1, "summaries")
         estimates = scored.dropna(subset=["sandbox_id"]).select("sandbox_id", "income_class", "probability")

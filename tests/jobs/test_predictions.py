@@ -174,7 +174,8 @@ def test_income_is_published_under_surrogates_only_with_enough_coverage(spark, f
     stored, run = warehouse.table("income_estimates").read(), estimates.first()
     assert rows(stored, "sandbox_id") == sorted(row for row in active if row[0] is not None)
     assert "id" not in stored.columns + estimates.columns
-    assert run.coverage_pct == pytest.approx(100 * stored.count() / len(active)) and run.accuracy > 0.3
+    assert run.coverage_pct == pytest.approx(100 * stored.count() / len(active))
+    assert run.accuracy > max(0.3, run.baseline_accuracy - 0.05)
 
 
 def test_income_is_not_estimated_without_all_its_sources(spark, folder, warehouse):

@@ -19,11 +19,10 @@ from clientela.functions import ColumnOrName, named
 from clientela.llm.arrays import offsets_of, owners_of, pack, ranges, unpack
 from clientela.llm.encoding import Encoder
 from clientela.llm.staging import ids_and_texts
-from clientela.llm.text import byte_length, segments
+from clientela.llm.text import PORTION_BYTES, byte_length, segments
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACED = f"{_PIECES}, sequence_id long, offset long"
-_TEXT_AT_ONCE = 2 << 20
 
 # A row counts as this much more than its text when groups are sized, so that short texts do not overfill them.
 _ROW_BYTES = 64
@@ -107,7 +106,7 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 def _cut(tokenizer: str, settings: PackingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for _, docs in segments(batches, _TEXT_AT_ONCE):
+    for _, docs in segments(batches, PORTION_BYTES):
         encoder = encoder or Encoder(tokenizer)
         ids, offsets = encoder.encode(docs["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], settings.end_id), np.diff(offsets) + 1

@@ -91,21 +91,24 @@ class PhraseIndex:
 
 
 def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for segment, docs in segments(batches, segment_bytes):
-        words = Texts.of(docs["text"]).words()
-        by_term = np.sort((words.codes.astype(np.int64) << 32) | np.arange(len(words.codes)))
-        lengths = np.concatenate([[len(words.offsets)], np.bincount(words.codes)]).astype(np.int32)
-        positions = np.concatenate([words.offsets, by_term]).astype(np.int32)
-        id_bounds = np.minimum(np.arange(len(lengths) + 1), 1) * len(docs)
-        yield pa.record_batch(
-            {
-                "segment": np.full(len(lengths), segment),
-                "term": pa.concat_arrays([pa.array([_DOCUMENT_STARTS]), words.vocabulary.view(pa.string())]),
-                "occurrences": lengths,
-                "positions": pa.ListArray.from_arrays(offsets_of(lengths), positions),
-                "doc_ids": pa.ListArray.from_arrays(id_bounds, docs["doc_id"]),
-            }
-        )
+    return (_postings(segment, docs) for segment, docs in segments(batches, segment_bytes))
+
+
+def _postings(segment: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    words = Texts.of(docs["text"]).words()
+    by_term = np.sort((words.codes.astype(np.int64) << 32) | np.arange(len(words.codes)))
+    lengths = np.concatenate([[len(words.offsets)], np.bincount(words.codes)]).astype(np.int32)
+    positions = np.concatenate([words.offsets, by_term]).astype(np.int32)
+    id_bounds = np.minimum(np.arange(len(lengths) + 1), 1) * len(docs)
+    return pa.record_batch(
+        {
+            "segment": np.full(len(lengths), segment),
+            "term": pa.concat_arrays([pa.array([_DOCUMENT_STARTS]), words.vocabulary.view(pa.string())]),
+            "occurrences": lengths,
+            "positions": pa.ListArray.from_arrays(offsets_of(lengths), positions),
+            "doc_ids": pa.ListArray.from_arrays(id_bounds, docs["doc_id"]),
+        }
+    )
 
 
 class _Lists:

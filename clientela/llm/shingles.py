@@ -103,18 +103,22 @@ def _shingle(texts: pa.Array, size: int) -> tuple[_Entries, list[bytes]]:
 
 def _send_shingles(size: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment, docs in segments(batches, _SEGMENT_BYTES):
-        entries, fingerprints = _shingle(docs["text"], size)
-        leading = np.diff(entries.shingles, prepend=~entries.shingles[:1]) != 0
-        sent = _select(entries, leading)._replace(documents=np.diff(np.flatnonzero(leading), append=len(leading)))
-        filled, lengths = np.unique((sent.shingles >> 32) * np.uint64(buckets) >> 32, return_counts=True)
-        yield _parcels(filled.astype(np.int64), np.full(len(filled), segment), sent, offsets_of(lengths))
-
-        # What only this segment needs, such as the further rows that have a shingle, waits in a bucket of its own.
-        plain_weights = np.bincount(entries.rows, 1 + np.log(entries.repeats), len(docs)).astype(np.float64)
-        members = pa.StructArray.from_arrays([docs["doc_id"], fingerprints, plain_weights], fields=list(_MEMBER))
-        waiting = _select(entries, ~leading)
-        own = np.array([~segment]), np.array([segment]), waiting, np.array([0, len(waiting.rows)])
-        yield _parcels(*own, pa.ListArray.from_arrays([0, len(docs)], members))
+        yield from _parcels_of_segment(segment, docs, size, buckets)
+
+
+def _parcels_of_segment(segment: int, docs: pa.RecordBatch, size: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    entries, fingerprints = _shingle(docs["text"], size)
+    leading = np.diff(entries.shingles, prepend=~entries.shingles[:1]) != 0
+    sent = _select(entries, leading)._replace(documents=np.diff(np.flatnonzero(leading), append=len(leading)))
+    filled, lengths = np.unique((sent.shingles >> 32) * np.uint64(buckets) >> 32, return_counts=True)
+    yield _parcels(filled.astype(np.int64), np.full(len(filled), segment), sent, offsets_of(lengths))
+
+    # What only this segment needs, such as the further rows that have a shingle, waits in a bucket of its own.
+    plain_weights = np.bincount(entries.rows, 1 + np.log(entries.repeats), len(docs)).astype(np.float64)
+    members = pa.StructArray.from_arrays([docs["doc_id"], fingerprints, plain_weights], fields=list(_MEMBER))
+    waiting = _select(entries, ~leading)
+    own = np.array([~segment]), np.array([segment]), waiting, np.array([0, len(waiting.rows)])
+    yield _parcels(*own, pa.ListArray.from_arrays([0, len(docs)], members))
 
 
 def _count_documents(parcels: pa.Table) -> pa.Table:

@@ -39,14 +39,12 @@ def byte_length(text: ColumnOrName) -> Column:
 
 def text_portions(texts: ArrowColumn, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Stretches of whole texts of about ``limit`` bytes."""
-    for part in portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit):
-        # Workers are reused, and Arrow would keep what it has freed out of NumPy's reach.
-        pa.default_memory_pool().release_unused()
-        yield part
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
 def segments(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """A task's rows in portions of about ``limit`` bytes of ``text``, each with a number unique in the stage."""
+    _release_memory()
     parts = (batch[part] for batch in batches for part in text_portions(batch["text"], limit))
     return enumerate(parts, start=TaskContext.get().partitionId() << 32)
 
@@ -55,11 +53,18 @@ def per_text(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], resul
     """The column that ``function`` makes of the texts, which it is given a portion at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
+        _release_memory()
         return pa.concat_arrays([function(texts[part]) for part in text_portions(texts)])
 
     return F.arrow_udf(apply, result_type)(as_column(text).cast("string"))
 
 
+def _release_memory() -> None:
+    """In a reused worker, let Arrow share NumPy's allocator, and give back what earlier work has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def as_bytes(texts: ArrowColumn) -> list[bytes]:
     """The texts in UTF-8, with nulls as empty texts."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

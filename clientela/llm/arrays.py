@@ -70,6 +70,26 @@ def unpack(column: ArrowColumn, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarra
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+class Tally:
+    """Counts 64-bit keys over all the batches of a task, in 16 bytes for each different key."""
+
+    def __init__(self) -> None:
+        self._keys, self._counts = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Count the keys, and say for each how often it has come before."""
+        distinct, counts = np.unique(keys, return_counts=True)
+        places = np.searchsorted(self._keys, distinct)
+        new = places == np.searchsorted(self._keys, distinct, side="right")
+        self._keys = np.insert(self._keys, places[new], distinct[new])
+        self._counts = np.insert(self._counts, places[new], 0)
+        places += offsets_of(new)[:-1]
+        earlier = np.empty(len(keys), np.int64)
+        earlier[np.argsort(keys, kind="stable")] = ranges(self._counts[places], counts)
+        self._counts[places] += counts
+        return earlier
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers scrambled one to one, so that every bit depends on all bits."""
     for multiplier, shift in zip(_MIXERS, (30, 27), strict=True):

@@ -12,11 +12,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import ColumnOrName, named
-from clientela.llm.arrays import offsets_of, owners_of, pack, ranges, unpack
+from clientela.llm.arrays import Tally, offsets_of, owners_of, pack, ranges, unpack
 from clientela.llm.encoding import Encoder
 from clientela.llm.staging import ids_and_texts
 from clientela.llm.text import PORTION_BYTES, byte_length, segments
@@ -48,13 +49,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, settings: PackingSett
     little-endian unsigned 32-bit numbers, ``sequence_id`` and ``offset``; a sequence is filled from 0 without gaps.
 
     Every row is packed, even if its id is null or repeated. A null or empty text is just the end token, and bytes that
-    are not UTF-8 are read as U+FFFD. Pieces of one length are placed in a random order that is the same in every run.
+    are not UTF-8 are read as U+FFFD. Pieces of one length are placed in a random order that is the same in every run
+    over the same partitions. The copies of a repeated row are dealt out like different rows, so they overfill no group.
     """
-    texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    texts = ids_and_texts(docs).withColumns({"text": F.make_valid_utf8("text"), "key": F.xxhash64("doc_id", "text")})
     size = docs.agg(F.sum(byte_length("text") + _ROW_BYTES)).first()[0] or 1
     groups = math.ceil(size / settings.group_bytes)
-    pieces = texts.mapInArrow(partial(_cut, Path(tokenizer).read_text(encoding="utf-8"), settings), _PIECES)
-    pieces = pieces.withColumn("lot", F.xxhash64("doc_id", "start", "ids", F.lit(settings.seed)))
+    cut = partial(_cut, Path(tokenizer).read_text(encoding="utf-8"), settings)
+    lot = F.xxhash64("doc_id", "start", "ids", "copy", F.lit(settings.seed))
+    pieces = texts.mapInArrow(cut, f"{_PIECES}, copy long").withColumn("lot", lot).drop("copy")
     dealt = pieces.withColumn("group", F.pmod("lot", groups)).groupBy("group")
     return dealt.applyInArrow(lambda group: _place(group, groups, settings.capacity), _PLACED)
 
@@ -105,7 +108,11 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 
 def _cut(tokenizer: str, settings: PackingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    """A task's pieces. ``copy`` is null for the first of identical rows, and tells the others apart.
+
+    Identical rows are interchangeable, so a task that is run again gives the same pieces in whatever order they arrive.
+    """
+    encoder, tally, task = None, Tally(), TaskContext.get().partitionId() << 32
     for _, docs in segments(batches, PORTION_BYTES):
         encoder = encoder or Encoder(tokenizer)
         ids, offsets = encoder.encode(docs["text"])
@@ -113,6 +120,7 @@ def _cut(tokenizer: str, settings: PackingSettings, batches: Iterator[pa.RecordB
         counts = -(-doc_tokens // settings.capacity)
         rows, starts = owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * settings.capacity
         lengths = np.minimum(doc_tokens[rows] - starts, settings.capacity)
+        copies = tally.add(docs["key"].to_numpy())[rows]
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(rows),
@@ -120,6 +128,7 @@ def _cut(tokenizer: str, settings: PackingSettings, batches: Iterator[pa.RecordB
                 "length": lengths,
                 "doc_tokens": doc_tokens[rows],
                 "ids": pack(ids.astype("<u4", copy=False), offsets_of(lengths)),
+                "copy": pa.array(task + copies, mask=copies == 0),
             }
         )
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clientela.llm import text
-from clientela.llm.arrays import hash_ranges, mix, offsets_of, pack, sums_of, unpack
+from clientela.llm.arrays import Tally, hash_ranges, mix, offsets_of, pack, sums_of, unpack
 from clientela.llm.examples import SampleBound, draw_examples, text_keys
 from clientela.llm.tiles import deal_into_tiles
 from tests.llm.corpus import words_of
@@ -17,6 +17,14 @@ from tests.llm.corpus import words_of
 examples = settings(deadline=None, database=None)
 
 
+@examples
+@given(st.lists(st.lists(st.integers(-5, 5))))
+def test_a_tally_numbers_equal_keys_across_batches(batches):
+    tally, keys = Tally(), sum(batches, [])
+    numbers = [number for batch in batches for number in tally.add(np.array(batch, np.int64))]
+    assert numbers == [keys[:place].count(key) for place, key in enumerate(keys)]
+
+
 @examples
 @given(st.lists(st.lists(st.integers(0, 1000))))
 def test_packed_lists_come_back_and_add_up(lists):

@@ -1,6 +1,7 @@
 """Packing by a round trip through the tokenizer, and first fit against a scan of the bins."""
 
 import zlib
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -81,6 +82,16 @@ def test_repeated_rows_broken_text_and_an_empty_table(frame, tokenizer_path):
     assert pack_documents(frame([], DOCUMENTS), tokenizer_path).count() == 0
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_the_groups(frame, tokenizer_path, hot_id):
+    """Sequences are so long here that each group fills just one."""
+    docs = frame([(number, f"page {number}") if number % 3 else (hot_id, "same") for number in range(9000)], DOCUMENTS)
+    pieces = pack_documents(docs.repartition(3), tokenizer_path, PackingSettings(capacity=50_000, group_bytes=30_000))
+    groups = Counter(piece.sequence_id for piece in pieces.collect())
+    assert groups.total() == 9000 and len(groups) > 20
+    assert max(groups.values()) < 1.25 * 9000 / len(groups)
+
+
 def test_the_job_fills_sequences_without_gaps_and_wastes_little(spark, corpus_dir, tokenizer):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").collect()
     ids = {row.doc_id: np.array([*tokenizer.encode(row.text).ids, 1], "<u4") for row in docs}

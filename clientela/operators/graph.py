@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import named
-from clientela.operators.joins import lookup, with_totals
+from clientela.operators.joins import lookup
 from clientela.operators.rows import union_all
 from clientela.sources.workspace import Staging, materialize
 
@@ -35,41 +35,44 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
 
     Edges are rehung until each component is a star around its least node, by the alternating algorithm
     of Kiveris et al. ("Connected Components in MapReduce and Beyond", SoCC 2014). The number of edges
-    never grows, and a chain takes about as many passes as its length has binary digits.
+    never grows, and a chain takes about as many passes as its length has binary digits. Finished stars
+    are set aside, so the many small components do not pay for the passes that the longest one needs.
     """
     with Staging(edges.sparkSession) as staging:
         pairs = unordered_pairs(edges.select(first, second), first, second)
-        tree = staging.keep(pairs.select("high", "low").distinct())
-        moved = True
+        tree = staging.keep(pairs.select("high", "low").distinct().withColumn("moved", F.lit(True)))
+        finished, moved = [], True
         while moved:
-            rehung = _join_lower_neighbours(_skip_to_lowest(tree))
+            skipped = staging.keep(_skip_to_lowest(tree))
+            finished.append(skipped.where("finished"))
+            rehung = _join_lower_neighbours(skipped.where(~F.col("finished")))
             tree, measured = staging.keep_and_measure(rehung, moved=F.count_if("moved"))
             moved = measured["moved"] > 0
-        members = tree.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        centres = tree.select("low", "low").distinct()
-        return materialize(with_totals(members.union(centres), ["component"], size=F.count("*")))
-
-
-def _lowest_neighbours(tree: DataFrame, key: str) -> DataFrame:
-    return tree.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("lowest"))
-
-
-def _merged(edges: DataFrame, high: Column, low: Column, moved: Column) -> DataFrame:
-    rehung = edges.select(*named(high=high, low=low, moved=moved))
-    return rehung.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        members = union_all(stars.select(*named(node="high", component="low")) for stars in (*finished, tree))
+        sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
+        centres = sizes.withColumn("node", F.col("component"))
+        return materialize(lookup(members, sizes, ["component"]).unionByName(centres))
 
 
 def _skip_to_lowest(tree: DataFrame) -> DataFrame:
-    """The "large star" step: move the low end of each edge on to that node's own lowest neighbour."""
-    edges = lookup(tree, _lowest_neighbours(tree, "low"), ["low"])
-    return _merged(edges, F.col("high"), F.coalesce("lowest", "low"), F.isnotnull("lowest"))
+    """The "large star" step: move the low end of each edge on to that node's own lowest neighbour.
+
+    An edge is ``finished`` if no edge that moved in the last pass ends at its low end. Any further tie of that
+    node or its neighbours would have been rehung onto it, so it is the centre of a whole component.
+    """
+    ends = both_directions(tree, "high", "low").groupBy(F.col("node").alias("low"))
+    nodes = ends.agg(*named(lowest=F.min("neighbour"), finished=~F.bool_or("moved")))
+    skipped = named(low=F.least("low", "lowest"), moved=F.col("lowest") < F.col("low"))
+    return lookup(tree, nodes, ["low"]).select("high", *skipped, "finished")
 
 
 def _join_lower_neighbours(tree: DataFrame) -> DataFrame:
     """The "small star" step: a node keeps only its lowest neighbour, and hangs its other lower ones on it."""
-    edges = lookup(tree, _lowest_neighbours(tree, "high"), ["high"])
+    edges = lookup(tree, tree.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
     other = F.col("low") != F.col("lowest")
-    return _merged(edges, F.when(other, F.col("low")).otherwise(F.col("high")), F.col("lowest"), F.col("moved") | other)
+    high = F.when(other, F.col("low")).otherwise(F.col("high"))
+    rehung = edges.select(*named(high=high, low="lowest", moved=F.col("moved") | other))
+    return rehung.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
 def reachable(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientela.functions import named
+from clientela.operators import graph
 from clientela.operators.encounters import repeat_encounters
 from clientela.operators.graph import connected_components, impact, reachable
 from tests.comparison import assert_same_rows, rows
@@ -46,6 +47,21 @@ def test_components_follow_chains_cycles_and_hubs(frame):
     )
 
 
+def test_finished_components_leave_the_later_passes(frame, monkeypatch):
+    rehang, carried = graph._join_lower_neighbours, []
+
+    def counted(tree):
+        carried.append(tree.count())
+        return rehang(tree)
+
+    monkeypatch.setattr(graph, "_join_lower_neighbours", counted)
+    families = [(f"f{family}-{member}", f"f{family}-{member + 1}") for family in range(500) for member in range(2)]
+    chain = list(pairwise(f"c{number:02}" for number in range(33)))
+    found = connected_components(frame(families + chain, EDGES), "a", "b")
+    assert_same_rows(found.groupBy("size").count().collect(), [(3, 1500), (33, 33)])
+    assert carried == [1032, 1032, 32, 32, 32, 32]
+
+
 def test_a_graph_without_edges_has_no_components(frame):
     assert connected_components(frame([("a", "a")], EDGES), "a", "b").isEmpty()
 

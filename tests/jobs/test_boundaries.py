@@ -3,9 +3,12 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from clientela.business import DIGITAL, IN_STORE, OMNICHANNEL
 from clientela.plans import attributes, audiences, marts, reports
+from clientela.plans.inputs import Inputs
+from clientela.plans.marts.activity import yearly_activity
 from clientela.plans.predictions.propensity import purchase_scores
-from tests.comparison import rows
+from tests.comparison import physical_plan, rows
 
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
 on = date.fromisoformat
@@ -209,3 +212,26 @@ def test_a_withdrawn_consent_leaves_the_contact_list_without_any_training(spark,
     assert contact_list() == [("ann", "DOUBLE_SIGNAL"), ("bob", "HIGH_SCORE")]
     assert contact_list(withdrawn=["ann"], audiences={"LATELY": "carted_2w = 1"}) == [("cy", "LATELY")]
     assert contact_list(withdrawn=["ann", "bob"]) == []
+
+
+def test_one_scan_gives_both_years_and_only_the_latest_years_categories(spark, tables):
+    sales = [
+        ("ann", "2025-02-28", "1", "ONLINE"),
+        ("ann", "2025-03-01", "20", None),
+        ("ann", "2026-02-28", "300", None),
+        ("ann", "2026-03-01", "4000", "ONLINE"),
+        ("bob", "2025-02-01", "5", "ONLINE"),
+        ("cy", "2026-01-05", "7", "ONLINE"),
+        ("cy", "2026-02-05", "-7", "ONLINE"),
+        ("dee", "2025-01-31", "9", None),
+    ]
+    lines = [line(day, amount, who=who, company="011", channel=channel) for who, day, amount, channel in sales]
+    folder = tables(ticket_lines=lines, product_snapshots=[product("011", jq1_value="HOME")])
+    activity = yearly_activity(Inputs(spark, folder), FEBRUARY, with_history=False, with_categories=True)
+    found = activity.select("id", "amount_0", "segment_0", "amount_1", "segment_1", "category_spend").orderBy("id")
+    assert found.collect() == [
+        ("ann", 320, IN_STORE, 21, OMNICHANNEL, [("HOME", None, None, 320)]),
+        ("bob", 0, None, 5, DIGITAL, None),
+        ("cy", 0, None, 7, DIGITAL, [("HOME", None, None, 0)]),
+    ]
+    assert sum("FileScan" in step and "transaction_date" in step for step in physical_plan(activity).splitlines()) == 1

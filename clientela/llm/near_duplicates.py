@@ -72,10 +72,18 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One row, with all its columns, of each class: that of the least id. Rows without an id go.
 
-    Of several rows that have this id, one stays for each different text.
+    Of several rows that have this id, one stays for each different text. Only such rows are grouped by their texts;
+    all others are decided by id alone.
     """
-    kept = near_duplicate_classes(docs, settings).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    ids = near_duplicate_classes(docs, settings).groupBy("doc_id")
+    ids = ids.agg(*named(kept=F.bool_or("kept"), rows=F.count("*")))
+    # Each list is stored, so that Spark knows its size and shuffles the corpus only for one too long to broadcast.
+    dropped_or_shared = materialize(ids.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
+    shared = materialize(dropped_or_shared.where("kept"))
+    rows = docs.select(*named(doc_id=F.col("doc_id").cast("long"), row=F.struct("*"))).dropna(subset=["doc_id"])
+    alone = lookup(rows, dropped_or_shared, ["doc_id"], "left_anti").select("row.*")
+    together = lookup(rows, shared, ["doc_id"], "left_semi").select("row.*")
+    return alone.union(together.dropDuplicates(["doc_id", "text"]))
 
 
 def weighted_samples(keys: np.ndarray, weights: np.ndarray, multipliers: np.ndarray) -> np.ndarray:

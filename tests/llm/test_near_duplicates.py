@@ -16,6 +16,7 @@ from clientela.llm.near_duplicates import (
     sampling_multipliers,
     weighted_samples,
 )
+from tests.comparison import physical_plan
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, least_reachable, prose, words_of
 
 
@@ -87,5 +88,26 @@ def test_odd_rows_and_clashing_columns(frame):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3, 4, 5, 6, 12, 14]
 
 
+def test_the_filter_shuffles_no_text_when_ids_are_unique(frame):
+    kept = drop_near_duplicates(frame([(number, prose(50, number % 4)) for number in range(9)], DOCUMENTS))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3]
+    assert "hashpartitioning" not in physical_plan(kept).partition("Initial Plan")[0]
+
+
+def test_a_row_that_is_a_third_of_the_corpus_is_split_over_tasks_and_stays_once(spark, set_conf):
+    set_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    pages = spark.range(9000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "sha1(string(id)) AS url")
+    kept = drop_near_duplicates(pages.selectExpr("*", "concat('page ', doc_id) AS text"))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *(number for number in range(9000) if number % 3)]
+    assert physical_plan(kept).count("skew=true") == 2
+
+
 def test_empty_table(frame):
     assert near_duplicate_classes(frame([], DOCUMENTS)).count() == 0

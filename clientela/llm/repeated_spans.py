@@ -80,9 +80,10 @@ def remove_repeated_spans(
 
 
 def _merge_ranges(repeats: DataFrame) -> DataFrame:
+    """Each text's ``cuts``. The copies of a repeated row are reduced to one first, so a window holds a single text."""
     in_order = Window.partitionBy(*_TEXT).orderBy("start", "end")
     apart = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = repeats.select(*_TEXT, "start", "end", apart.alias("apart"))
+    numbered = repeats.select(*_TEXT, "start", "end").distinct().withColumn("apart", apart)
     numbered = numbered.withColumn("cut", F.count_if("apart").over(in_order))
     merged = numbered.groupBy(*_TEXT, "cut").agg(*named(start=F.min("start"), end=F.max("end")))
     return merged.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))

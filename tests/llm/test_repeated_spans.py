@@ -63,6 +63,13 @@ def test_odd_rows_and_clashing_columns(frame):
     assert sorted(map(tuple, remove_repeated_spans(docs).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_every_copy_of_a_repeated_row_is_cut_alike(frame):
+    passage = prose(40, 0)
+    docs = frame([(1, passage), *[(2, f"Own words. {passage}")] * 3000], DOCUMENTS).repartition(3)
+    found = remove_repeated_spans(docs).groupBy("doc_id", "text").count()
+    assert sorted(map(tuple, found.collect())) == [(1, passage, 1), (2, "Own words. ", 3000)]
+
+
 def test_a_long_text_with_very_many_cuts(frame):
     refrain = prose(24, 0, "éßñ")
     verses = [f"Verse {number}." for number in range(20_000)]

@@ -9,6 +9,7 @@ space only and keep their case, because shouting and stray symbols are signs of
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from clientela.llm.arrays import mix, owners_of, ranges, sums_of
 from clientela.llm.examples import SampleBound, draw_examples, text_keys
 from clientela.llm.text import WHITESPACE, Texts, ngram_counts, per_text, text_portions
 
-Bag = tuple[np.ndarray, np.ndarray]
+_TRAINING_PORTION_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,8 @@ def train_quality_model(
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     candidates = docs.select("doc_id", *text_keys()).join(known, "doc_id")
-    sample = draw_examples(docs, candidates, settings.sample).toArrow()
-    sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
-    parts = (sample["text"][part] for part in text_portions(sample["text"]))
-    bags = (bag for texts in parts for bag in _Features(texts, settings.ngram_sizes, settings.bits).bags())
-    examples = [(bag, label) for bag, label in zip(bags, sample["label"].to_pylist(), strict=True) if len(bag[0])]
+    examples = _examples(draw_examples(docs, candidates, settings.sample).toArrow(), settings)
+    pa.default_memory_pool().release_unused()
     return _descend(examples, settings)
 
 
@@ -88,6 +86,22 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float)
     return docs.where(quality_score("text", model) >= threshold)
 
 
+class _Bag(NamedTuple):
+    """A text's ascending table rows as the ``gaps`` between them, and their ``counts``, in about three bytes a row."""
+
+    gaps: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, counts: np.ndarray) -> Self:
+        columns = np.diff(rows, prepend=0), counts
+        return cls(*(values.astype(np.min_scalar_type(int(values.max(initial=0)))) for values in columns))
+
+    def rows_and_shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows, and the share of each in the text's mean."""
+        return np.cumsum(self.gaps, dtype=np.intp), (self.counts / self.counts.sum()).astype(np.float32)
+
+
 class _Features:
     """The table rows that some texts use: two for each word that occurs, and its character n-grams."""
 
@@ -111,8 +125,8 @@ class _Features:
         rows_of_word = sums_of(subwords.values, subwords.offsets)[words.codes] + self.word_rows.shape[1]
         return sums_of(of_word, words.offsets) / np.maximum(sums_of(rows_of_word, words.offsets), 1)[:, None]
 
-    def bags(self) -> Iterator[Bag]:
-        """For each text, its different rows and the share of each in its mean."""
+    def bags(self) -> Iterator[_Bag]:
+        """For each text, its different rows and how often it uses each."""
         subwords = self.subwords
         lengths = np.diff(subwords.offsets)
         for start, end in pairwise(self.words.offsets):
@@ -121,7 +135,15 @@ class _Features:
             word_rows = self.word_rows[start:end].ravel()
             rows, places = np.unique(np.concatenate([subwords.columns[cells], word_rows]), return_inverse=True)
             counts = np.append(subwords.values[cells] * np.repeat(repeats, lengths[codes]), np.ones(len(word_rows)))
-            yield rows.astype(np.int32), (np.bincount(places, counts) / max(counts.sum(), 1)).astype(np.float32)
+            yield _Bag.of(rows, np.bincount(places, counts))
+
+
+def _examples(sample: pa.Table, settings: QualitySettings) -> list[tuple[_Bag, int]]:
+    """The bag and label of each text that has words, in an order that does not depend on how they arrived."""
+    sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
+    parts = (sample["text"][part] for part in text_portions(sample["text"], _TRAINING_PORTION_BYTES))
+    bags = (bag for texts in parts for bag in _Features(texts, settings.ngram_sizes, settings.bits).bags())
+    return [(bag, label) for bag, label in zip(bags, sample["label"].to_pylist(), strict=True) if len(bag.counts)]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -129,7 +151,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def _descend(examples: list[tuple[Bag, int]], settings: QualitySettings) -> QualityModel:
+def _descend(examples: list[tuple[_Bag, int]], settings: QualitySettings) -> QualityModel:
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((1 << settings.bits, settings.dimensions), np.float32)
     weights = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)).astype(np.float32)
@@ -137,7 +159,8 @@ def _descend(examples: list[tuple[Bag, int]], settings: QualitySettings) -> Qual
     epochs = max(settings.epochs, -(-settings.least_steps // max(len(examples), 1)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, example in enumerate(order):
-        (rows, shares), label = examples[example]
+        bag, label = examples[example]
+        rows, shares = bag.rows_and_shares()
         vectors = embeddings.take(rows, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ weights + biases)

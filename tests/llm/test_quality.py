@@ -62,7 +62,8 @@ def test_a_stored_model_gives_the_same_scores(spark, frame, model, tmp_path):
 def test_scoring_averages_the_rows_that_training_updates():
     features = _Features(pa.array([prose(50, 1), junk(2), *ODD_TEXTS]), (2, 3, 4), 10)
     table = np.random.default_rng(0).normal(size=(1 << 10, 2))
-    assert np.allclose(features.means(table), [shares @ table[rows] for rows, shares in features.bags()], atol=1e-5)
+    bags = [bag.rows_and_shares() for bag in features.bags()]
+    assert np.allclose(features.means(table), [shares @ table[rows] for rows, shares in bags], atol=1e-5)
 
 
 def test_empty_tables(frame):

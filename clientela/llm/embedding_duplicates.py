@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from clientela.functions import ColumnOrName, as_column, named
 from clientela.functions.numbers import holds
+from clientela.llm.bridges import dot_product, find_bridges
 from clientela.llm.neighbour_graph import DescentSettings, UnitVectors, refine_graph
 from clientela.llm.staging import lean_staging
 from clientela.llm.tiles import TILE_KEYS, deal_into_tiles
 from clientela.operators.graph import connected_components
 from clientela.operators.joins import lookup, with_totals
 from clientela.operators.rows import keep_latest
-from clientela.sources.workspace import materialize
+from clientela.sources.workspace import Staging, materialize
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class EmbeddingDuplicates:
 
     ``vectors`` has each ``vec_id`` with ``n_links``, ``component_id`` (the least id that links lead to), ``kept`` and
     ``representative``, the least id of its exact copies. ``edges`` has ``first``, ``second`` and ``cosine`` of links
-    between representatives. Links between two crowded vectors are all counted, but only some are listed.
+    between representatives. Links of crowded vectors are all counted, and enough are listed to connect each component.
     """
 
     vectors: DataFrame
@@ -46,21 +47,15 @@ def find_embedding_duplicates(
     result, and of rows that share an id only the greatest counts.
 
     Exact copies enter the search as one vector. Crowded vectors have more links than a list holds, so theirs are
-    counted afterwards, exactly: by geometry in the core of a component, and otherwise ``tile_size`` against
-    ``tile_size`` at a time.
+    settled afterwards, exactly. First the components that they join are merged. Then they are counted: by geometry in
+    the core of a component, and otherwise ``tile_size`` against ``tile_size`` at a time.
     """
     with lean_staging(embeddings.sparkSession) as staging:
         rows = staging.keep(_comparable(embeddings, F.lit(0) if within is None else as_column(within)))
         nodes = rows.dropna().groupBy("group", "vector").agg(*named(node=F.min("vec_id"), copies=F.count("*")))
         nodes = staging.keep(nodes)
         graph = refine_graph(nodes, settings, staging)
-
-        linked = graph.lists.where(F.size("links") > 0)
-        links = materialize(linked.select("node", "copies", "crowded", F.inline("links")))
-        components = connected_components(links, "node", "neighbour").drop("size")
-        members = staging.keep(linked.select("node", _unit("vector"), "copies", "crowded").join(components, "node"))
-        members = staging.keep(_with_roles(members, settings.threshold))
-        counts = _count_links(links, members, settings.threshold, tile_size)
+        links, counts = _links_and_counts(graph.lists, settings.threshold, tile_size, staging)
 
         found = lookup(rows, nodes.join(counts, "node", "left"), ["group", "vector"])
         component = F.coalesce("component", "node", "vec_id")
@@ -86,6 +81,27 @@ def _comparable(embeddings: DataFrame, within: ColumnOrName) -> DataFrame:
     return keep_latest(rows.dropna(subset=["vec_id"]), ["vec_id"], ["vector"])
 
 
+def _links_and_counts(
+    lists: DataFrame, threshold: float, tile_size: int, staging: Staging
+) -> tuple[DataFrame, DataFrame]:
+    """Links that connect each component, and the counts of all links that are listed or have a crowded end."""
+    links = materialize(lists.select("node", "copies", "crowded", F.inline("links")))
+    components = connected_components(links, "node", "neighbour").drop("size")
+    columns, alone = ("node", "group", _unit("vector"), "copies", "crowded"), (F.size("links") == 0) & ~F.col("crowded")
+    loners = lists.where(alone).select(*columns, F.col("node").alias("component"))
+    members = lists.where(~alone).select(*columns).join(components, "node", "left")
+    members = staging.keep(members.withColumn("component", F.coalesce("component", "node")))
+
+    connecting = links.select("node", "neighbour", "cosine")
+    bridges = find_bridges(members.unionByName(loners), threshold, tile_size, staging)
+    if not bridges.isEmpty():
+        connecting = connecting.union(materialize(bridges.select(*connecting.columns)))
+        names = connected_components(bridges, "component", "other").select(*named(component="node", merged="component"))
+        members = lookup(members, names, ["component"]).unionByName(lookup(loners, names, ["component"], "inner"))
+        members = staging.keep(members.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+    return connecting, _count_links(links, staging.keep(_with_roles(members, threshold)), threshold, tile_size)
+
+
 def _unit(vector: str) -> Column:
     def scale(vectors: pa.Array) -> pa.Array:
         return UnitVectors(vectors).as_lists()
@@ -106,7 +122,7 @@ def _with_roles(members: DataFrame, threshold: float) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"),
         F.sqrt(F.sum(F.col("sum") ** 2) * ((1 + threshold) / 2 + 1e-9)).alias("reach"),
     )
-    closeness = F.aggregate(F.zip_with("vector", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    closeness = dot_product("vector", "centre")
     placed = lookup(members, centres, ["component"]).withColumn("core", holds(closeness > F.col("reach")))
     core = F.col("core")
     core_copies = F.when(F.count_if(~core) < F.count_if("crowded"), F.sum(F.when(core, F.col("copies"))))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from clientela.llm import embedding_duplicates
+from clientela.llm import bridges, embedding_duplicates
 from clientela.llm.embedding_duplicates import find_embedding_duplicates
 from clientela.llm.neighbour_graph import DescentSettings, refine_graph
 from clientela.sources.workspace import Staging
@@ -12,6 +12,36 @@ from tests.llm.corpus import least_reachable
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
 
+def every_link(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return (units @ units.T >= 0.93) & ~np.eye(len(units), dtype=bool)
+
+
+def counts_and_components(linked):
+    components = least_reachable(range(len(linked)), np.argwhere(linked).tolist())
+    return [(node, linked[node].sum(), least) for node, least in components.items()]
+
+
+def outcome(found):
+    return sorted(map(tuple, found.vectors.select("vec_id", "n_links", "component_id").collect()))
+
+
+def crowds_around(centres, size):
+    vectors = np.repeat(np.pad(centres, ((0, 0), (0, 16 - centres.shape[1]))), size, axis=0)
+    return vectors + 0.001 * np.random.default_rng(3).normal(size=vectors.shape)
+
+
+def chained_crowds():
+    """The middle crowds fill their lists with the weaker links to the outer ones."""
+    angles = np.cumsum(np.arccos([1, 0.94, 0.96, 0.94]))
+    return crowds_around(np.column_stack([np.cos(angles), np.sin(angles)]), 40)
+
+
+def variant_crowds(size=40):
+    """All pairs are links, but each variant fills its lists with the opposite one."""
+    return crowds_around(np.column_stack([np.ones(4), 0.15 * np.vstack([np.eye(2), -np.eye(2)])]), size)
+
+
 def test_links_and_components_are_those_of_every_pair(frame):
     draw = np.random.default_rng(0)
     clouds = [(150, 0.03), (120, 0.27), (120, 0.18), (20, 0.1), (5, 0.0), *[(2, 0.25)] * 40, *[(1, 0.0)] * 300]
@@ -38,6 +68,41 @@ def test_a_hot_crowd_of_close_copies_is_counted_without_comparing_its_pairs(fram
     assert dealt == [0] and found.edges.count() <= 32 * 3000
 
 
+@pytest.mark.parametrize("crowds", [chained_crowds, variant_crowds])
+def test_crowds_are_joined_by_links_that_no_list_has_room_for(frame, crowds):
+    vectors = crowds()
+    rows = frame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    found, linked = find_embedding_duplicates(rows, tile_size=50), every_link(vectors)
+    assert outcome(found) == counts_and_components(linked)
+    edges = [(edge.first, edge.second) for edge in found.edges.collect()]
+    assert all(linked[edge] for edge in edges)
+    assert set(least_reachable(range(len(vectors)), edges).values()) == {0}
+
+
+def test_close_variants_are_joined_without_comparing_their_pairs(frame, tile_rows):
+    joining, counting = tile_rows(bridges), tile_rows(embedding_duplicates)
+    rows = frame(enumerate(variant_crowds(300).tolist()), "vec_id long, embedding array<double>")
+    assert outcome(find_embedding_duplicates(rows, tile_size=50)) == [(node, 1199, 0) for node in range(1200)]
+    assert sum(joining) < 2 * 1200 and counting == [0]
+
+
+def test_bridges_join_just_the_components_that_a_crowded_vector_links(spark, frame):
+    draw = np.random.default_rng(4)
+    units = draw.normal(size=(600, 4))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    components = np.where(draw.random(600) < 0.1, 100 + np.arange(600), (units > 0) @ [1, 2, 4, 8])
+    components[units[:, 0] < 0.4] = 16
+    crowded = draw.random(600) < 0.8
+    rows = zip(range(600), units.tolist(), components.tolist(), crowded.tolist(), strict=True)
+    vectors = frame(rows, "node long, vector array<double>, component long, crowded boolean")
+    with Staging(spark) as staging:
+        found = bridges.find_bridges(vectors.selectExpr("*", "0L AS group"), 0.93, 50, staging).collect()
+    linked = every_link(units) & (crowded[:, None] | crowded) & (components[:, None] != components)
+    assert all(linked[bridge.node, bridge.neighbour] for bridge in found)
+    joined = {frozenset((bridge.component, bridge.other)) for bridge in found}
+    assert joined == set(map(frozenset, components[np.argwhere(linked)].tolist()))
+
+
 def test_neighbours_of_neighbours_find_what_small_leaves_miss(spark, frame):
     vectors = np.random.default_rng(1).normal(size=(1500, 5))
     nodes = frame(enumerate(vectors.tolist()), "node long, vector array<double>").selectExpr("*", "0L AS group")

@@ -1,5 +1,6 @@
 """Near-duplicate embeddings: the links of a neighbour graph, and the classes that they connect."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from clientela.functions import ColumnOrName, as_column, named
 from clientela.functions.numbers import holds
 from clientela.llm.bridges import dot_product, find_bridges
-from clientela.llm.neighbour_graph import DescentSettings, UnitVectors, refine_graph
+from clientela.llm.neighbour_graph import DescentSettings, UnitVectors, audited_link_counts, refine_graph, share_found
 from clientela.llm.staging import lean_staging
 from clientela.llm.tiles import TILE_KEYS, deal_into_tiles
 from clientela.operators.graph import connected_components
@@ -23,9 +24,12 @@ from clientela.sources.workspace import Staging, materialize
 class EmbeddingDuplicates:
     """The outcome of a search, with the ``recall`` that its audit measured and its number of ``iterations``.
 
+    ``recall`` holds the audited vectors' final link counts against brute force, leaving out their own exact copies.
+
     ``vectors`` has each ``vec_id`` with ``n_links``, ``component_id`` (the least id that links lead to), ``kept`` and
     ``representative``, the least id of its exact copies. ``edges`` has ``first``, ``second`` and ``cosine`` of links
-    between representatives. Links of crowded vectors are all counted, and enough are listed to connect each component.
+    between representatives. Of the links that are settled exactly, all are counted, and enough are listed to connect
+    each component.
     """
 
     vectors: DataFrame
@@ -49,6 +53,8 @@ def find_embedding_duplicates(
     Exact copies enter the search as one vector. Crowded vectors have more links than a list holds, so theirs are
     settled afterwards, exactly. First the components that they join are merged. Then they are counted: by geometry in
     the core of a component, and otherwise ``tile_size`` against ``tile_size`` at a time.
+
+    The counts are then audited. Where a group falls short of ``target_recall``, all its vectors are settled exactly.
     """
     with lean_staging(embeddings.sparkSession) as staging:
         rows = staging.keep(_comparable(embeddings, F.lit(0) if within is None else as_column(within)))
@@ -57,7 +63,16 @@ def find_embedding_duplicates(
         graph = refine_graph(nodes, settings, staging)
         links, counts = _links_and_counts(graph.lists, settings.threshold, tile_size, staging)
 
-        found = lookup(rows, nodes.join(counts, "node", "left"), ["group", "vector"])
+        true_links = audited_link_counts(nodes, settings, F.col("copies"))
+        counted = _audited_counts(counts, true_links)
+        if groups := _groups_below(settings.target_recall, graph.lists, counted, true_links):
+            short = F.col("group").isin(groups)
+            incomplete = graph.lists.where(short).withColumn("crowded", F.lit(True))
+            more_links, exact = _links_and_counts(incomplete, settings.threshold, tile_size, staging)
+            links, counts = links.union(more_links), counts.where(~short).union(exact)
+            counted = _audited_counts(counts, true_links)
+
+        found = lookup(rows, nodes.join(counts.drop("group"), "node", "left"), ["group", "vector"])
         component = F.coalesce("component", "node", "vec_id")
         outcome = named(
             n_links=F.coalesce("linked", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0)),
@@ -68,7 +83,7 @@ def find_embedding_duplicates(
         vectors = materialize(found.select("vec_id", *outcome))
     ends = named(first=F.least("node", "neighbour"), second=F.greatest("node", "neighbour"))
     edges = links.groupBy(*ends).agg(F.max("cosine").alias("cosine"))
-    return EmbeddingDuplicates(vectors, edges, graph.recall, graph.iterations)
+    return EmbeddingDuplicates(vectors, edges, share_found(counted, true_links), graph.iterations)
 
 
 def _comparable(embeddings: DataFrame, within: ColumnOrName) -> DataFrame:
@@ -99,7 +114,23 @@ def _links_and_counts(
         names = connected_components(bridges, "component", "other").select(*named(component="node", merged="component"))
         members = lookup(members, names, ["component"]).unionByName(lookup(loners, names, ["component"], "inner"))
         members = staging.keep(members.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
-    return connecting, _count_links(links, staging.keep(_with_roles(members, threshold)), threshold, tile_size)
+    members = staging.keep(_with_roles(members, threshold))
+    return connecting, staging.keep(_count_links(links, members, threshold, tile_size))
+
+
+def _audited_counts(counts: DataFrame, true_links: dict[int, int]) -> dict[int, int]:
+    """How many links were counted for each audited vector."""
+    audited = counts.where(F.col("node").isin(list(true_links)))
+    return dict.fromkeys(true_links, 0) | dict(audited.select("node", "linked").collect())
+
+
+def _groups_below(recall: float, lists: DataFrame, counted: dict[int, int], true_links: dict[int, int]) -> list[int]:
+    """The groups that miss ``recall``. Crowded vectors are judged apart, as their many links would hide the rest."""
+    audited = lists.where(F.col("node").isin(list(true_links)))
+    parts = defaultdict(dict)
+    for group, crowded, node in audited.select("group", "crowded", "node").collect():
+        parts[group, crowded][node] = counted[node]
+    return sorted({group for (group, _), part in parts.items() if share_found(part, true_links) < recall})
 
 
 def _unit(vector: str) -> Column:
@@ -142,7 +173,7 @@ def _count_links(links: DataFrame, members: DataFrame, threshold: float, tile_si
     sums = listed.unionByName(tiled, allowMissingColumns=True).groupBy("node")
     counts = members.join(sums.agg(*named(tiled=F.sum("tiled"), listed=F.sum("listed"))), "node", "left")
     others = F.when(~F.col("probing"), F.coalesce(F.col("core_copies") - F.col("copies"), "listed"))
-    return counts.select("node", "component", (F.zeroifnull("tiled") + F.zeroifnull(others)).alias("linked"))
+    return counts.select("node", "group", "component", (F.zeroifnull("tiled") + F.zeroifnull(others)).alias("linked"))
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:

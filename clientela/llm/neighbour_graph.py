@@ -42,7 +42,8 @@ class DescentSettings:
     Each iteration compares up to ``join_size`` neighbours of every vector, new ones first, and adds ``trees`` trees
     with leaves of ``leaf_size``. Refining stops when less than ``tolerance`` of the links are new and the audit, which
     compares ``audit_size`` random vectors with all others, shows ``target_recall``; or, with a warning, after
-    ``max_iterations``.
+    ``max_iterations``. Both tests are of the vectors that are not crowded: no iteration can complete a full list, so
+    the links of a crowded vector have to be settled by exact comparison afterwards.
     """
 
     threshold: float = 0.93
@@ -60,7 +61,7 @@ class DescentSettings:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``lists`` has each ``node``'s ``links`` and whether it is ``crowded``; ``recall`` is that of the last audit."""
+    """``lists`` has each ``node``'s ``links`` and whether it is ``crowded``; ``recall`` is that of the uncrowded."""
 
     lists: DataFrame
     recall: float
@@ -91,7 +92,7 @@ def refine_graph(nodes: DataFrame, settings: DescentSettings, staging: Staging)
 
     Only vectors of one length may share a group. Other columns of ``nodes`` are passed on in the lists.
     """
-    true_links = _audited_link_counts(nodes, settings)
+    true_links = audited_link_counts(nodes, settings, F.lit(1))
     # Each task's end cuts a leaf short, so a small table is not spread thinly.
     leaves = max(nodes.count(), 1) * settings.trees / settings.leaf_size
     tasks = min(math.ceil(leaves / _LEAST_LEAVES_PER_TASK), shuffle_partitions(nodes.sparkSession))
@@ -104,14 +105,14 @@ def refine_graph(nodes: DataFrame, settings: DescentSettings, staging: Staging)
         offers = offers.union(_leaf_offers(lists, settings, iteration, tasks)).withColumn("fresh", F.lit(True))
         lists, counts = staging.keep_and_measure(
             _best_lists(nodes, offers.unionByName(known.withColumn("fresh", F.lit(False))), settings),
-            links=F.sum(F.size("links")),
+            links=F.sum(F.when(~F.col("crowded"), F.size("links"))),
             fresh=F.sum(F.when(~F.col("crowded"), F.size(F.array_remove("links.fresh", False)))),
         )
-        recall = _recall(lists, true_links, settings)
+        recall = _recall(lists, true_links)
         if recall >= settings.target_recall and (counts["fresh"] or 0) <= settings.tolerance * (counts["links"] or 0):
             break
     else:
-        warnings.warn(f"the neighbour graph has not settled; its audited recall is {recall:.3f}", stacklevel=2)
+        warnings.warn(f"the neighbour graph has not settled; its lists' recall is {recall:.3f}", stacklevel=2)
     return NeighbourGraph(lists, recall, iteration)
 
 
@@ -212,9 +213,12 @@ def _greatest_in_rows(scores: np.ndarray, allowed: np.ndarray, count: int) -> np
     return allowed & (scores >= np.partition(scores, -count, axis=1)[:, [-count]])
 
 
-def _audited_link_counts(nodes: DataFrame, settings: DescentSettings) -> dict[int, int]:
-    """The true number of links of each audited vector that has any, by comparing it with all of its group."""
-    vectors = nodes.select("node", "group", "vector")
+def audited_link_counts(nodes: DataFrame, settings: DescentSettings, weight: Column) -> dict[int, int]:
+    """The true number of links of each audited vector that has any, by comparing it with all of its group.
+
+    A link counts as many times as the ``weight`` of its other end.
+    """
+    vectors = nodes.select("node", "group", "vector", weight.alias("weight"))
     probes = vectors.orderBy(F.xxhash64("node", F.lit(settings.seed))).limit(settings.audit_size).toArrow()
     count = partial(_count_links, probes.sort_by("group"), settings.threshold)
     return dict(vectors.mapInArrow(count, "node long, links long").groupBy("node").sum("links").collect())
@@ -227,17 +231,23 @@ def _count_links(probes: pa.Table, threshold: float, batches: Iterator[pa.Record
         for start in range(0, len(batch), 2048):
             block = batch.slice(start, 2048).sort_by("group")
             vectors, nodes, groups = UnitVectors(block["vector"]), block["node"].to_numpy(), block["group"].to_numpy()
+            weights = block["weight"].to_numpy().astype(np.int64)
             for run in equal_runs(probe_groups):
                 rows = slice(*(np.searchsorted(groups, probe_groups[run.start], side) for side in ("left", "right")))
                 if rows.stop > rows.start:
                     linked = probe_vectors[run] @ vectors[rows].T >= threshold
-                    counts[run] += (linked & (probe_nodes[run, None] != nodes[rows])).sum(axis=1)
+                    counts[run] += (linked & (probe_nodes[run, None] != nodes[rows])) @ weights[rows]
     yield pa.record_batch({"node": probe_nodes, "links": counts}).filter(counts > 0)
 
 
-def _recall(lists: DataFrame, true_links: dict[int, int], settings: DescentSettings) -> float:
-    """The share of the audited vectors' links that their lists hold, of as many as a list can hold."""
-    if not true_links:
+def share_found(found: dict[int, int], true_links: dict[int, int]) -> float:
+    """Of all the true links of the vectors in ``found``, the share that it counts. No surplus makes up for a miss."""
+    if not found:
         return 1.0
-    found = lists.where(F.col("node").isin(*true_links)).agg(F.sum(F.size("links"))).first()[0]
-    return (found or 0) / sum(min(links, settings.most_links) for links in true_links.values())
+    return sum(min(links, true_links[node]) for node, links in found.items()) / sum(true_links[node] for node in found)
+
+
+def _recall(lists: DataFrame, true_links: dict[int, int]) -> float:
+    """Of all the links of the audited vectors that are not crowded, the share that their lists hold."""
+    audited = lists.where(F.col("node").isin(list(true_links)) & ~F.col("crowded"))
+    return share_found(dict(audited.select("node", F.size("links")).collect()), true_links)

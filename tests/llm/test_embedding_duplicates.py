@@ -103,6 +103,32 @@ def test_bridges_join_just_the_components_that_a_crowded_vector_links(spark, fra
     assert joined == set(map(frozenset, components[np.argwhere(linked)].tolist()))
 
 
+def hasty_search(frame, target_recall):
+    """One iteration over a crowd and scattered vectors, with exact copies of both, and a pair under another label."""
+    scattered = np.pad(np.random.default_rng(5).normal(size=(300, 5)), ((0, 0), (0, 11)))
+    vectors = np.concatenate([crowds_around(np.ones((1, 16)), 300), scattered])
+    vectors = np.concatenate([vectors, vectors[280:320], vectors[:2]])
+    labels = (np.arange(len(vectors)) >= 640).astype(int)
+    rows = frame(zip(range(len(labels)), vectors.tolist(), labels.tolist(), strict=True), EMBEDDINGS)
+    settings = DescentSettings(trees=1, leaf_size=64, max_iterations=1, target_recall=target_recall)
+    with pytest.warns(UserWarning, match="not settled"):
+        found = find_embedding_duplicates(rows, "label", settings, tile_size=200)
+    return found, every_link(vectors) & (labels[:, None] == labels)
+
+
+def test_recall_is_that_of_the_final_counts_against_every_pair(frame):
+    found, linked = hasty_search(frame, target_recall=0)
+    counts = dict(found.vectors.where("vec_id = representative").select("vec_id", "n_links").collect())
+    assert found.recall == pytest.approx(sum(counts.values()) / linked[list(counts)].sum())
+    assert found.recall < 1
+
+
+def test_a_label_below_the_target_recall_is_compared_exactly(frame):
+    found, linked = hasty_search(frame, target_recall=0.99)
+    assert outcome(found) == counts_and_components(linked)
+    assert found.recall == 1
+
+
 def test_neighbours_of_neighbours_find_what_small_leaves_miss(spark, frame):
     vectors = np.random.default_rng(1).normal(size=(1500, 5))
     nodes = frame(enumerate(vectors.tolist()), "node long, vector array<double>").selectExpr("*", "0L AS group")

@@ -1,12 +1,15 @@
 """Each operator applied, with its production settings, to the whole tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
-``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url).
+``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html).
 """
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.business import RUN_DATE
 from clientela.functions import named
 from clientela.llm.decontamination import find_contamination
 from clientela.llm.embedding_duplicates import find_embedding_duplicates
@@ -16,12 +19,17 @@ from clientela.llm.languages import language_of, train_language_model
 from clientela.llm.near_duplicates import near_duplicate_classes
 from clientela.llm.packing import pack_documents
 from clientela.llm.quality import QualityModel, quality_score, train_quality_model
+from clientela.llm.ranked_search import rank_documents
 from clientela.llm.repeated_spans import remove_repeated_spans
 from clientela.llm.sharding import assign_shards, document_size, text_group
+from clientela.llm.spelling import group_spelling_variants, word_occurrences
+from clientela.llm.staging import lean_staging
 from clientela.llm.urls import UrlRule, host_reputation, judge_urls, url_path
+from clientela.llm.warc import read_warc, resolve_revisits, write_warc
 from clientela.llm.word_pieces import piece_counts, read_vocabulary
 from clientela.operators.joins import lookup
 from clientela.sources.tables import read_as_stored
+from clientela.sources.workspace import materialize
 
 TOKENIZER = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.7
@@ -122,6 +130,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "nearest.*").withColumnRenamed("language", "lang_pred")
 
 
+def archived_pages(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, captured_on: date = RUN_DATE
+) -> DataFrame:
+    """Write all pages to web archives, storing each payload once, and list the records as they are read back.
+
+    The archives stay in ``archive_dir``, a new folder. Without it, they are removed once they have been verified.
+    """
+    with lean_staging(spark) as staging:
+        folder = archive_dir or f"{staging.folder}/archives"
+        write_warc(read_as_stored(spark, data_dir, "pages"), folder, datetime.combine(captured_on, time(), UTC))
+        records = resolve_revisits(staging.keep(read_warc(spark, folder, with_payload=False)))
+        return materialize(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every word of the documents the far more frequent spelling, one edit away, of which it is a variant."""
+    return group_spelling_variants(word_occurrences(read_as_stored(spark, data_dir, "documents")))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, which shows reworded leaks as well as quotations."""
+    return rank_documents(*(read_as_stored(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
 def _held_out_of_quality() -> Column:
     return fold_of(4) == 2
 
@@ -139,5 +171,8 @@ JOBS = {
         document_token_counts,
         page_verdicts,
         document_languages,
+        archived_pages,
+        spelling_variants,
+        benchmark_search,
     )
 }

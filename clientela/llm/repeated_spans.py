@@ -2,9 +2,10 @@
 
 Every span is hashed and joined to the first document that has it, and the sentences under any later occurrence are cut,
 as for the C4 corpus (Raffel et al., 2020). Spans are equal if their words are, whatever their punctuation, spacing and
-the case of A to Z; they are compared by a 64-bit hash.
+the case of A to Z; they are compared by a 64-bit hash. In scripts without spaces, each letter counts as a word.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.functions import named
+from clientela.functions.numbers import holds
 from clientela.llm.arrays import hash_ranges
 from clientela.llm.staging import ids_and_texts, lean_staging
 from clientela.llm.text import PORTION_BYTES, WHITESPACE, Texts, segments
@@ -24,7 +26,9 @@ from clientela.sources.workspace import materialize
 # Marks that end a sentence when white space follows, marks that may come between the two, and marks that need no space.
 _STOPS = b".!?"
 _CLOSERS = b"\"')]"
-_WIDE_STOPS = "。！？"
+_WIDE_STOPS = tuple(map(str.encode, "؟।។。！？｡"))
+_WIDE_CLOSERS = tuple(map(str.encode, "’”\u3000」』）"))
+_WIDE_ENDING = re.compile(b"(?:%b)(?:%b)*" % (b"|".join(_WIDE_STOPS), b"|".join(_WIDE_STOPS + _WIDE_CLOSERS)))
 
 _SPANS = "doc_id long, checksum int, start long, end long, span long, again boolean"
 
@@ -63,12 +67,14 @@ def find_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()
 
 
 def remove_repeated_spans(
-    docs: DataFrame, settings: SpanSettings = SpanSettings(), cuts: str | None = None
+    docs: DataFrame, settings: SpanSettings = SpanSettings(), cuts: str | None = None, drop_emptied: bool = False
 ) -> DataFrame:
     """Every row of ``docs``, with all its columns, and with the ranges of ``find_repeated_spans`` cut from its text.
 
     A sentence goes with the white space after it, and what stays is not changed. A null text stays null, and one that
-    only repeats others becomes empty. With ``cuts``, a column of that name lists the ranges that were removed.
+    only repeats others becomes empty or, with ``drop_emptied``, goes. With ``cuts``, a column of that name lists the
+    ranges that were removed. Texts of any length are read whole, other columns may have any name, and an empty table
+    gives an empty one.
     """
     found = find_repeated_spans(docs, settings)
     rows = docs.select(F.struct("*").alias("row"))
@@ -76,7 +82,11 @@ def remove_repeated_spans(
     row = F.col("row").withField("text", F.coalesce(_without(F.col("row.text"), F.col("cuts")), "row.text"))
     if cuts:
         row = row.withField(cuts, F.coalesce("cuts", F.array()))
-    return rows.join(found, same_text, "left").select(row.alias("row")).select("row.*")
+    joined = rows.join(found, same_text, "left")
+    if drop_emptied:
+        first_cut = F.get("cuts", 0)
+        joined = joined.where(~holds(first_cut["end"] - first_cut["start"] == F.octet_length("row.text")))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def _merge_ranges(repeats: DataFrame) -> DataFrame:
@@ -132,9 +142,9 @@ def _sentence_runs(words_before: np.ndarray, settings: SpanSettings) -> tuple[np
 def _hash_spans(settings: SpanSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, docs in segments(batches, PORTION_BYTES):
         texts = Texts.of(docs["text"])
-        for stop in map(str.encode, _WIDE_STOPS):
-            texts = Texts(texts.data.replace(stop, b".".ljust(len(stop))), texts.offsets)
-        words, bounds = texts.words(), _sentence_bounds(texts)
+        if any(stop in texts.data for stop in _WIDE_STOPS):
+            texts = Texts(_WIDE_ENDING.sub(lambda ending: b".".ljust(len(ending[0])), texts.data), texts.offsets)
+        words, bounds = texts.words_in_any_script(), _sentence_bounds(texts)
         words_before = np.searchsorted(words.starts, bounds)
         worded = np.flatnonzero(np.diff(words_before))
         words_before = np.append(words_before[worded], len(words.starts))

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.session import tuned
@@ -11,6 +11,7 @@ from clientela.sources.workspace import Staging
 
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3500k"}
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_GROUPS_PER_TASK = 4
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -37,6 +38,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_groups(df: DataFrame, key: str, groups: int) -> GroupedData:
+    """``df`` grouped by a key that has about that many values of equal size, with a task for every few of them."""
+    tasks = max(min(groups, shuffle_partitions(df.sparkSession)), groups // _GROUPS_PER_TASK + 1)
+    return df.repartition(tasks, key).groupBy(key)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column is carried along or can clash with a working one."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -1,6 +1,8 @@
 """Splitting and hashing texts inside a task, a bounded portion at a time."""
 
+import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,13 +15,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clientela.functions import ColumnOrName, as_column
-from clientela.llm.arrays import ArrowColumn, offsets_of, pack, portions
+from clientela.llm.arrays import ArrowColumn, offsets_of, pack, portions, ranges
 
 # A word, in a text whose letters A to Z are in lower case: ASCII letters and digits, and everything beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 WHITESPACE = string.whitespace.encode()
 
+# Scripts that put no spaces between words: Thai, Lao, Tibetan and Myanmar; Khmer; kana; and the Han characters.
+UNSPACED_LETTERS = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af"
+
+# The bytes that start a UTF-8 character, other than those of U+00C0 to U+033F, where all belong to Latin words.
+_UNUSUAL_LEADS = bytes([0xC2, *range(0xCD, 0xF5)])
+
 PORTION_BYTES = 1 << 20
 
 # A row counts as this much more than its text, which also bounds the number of rows in a portion.
@@ -120,6 +128,21 @@ class Texts:
         """The matches of ``WORD_PATTERN``, with A to Z in lower case."""
         return Texts(self.data.lower(), self.offsets).runs(self.mask(WORD_BYTES))
 
+    def words_in_any_script(self) -> Tokens:
+        """Like ``words``, but any Unicode space or punctuation ends a word, and each unspaced letter is one."""
+        leads, padded = np.flatnonzero(self.mask(_UNUSUAL_LEADS)), np.frombuffer(self.data + bytes(3), np.uint8)
+        widths = 1 + np.cumprod(padded[leads[:, None] + np.arange(1, 4)] >> 6 == 2, axis=1).sum(axis=1)
+        spans = np.column_stack([leads, leads + widths])
+        found = self.tokens(spans.ravel(), step=2)
+        characters = [spelling.decode(errors="replace")[0] for spelling in found.spellings()]
+        divides = np.array([unicodedata.category(character)[0] in "PZ" for character in characters], bool)
+        unspaced = np.array(list(map(re.compile(f"[{UNSPACED_LETTERS}]").match, characters)), bool) & ~divides
+
+        inside, apart = self.mask(WORD_BYTES).copy(), (divides | unspaced)[found.codes]
+        inside[ranges(leads[apart], widths[apart])] = False
+        bounds = np.append(np.flatnonzero(np.diff(inside, prepend=False)), spans[unspaced[found.codes]])
+        return Texts(self.data.lower(), self.offsets).tokens(np.sort(bounds, kind="stable"), step=2)
+
 
 @dataclass(frozen=True)
 class SparseRows:

@@ -3,9 +3,10 @@
 import random
 import re
 import string
+import unicodedata
 from collections.abc import Iterable
 
-from clientela.llm.text import WORD_PATTERN
+from clientela.llm.text import UNSPACED_LETTERS, WORD_PATTERN
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -33,6 +34,30 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(WORD_PATTERN, (text or "").translate(_LOWER))
 
 
+def script_words_of(text: str | None) -> list[str]:
+    """The words that the operators on copies see."""
+    spaced = "".join(" " if unicodedata.category(letter)[0] in "PZ" else letter for letter in text or "")
+    return words_of(re.sub(f"[{UNSPACED_LETTERS}]", r" \g<0> ", spaced))
+
+
+def unspaced_prose(sentences: int, seed: int) -> str:
+    """Sentences of 40 random Han characters, without any space."""
+    draw = random.Random(seed)
+    return "".join("".join(chr(draw.randrange(0x4E00, 0x5600)) for _ in range(40)) + "。" for _ in range(sentences))
+
+
+def ngram_columns(text: str, sizes: Iterable[int], bits: int) -> list[int]:
+    """The column to which each character n-gram is hashed."""
+
+    def column(ngram: str) -> int:
+        code = 1
+        for letter in ngram:
+            code = ((code ^ code >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+        return code >> (32 - bits)
+
+    return [column(text[at : at + size]) for size in sizes for at in range(len(text) - size + 1)]
+
+
 def least_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """For each node, the least node that links lead to."""
     least = {node: node for node in nodes}

@@ -4,8 +4,9 @@ import random
 import re
 from itertools import combinations
 
+from clientela.llm.jobs import documents_without_repeats
 from clientela.llm.repeated_spans import SpanSettings, remove_repeated_spans
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, script_words_of, unspaced_prose
 
 
 def cleaned_one_by_one(texts, settings):
@@ -14,7 +15,7 @@ def cleaned_one_by_one(texts, settings):
         sentences = re.findall(r"[^.\n]+(?:[.\n]\s*|\Z)", text)
 
         def words(first, after):
-            return tuple(words_of(" ".join(sentences[first:after])))
+            return tuple(script_words_of(" ".join(sentences[first:after])))
 
         def long_enough(first, after):
             needed = settings.least_words if after - first >= settings.sentences else settings.enough_words
@@ -84,3 +85,22 @@ def test_cuts_are_reported_on_request(frame):
 
 def test_empty_table(frame):
     assert cleaned(frame, []) == []
+
+
+def test_passages_without_spaces_are_cut_with_their_closing_marks(frame):
+    passage, before, after = unspaced_prose(15, 0), unspaced_prose(1, 1), unspaced_prose(1, 2)
+    texts = [passage, passage, f"{before}「{passage}」{after}", "好。", "好。"]
+    assert cleaned(frame, texts) == [passage, "", before + after, "好。", "好。"]
+
+
+def test_only_a_text_that_is_cut_whole_can_be_dropped(frame):
+    docs = frame(enumerate([prose(40, 0), prose(40, 0), f"Own. {prose(40, 0)}", "", None]), DOCUMENTS)
+    assert sorted(row.doc_id for row in remove_repeated_spans(docs, drop_emptied=True).collect()) == [0, 2, 3, 4]
+
+
+def test_the_job_reports_what_it_cut_from_a_planted_table(spark, frame, tmp_path):
+    passage, own = f"{prose(56, 0)} ", [f"{prose(80, seed)} " for seed in (1, 2)]
+    docs = frame(enumerate([own[0] + passage, passage + own[1] + passage]), DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(map(tuple, documents_without_repeats(spark, str(tmp_path)).collect()))
+    assert found == [(0, own[0] + passage, 0, 0), (1, own[1], 2, 2 * len(passage))]

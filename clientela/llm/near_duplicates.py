@@ -6,7 +6,10 @@ are candidates, and are linked if their exact weighted Jaccard similarity reache
 
 Candidates are never listed as pairs. Each text is first compared with one central text of its buckets, which settles a
 group of close copies in linear time. Texts that this leaves outside a bucket's largest class are then compared with all
-of that bucket, in tiles of bounded size, so no bucket is capped and no link that would join two classes is lost.
+of that bucket, in tiles of bounded size, so no bucket is capped and no link that would join two classes is lost. Two
+texts that share several buckets are verified in one. Pages made from one template fill buckets without being alike, so
+a bucket with many such texts is regrouped by their rarest shingles, if that leaves fewer to compare
+(``prefix_groups``).
 """
 
 from collections.abc import Iterator
@@ -16,11 +19,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import named
 from clientela.llm.arrays import mix, offsets_of, ranges, sums_of, unpack
+from clientela.llm.prefix_groups import regroup_by_prefixes
 from clientela.llm.shingles import tfidf_vectors
 from clientela.llm.staging import ids_and_texts, lean_staging
 from clientela.llm.tiles import TILE_KEYS, deal_into_tiles
@@ -31,6 +36,9 @@ from clientela.sources.workspace import Staging, materialize
 _VECTOR = ("shingles", "weights", "total")
 _SHINGLES_AT_ONCE = 256
 
+# A bucket is hot if each of its texts would meet more than this many others.
+_HOT_PROBES = 64
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -56,6 +64,8 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
 
     Texts of the same words are always in one class. A text without words matches only identical texts, and null is the
     empty text. A row without an id is not compared and has no result; rows that share an id have one result each.
+    In scripts without spaces, each letter counts as a word. Texts of any length are read whole, a pair exactly on the
+    threshold is linked, other columns may have any name, and an empty table gives an empty one.
     """
     texts = ids_and_texts(docs).dropna(subset=["doc_id"])
     with lean_staging(docs.sparkSession) as staging:
@@ -144,16 +154,25 @@ def _verified_links(signed: DataFrame, settings: MinHashSettings, staging: Stagi
     candidates = staging.keep(candidates)
     # Only the centre is repeated in the tiles of a star, so making them smaller costs next to nothing.
     stars = deal_into_tiles(staging.keep(_stars(candidates)), settings.tile_shingles // 16 + 1)
-    to_centres = staging.keep(_compare(stars, signed, settings.threshold))
+    vectors = signed.select("node", *_VECTOR)
+    stars = stars.withColumn("roles", F.array().cast("array<struct<group: long, probing: boolean>>"))
+    to_centres = staging.keep(_compare(stars, vectors, settings.threshold))
 
     labelled = candidates.join(to_centres, "node", "left").withColumn("label", F.coalesce("other", "node"))
     members = labelled.select("node", "size", "label", F.explode("groups").alias("group"))
     classes = members.groupBy("group", "label").count().groupBy("group")
-    classes = classes.agg(*named(classes=F.count("*"), largest=F.max(F.struct("count", "label"))["label"]))
-    mixed = lookup(members, classes.where(F.col("classes") > 1), ["group"], "inner")
-    mixed = mixed.select(*members.columns, (F.col("label") != F.col("largest")).alias("probing"))
-    tiles = deal_into_tiles(staging.keep(mixed), settings.tile_shingles)
-    return to_centres.union(_compare(tiles, signed, settings.threshold))
+    largest = F.max(F.struct("count", "label"))
+    classes = classes.agg(*named(probes=F.sum("count") - largest["count"], largest=largest["label"]))
+    mixed = lookup(members, classes.where(F.col("probes") > 0), ["group"], "inner")
+    flags = named(probing=F.col("label") != F.col("largest"), hot=F.col("probes") > _HOT_PROBES)
+    mixed, found = staging.keep_and_measure(mixed.select(*members.columns, *flags), hot=F.count_if("hot"))
+    if found["hot"]:
+        regrouped = regroup_by_prefixes(mixed.where("hot").drop("hot"), vectors, settings.threshold, staging)
+        mixed = staging.keep(mixed.where(~F.col("hot")).drop("hot").unionByName(regrouped))
+    # A text is in no more groups than it has bands and shingles.
+    roles = mixed.groupBy("node").agg(F.collect_list(F.struct("group", "probing")).alias("roles"))
+    tiles = deal_into_tiles(mixed.drop("hot"), settings.tile_shingles)
+    return to_centres.union(_compare(lookup(tiles, roles, ["node"]), vectors, settings.threshold))
 
 
 def _stars(candidates: DataFrame) -> DataFrame:
@@ -171,11 +190,34 @@ def _stars(candidates: DataFrame) -> DataFrame:
     return followers.where(F.col("node") != F.col("group")).select("group", F.inline(roles)).distinct()
 
 
-def _compare(tiles: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    filled = lookup(tiles, signed.select("node", *_VECTOR), ["node"], "inner")
+def _compare(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    earlier = F.filter("roles", lambda role: role["group"] < F.col("group"))
+    filled = lookup(tiles.withColumn("roles", earlier), vectors, ["node"], "inner")
     return filled.groupBy(*TILE_KEYS).applyInArrow(lambda tile: _link_tile(tile, threshold), "node long, other long")
 
 
+class _Meetings:
+    """Where the members of a tile have met before, from their ``roles`` in the groups that come before the tile's."""
+
+    def __init__(self, tile: pa.Table) -> None:
+        self._nodes, self._probing = tile["node"].to_numpy(), tile["probing"].to_numpy()
+        self._lengths = pc.list_value_length(tile["roles"]).to_numpy()
+        self._starts = offsets_of(self._lengths)
+        groups, self._probed = (column.to_numpy() for column in pc.list_flatten(tile["roles"]).flatten())
+        distinct, self._groups = np.unique(groups, return_inverse=True)
+        self._own = np.zeros(len(distinct), np.int8)
+
+    def first_here(self, probe: int, targets: np.ndarray) -> np.ndarray:
+        """The targets for which this is the pair's first meeting. Two members of a group meet if either probes it."""
+        targets = targets[~self._probing[targets] | (self._nodes[targets] < self._nodes[probe])]
+        own, lengths = slice(*self._starts[probe : probe + 2]), self._lengths[targets]
+        cells = ranges(self._starts[targets], lengths)
+        self._own[self._groups[own]] = 1 + self._probed[own]
+        met = self._own[self._groups[cells]] + self._probed[cells] >= 2
+        self._own[self._groups[own]] = 0
+        return targets[sums_of(met, offsets_of(lengths)) == 0]
+
+
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Link targets to the probes that they resemble, leaving out those that a ``label`` or a link connects already."""
     (shingles, offsets), (weights, _) = unpack(tile["shingles"], np.uint64), unpack(tile["weights"], np.float32)
@@ -183,12 +225,12 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     distinct, columns = np.unique(shingles, return_inverse=True)
     labels, lengths, shared = tile["label"].to_numpy().copy(), np.diff(offsets), sums_of(weights, offsets)
     probe_weights = np.zeros(len(distinct), np.float32)
-    links = [np.empty((0, 2), np.int64)]
+    links, meetings = [np.empty((0, 2), np.int64)], _Meetings(tile)
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
         # The similarity is overlap / (sum of totals - overlap). The margin keeps an exact tie from being rounded away.
         needed = (totals + totals[probe]) * (threshold / (1 + threshold) - 1e-9)
         targets = np.flatnonzero(is_target & (labels != labels[probe]) & (np.minimum(shared, shared[probe]) >= needed))
-        if not len(targets):
+        if not (len(targets) and len(targets := meetings.first_here(probe, targets))):
             continue
         own, cells = slice(offsets[probe], offsets[probe + 1]), ranges(offsets[targets], lengths[targets])
         probe_weights[columns[own]] = weights[own]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.llm.arrays import hash_ranges, offsets_of, owners_of, pack, ranges, sums_of, unpack
-from clientela.llm.staging import shuffle_partitions
+from clientela.llm.staging import in_groups, shuffle_partitions
 from clientela.llm.text import Texts, as_bytes, byte_length, segments
 from clientela.sources.workspace import Staging
 
@@ -57,15 +57,16 @@ def tfidf_vectors(docs: DataFrame, size: int, idf_floor: float, least_shared: fl
     ``idf_floor + (1 - idf_floor) * ln((n + 1) / df) / ln(n + 1)``.
 
     The result has ``doc_id``; ``fingerprint``, equal for texts of the same words; the packed hashes and ``weights`` of
-    the ``shingles`` that other rows have too; and the ``total`` weight of all its shingles. The lists are left empty if
-    they make up less than ``least_shared`` of the total, since the text then cannot be that similar to any other.
+    the ``shingles`` that other rows have too, in one order for all, rarest first; and the ``total`` weight of all its
+    shingles. The lists are left empty if they make up less than ``least_shared`` of the total, since the text then
+    cannot be that similar to any other.
     """
     rows, text_bytes = docs.agg(F.count("*"), F.sum(byte_length("text"))).first()
     buckets = max(math.ceil((text_bytes or 0) / _BUCKET_TEXT_BYTES), 2 * shuffle_partitions(docs.sparkSession))
     # A task that is run again after a lost executor must form the same segments, in whatever order its rows arrive.
     in_order = docs.sortWithinPartitions("doc_id", "text")
     parcels = in_order.mapInArrow(partial(_send_shingles, size, buckets), _PARCELS)
-    answers = staging.keep(parcels.groupBy("bucket").applyInArrow(_count_documents, _PARCELS))
+    answers = staging.keep(in_groups(parcels, "bucket", buckets).applyInArrow(_count_documents, _PARCELS))
     return answers.groupBy("segment").applyInArrow(lambda got: _weigh(got, rows, idf_floor, least_shared), _VECTORS)
 
 
@@ -88,7 +89,7 @@ def _entries(parcels: pa.Table) -> tuple[_Entries, np.ndarray]:
 
 def _shingle(texts: pa.Array, size: int) -> tuple[_Entries, list[bytes]]:
     """Each text's different shingles, ordered by hash and row, and the fingerprints of the texts."""
-    words = Texts.of(texts).words()
+    words = Texts.of(texts).words_in_any_script()
     hashes, lengths = words.hashes(), np.diff(words.offsets)
     counts = np.maximum(lengths - size + 1, lengths > 0)
     rows, starts = owners_of(offsets_of(counts)), ranges(words.offsets[:-1], counts)
@@ -138,7 +139,7 @@ def _weigh(parcels: pa.Table, corpus_rows: int, idf_floor: float, least_shared:
     entries, plain_weights = _entries(parcels)[0], plain_weights.to_numpy()
     places = np.unique(entries.shingles, return_inverse=True)[1]
     entries = entries._replace(documents=np.bincount(places, entries.documents)[places])
-    entries = _select(entries, np.lexsort((entries.shingles, entries.rows)))
+    entries = _select(entries, np.lexsort((entries.shingles, entries.documents, entries.rows)))
     offsets = np.searchsorted(entries.rows, np.arange(len(doc_ids) + 1))
 
     tf = 1 + np.log(entries.repeats)

@@ -3,12 +3,18 @@
 import math
 import random
 from collections import Counter
+from importlib import resources
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as trials
+from hypothesis import strategies as st
 
 from clientela.llm import near_duplicates
+from clientela.llm.jobs import document_near_duplicates
 from clientela.llm.near_duplicates import (
     MinHashSettings,
     drop_near_duplicates,
@@ -16,8 +22,19 @@ from clientela.llm.near_duplicates import (
     sampling_multipliers,
     weighted_samples,
 )
-from tests.comparison import physical_plan
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, least_reachable, prose, words_of
+from clientela.llm.text import Texts
+from clientela.llm.tiles import TILE_KEYS, deal_into_tiles
+from tests.comparison import physical_plan, sql_tables
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    invented_words,
+    least_reachable,
+    prose,
+    script_words_of,
+    unspaced_prose,
+    words_of,
+)
 
 
 def classes_by_every_pair(texts, settings):
@@ -111,3 +128,65 @@ def test_a_row_that_is_a_third_of_the_corpus_is_split_over_tasks_and_stays_once(
 
 def test_empty_table(frame):
     assert near_duplicate_classes(frame([], DOCUMENTS)).count() == 0
+
+
+def classes(frame, texts, settings=MinHashSettings()):
+    return dict(near_duplicate_classes(frame(enumerate(texts), DOCUMENTS), settings).drop("kept").collect())
+
+
+@trials(deadline=None, database=None)
+@given(st.lists(st.text() | st.text("aZé 漢かไ。—\u00a0\u3000Ж🙂𠀀"), min_size=1))
+def test_words_in_any_script_equal_a_plain_split(texts):
+    found = Texts.of(pa.array(texts)).words_in_any_script()
+    words = [[found.spellings()[code].decode() for code in own] for own in np.split(found.codes, found.offsets[1:-1])]
+    assert words == list(map(script_words_of, texts))
+
+
+def test_texts_without_spaces_that_differ_in_one_letter_are_linked(frame):
+    text = unspaced_prose(50, 0)
+    assert classes(frame, [text, f"{text[:999]}字{text[1000:]}", unspaced_prose(50, 1)]) == {0: 0, 1: 0, 2: 2}
+
+
+def test_a_pair_exactly_on_the_threshold_is_linked(frame):
+    on, below = invented_words(104, 0), invented_words(104, 1)
+    texts = map(" ".join, [on, on[:84], below, below[:83]])
+    assert classes(frame, texts, MinHashSettings(idf_floor=1.0)) == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
+def templated_pages(count, values):
+    """One text with a value filled in at each of four places, and a near copy of every fortieth page."""
+    draw, template = random.Random(0), invented_words(200, 0)
+    pages = [list(template) for _ in range(count)]
+    for page in pages:
+        page[20::50] = (f"v{draw.randrange(values)}" for _ in range(4))
+    return list(map(" ".join, [*pages, *([*page, "more"] for page in pages[::40])]))
+
+
+def test_pages_from_one_template_keep_the_classes_of_every_pair(frame):
+    texts = templated_pages(400, values=60)
+    expected = classes_by_every_pair(texts, MinHashSettings())
+    assert classes(frame, texts) == expected and 100 < len(set(expected.values())) < 390
+
+
+def test_pages_from_one_template_are_not_all_compared(frame, monkeypatch):
+    pairs = []
+
+    def counted(members, tile_size):
+        tiles = deal_into_tiles(members, tile_size)
+        sides = tiles.selectExpr(*TILE_KEYS, "int(is_probe) AS a", "int(is_target) AS b").groupBy(*TILE_KEYS)
+        pairs.extend(probes * targets for *_, probes, targets in sides.sum("a", "b").collect())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", counted)
+    assert len(set(classes(frame, templated_pages(2000, values=10**9)).values())) == 2000
+    assert sum(pairs) < 5 * 2000
+
+
+def test_the_job_finds_the_exact_links_of_every_fiftieth_document(spark, sample_tables):
+    folder = str(sample_tables / "sf0.1")
+    audit = (resources.files("clientela.llm") / "sql" / "audited_similarities.sql").read_text(encoding="utf-8")
+    links = sql_tables(folder).sql(audit).filter("similarity >= 0.8").fetchall()
+    found = dict(document_near_duplicates(spark, folder).drop("kept").collect())
+    assert len(links) > 20 and all(found[audited] == found[other] for audited, other, _ in links)
+    sizes, linked = Counter(found.values()), {audited for audited, *_ in links}
+    assert {doc_id for doc_id in found if doc_id % 50 == 0 and sizes[found[doc_id]] > 1} == linked

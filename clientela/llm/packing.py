@@ -1,7 +1,9 @@
 """Packing tokenized documents into training sequences by first-fit decreasing.
 
-A document is cut only where it must be: into full sequences, and a rest. The pieces are dealt at random into groups of
-bounded size, and each group is packed by itself, so the work is parallel and a sequence mixes unrelated documents.
+A document is first cut only where it must be: into full sequences, and a rest. The pieces are dealt at random into
+groups of bounded size, and each group is packed by itself, so the work is parallel and a sequence mixes unrelated
+documents. If that leaves too much padding, as when all pieces are just over half a sequence, the pieces of the group's
+emptiest sequences are cut again to fit the gaps of the others.
 """
 
 import math
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from clientela.functions import ColumnOrName, named
 from clientela.llm.arrays import Tally, offsets_of, owners_of, pack, ranges, unpack
 from clientela.llm.encoding import Encoder
-from clientela.llm.staging import ids_and_texts
+from clientela.llm.staging import ids_and_texts, in_groups
 from clientela.llm.text import PORTION_BYTES, byte_length, segments
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -33,12 +35,14 @@ _ROW_BYTES = 64
 class PackingSettings:
     """Sequences hold up to ``capacity`` tokens, and ``end_id`` follows each document.
 
-    A group gets about ``group_bytes`` of text. Larger groups waste a little less, and need more memory.
+    A group gets about ``group_bytes`` of text. Larger groups waste a little less, and need more memory. Its
+    sequences have at most ``max_padding`` of padding, or else are as few as can hold it; at 1, no piece is cut twice.
     """
 
     capacity: int = 2048
     end_id: int = 1
     group_bytes: int = 4 << 20
+    max_padding: float = 0.005
     seed: int = 0
 
 
@@ -51,6 +55,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, settings: PackingSett
     Every row is packed, even if its id is null or repeated. A null or empty text is just the end token, and bytes that
     are not UTF-8 are read as U+FFFD. Pieces of one length are placed in a random order that is the same in every run
     over the same partitions. The copies of a repeated row are dealt out like different rows, so they overfill no group.
+    A text of any length is packed whole, other columns are ignored, and an empty table gives no pieces.
     """
     texts = ids_and_texts(docs).withColumns({"text": F.make_valid_utf8("text"), "key": F.xxhash64("doc_id", "text")})
     size = docs.agg(F.sum(byte_length("text") + _ROW_BYTES)).first()[0] or 1
@@ -58,8 +63,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, settings: PackingSett
     cut = partial(_cut, Path(tokenizer).read_text(encoding="utf-8"), settings)
     lot = F.xxhash64("doc_id", "start", "ids", "copy", F.lit(settings.seed))
     pieces = texts.mapInArrow(cut, f"{_PIECES}, copy long").withColumn("lot", lot).drop("copy")
-    dealt = pieces.withColumn("group", F.pmod("lot", groups)).groupBy("group")
-    return dealt.applyInArrow(lambda group: _place(group, groups, settings.capacity), _PLACED)
+    dealt = in_groups(pieces.withColumn("group", F.pmod("lot", groups)), "group", groups)
+    return dealt.applyInArrow(lambda group: _place(group, groups, settings), _PLACED)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
@@ -85,26 +90,61 @@ def token_ids(ids: ColumnOrName) -> Column:
     return F.arrow_udf(as_lists, "array<int>")(ids)
 
 
-def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """The bin of each item and its offset there, when each in turn goes into the first bin that has room.
+class BinTree:
+    """Bins as the leaves of a tournament tree, in which a node holds the most room of any bin below it."""
 
-    The bins are the leaves of a tournament tree, in which a node holds the most room of any bin below it, so an item is
-    placed in logarithmic time.
-    """
-    leaves = 1 << len(lengths).bit_length()
-    room = [capacity] * (2 * leaves)
-    bins, offsets = [], []
-    for length in lengths:
-        node = 1
-        while node < leaves:
+    def __init__(self, rooms: list[int]) -> None:
+        self._leaves = 1 << len(rooms).bit_length()
+        self._room = [0] * self._leaves + rooms + [0] * (self._leaves - len(rooms))
+        for node in reversed(range(1, self._leaves)):
+            self._room[node] = max(self._room[2 * node], self._room[2 * node + 1])
+
+    @property
+    def most_room(self) -> int:
+        """The longest item that still fits anywhere."""
+        return self._room[1]
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Put an item into the first bin that has room, in logarithmic time. Give that bin and the room that it had."""
+        room, node = self._room, 1
+        while node < self._leaves:
             node = 2 * node + (room[2 * node] < length)
-        bins.append(node - leaves)
-        offsets.append(capacity - room[node])
+        chosen = node - self._leaves, room[node]
         room[node] -= length
         while node > 1 and room[node // 2] != (winner := max(room[node], room[node ^ 1])):
             node //= 2
             room[node] = winner
-    return bins, offsets
+        return chosen
+
+
+def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
+    """The bin of each item and its offset there, when each in turn goes into the first bin that has room."""
+    places = list(map(BinTree([capacity] * len(lengths)).place, lengths))
+    return [chosen for chosen, _ in places], [capacity - room for _, room in places]
+
+
+def fit_tightly(lengths: list[int], capacity: int, max_padding: float) -> list[tuple[int, int, int, int, int]]:
+    """First fit, after which the emptiest bins are given up, as far as needed, and their items cut to fit the others.
+
+    Each part is an item's number, where in it the part starts, its length, its bin and its offset, in that order too.
+    """
+    bins, offsets = first_fit(lengths, capacity)
+    rooms, total = capacity - np.bincount(bins, lengths).astype(np.int64), sum(lengths)
+    kept = len(rooms)
+    while total < (1 - max_padding) * kept * capacity and total <= (kept - 1) * capacity:
+        kept -= 1
+    given_up = set(np.argsort(rooms, kind="stable")[kept:].tolist())
+    gaps, parts = BinTree([0 if number in given_up else room for number, room in enumerate(rooms.tolist())]), []
+    for item, (length, chosen, offset) in enumerate(zip(lengths, bins, offsets, strict=True)):
+        if chosen not in given_up:
+            parts.append((item, 0, length, chosen, offset))
+            continue
+        start = 0
+        while size := min(length - start, gaps.most_room):
+            chosen, room = gaps.place(size)
+            parts.append((item, start, size, chosen, capacity - room))
+            start += size
+    return parts
 
 
 def _cut(tokenizer: str, settings: PackingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +173,18 @@ def _cut(tokenizer: str, settings: PackingSettings, batches: Iterator[pa.RecordB
         )
 
 
-def _place(pieces: pa.Table, groups: int, capacity: int) -> pa.Table:
+def _place(pieces: pa.Table, groups: int, settings: PackingSettings) -> pa.Table:
     pieces = pieces.sort_by([("length", "descending"), ("lot", "ascending")])
-    bins, offsets = first_fit(pieces["length"].to_pylist(), capacity)
-    sequence_ids = np.array(bins) * groups + pieces["group"].to_numpy()
-    placed = pieces.drop_columns(["lot", "group"]).append_column("sequence_id", pa.array(sequence_ids))
-    return placed.append_column("offset", pa.array(offsets, pa.int64()))
+    parts = fit_tightly(pieces["length"].to_pylist(), settings.capacity, settings.max_padding)
+    rows, starts, lengths, bins, offsets = np.array(parts).T
+    return pa.table(
+        {
+            "doc_id": pieces["doc_id"].take(rows),
+            "start": pieces["start"].to_numpy()[rows] + starts,
+            "length": lengths,
+            "doc_tokens": pieces["doc_tokens"].take(rows),
+            "ids": pack(unpack(pieces["ids"], "<u4")[0], offsets_of(lengths)),
+            "sequence_id": bins * groups + pieces["group"][0].as_py(),
+            "offset": offsets,
+        }
+    )

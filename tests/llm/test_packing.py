@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from clientela.llm.encoding import Encoder, tokenizer_file
 from clientela.llm.jobs import packed_pieces
-from clientela.llm.packing import PackingSettings, assemble_sequences, first_fit, pack_documents
+from clientela.llm.packing import PackingSettings, assemble_sequences, first_fit, fit_tightly, pack_documents
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'", "'s", "ll", "<|endoftext|>"]
@@ -102,3 +102,27 @@ def test_the_job_fills_sequences_without_gaps_and_wastes_little(spark, corpus_di
         filled[piece.sequence_id] = piece.offset + piece.length
     assert max(filled.values()) <= 2048
     assert sum(map(len, ids.values())) == sum(filled.values()) > 0.99 * 2048 * len(filled)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 20), min_size=1), st.sampled_from([0.0, 0.1, 1.0]))
+def test_cutting_to_fit_keeps_every_token_and_bounds_the_padding(lengths, max_padding):
+    parts, placed, filled = fit_tightly(lengths, 20, max_padding), Counter(), Counter()
+    for item, start, length, _, _ in parts:
+        assert start == placed[item] and length > 0
+        placed[item] += length
+    for _, _, length, chosen, offset in sorted(parts, key=lambda part: part[4]):
+        assert offset == filled[chosen]
+        filled[chosen] += length
+    assert list(placed.values()) == lengths and max(filled.values()) <= 20
+    assert len(filled) == -(-sum(lengths) // 20) or sum(lengths) >= (1 - max_padding) * 20 * len(filled)
+    assert max_padding < 1 or len(parts) == len(lengths)
+
+
+def test_documents_of_just_over_half_a_sequence_leave_little_padding(frame, tokenizer, tokenizer_path):
+    texts = [" the of and" * (350 + number % 50) for number in range(300)]
+    pieces, restored = pack_documents(frame(enumerate(texts), DOCUMENTS), tokenizer_path).orderBy("start").collect(), {}
+    for piece in pieces:
+        restored.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    assert restored == {number: [*tokenizer.encode(text).ids, 1] for number, text in enumerate(texts)}
+    assert sum(piece.length for piece in pieces) > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions import ColumnOrName, named
 from clientela.llm.text import ascii_lower
-from clientela.operators.joins import lookup
+from clientela.operators.joins import attach, lookup
 from clientela.sources.workspace import Staging, materialize
 
 # Second-level names under which country registries hand out domains, as in "co.uk" and "com.pe".
@@ -65,6 +65,9 @@ def host_reputation(pages: DataFrame, settings: ReputationSettings = ReputationS
     A row has ``site`` (the host without user, port and final dot), ``domain``, ``suffix``, its ``labelled`` and ``bad``
     pages, the posterior's ``alpha`` and ``beta``, its mean ``bad_share``, and ``bad_share_bound``, which the true share
     exceeds with the given confidence. Repeated rows count each time, and all rows without a host form one site.
+
+    It also has what a new host of its family would start from: ``domain_share``, ``suffix_share``, ``overall_share``,
+    and ``prior_pages``, the number of pages that a host's prior counts as.
     """
     sites = pages.groupBy(_site("url").alias("site")).agg(*named(labelled=F.count("bad"), bad=F.count_if("bad")))
     with Staging(pages.sparkSession) as staging:
@@ -78,12 +81,15 @@ def host_reputation(pages: DataFrame, settings: ReputationSettings = ReputationS
             evidence = evidence.groupBy(*parent).agg(*(F.sum(F.col(n) * worth).alias(n) for n in ("labelled", "bad")))
 
         labelled, bad = evidence.fillna(0).first()
-        posterior = None
+        posterior, inherited = None, []
         for evidence, parent, strength in reversed(levels):
             if parent:
-                evidence = lookup(evidence, posterior.select(*parent, F.col("bad_share").alias("prior")), parent)
+                elders = posterior.select(*parent, *inherited, F.col("bad_share").alias("prior"))
+                evidence = lookup(evidence, elders, parent)
             else:
                 evidence = evidence.withColumn("prior", F.lit((bad + 0.5) / (labelled + 1)))
+            inherited.append(f"{parent[-1] if parent else 'overall'}_share")
+            evidence = evidence.withColumns({inherited[-1]: F.col("prior"), "prior_pages": F.lit(float(strength))})
             alpha, weight = F.col("prior") * strength + F.col("bad"), F.col("labelled") + strength
             posterior = evidence.withColumns({"alpha": alpha, "beta": weight - alpha, "bad_share": alpha / weight})
         bound = beta_lower_bound(F.col("alpha"), F.col("beta"), settings.confidence)
@@ -99,11 +105,14 @@ def judge_urls(
     """Every row of ``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``bad_share`` and ``bad_share_bound``.
 
     Columns of these names are replaced. The longest rule that fits gives the verdict, and of equally long ones a block
-    wins. Without a rule, the host's ``reputation`` decides, and a host that has none is allowed. A null ``url``, or one
-    without ``://``, has an empty host and path.
+    wins. Without a rule, the host's ``reputation`` decides. A host that it lacks is judged like one without labelled
+    pages: by its domain, or else its suffix, or else all pages. If it is empty, all hosts are allowed. A null ``url``,
+    or one without ``://``, has an empty host and path. A URL may be of any length, and an empty table gives an empty
+    one.
     """
     rows = pages.select(*named(row=F.struct("*"), host=url_host("url"), path=url_path("url"), site=_site("url")))
-    rows = lookup(rows, reputation.select("site", "bad_share", "bad_share_bound"), ["site"])
+    unseen = _priors(rows.select("site").distinct().join(reputation, "site", "left_anti"), reputation, settings)
+    rows = lookup(rows, materialize(reputation.select(*unseen.columns).union(unseen)), ["site"])
     rows = rows.withColumn("fitting", _longest_rule(rules))
     by_reputation = F.when(F.col("bad_share_bound") > settings.max_bad_share, "block").otherwise("allow")
     rows = rows.withColumns({"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", by_reputation)})
@@ -126,6 +135,18 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     return alpha * root**3 / (alpha * root**3 + beta)
 
 
+def _priors(sites: DataFrame, reputation: DataFrame, settings: ReputationSettings) -> DataFrame:
+    """The ``bad_share`` and its bound for each ``site``, from its nearest ancestor that has a reputation."""
+    placed = _with_ancestors(sites, settings.suffixes)
+    for level in ("domain", "suffix"):
+        placed = lookup(placed, reputation.groupBy(level).agg(F.max(f"{level}_share").alias(f"{level}_share")), [level])
+    placed = attach(placed, reputation.agg(*named(overall=F.max("overall_share"), pages=F.max("prior_pages"))), [])
+    share, pages = F.col("bad_share"), F.col("pages")
+    bound = F.when(share.isNotNull(), beta_lower_bound(share * pages, (1 - share) * pages, settings.confidence))
+    placed = placed.withColumn("bad_share", F.coalesce("domain_share", "suffix_share", "overall"))
+    return placed.select("site", "bad_share", bound.alias("bad_share_bound"))
+
+
 def _site(url: ColumnOrName) -> Column:
     return F.regexp_replace(F.substring_index(url_host(url), "@", -1), r"\.?(:[0-9]*)?\z", "")
 
@@ -139,7 +160,7 @@ def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     numeric = site.rlike(r"^([0-9.]+|\[.*\])\z")
     suffix, domain = (F.call_function("substring_index", site, F.lit("."), -labels - more) for more in (0, 1))
     ancestors = named(domain=F.when(numeric, site).otherwise(domain), suffix=F.when(numeric, "").otherwise(suffix))
-    return sites.select("site", *ancestors, "labelled", "bad")
+    return sites.select("site", *ancestors, *sites.drop("site").columns)
 
 
 def _prior_strength(children: DataFrame, parent: list[str], settings: ReputationSettings) -> float:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientela.llm.jobs import URL_RULES, page_verdicts
-from clientela.llm.urls import ReputationSettings, beta_lower_bound, host_reputation, judge_urls
+from clientela.llm.urls import ReputationSettings, UrlRule, beta_lower_bound, host_reputation, judge_urls
 
 PAGES = "url string, bad boolean"
 
@@ -87,3 +87,32 @@ def test_empty_table_and_the_job(spark, frame, corpus_dir):
     judged = page_verdicts(spark, corpus_dir).collect()
     assert len(judged) == spark.read.parquet(f"{corpus_dir}/pages.parquet").count()
     assert {row.verdict for row in judged} == {"allow", "block"}
+
+
+def test_of_equally_long_rules_a_block_wins(frame):
+    pages = frame([("http://a.test/ab", None)], PAGES)
+    rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/ab"), UrlRule("allow", "test", "/ab")]
+    assert judge_urls(pages, host_reputation(pages), rules).first().verdict == "block"
+
+
+def test_a_stored_reputation_gives_an_unseen_host_its_relatives_prior(frame):
+    record = {"a.spam.test": (300, 300), "b.spam.test": (300, 300), "c.spam.test": (9, 9), "a.fine.test": (5, 200)}
+    record |= {"b.fine.test": (0, 3), "a.good.example": (1, 90)}
+    pages = [page for host, (bad, size) in record.items() for page in pages_of(host, bad, size - bad)]
+    fixed = ReputationSettings(weakest_prior=10, default_prior=10, strongest_prior=10)
+
+    def evidence(name):
+        depth = name.count(".") + 2 if name else 1
+        children = {".".join(host.split(".")[-depth:]) for host in record if not name or host.endswith(f".{name}")}
+        counts = sum((child * 11 / (10 + child[1]) for child in map(evidence, children)), np.zeros(2))
+        return counts + record.get(name, 0)
+
+    def share(name):
+        bad, labelled = evidence(name)
+        return (10 * share(name.partition(".")[2]) + bad) / (10 + labelled) if name else (bad + 0.5) / (labelled + 1)
+
+    hosts = [*record, "new.spam.test", "new.fine.test", "a.new.test", "a.new.invalid"]
+    later = frame([page for host in hosts for page in pages_of(host, unlabelled=1)], PAGES)
+    judged = judge_urls(later, host_reputation(frame(pages, PAGES), fixed), settings=fixed).collect()
+    assert {row.host: row.bad_share for row in judged} == pytest.approx({host: share(host) for host in hosts})
+    assert {row.host for row in judged if row.verdict == "block"} == {host for host in hosts if "spam" in host}

@@ -1,7 +1,6 @@
 """Near-duplicate embeddings: the links of a neighbour graph, and the classes that they connect."""
 
-from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,15 @@ from pyspark.sql import functions as F
 from clientela.functions import ColumnOrName, as_column, named
 from clientela.functions.numbers import holds
 from clientela.llm.bridges import dot_product, find_bridges
-from clientela.llm.neighbour_graph import DescentSettings, UnitVectors, audited_link_counts, refine_graph, share_found
+from clientela.llm.neighbour_graph import (
+    DescentSettings,
+    NeighbourGraph,
+    UnitVectors,
+    audit_links,
+    is_audited,
+    refine_graph,
+    share_found,
+)
 from clientela.llm.staging import lean_staging
 from clientela.llm.tiles import TILE_KEYS, deal_into_tiles
 from clientela.operators.graph import connected_components
@@ -19,12 +26,16 @@ from clientela.operators.joins import lookup, with_totals
 from clientela.operators.rows import keep_latest
 from clientela.sources.workspace import Staging, materialize
 
+# Comparing all pairs of a group of up to this many tiles' worth of vectors costs less than refining it again.
+_EXACT_TILES = 16
+
 
 @dataclass(frozen=True)
 class EmbeddingDuplicates:
     """The outcome of a search, with the ``recall`` that its audit measured and its number of ``iterations``.
 
-    ``recall`` holds the audited vectors' final link counts against brute force, leaving out their own exact copies.
+    ``recall`` holds the audited vectors' final link counts against brute force, leaving out their own exact copies. It
+    rests on ``audited_links`` true links, and is ``None`` if there are none.
 
     ``vectors`` has each ``vec_id`` with ``n_links``, ``component_id`` (the least id that links lead to), ``kept`` and
     ``representative``, the least id of its exact copies. ``edges`` has ``first``, ``second`` and ``cosine`` of links
@@ -34,7 +45,8 @@ class EmbeddingDuplicates:
 
     vectors: DataFrame
     edges: DataFrame
-    recall: float
+    recall: float | None
+    audited_links: int
     iterations: int
 
 
@@ -48,29 +60,26 @@ def find_embedding_duplicates(
 
     Only vectors of one length are compared, and with ``within`` only those for which it is equal and not null. A vector
     that is null, empty or zero, or has a null or non-finite component, links with nothing. A row without an id has no
-    result, and of rows that share an id only the greatest counts.
+    result, and of rows that share an id only the greatest counts. A cosine exactly on the threshold is a link, other
+    columns may have any name, and an empty table gives an empty one.
 
     Exact copies enter the search as one vector. Crowded vectors have more links than a list holds, so theirs are
     settled afterwards, exactly. First the components that they join are merged. Then they are counted: by geometry in
     the core of a component, and otherwise ``tile_size`` against ``tile_size`` at a time.
 
-    The counts are then audited. Where a group falls short of ``target_recall``, all its vectors are settled exactly.
+    The counts are then audited. Groups that fall short of ``target_recall`` are refined again with longer lists, and
+    those that still do, or are all small, have all their vectors settled exactly.
     """
     with lean_staging(embeddings.sparkSession) as staging:
         rows = staging.keep(_comparable(embeddings, F.lit(0) if within is None else as_column(within)))
-        nodes = rows.dropna().groupBy("group", "vector").agg(*named(node=F.min("vec_id"), copies=F.count("*")))
-        nodes = staging.keep(nodes)
-        graph = refine_graph(nodes, settings, staging)
-        links, counts = _links_and_counts(graph.lists, settings.threshold, tile_size, staging)
-
-        true_links = audited_link_counts(nodes, settings, F.col("copies"))
-        counted = _audited_counts(counts, true_links)
-        if groups := _groups_below(settings.target_recall, graph.lists, counted, true_links):
-            short = F.col("group").isin(groups)
-            incomplete = graph.lists.where(short).withColumn("crowded", F.lit(True))
-            more_links, exact = _links_and_counts(incomplete, settings.threshold, tile_size, staging)
-            links, counts = links.union(more_links), counts.where(~short).union(exact)
-            counted = _audited_counts(counts, true_links)
+        audited = F.bool_or(is_audited("vec_id", rows.count(), settings))
+        nodes = rows.dropna().groupBy("group", "vector")
+        nodes = staging.keep(nodes.agg(*named(node=F.min("vec_id"), copies=F.count("*"), audited=audited)))
+        audit = staging.keep(audit_links(nodes, settings, F.col("copies"), F.col("audited")))
+        graph = refine_graph(nodes, settings, staging, audit)
+        links, counts = _repaired(nodes, graph, settings, tile_size, staging)
+        figures = share_found(F.col("linked"), "true_rows"), F.zeroifnull(F.sum("true_rows"))
+        recall, audited_links = audit.join(counts.select("node", "linked"), "node", "left").agg(*figures).first()
 
         found = lookup(rows, nodes.join(counts.drop("group"), "node", "left"), ["group", "vector"])
         component = F.coalesce("component", "node", "vec_id")
@@ -83,7 +92,7 @@ def find_embedding_duplicates(
         vectors = materialize(found.select("vec_id", *outcome))
     ends = named(first=F.least("node", "neighbour"), second=F.greatest("node", "neighbour"))
     edges = links.groupBy(*ends).agg(F.max("cosine").alias("cosine"))
-    return EmbeddingDuplicates(vectors, edges, share_found(counted, true_links), graph.iterations)
+    return EmbeddingDuplicates(vectors, edges, recall, audited_links, graph.iterations)
 
 
 def _comparable(embeddings: DataFrame, within: ColumnOrName) -> DataFrame:
@@ -118,19 +127,34 @@ def _links_and_counts(
     return connecting, staging.keep(_count_links(links, members, threshold, tile_size))
 
 
-def _audited_counts(counts: DataFrame, true_links: dict[int, int]) -> dict[int, int]:
-    """How many links were counted for each audited vector."""
-    audited = counts.where(F.col("node").isin(list(true_links)))
-    return dict.fromkeys(true_links, 0) | dict(audited.select("node", "linked").collect())
+def _short_of(recall: float, audit: DataFrame, lists: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each ``group`` that misses ``recall``. Crowded vectors are judged apart, lest their links hide the rest."""
+    audited = audit.join(lists.select("node", "crowded"), "node").join(counts.select("node", "linked"), "node", "left")
+    parts = audited.groupBy("group", "crowded").agg(share_found(F.col("linked"), "true_rows").alias("recall"))
+    return parts.where(F.col("recall") < recall).select("group").distinct()
 
 
-def _groups_below(recall: float, lists: DataFrame, counted: dict[int, int], true_links: dict[int, int]) -> list[int]:
-    """The groups that miss ``recall``. Crowded vectors are judged apart, as their many links would hide the rest."""
-    audited = lists.where(F.col("node").isin(list(true_links)))
-    parts = defaultdict(dict)
-    for group, crowded, node in audited.select("group", "crowded", "node").collect():
-        parts[group, crowded][node] = counted[node]
-    return sorted({group for (group, _), part in parts.items() if share_found(part, true_links) < recall})
+def _repaired(
+    nodes: DataFrame, graph: NeighbourGraph, settings: DescentSettings, tile_size: int, staging: Staging
+) -> tuple[DataFrame, DataFrame]:
+    """The graph's links and counts, with those of the groups that fail the audit found anew."""
+    lists, may_refine = graph.lists, True
+    links, counts = _links_and_counts(lists, settings.threshold, tile_size, staging)
+    while not (short := staging.keep(_short_of(settings.target_recall, graph.audit, lists, counts))).isEmpty():
+        failed = staging.keep(lookup(nodes, short, ["group"], "left_semi"))
+        largest = failed.groupBy("group").count().agg(F.max("count")).first()[0]
+        exactly = not may_refine or largest <= _EXACT_TILES * tile_size
+        if exactly:
+            lists = lookup(lists, short, ["group"], "left_semi").withColumn("crowded", F.lit(True))
+        else:
+            doubled = {name: 2 * getattr(settings, name) for name in ("list_size", "join_size", "trees", "leaf_size")}
+            lists = refine_graph(failed, replace(settings, **doubled), staging, graph.audit).lists
+        more_links, recounted = _links_and_counts(lists, settings.threshold, tile_size, staging)
+        links, counts = links.union(more_links), lookup(counts, short, ["group"], "left_anti").union(recounted)
+        if exactly:
+            break
+        may_refine = False
+    return links, counts
 
 
 def _unit(vector: str) -> Column:

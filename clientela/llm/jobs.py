@@ -70,7 +70,8 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the embeddings of one label that point the same way, and mark the one to keep of each component."""
     found = find_embedding_duplicates(read_as_stored(spark, data_dir, "embeddings"), within="label")
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    recall, links = F.lit(found.recall).cast("double"), F.lit(found.audited_links).cast("long")
+    return found.vectors.withColumns({"audited_recall": recall, "audited_links": links})
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

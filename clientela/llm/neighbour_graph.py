@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clientela.functions import named
 from clientela.llm.arrays import equal_runs, offsets_of, owners_of, sums_of
 from clientela.llm.staging import shuffle_partitions
+from clientela.llm.tiles import TILE_KEYS, deal_into_tiles
 from clientela.operators.graph import both_directions
 from clientela.operators.joins import lookup
 from clientela.operators.ranking import top_k_per_group
@@ -30,6 +31,8 @@ _MEMBER = ("node", "vector", "floor", "ceiling")
 _BEYOND_ANY_COSINE = 2.0
 _TREE_DEPTH = 48
 _LEAST_LEAVES_PER_TASK = 32
+_AUDIT_TILE = 2048
+_AUDITED = "node long, group long, true_links long, true_rows long"
 
 
 @dataclass(frozen=True)
@@ -40,10 +43,13 @@ class DescentSettings:
     ``most_links`` links is *crowded*: its list stops growing, and keeps the weakest links, which lead furthest.
 
     Each iteration compares up to ``join_size`` neighbours of every vector, new ones first, and adds ``trees`` trees
-    with leaves of ``leaf_size``. Refining stops when less than ``tolerance`` of the links are new and the audit, which
-    compares ``audit_size`` random vectors with all others, shows ``target_recall``; or, with a warning, after
-    ``max_iterations``. Both tests are of the vectors that are not crowded: no iteration can complete a full list, so
-    the links of a crowded vector have to be settled by exact comparison afterwards.
+    with leaves of ``leaf_size``. Refining stops when less than ``tolerance`` of the links are new and the audit does
+    not fall short of ``target_recall``; or, with a warning, after ``max_iterations``. Both tests are of the vectors
+    that are not crowded: no iteration can complete a full list, so the links of a crowded vector have to be settled by
+    exact comparison afterwards.
+
+    The audit compares each vector whose id is divisible by ``audit_every`` with all others, so its work grows with the
+    square of a group's size. About ``extra_audited`` random ones are added, which lets it judge a small table too.
     """
 
     threshold: float = 0.93
@@ -53,7 +59,8 @@ class DescentSettings:
     trees: int = 6
     leaf_size: int = 128
     tolerance: float = 0.001
-    audit_size: int = 1024
+    audit_every: int = 50
+    extra_audited: int = 1024
     target_recall: float = 0.99
     max_iterations: int = 20
     seed: int = 0
@@ -61,10 +68,14 @@ class DescentSettings:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``lists`` has each ``node``'s ``links`` and whether it is ``crowded``; ``recall`` is that of the uncrowded."""
+    """``lists`` has each ``node``'s ``links`` and whether it is ``crowded``, and ``audit`` comes from ``audit_links``.
+
+    ``recall`` is that of the audited vectors that are not crowded, or ``None`` if they have no link to find.
+    """
 
     lists: DataFrame
-    recall: float
+    audit: DataFrame
+    recall: float | None
     iterations: int
 
 
@@ -87,14 +98,25 @@ class UnitVectors:
         return pa.ListArray.from_arrays(self._offsets, self._values)
 
 
-def refine_graph(nodes: DataFrame, settings: DescentSettings, staging: Staging) -> NeighbourGraph:
+def is_audited(id_column: str, rows: int, settings: DescentSettings) -> Column:
+    """Whether the audit of a table of that many rows takes in the one with this id."""
+    drawn = F.pmod(F.xxhash64(id_column, F.lit(settings.seed)), max(rows, 1)) < settings.extra_audited
+    return (F.col(id_column) % settings.audit_every == 0) | drawn
+
+
+def refine_graph(
+    nodes: DataFrame, settings: DescentSettings, staging: Staging, audit: DataFrame | None = None
+) -> NeighbourGraph:
     """The graph of ``nodes``, a stored table of a unique ``node``, its ``vector``, and the ``group`` it is compared in.
 
-    Only vectors of one length may share a group. Other columns of ``nodes`` are passed on in the lists.
+    Only vectors of one length may share a group. Other columns of ``nodes`` are passed on in the lists. Unless it is
+    given a stored ``audit`` of these nodes, it makes one.
     """
-    true_links = audited_link_counts(nodes, settings, F.lit(1))
+    size = nodes.count()
+    if audit is None:
+        audit = staging.keep(audit_links(nodes, settings, F.lit(1), is_audited("node", size, settings)))
     # Each task's end cuts a leaf short, so a small table is not spread thinly.
-    leaves = max(nodes.count(), 1) * settings.trees / settings.leaf_size
+    leaves = max(size, 1) * settings.trees / settings.leaf_size
     tasks = min(math.ceil(leaves / _LEAST_LEAVES_PER_TASK), shuffle_partitions(nodes.sparkSession))
     unlisted = nodes.withColumns({"floor": F.lit(-_BEYOND_ANY_COSINE), "ceiling": F.lit(_BEYOND_ANY_COSINE)})
     offers = _leaf_offers(unlisted, settings, 0, tasks).withColumn("fresh", F.lit(True))
@@ -108,12 +130,14 @@ def refine_graph(nodes: DataFrame, settings: DescentSettings, staging: Staging)
             links=F.sum(F.when(~F.col("crowded"), F.size("links"))),
             fresh=F.sum(F.when(~F.col("crowded"), F.size(F.array_remove("links.fresh", False)))),
         )
-        recall = _recall(lists, true_links)
-        if recall >= settings.target_recall and (counts["fresh"] or 0) <= settings.tolerance * (counts["links"] or 0):
+        audited = audit.join(lists.where(~F.col("crowded")).select("node", F.size("links").alias("found")), "node")
+        recall = audited.agg(share_found(F.col("found"), "true_links")).first()[0]
+        settled = (counts["fresh"] or 0) <= settings.tolerance * (counts["links"] or 0)
+        if settled and (recall is None or recall >= settings.target_recall):
             break
     else:
-        warnings.warn(f"the neighbour graph has not settled; its lists' recall is {recall:.3f}", stacklevel=2)
-    return NeighbourGraph(lists, recall, iteration)
+        warnings.warn(f"the neighbour graph has not settled; its lists' recall is {recall}", stacklevel=2)
+    return NeighbourGraph(lists, audit, recall, iteration)
 
 
 def _best_lists(nodes: DataFrame, offers: DataFrame, settings: DescentSettings) -> DataFrame:
@@ -213,41 +237,26 @@ def _greatest_in_rows(scores: np.ndarray, allowed: np.ndarray, count: int) -> np
     return allowed & (scores >= np.partition(scores, -count, axis=1)[:, [-count]])
 
 
-def audited_link_counts(nodes: DataFrame, settings: DescentSettings, weight: Column) -> dict[int, int]:
-    """The true number of links of each audited vector that has any, by comparing it with all of its group.
+def audit_links(nodes: DataFrame, settings: DescentSettings, copies: Column, audited: Column) -> DataFrame:
+    """Each ``audited`` node that has links, with its ``group``, its ``true_links`` and the ``true_rows`` behind them.
 
-    A link counts as many times as the ``weight`` of its other end.
+    They are compared with all vectors of their group, in tiles. A link stands for the ``copies`` of its other end.
     """
-    vectors = nodes.select("node", "group", "vector", weight.alias("weight"))
-    probes = vectors.orderBy(F.xxhash64("node", F.lit(settings.seed))).limit(settings.audit_size).toArrow()
-    count = partial(_count_links, probes.sort_by("group"), settings.threshold)
-    return dict(vectors.mapInArrow(count, "node long, links long").groupBy("node").sum("links").collect())
+    members = nodes.select("node", "group", "vector", *named(copies=copies, probing=audited, size=F.lit(1)))
+    tiles = deal_into_tiles(members, _AUDIT_TILE).groupBy(*TILE_KEYS)
+    counts = tiles.applyInArrow(lambda tile: _audit_tile(tile, settings.threshold), _AUDITED)
+    return counts.groupBy("node", "group").agg(*(F.sum(name).alias(name) for name in ("true_links", "true_rows")))
 
 
-def _count_links(probes: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    probe_nodes, probe_groups = probes["node"].to_numpy(), probes["group"].to_numpy()
-    probe_vectors, counts = UnitVectors(probes["vector"]), np.zeros(len(probes), np.int64)
-    for batch in batches:
-        for start in range(0, len(batch), 2048):
-            block = batch.slice(start, 2048).sort_by("group")
-            vectors, nodes, groups = UnitVectors(block["vector"]), block["node"].to_numpy(), block["group"].to_numpy()
-            weights = block["weight"].to_numpy().astype(np.int64)
-            for run in equal_runs(probe_groups):
-                rows = slice(*(np.searchsorted(groups, probe_groups[run.start], side) for side in ("left", "right")))
-                if rows.stop > rows.start:
-                    linked = probe_vectors[run] @ vectors[rows].T >= threshold
-                    counts[run] += (linked & (probe_nodes[run, None] != nodes[rows])) @ weights[rows]
-    yield pa.record_batch({"node": probe_nodes, "links": counts}).filter(counts > 0)
-
-
-def share_found(found: dict[int, int], true_links: dict[int, int]) -> float:
-    """Of all the true links of the vectors in ``found``, the share that it counts. No surplus makes up for a miss."""
-    if not found:
-        return 1.0
-    return sum(min(links, true_links[node]) for node, links in found.items()) / sum(true_links[node] for node in found)
-
-
-def _recall(lists: DataFrame, true_links: dict[int, int]) -> float:
-    """Of all the links of the audited vectors that are not crowded, the share that their lists hold."""
-    audited = lists.where(F.col("node").isin(list(true_links)) & ~F.col("crowded"))
-    return share_found(dict(audited.select("node", F.size("links")).collect()), true_links)
+def _audit_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    vectors = UnitVectors(tile["vector"])[0 : len(tile)]
+    nodes, copies, probes, targets = (tile[name].to_numpy() for name in ("node", "copies", "is_probe", "is_target"))
+    linked = (vectors[probes] @ vectors[targets].T >= threshold) & (nodes[probes, None] != nodes[targets])
+    counts = {"true_links": linked.sum(axis=1), "true_rows": linked @ copies[targets].astype(np.int64)}
+    found = pa.table({"node": nodes[probes], "group": tile["group"].filter(probes), **counts})
+    return found.filter(counts["true_links"] > 0)
+
+
+def share_found(found: Column, true: str) -> Column:
+    """Aggregate: the share of the true links that were found; null without any. No surplus makes up for a miss."""
+    return F.sum(F.least(F.zeroifnull(found), true)) / F.sum(true)

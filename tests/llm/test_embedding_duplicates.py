@@ -5,6 +5,7 @@ import pytest
 
 from clientela.llm import bridges, embedding_duplicates
 from clientela.llm.embedding_duplicates import find_embedding_duplicates
+from clientela.llm.jobs import embedding_near_duplicates
 from clientela.llm.neighbour_graph import DescentSettings, refine_graph
 from clientela.sources.workspace import Staging
 from tests.llm.corpus import least_reachable
@@ -153,3 +154,39 @@ def test_odd_rows_and_clashing_columns(frame, set_conf):
 
 def test_empty_table(frame):
     assert find_embedding_duplicates(frame([], EMBEDDINGS)).vectors.count() == 0
+
+
+def planted_pairs(count):
+    """Vectors of which each even one is linked to the next, and to no other."""
+    draw = np.random.default_rng(6)
+    return np.repeat(draw.normal(size=(count // 2, 48)), 2, axis=0) + 0.05 * draw.normal(size=(count, 48))
+
+
+@pytest.mark.parametrize(("step", "audited_links", "recall"), [(1, 60, 1), (2, 0, None)])
+def test_the_audit_takes_every_fiftieth_id_and_claims_nothing_without_a_link(frame, step, audited_links, recall):
+    rows = [(1 + step * number, vector, 0) for number, vector in enumerate(planted_pairs(3000).tolist())]
+    found = find_embedding_duplicates(frame(rows, EMBEDDINGS), settings=DescentSettings(extra_audited=0))
+    assert (found.audited_links, found.recall) == (audited_links, recall)
+
+
+def test_a_large_label_below_the_target_is_refined_again_before_it_is_compared_exactly(frame, tile_rows):
+    vectors, counting = np.random.default_rng(5).normal(size=(600, 5)), tile_rows(embedding_duplicates)
+    settings = DescentSettings(trees=2, leaf_size=8, max_iterations=1, target_recall=0.97)
+    rows = frame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    with pytest.warns(UserWarning, match="not settled"):
+        found = find_embedding_duplicates(rows, settings=settings, tile_size=30)
+    assert found.recall >= 0.97 and counting == [0, 0]
+
+
+def test_a_cosine_exactly_on_the_threshold_is_a_link(frame):
+    rows = [(0, [1.0, 0.0, 0.0, 0.0], 0), (1, [1.0, 1.0, 1.0, 1.0], 0), (2, [0.999, -1.0, -1.0, -1.0], 0)]
+    found = find_embedding_duplicates(frame(rows, EMBEDDINGS), settings=DescentSettings(threshold=0.5))
+    assert outcome(found) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+
+
+def test_the_job_links_planted_pairs_only_within_a_label(spark, frame, tmp_path):
+    rows = [(number, vector, int(number % 4 == 3)) for number, vector in enumerate(planted_pairs(200).tolist())]
+    frame(rows, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = embedding_near_duplicates(spark, str(tmp_path)).orderBy("vec_id").collect()
+    assert [(row.n_links, row.kept) for row in found] == [(1, True), (1, False), (0, True), (0, True)] * 50
+    assert (found[0].audited_links, found[0].audited_recall) == (100, 1)

@@ -10,7 +10,7 @@ from clientela.llm.phrase_index import PhraseIndex
 from clientela.llm.staging import lean_staging
 from clientela.llm.text import WORD_PATTERN, ascii_lower
 from clientela.operators.joins import lookup
-from clientela.sources.workspace import Staging, materialize
+from clientela.sources.workspace import Staging, job_folder, materialize
 
 _DOCUMENT = ["segment", "row"]
 
@@ -46,15 +46,18 @@ def contamination_in_index(
 
     Every row has a result of its own, even if its id is null or repeated. A null or empty text has no words and is not
     contaminated. An item without words has no window, a repeated one counts once, and one without an id is found but
-    not listed.
+    not listed. Texts of any length are read whole, other columns are ignored, and an empty index gives an empty result.
     """
     exact = F.col("gaps") == 0
     with Staging(benchmark.sparkSession) as staging:
         windows = staging.keep(benchmark_windows(benchmark, rule.window))
-        matches = lookup(index.search(windows, rule.slop), windows, ["phrase"], "inner")
-        matches = matches.withColumns({"hit": _newly_covered(exact), "near": _newly_covered(F.lit(True))})
-        items = F.sort_array(F.collect_set(F.when(exact, F.col("item_id").cast("string"))))
-        overlaps = matches.groupBy(*_DOCUMENT).agg(*named(n_hit=F.sum("hit"), n_near=F.sum("near"), item_ids=items))
+        with job_folder(benchmark.sparkSession):
+            matches = staging.keep(index.search(windows, rule.slop))
+        covered = matches.withColumns({"hit": _newly_covered(exact), "near": _newly_covered(F.lit(True))})
+        overlaps = covered.groupBy(*_DOCUMENT).agg(*named(n_hit=F.sum("hit"), n_near=F.sum("near")))
+        quoted = lookup(matches.where(exact).select(*_DOCUMENT, "phrase").distinct(), windows, ["phrase"], "inner")
+        items = F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")
+        overlaps = overlaps.join(quoted.groupBy(*_DOCUMENT).agg(items), _DOCUMENT, "left")
         report = index.documents().join(overlaps, _DOCUMENT, "left").fillna(0, ["n_hit", "n_near"])
         verdicts = named(
             item_ids=F.coalesce("item_ids", F.array()),

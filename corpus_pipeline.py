@@ -17,7 +17,7 @@ from clientela.llm.quality import keep_good_documents
 from clientela.llm.repeated_spans import remove_repeated_spans
 from clientela.llm.staging import lean_staging, use_small_batches
 from clientela.sources.tables import read_as_stored
-from clientela.sources.workspace import materialize
+from clientela.sources.workspace import job_folder, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +40,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that a lower id, or the same text, had earlier, and bring ``n_chars`` up to date.
 
-    Every row stays, even if nothing is left of its text. Null texts and rows without an id are not changed.
+    A row goes only if its whole text is cut. Null and empty texts and rows without an id are not changed.
     """
-    cleaned = remove_repeated_spans(docs)
+    cleaned = remove_repeated_spans(docs, drop_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -73,10 +73,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored in the shared folder and read by the next."""
+    """Apply the stages to the folder's documents.
+
+    Each result is stored in the shared folder and read by the next stage. Only the last one is left there.
+    """
     docs = read_as_stored(spark, sf_dir, "documents")
     *cleaning, last = (stage for _, stage in STAGES)
     with lean_staging(spark) as staging:
         for stage in cleaning:
-            docs = staging.keep(stage(spark, docs, sf_dir))
+            with job_folder(spark):
+                docs = staging.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))

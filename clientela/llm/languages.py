@@ -78,7 +78,8 @@ def language_of(text: ColumnOrName, model: LanguageModel) -> Column:
     """A struct of the whole text's nearest ``language``, the cosine as its ``score``, and whether it is ``rejected``.
 
     A null text, or one without letters, is ``und`` with score 0 and is rejected; so is every text if the model knows no
-    language. A tie goes to the language that sorts first. This needs no shuffle.
+    language. A tie goes to the language that sorts first. A text may be of any length. It is a column expression, so it
+    needs no shuffle, treats repeated rows alike, touches no other column and gives nothing for an empty table.
     """
 
     def identify(texts: pa.Array) -> pa.Array:

@@ -69,7 +69,10 @@ def train_quality_model(
 
 
 def quality_score(text: ColumnOrName, model: QualityModel) -> Column:
-    """The chance that the whole text has label 1. A null, empty or blank text scores 0. Scoring needs no shuffle."""
+    """The chance that the whole text, however long, has label 1. A null, empty or blank text scores 0.
+
+    It is a column expression, so it needs no shuffle, scores repeated rows alike and touches no other column.
+    """
     # Averaging and the output layer are both linear, so tasks need only each row's logits, not its embedding.
     logits, biases, sizes = model.embeddings @ model.weights, model.biases, model.ngram_sizes.tolist()
 
@@ -82,7 +85,10 @@ def quality_score(text: ColumnOrName, model: QualityModel) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows, with all their columns, that score ``threshold`` or more. Each is judged by its own text alone."""
+    """The rows that score ``threshold`` or more, each judged by its own text alone; of an empty table, none.
+
+    They keep all their columns, whatever those are called.
+    """
     return docs.where(quality_score("text", model) >= threshold)
 
 

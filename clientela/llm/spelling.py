@@ -3,7 +3,8 @@
 The words' prefixes are numbered as the nodes of a trie, and their suffixes as those of the trie of the reversed words.
 A word is entered under the pair (prefix node, suffix node) around each letter that could be skipped, and around each
 place where one could be inserted. Two words are one edit apart exactly if they share a pair: a letter is replaced if
-both skip one, and otherwise inserted. The idea is that of Brodal and Gasieniec, "Approximate Dictionary Queries" (1996).
+both skip one, and otherwise inserted. The idea is that of Brodal and Gasieniec, "Approximate Dictionary Queries"
+(1996).
 
 A pair holds at most one word for each letter of the alphabet, and one more, so none is hot. Its words are summed up
 and joined back, and are never listed two by two.

@@ -1,6 +1,7 @@
 """Language identification on held-out documents, on made-up languages and on odd rows."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from clientela.llm.jobs import document_languages
 from clientela.llm.languages import language_of, train_language_model
 from clientela.llm.model_files import load_model, save_model
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, ngram_columns, prose
 
 LABELLED = "text string, lang string, label string"
 
@@ -57,3 +58,20 @@ def test_a_stored_model_gives_the_same_answers(spark, frame, model, tmp_path):
 def test_empty_tables(frame, model):
     assert identified(frame, [], model) == []
     assert identified(frame, ["word"], train_language_model(frame([], LABELLED))) == [("und", 0.0, True)]
+
+
+def test_the_nearest_centroid_is_that_of_plain_cosines(frame, model):
+    texts = [prose(30, 7, "abcdefgh"), "Fed, ДА! 12 bad", "x"]
+    for text, nearest in zip(texts, identified(frame, texts, model), strict=True):
+        words = "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
+        vector = np.zeros(len(model.idf))
+        for column, count in Counter(ngram_columns(f" {' '.join(words)} ", (1, 2, 3), 15)).items():
+            vector[column] = (1 + np.log(count)) * model.idf[column]
+        cosines = vector @ model.centroids / np.linalg.norm(vector)
+        assert nearest.language == model.languages[cosines.argmax()]
+        assert nearest.score == pytest.approx(cosines.max(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(frame):
+    twins = train_language_model(frame([(prose(40, 0), lang, "x") for lang in ("bb", "aa")], LABELLED))
+    assert identified(frame, [prose(40, 0)], twins)[0].language == "aa"

@@ -1,5 +1,7 @@
 """The pipeline on made-up documents with known faults, and its stages on odd rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,3 +50,29 @@ def test_a_stage_takes_odd_rows_and_keeps_the_columns(spark, frame, planted_dir,
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, frame, planted_dir, name, stage):
     assert stage(spark, frame([], COLUMNS), planted_dir).collect() == [], name
+
+
+def test_a_run_leaves_only_its_result_and_no_changed_setting(spark, planted_dir):
+    shared, settings = Path(spark.conf.get("spark.checkpoint.dir")), spark.conf.getAll
+    before = set(shared.glob("*"))
+    result = corpus_pipeline.run(spark, planted_dir)
+    (left,) = set(shared.glob("*")) - before
+    assert all(left.name in file for file in result.inputFiles())
+    assert settings.items() <= spark.conf.getAll.items()
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("near_duplicates", [1, 3]),
+        ("repeated_passages", [1, 1, 3, 4, None]),
+        ("decontamination", [1, 1, 2, 3, 4, None]),
+        ("packing", [1, 1, 2, 3, 4, None]),
+        ("quality", [1, 1, 2, None]),
+    ],
+)
+def test_a_stage_treats_null_empty_and_repeated_rows_as_it_says(spark, frame, planted_dir, name, kept):
+    text = prose(100, 5)
+    docs = frame([(1, text), (1, text), (2, text), (3, None), (4, ""), (None, text)], "doc_id long, text string")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, planted_dir)
+    assert sorted((row.doc_id for row in result.collect()), key=str) == kept

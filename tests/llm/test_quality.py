@@ -5,12 +5,14 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from clientela.llm.arrays import mix
 from clientela.llm.jobs import document_quality
 from clientela.llm.model_files import load_model, save_model
 from clientela.llm.quality import _Features, keep_good_documents, quality_score, train_quality_model
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, ngram_columns, prose
 
 LABELS = "doc_id long, quality int"
 
@@ -70,3 +72,30 @@ def test_empty_tables(frame):
     untrained = train_quality_model(frame([], DOCUMENTS), frame([], LABELS))
     assert frame([(1, "word")], DOCUMENTS).select(quality_score("text", untrained)).first()[0] == 0.5
     assert keep_good_documents(frame([], DOCUMENTS), untrained, 0.7).count() == 0
+
+
+def test_scores_equal_a_plain_mean_and_softmax(frame, model):
+    texts = [prose(30, 200), junk(201), f"{prose(20, 202)} {junk(203)[:90]}", ODD_TEXTS[5]]
+
+    def plain_score(text):
+        words = text.encode().split()
+        hashes = np.array(list(map(xxhash.xxh3_64_intdigest, words)), np.uint64)
+        previous = np.append(np.uint64(0), hashes[:-1])
+        used = [int(code) >> 46 for code in (*hashes, *np.where(previous == hashes, 0, mix(mix(previous) + hashes)))]
+        used += [column for word in words for column in ngram_columns(f"<{word.decode()}>", (2, 3, 4), 18)]
+        powers = np.exp(model.embeddings[used].astype(float).mean(axis=0) @ model.weights + model.biases)
+        return powers[1] / powers.sum()
+
+    scores = dict(frame(enumerate(texts), DOCUMENTS).select("doc_id", quality_score("text", model)).collect())
+    assert scores == pytest.approx(dict(enumerate(map(plain_score, texts))), rel=1e-3)
+
+
+def test_held_out_labels_change_no_score(spark, frame, tmp_path):
+    def scores(flipped):
+        folder, texts = tmp_path / str(flipped), [prose(60, n) if n % 3 else junk(n) for n in range(60)]
+        labels = [(n, int((n % 3 > 0) ^ (flipped and zlib.crc32(str(n).encode()) % 4 == 2))) for n in range(60)]
+        frame(enumerate(texts), DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
+        frame(labels, LABELS).write.parquet(f"{folder}/labels.parquet")
+        return sorted(document_quality(spark, str(folder)).collect())
+
+    assert scores(flipped=False) == scores(flipped=True)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from clientela.llm.encoding import tokenizer_file
+from clientela.llm.jobs import document_token_counts
 from clientela.llm.word_pieces import PieceAutomaton, Vocabulary, piece_counts, read_vocabulary
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, prose
 
@@ -68,3 +69,9 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(frame, tmp_path):
 def test_other_vocabularies_are_refused():
     with pytest.raises(ValueError, match="neither"):
         read_vocabulary(tokenizer_file("word_bpe_49k.json"))
+
+
+def test_columns_named_like_the_counts_do_not_disturb_the_job(spark, frame, tmp_path):
+    docs = frame([(1, "the of", "a", "b")] * 2, f"{DOCUMENTS}, counts string, n_words string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row[:3] for row in document_token_counts(spark, str(tmp_path)).collect()] == [(1, 2, 2)] * 2

@@ -25,7 +25,7 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.when(text != "", text)
 
 
-def clean_label(text: ColumnOrName, blanks: Sequence[str] = ("", "-"), default: str = UNDEFINED) -> Column:
+def clean_label(text: ColumnOrName, blanks: Sequence[str] = ("", "-"), default: str | None = UNDEFINED) -> Column:
     """A label trimmed and upper-cased, with ``default`` in place of null and of the ``blanks``."""
     label = F.upper(F.trim(text))
     return F.when(~label.isin(*blanks), label).otherwise(default)

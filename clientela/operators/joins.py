@@ -5,6 +5,7 @@ when it plans and again when it has run that side, and otherwise shuffles both.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(matched), conditions, how).drop(*matched.values())
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark, planning a join with ``df``, takes it to be small enough to broadcast. Nothing is run."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def join_snapshots(spine: DataFrame, sources: Sequence[DataFrame], key: str = "id") -> DataFrame:
     """Left-join sources that each have one row per key, so that all of them share one partitioning.
 
@@ -45,6 +52,20 @@ def join_snapshots(spine: DataFrame, sources: Sequence[DataFrame], key: str = "i
     return joined.select(*spine.columns, *(f"{name}.*" for name in packed))
 
 
+def current_and_prior(monthly: DataFrame, current: date, prior: date, **values: Column) -> DataFrame:
+    """Per ``id``, each value at the ``current`` ``process_date``, and as ``<name>_prior`` at the other; else null.
+
+    An id may have several rows a date, if each value is filled in only one. Both dates come from one scan.
+    """
+    dates = {"": current, "_prior": prior}
+    pinned = [
+        F.max(F.when(F.col("process_date") == day, value)).alias(name + suffix)
+        for name, value in values.items()
+        for suffix, day in dates.items()
+    ]
+    return monthly.where(F.col("process_date").isin(current, prior)).groupBy("id").agg(*pinned)
+
+
 def with_totals(df: DataFrame, within: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add to every row some aggregates of its group, or of the whole table if ``within`` is empty.
 

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from operator import call
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each tuned setting of a session, its usual value and then that of each open block.
+_open_blocks: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_tuning = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides it."""
@@ -33,16 +39,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the actions inside the ``with`` block, and put the earlier values back after it.
 
-    Settings belong to the whole session, so steps that run side by side must not tune the same one.
+    Settings belong to the whole session. Where blocks overlap, as in steps that run side by side, the latest one that
+    is still open decides, and the usual value returns when the last has ended.
     """
-    usual = {name: spark.conf.get(name) for name in settings}
-    try:
+    with ExitStack() as changes:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            changes.enter_context(_changed(spark, name, value))
+        yield
+
+
+@contextmanager
+def _changed(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _tuning:
+        values = _open_blocks.get((spark, name)) or {None: spark.conf.get(name)}
+        spark.conf.set(name, value)
+        values[block], _open_blocks[spark, name] = value, values
+    try:
         yield
     finally:
-        for name, value in usual.items():
-            spark.conf.set(name, value)
+        with _tuning:
+            del values[block]
+            spark.conf.set(name, next(reversed(values.values())))
+            if len(values) == 1:
+                del _open_blocks[spark, name]
 
 
 def side_by_side(
@@ -55,3 +75,8 @@ def side_by_side(
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of a few independent steps, which run side by side. If one fails, the others still finish."""
+    return side_by_side(spark, call, steps)

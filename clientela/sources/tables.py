@@ -57,6 +57,8 @@ SCHEMAS = {
     "browsing_events": """
         event_id bigint, session_id bigint, id string, company_id string, event_time timestamp_ntz,
         process_date date, action string, category string, device string, identified_by string""",
+    "income_declarations": """
+        declaration_id bigint, id string, declared_date date, monthly_income double, source string""",
     "code_lists": "list_name string, company_id string, code string, subcode string, label string",
 }
 

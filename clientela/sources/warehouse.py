@@ -5,14 +5,18 @@ overwrite, and a refresh renames a new table, so both build the new files aside
 has succeeded. A table expects one writer at a time; all changes but ``append`` can be repeated safely after a failure.
 """
 
+import hashlib
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
+from functools import cached_property, reduce
 from operator import and_, or_
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,12 @@ MAX_PARTITIONS = 100_000
 # By default Spark hands a small write to one task, which then creates every partition's file in turn.
 _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# By default Spark starts a job to list the files of more than 32 partitions, which takes longer than listing them.
+_LISTING_IN_PLACE = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BUCKETS_PROPERTY = "customer_buckets"
+
 Partition = tuple
 
 
@@ -49,6 +59,9 @@ class Table:
 
     Files are sorted by ``cluster_by``. Turn ``rebalance`` off where the tasks of a write are already of
     a good size and each hold few partitions, which saves shuffling the result.
+
+    With ``buckets``, each partition is also split into that many files by a hash of ``cluster_by``. Spark groups and
+    joins such tables on those columns without a shuffle.
     """
 
     spark: SparkSession
@@ -56,6 +69,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     rebalance: bool = True
+    buckets: int = 0
 
     def exists(self) -> bool:
         """Whether the catalog has the table yet."""
@@ -64,8 +78,9 @@ class Table:
     def ensure(self, schema: StructType) -> Self:
         """Create the table if it is absent. An existing table is left as it is."""
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        columns = _column_list(schema.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning}")
+        columns, keys = _column_list(schema.fields), ", ".join(self.cluster_by)
+        bucketing = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} {bucketing}")
         return self
 
     def add_columns(self, schema: StructType) -> list[str]:
@@ -92,6 +107,25 @@ class Table:
         values = df.select(*self.partition_by).distinct()
         return frozenset(map(tuple, collect_bounded(values, MAX_PARTITIONS, f"partitions of {self.name}")))
 
+    def stored_partitions(self) -> list[Partition]:
+        """The partitions that the catalog lists, with their values as text."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}") if self.exists() else self.spark.range(0)
+        return [_partition_at(row[0]) for row in collect_bounded(listed, MAX_PARTITIONS, f"partitions of {self.name}")]
+
+    def versions(self) -> dict[Partition, str]:
+        """For each partition that has files, with its values as text, a digest of their names. No file is opened.
+
+        Every write gives its files new names, so the digest changes whenever the rows may have, whoever wrote them.
+        """
+        self._require_partitions()
+        with tuned(self.spark, _LISTING_IN_PLACE):
+            files = self.read().inputFiles()
+        digests = defaultdict(hashlib.sha256)
+        for file in sorted(files):
+            *folders, name = unquote(file).split("/")[-len(self.partition_by) - 1 :]
+            digests[_partition_at("/".join(folders))].update(name.encode())
+        return {partition: digest.hexdigest()[:32] for partition, digest in digests.items()}
+
     def append(self, df: DataFrame) -> Written:
         """Add the rows. Columns of the table that ``df`` lacks are null."""
         return self.ensure(df.schema)._insert(df, overwrite=False)
@@ -124,9 +158,17 @@ class Table:
         self._require_partitions()
         self.ensure(df.schema)._confine_overwrites()
         written = self._insert(df, overwrite=True)
-        self.empty_partitions(set(scope) - written.partitions)
+        self.empty_partitions(set(map(_as_text, scope)) - set(map(_as_text, written.partitions)))
         return written
 
+    def replace_months(self, df: DataFrame, since: date | None = None) -> Written:
+        """In a table partitioned by month, make ``df`` the rows from the month of ``since`` on, or else all rows.
+
+        A stored month in that range for which ``df`` has no rows is emptied.
+        """
+        first = str(since.replace(day=1)) if since else ""
+        return self.replace_partitions(df, [held for held in self.stored_partitions() if (held[0] or "") >= first])
+
     def empty_partitions(self, partitions: Collection[Partition]) -> None:
         """Take those partitions out of the table, if it has them."""
         if partitions:
@@ -134,8 +176,12 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
     def _save_as(self, df: DataFrame, name: str) -> Written:
-        partitioning = list(self.partition_by) or None
-        return self._write(df, lambda writer: writer.saveAsTable(name, "parquet", "overwrite", partitioning))
+        def save(writer: DataFrameWriter) -> None:
+            if self.buckets:
+                writer = writer.bucketBy(self.buckets, *self.cluster_by).sortBy(*self.cluster_by)
+            writer.saveAsTable(name, "parquet", "overwrite", list(self.partition_by) or None)
+
+        return self._write(df, save)
 
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
@@ -166,18 +212,21 @@ class Table:
         """Bring together the rows that belong in one file, sort them, and count them on their way out.
 
         A rebalance merges small partitions into few files and, unlike a repartition, spreads a large
-        one over as many tasks as its size calls for.
+        one over as many tasks as its size calls for. A bucket is written by one task, so that it is one sorted file.
         """
         observation, measures = Observation(), [F.count("*").alias("rows")]
         if self.partition_by:
             touched = F.collect_set(F.struct(*self.partition_by))
             measures.append(F.slice(touched, 1, MAX_PARTITIONS + 1).alias("partitions"))
-        if self.rebalance and (self.partition_by or self.cluster_by):
+        rebalanced = self.rebalance and not self.buckets
+        if self.buckets:
+            df = df.repartition(self.buckets, *self.cluster_by)
+        elif rebalanced and (self.partition_by or self.cluster_by):
             df = df.hint("rebalance", *(self.partition_by or self.cluster_by))
         df = df.observe(observation, *measures)
         if self.cluster_by:
             df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        with tuned(df.sparkSession, _MANY_WRITERS if self.rebalance and self.partition_by else {}):
+        with tuned(df.sparkSession, _MANY_WRITERS if rebalanced and self.partition_by else {}):
             save(df.write)
         partitions = frozenset(map(tuple, observation.get.get("partitions", ())))
         if len(partitions) > MAX_PARTITIONS:
@@ -237,6 +286,23 @@ class Warehouse:
         """The database's table of that name, which need not exist yet."""
         return Table(self.spark, f"{self.database}.{name}", tuple(partition_by), tuple(cluster_by), rebalance)
 
+    def customer_table(self, name: str, partition_by: Sequence[str] = ("process_date",)) -> Table:
+        """A table with few rows per ``id`` and partition, bucketed so that it joins its like without a shuffle."""
+        return Table(self.spark, f"{self.database}.{name}", tuple(partition_by), ("id",), buckets=self.customer_buckets)
+
+    @cached_property
+    def customer_buckets(self) -> int:
+        """The number of buckets of the customer tables, which is kept as the database's property ``customer_buckets``.
+
+        Its first use sets it to the shuffle partitions that the session was given, or else to the session's cores.
+        """
+        described = dict(self.spark.sql(f"DESCRIBE DATABASE EXTENDED {self.database}").collect())
+        if stored := re.search(rf"\({_BUCKETS_PROPERTY},(\d+)\)", described["Properties"]):
+            return int(stored[1])
+        count = self.spark.conf.get("spark.sql.shuffle.partitions", None) or self.spark.sparkContext.defaultParallelism
+        self.spark.sql(f"ALTER DATABASE {self.database} SET DBPROPERTIES ('{_BUCKETS_PROPERTY}' = '{count}')")
+        return int(count)
+
     def publish(self, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table as a whole and return what it now holds. Stored rows are never replaced by none."""
         table = self.table(name, cluster_by=cluster_by)
@@ -255,5 +321,15 @@ def sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _as_text(partition: Partition) -> Partition:
+    return tuple(None if value is None else str(value) for value in partition)
+
+
+def _partition_at(path: str) -> Partition:
+    """The values in a path such as ``day=2026-03-01/company=000``."""
+    values = (unquote(folder.partition("=")[2]) for folder in path.split("/"))
+    return tuple(None if value == _NULL_PARTITION else value for value in values)
+
+
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)

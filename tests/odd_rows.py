@@ -21,6 +21,7 @@ FILLED = {
     "customer_links": ("person_1", "person_2", "relation_type", "intensity", "last_seen"),
     "contract_reports": ("report_date",),
     "browsing_events": ("event_id", "process_date"),
+    "income_declarations": ("declaration_id", "declared_date"),
     "code_lists": ("code", "list_name"),
     "events": ("event_id",),
 }

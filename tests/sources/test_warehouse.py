@@ -5,8 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clientela.sources.warehouse import EmptyRefreshError
-from tests.comparison import rows
+from clientela.sources.warehouse import EmptyRefreshError, Warehouse
+from tests.comparison import physical_plan, rows
 
 LAYOUT = "value int, day date, company string"
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
@@ -98,3 +98,29 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse, set_conf)
     table = warehouse.table("hot", partition_by=["day"])
     table.append(spark.range(200_000, numPartitions=8).withColumn("day", F.lit(MONDAY)))
     assert table.read().select("_metadata.file_name").distinct().count() > 1
+
+
+def test_a_version_changes_just_when_its_partition_is_written(table, frame):
+    odd = "a/b=c %20ñ"
+    table.append(frame([(4, None, odd)], LAYOUT))
+    before = table.versions()
+    assert before.keys() == set(table.stored_partitions()) and rows(table.read(before)) == rows(table.read())
+    table.replace_partitions(frame(STORED[:1], LAYOUT), scope=[(TUESDAY, "000")])
+    after = table.versions()
+    assert {key for key in before if before[key] == after.get(key)} == {(str(MONDAY), "1000"), (None, odd)}
+    assert len(after) == 3
+
+
+def test_customer_tables_keep_their_buckets_and_join_without_a_shuffle(spark, warehouse, set_conf):
+    def people(month):
+        return spark.range(200).select(F.col("id").cast("string"), F.lit(date(2026, month, 1)).alias("process_date"))
+
+    warehouse.customer_table("first").replace_partitions(people(1).union(people(2)))
+    set_conf({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    first, second = map(Warehouse.open(spark, warehouse.database).customer_table, ("first", "second"))
+    first.replace_partitions(people(2).where("id != '7'"))
+    for _ in range(2):
+        second.replace(people(2))
+    assert (len(first.read().inputFiles()), len(second.read().inputFiles())) == (16, 8)
+    joined = first.read().join(second.read(), "id")
+    assert len(joined.collect()) == 399 and "Exchange" not in physical_plan(joined)

@@ -1,6 +1,7 @@
 """Data-quality rules: keep them as data, score a table against them and mark the rows that break them."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from enum import StrEnum
 
@@ -29,6 +30,9 @@ RULE_SCHEMA = """
     rule_id string, description string, kind string, expression string, columns array<string>,
     criticality string, threshold_pct double, is_active boolean"""
 
+# A condition that reads the clock or another table can change its mind about a row that has not changed.
+_OUTSIDE_INPUT = re.compile(r"\b(current_\w+|curdate|now|localtimestamp|unix_timestamp|select)\b", re.IGNORECASE)
+
 FLAG_SCHEMA = "dq_flag_ind bigint, dq_config_id string, dq_control_msg string"
 
 
@@ -59,6 +63,12 @@ class Rule:
         """The rule's own threshold, or else that of its criticality."""
         return THRESHOLDS[self.criticality] if self.threshold_pct is None else float(self.threshold_pct)
 
+    def splits_by(self, columns: Collection[str]) -> bool:
+        """Whether the counts are the sums of those of the groups of ``columns``, each given by its own rows alone."""
+        if self.kind == Kind.ROW:
+            return not _OUTSIDE_INPUT.search(self.expression)
+        return self.kind != Kind.PARENT and set(columns) <= set(self.columns)
+
 
 def invalid_when(rule_id: str, description: str, condition: str, **options) -> Rule:
     """A row is invalid if the Spark SQL ``condition`` is true for it."""
@@ -102,13 +112,14 @@ def found_in(rule_id: str, columns: Sequence[str], parent: str, **options) -> Ru
     return Rule(rule_id, description, Kind.PARENT, parent, tuple(columns), **options)
 
 
-def sql_rule(rule_id: str, description: str, query: str, **options) -> Rule:
+def sql_rule(rule_id: str, description: str, query: str, within: Sequence[str] = (), **options) -> Rule:
     """Every row that the Spark SQL ``query`` returns is an invalid record.
 
     The query names the checked table ``{table}`` and related ones likewise, so literal braces are
-    doubled. If scores are grouped, it must return the grouping columns.
+    doubled. If scores are grouped, it must return the grouping columns. ``within`` promises that it returns those
+    columns, and makes each record only from rows of the table that share them, so that it can be scored in parts.
     """
-    return Rule(rule_id, description, Kind.QUERY, query, **options)
+    return Rule(rule_id, description, Kind.QUERY, query, tuple(within), **options)
 
 
 def stored_rules(table: Table, target: str, defaults: Sequence[Rule] = ()) -> list[Rule]:
@@ -144,14 +155,24 @@ def score_rules(
     All row rules share one scan, and every other rule reads only its own columns.
     """
     rules = [rule for rule in rules if rule.is_active]
+    return grade_counts(count_rules(df, rules, by, related), rules, strict)
+
+
+def count_rules(
+    df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (), related: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Per value of ``by`` and ``rule_id``, the ``total_records`` and the ``invalid_records``."""
     counts = [_row_rule_counts(df, rules, by)]
     for rule in rules:
         if rule.kind != Kind.ROW:
             invalid = _invalid_records(df, rule, by, related or {})
             counts.append(invalid.withColumns({"rule_id": F.lit(rule.rule_id), "total_records": F.lit(0)}))
     totals = union_all(counts).groupBy(*by, "rule_id")
-    totals = totals.agg(*(F.sum(count).alias(count) for count in ("total_records", "invalid_records")))
+    return totals.agg(*(F.sum(count).alias(count) for count in ("total_records", "invalid_records")))
+
 
+def grade_counts(totals: DataFrame, rules: Sequence[Rule], strict: bool = False) -> DataFrame:
+    """To the rules' counts, add their ``criticality``, ``threshold_pct``, ``pct_compliance`` and ``dq_status``."""
     threshold = map_values("rule_id", {rule.rule_id: rule.threshold for rule in rules}).cast("double")
     criticality = map_values("rule_id", {rule.rule_id: rule.criticality for rule in rules}).cast("string")
     valid = F.greatest(F.col("total_records") - F.col("invalid_records"), F.lit(0))

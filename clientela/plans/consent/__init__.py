@@ -6,8 +6,10 @@ from clientela.plans.consent.jobs import (
     consent_event_upsert,
     consent_feed_read,
     consent_grants_load,
+    consent_identity_backfill,
     consent_integrity_gate,
     consent_load_funnel,
+    consent_quality_history,
     consent_quality_scores,
     consent_range_replay,
     consent_range_run,
@@ -21,8 +23,10 @@ __all__ = [
     "consent_event_upsert",
     "consent_feed_read",
     "consent_grants_load",
+    "consent_identity_backfill",
     "consent_integrity_gate",
     "consent_load_funnel",
+    "consent_quality_history",
     "consent_quality_scores",
     "consent_range_replay",
     "consent_range_run",

@@ -10,7 +10,8 @@ from clientela.functions import named
 from clientela.functions.labels import empty_to_null, first_that_holds
 from clientela.functions.numbers import holds, percent
 from clientela.functions.parsing import read_date
-from clientela.operators.joins import lookup, with_totals
+from clientela.operators.bloom import BloomFilter
+from clientela.operators.joins import fits_broadcast, lookup, with_totals
 from clientela.operators.rows import keep_latest
 from clientela.sources.tables import CONSENT_FIELDS, column_names
 from clientela.sources.workspace import materialize
@@ -51,15 +52,18 @@ UNMATCHED = "unmatched"
 STAGED = "staged"
 
 
-def current_identities(identity: DataFrame, wanted: DataFrame) -> DataFrame:
+def current_identities(identity: DataFrame, wanted: DataFrame, backfill: bool = False) -> DataFrame:
     """The ``id`` in the newest identity row of each customer of the bank that ``wanted`` names.
 
     A day's file names few of them. If so, Spark broadcasts their keys and drops the rest of the identity
-    map before it is shuffled.
+    map before it is shuffled. If they are too many for that, as is assumed of a ``backfill``, a Bloom filter of
+    bounded size does the dropping instead.
     """
-    versions = identity.where(F.col("company_id").isin(*BANK_COMPANIES))
-    newest = keep_latest(versions.select(*IDENTITY_KEY, "process_date", "id"), IDENTITY_KEY, ["process_date"])
+    versions = identity.where(F.col("company_id").isin(*BANK_COMPANIES)).select(*IDENTITY_KEY, "process_date", "id")
     keys = wanted.select(*IDENTITY_KEY).distinct()
+    if backfill or not fits_broadcast(keys):
+        versions = BloomFilter.of(wanted, IDENTITY_KEY).sift(versions)
+    newest = keep_latest(versions, IDENTITY_KEY, ["process_date"])
     return newest.join(keys, list(IDENTITY_KEY), "left_semi").drop("process_date")
 
 

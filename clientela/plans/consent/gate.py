@@ -10,6 +10,7 @@ from clientela.functions import named
 from clientela.functions.dates import Period
 from clientela.operators.integrity import check_keys, gate_decisions, gate_status
 from clientela.plans.consent.events import FEED_KEY, IDENTITY_KEY
+from clientela.session import together
 from clientela.sources.control import date_spine, in_memory
 from clientela.sources.warehouse import Warehouse
 
@@ -55,8 +56,11 @@ class ConsentGate:
         """Append results of ``evaluate``, and the decision that they make for each date, to the history."""
         stamps = {"check_id": F.lit(uuid.uuid4().hex), "checked_at": F.current_timestamp()}
         results = results.coalesce(1)
-        self.results.append(results.withColumns(stamps))
-        self.decisions.append(gate_decisions(results, "run_date", "rule_no").withColumns(stamps))
+        together(
+            self._spark,
+            lambda: self.results.append(results.withColumns(stamps)),
+            lambda: self.decisions.append(gate_decisions(results, "run_date", "rule_no").withColumns(stamps)),
+        )
 
     @cached_property
     def _identity_counts(self) -> Row:

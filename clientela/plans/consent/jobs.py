@@ -8,22 +8,30 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clientela.business import RUN_DATE
+from clientela.business import BANK_COMPANIES, RUN_DATE
 from clientela.functions import named
 from clientela.functions.dates import ONE_DAY, Period
 from clientela.plans.batches import backlog_then_latest, delivery_dates
 from clientela.plans.consent import events as consent
 from clientela.plans.consent.gate import ConsentGate
 from clientela.plans.consent.run import ConsentRun, RunStoppedError
-from clientela.plans.consent.store import ConsentStore, MissingFileError
+from clientela.plans.consent.store import ConsentStore, MissingFileError, StagedFiles
+from clientela.plans.scorecard import RESULT_SCHEMA
+from clientela.sources.control import collect_bounded, literal_table
 from clientela.sources.feed import Feed
 from clientela.sources.tables import CONSENT_FIELDS, read_table
 from clientela.sources.warehouse import Warehouse
-from clientela.sources.workspace import new_folder
+from clientela.sources.workspace import Staging, new_folder
 
 FILE_NAME = "CONSENTS"
 
+# The files that are reprocessed unless a job is given others.
+REPLAYED = Period(date(2026, 2, 13), date(2026, 2, 25))
+
+SCORE_COLUMNS = ("total_records", "invalid_records", "pct_compliance", "dq_status")
+
 
 def consent_files(spark: SparkSession, root: str, name: str = FILE_NAME, line_end: str = "\n") -> Feed:
     """The bank's daily consent files under ``root``, whose lines end with ``line_end``."""
@@ -104,7 +112,7 @@ def consent_quality_scores(
     store = ConsentStore(Warehouse.open(spark, database))
     store.load_grants(store.load_events(archive, delivery_dates(archive, "file_date"), identity).partitions)
     scores = store.score_events(run_date).union(store.score_grants(run_date))
-    return scores.select("rule_id", "total_records", "invalid_records", "pct_compliance", "dq_status")
+    return scores.select("rule_id", *SCORE_COLUMNS)
 
 
 def consent_row_flags(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -147,8 +155,8 @@ def consent_range_replay(
     spark: SparkSession,
     data_dir: str,
     database: str | None = None,
-    start: date = date(2026, 2, 13),
-    end: date = date(2026, 2, 25),
+    start: date = REPLAYED.start,
+    end: date = REPLAYED.end,
 ) -> DataFrame:
     """Load the feed, reprocess the files dated ``start`` to ``end``, and count what each partition holds."""
     archive, identity = _sources(spark, data_dir)
@@ -164,6 +172,48 @@ def consent_range_replay(
     return events.join(grants, keys, "left").fillna(0, "grants")
 
 
+def consent_quality_history(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    start: date = REPLAYED.start,
+    end: date = REPLAYED.end,
+) -> DataFrame:
+    """Load the feed file by file, replay those dated ``start`` to ``end``, and give the quality scores after each.
+
+    The scores are those of the whole event and grants tables, yet a date reads only the partitions that it replaced:
+    the counts of all others are stored. The result is read from ``quality_results``, to which every date appends.
+    """
+    archive, identity = _sources(spark, data_dir)
+    store, days = ConsentStore(Warehouse.open(spark, database)), delivery_dates(archive, "file_date")
+    phases, runs = {"LOAD": days, "REPLAY": [day for day in days if start <= day <= end]}, set()
+    store.scorecard.results.ensure(StructType.fromDDL(RESULT_SCHEMA))
+    with Staging(spark) as staging:
+        classified = staging.keep(consent.classify(archive, identity), partition_by=["file_date"])
+        sizes = dict(collect_bounded(archive.groupBy("file_date").count(), len(days), "files"))
+        for phase, files in phases.items():
+            for day in files:
+                staged = StagedFiles(classified.where(F.col("file_date") == day), [day], sizes[day])
+                load = store.load_and_score(staged, day + ONE_DAY)
+                runs |= {(score.run_id, phase, day, len(load.events.partitions)) for score in load.scores}
+    runs = literal_table(spark, runs, "run_id string, phase string, file_date date, partitions_replaced bigint")
+    history = store.scorecard.results.read().join(runs, "run_id")
+    return history.select("phase", "file_date", "rule_id", "partitions_replaced", *SCORE_COLUMNS)
+
+
+def consent_identity_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve every bank customer that any consent file names, to see before a backfill whom it would leave out.
+
+    A customer ``is_known`` if the identity map has a row for them; ``id`` is that of the newest, and may still be null.
+    """
+    archive, identity = _sources(spark, data_dir)
+    named_parties = archive.where(F.col("company_id").isin(*BANK_COMPANIES) & (F.col("party_id") != ""))
+    files = named(feed_rows=F.count("*"), first_file_date=F.min("file_date"), last_file_date=F.max("file_date"))
+    parties = named_parties.groupBy(*consent.IDENTITY_KEY).agg(*files)
+    known = consent.current_identities(identity, named_parties, backfill=True).withColumn("is_known", F.lit(True))
+    return parties.join(known, list(consent.IDENTITY_KEY), "left").fillna(False, "is_known")
+
+
 def consents_in_force(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE - ONE_DAY) -> DataFrame:
     """List the consents in force at a date; a later rejection cancels an earlier grant."""
     return consent.in_force(consent.decisions(*_sources(spark, data_dir)), as_of)

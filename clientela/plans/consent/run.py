@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.dates import ONE_DAY, Period
-from clientela.operators.quality import quality_verdict
 from clientela.plans.consent.events import classify
 from clientela.plans.consent.gate import FRESHNESS, ConsentGate
 from clientela.plans.consent.store import ConsentStore, StagedFiles, receive
@@ -118,15 +117,11 @@ class ConsentRun:
     def _load(self, run_date: date, classified: DataFrame, rows_in_file: int) -> _LogEntry:
         day = run_date - ONE_DAY
         staged = StagedFiles(classified.where(F.col("file_date") == day), [day], rows_in_file)
-        events = self.store.replace_events(staged)
-        event_scores = self.store.score_events(run_date)
-        grants = self.store.load_grants(events.partitions)
-        grant_scores = self.store.score_grants(run_date)
-
-        failed_rules = quality_verdict(event_scores.union(grant_scores).coalesce(1)).first().failed_rules
+        load = self.store.load_and_score(staged, run_date)
+        failed_rules = sum(score.dq_status == "fail" for score in load.scores)
         if failed_rules:
             log.warning("%d quality rule(s) fail after the run of %s", failed_rules, run_date)
-        counts = rows_in_file, events.written, grants.written, len(events.partitions)
+        counts = rows_in_file, load.events.written, load.grants.written, len(load.events.partitions)
         return _LogEntry(run_date, "SUCCESS", *counts, failed_rules)
 
     def _stopped(self, run_date: date, attempt: int, reason: str) -> RunStoppedError:

@@ -5,8 +5,9 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ from clientela.operators.merges import LoadCounts, upsert
 from clientela.operators.rows import AUDIT_FIELDS, keep_latest, with_audit
 from clientela.plans.consent import events as consent
 from clientela.plans.scorecard import Scorecard
+from clientela.session import together
 from clientela.sources.feed import Feed
 from clientela.sources.tables import CONSENT_FIELDS
 from clientela.sources.warehouse import Partition, Table, Warehouse, Written
@@ -40,6 +42,7 @@ GRANT_RULES = (
         "G2",
         "a person granted consent to one company several times in a day",
         "SELECT company_id, consent_date, id, count(*) FROM {table} GROUP BY ALL HAVING count(*) > 1",
+        within=consent.PARTITION,
     ),
 )
 
@@ -77,6 +80,15 @@ class ConsentLoad(LoadCounts):
     partitions: frozenset[Partition]
 
 
+@dataclass(frozen=True)
+class ScoredLoad:
+    """What a date wrote to each table, and the ``scores`` that it left, one for each rule."""
+
+    events: ConsentLoad
+    grants: ConsentLoad
+    scores: list[Row]
+
+
 class ConsentStore:
     """Events, grants and set-aside rows in one warehouse.
 
@@ -128,13 +140,13 @@ class ConsentStore:
         A replayed file wins over what is stored. With ``keep_newer``, for files that arrive out of order,
         a partition that came from a later file stays. Rows with a bad date are set aside.
         """
-        self._set_aside(staged)
         events = consent.from_last_file(staged.events) if len(staged.days) > 1 else staged.events
         if keep_newer and self.events.exists():
             stored = self.events.read(self.events.partitions_of(staged.events)).groupBy(*consent.PARTITION)
             events = lookup(events, stored.agg(F.max("file_date").alias("stored_from")), consent.PARTITION)
             events = events.where(~holds(F.col("stored_from") > F.col("file_date"))).drop("stored_from")
-        written = self.events.replace_partitions(with_audit(events, RECORD_SOURCE))
+        write = partial(self.events.replace_partitions, with_audit(events, RECORD_SOURCE))
+        written, _ = together(self._spark, write, partial(self._set_aside, staged))
         return _report(self.events, staged.rows_read, written)
 
     def merge_events(self, rows: DataFrame, days: Sequence[date], identity: DataFrame) -> ConsentLoad:
@@ -151,15 +163,23 @@ class ConsentStore:
         """Rebuild those partitions of the grants from the stored events, emptying any left without grants."""
         events = self.events.read(partitions)
         grants = with_audit(consent.grants(events), RECORD_SOURCE)
-        return _report(self.grants, events.count(), self.grants.replace_partitions(grants, partitions))
+        write = partial(self.grants.replace_partitions, grants, partitions)
+        return _report(self.grants, *together(self._spark, events.count, write))
 
     def score_events(self, run_date: date) -> DataFrame:
-        """Score the whole event table against its stored rules, and record the results."""
-        return self.scorecard.score("consent_events", self.events.read(), EVENT_RULES, run_date)
+        """Record the whole event table's scores against its stored rules, reading only partitions that changed."""
+        return self.scorecard.score_table(self.events, EVENT_RULES, run_date)
 
     def score_grants(self, run_date: date) -> DataFrame:
-        """Score the whole grants table against its stored rules, and record the results."""
-        return self.scorecard.score("consent_grants", self.grants.read(), GRANT_RULES, run_date)
+        """Record the whole grants table's scores against its stored rules, reading only partitions that changed."""
+        return self.scorecard.score_table(self.grants, GRANT_RULES, run_date)
+
+    def load_and_score(self, staged: StagedFiles, run_date: date) -> ScoredLoad:
+        """Write the events, score them, write the grants and score those. Repeat it to recover from a failure."""
+        events = self.replace_events(staged)
+        event_scores = self.score_events(run_date)
+        grants = self.load_grants(events.partitions)
+        return ScoredLoad(events, grants, event_scores.collect() + self.score_grants(run_date).collect())
 
     def flag_events(self, partitions: Collection[Partition] | None = None) -> None:
         """Add the row-level quality columns if they are absent, and fill them; by default everywhere."""

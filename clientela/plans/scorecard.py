@@ -7,10 +7,17 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.operators.quality import Rule, score_rules, stored_rules
+from clientela.operators.partition_counts import PartitionCounts
+from clientela.operators.quality import Rule, grade_counts, score_rules, stored_rules
 from clientela.plans.batches import MAX_DAYS
+from clientela.session import together
 from clientela.sources.control import in_memory
-from clientela.sources.warehouse import Warehouse
+from clientela.sources.warehouse import Table, Warehouse
+
+RESULT_SCHEMA = """
+    process_date date, rule_id string, total_records bigint, invalid_records bigint, criticality string,
+    threshold_pct double, pct_compliance decimal(5,2), dq_status string, target string, run_id string,
+    scored_at timestamp"""
 
 
 class Scorecard:
@@ -19,7 +26,9 @@ class Scorecard:
     def __init__(self, warehouse: Warehouse) -> None:
         self.rule_table = warehouse.table("quality_rules")
         self.results = warehouse.table("quality_results")
+        self._warehouse = warehouse
         self._rules: dict[str, list[Rule]] = {}
+        self._counts: dict[str, PartitionCounts] = {}
 
     def rules(self, target: str, defaults: Sequence[Rule]) -> list[Rule]:
         """The target's active rules, after storing ``defaults`` if it has none. A run reads them once."""
@@ -42,6 +51,20 @@ class Scorecard:
         """
         rules, by = self.rules(target, defaults), [] if process_date else ["process_date"]
         scores = in_memory(score_rules(df, rules, by, related), len(rules) * MAX_DAYS, "quality results")
+        return self._record(target, scores, process_date)
+
+    def score_table(
+        self, table: Table, defaults: Sequence[Rule], process_date: date, related: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Like ``score`` for a whole partitioned table, but reading only what has changed since it was scored."""
+        target = table.name.rpartition(".")[2]
+        rules = self.rules(target, defaults)
+        if target not in self._counts:
+            self._counts[target] = PartitionCounts(table, self._warehouse.table(f"{target}_rule_counts"))
+        scores = grade_counts(self._counts[target].totals(rules, related), rules)
+        return together(table.spark, lambda: self._record(target, scores, process_date), self._counts[target].save)[0]
+
+    def _record(self, target: str, scores: DataFrame, process_date: date | None) -> DataFrame:
         stamps = {"target": target, "run_id": uuid.uuid4().hex, "scored_at": datetime.now(UTC)}
         if process_date:
             stamps["process_date"] = process_date

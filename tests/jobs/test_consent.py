@@ -5,11 +5,12 @@ from unittest.mock import Mock
 import pytest
 
 from clientela.functions.dates import Period
+from clientela.operators.quality import score_rules
 from clientela.operators.rows import AUDIT_COLUMNS
 from clientela.plans.consent.events import classify, current_identities, in_force
 from clientela.plans.consent.jobs import consent_files
 from clientela.plans.consent.run import ConsentRun, RunStoppedError, choose_dates
-from clientela.plans.consent.store import ConsentStore, MissingFileError, receive
+from clientela.plans.consent.store import EVENT_RULES, GRANT_RULES, ConsentStore, MissingFileError, receive
 from clientela.sources.tables import read_table
 from clientela.sources.workspace import Staging
 from tests.comparison import physical_plan, rows
@@ -175,3 +176,29 @@ def test_a_corrupt_file_fails_its_own_date_and_keeps_the_earlier_ones(feed, iden
         job.run(Period(march(2), march(4)))
     assert rows(job.run_log.read(), "run_date", "status") == [(march(2), "SUCCESS"), (march(3), "FAILED")]
     assert rows(job.store.events.read(), "conset_transaction_id") == [("e1",), ("e2",)]
+
+
+@pytest.mark.parametrize(("step", "resume_from"), [("score_events", 4), ("load_grants", 3), ("score_grants", 4)])
+def test_scores_are_those_of_the_whole_tables_after_a_failed_date(
+    whole_feed, identity, warehouse, monkeypatch, step, resume_from
+):
+    job = ConsentRun(whole_feed, identity, warehouse)
+    job.run(Period(march(2), march(2)))
+    monkeypatch.setattr(job.store, step, Mock(side_effect=OSError))
+    with pytest.raises(RunStoppedError):
+        job.run(Period(march(3), march(4)))
+    ConsentRun(whole_feed, identity, warehouse).run(Period(march(resume_from), march(4)), attempt=2)
+
+    whole = score_rules(job.store.events.read(), EVENT_RULES).union(score_rules(job.store.grants.read(), GRANT_RULES))
+    last = job.store.scorecard.results.read().where("process_date = '2026-03-04'")
+    assert rows(last, *whole.columns) == rows(whole)
+
+
+def test_keys_too_many_to_broadcast_still_filter_the_identity_map_before_its_shuffle(spark, data_dir, set_conf):
+    identity, feed = (read_table(spark, data_dir, name) for name in ("party_identity", "consent_feed"))
+    expected = rows(current_identities(identity, feed))
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = current_identities(identity, feed)
+    plan = physical_plan(found)
+    assert rows(found) == expected
+    assert plan.index("partial_max") < plan.index("BroadcastHashJoin") < plan.index("FileScan") < plan.index("bit_or")

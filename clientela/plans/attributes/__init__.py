@@ -7,6 +7,7 @@ from clientela.plans.attributes.categories import (
     retail_slice_attributes,
     top_categories,
 )
+from clientela.plans.attributes.corporate import corporate_attribute_load
 from clientela.plans.attributes.families import attribute_column_backfill, attribute_families_full_width
 from clientela.plans.attributes.finance import (
     card_habits,
@@ -41,6 +42,7 @@ __all__ = [
     "category_intent_flags",
     "category_tag_mix",
     "channel_recency",
+    "corporate_attribute_load",
     "debt_matrix",
     "digital_attribute_load",
     "history_sales_report",

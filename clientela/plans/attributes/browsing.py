@@ -61,7 +61,7 @@ def digital_attribute_load(
 ) -> DataFrame:
     """Keep each customer's monthly visits, logins, devices and identification per company, beside their purchases.
 
-    A run replaces the months it covers: all of them, or those from the month of ``since`` on.
+    A run replaces all months, or those from the month of ``since`` on. One whose rows are gone is emptied.
     """
     inputs, keys = Inputs(spark, data_dir), named(process_date="month_start", id="id", company_id="company_id")
     online = F.col("channel_class") == DIGITAL
@@ -81,5 +81,5 @@ def digital_attribute_load(
     sessions = F.count_distinct("session_id").alias("sessions")
     customers = customers.agg(*ever(*visits), sessions, *ever(*means, *purchases))
     table = Warehouse.open(spark, database).table("digital_attributes", ["process_date"], cluster_by=["id"])
-    table.replace_partitions(customers)
+    table.replace_months(customers, since)
     return table.read().select(*customers.columns)

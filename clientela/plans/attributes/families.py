@@ -30,7 +30,7 @@ from clientela.plans.inputs import PRODUCT, UNKNOWN_ISSUER, Inputs, company_grou
 from clientela.session import side_by_side
 from clientela.sources.control import distinct_values
 from clientela.sources.warehouse import Table, Warehouse
-from clientela.sources.workspace import materialize
+from clientela.sources.workspace import Staging, materialize
 
 # By default, more slices than this in one table is taken to mean that some labels are not a list of categories.
 MAX_SLICES = 1000
@@ -141,8 +141,13 @@ def attribute_families_full_width(
     Each table has a row for everyone who spent anything, of any of the three kinds, in the year. A table that would
     have more than ``max_slices`` slices is an error; none is ever left out.
     """
-    inputs, warehouse, windows = Inputs(spark, data_dir), Warehouse.open(spark, database), Windows(month)
-    kinds = (inputs.retail_lines, inputs.terminal_payments, inputs.payments)
+    with Staging(spark) as staging:
+        inputs = Inputs(spark, data_dir).with_staged_lines(staging, Period.trailing(month).contains("transaction_date"))
+        return _store_families(inputs, Warehouse.open(spark, database), month, max_slices)
+
+
+def _store_families(inputs: Inputs, warehouse: Warehouse, month: date, max_slices: int) -> DataFrame:
+    windows, kinds = Windows(month), (inputs.retail_lines, inputs.terminal_payments, inputs.payments)
     customers = materialize(union_all(kind(windows.widest).select("id") for kind in kinds).dropna().distinct())
 
     families = {
@@ -157,7 +162,7 @@ def attribute_families_full_width(
         attributes = with_audit(build(inputs, customers, windows), source)
         return store_month(table, attributes, month).drop("process_date", *AUDIT_COLUMNS)
 
-    stored = side_by_side(spark, store, families)
+    stored = side_by_side(inputs.spark, store, families)
     return join_snapshots(customers.select(F.lit(month).alias("process_date"), "id"), stored)
 
 

@@ -1,5 +1,6 @@
 """The month-by-month history of each customer's retail attributes, and the totals that it answers."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,34 @@ from clientela.business import DIGITAL, FIRST_MONTH, REPORT_MONTH
 from clientela.functions import named
 from clientela.functions.dates import Period
 from clientela.functions.numbers import ratio, total
-from clientela.operators.rows import with_audit
+from clientela.operators.rows import AUDIT_COLUMNS, with_audit
 from clientela.operators.windows import monthly_history
 from clientela.plans.attributes.shopping import LINE_SPEND
 from clientela.plans.inputs import Inputs
 from clientela.sources.warehouse import Table, Warehouse
 
 
+def store_months(table: Table, attributes: DataFrame, months: Iterable[date], source: str) -> None:
+    """Make the stamped rows all that a monthly attribute table holds for those months. Other months stay."""
+    table.replace_partitions(with_audit(attributes, source), [(month,) for month in months])
+
+
+def stored_attributes(table: Table) -> DataFrame:
+    """All rows of a monthly attribute table, with the month first and without their stamps."""
+    stored = table.read()
+    return stored.select("process_date", *stored.drop("process_date", *AUDIT_COLUMNS).columns)
+
+
 def retail_history(warehouse: Warehouse) -> Table:
     """One row per month, customer and business."""
-    return warehouse.table("retail_history", partition_by=["process_date"], cluster_by=["id"])
+    return warehouse.customer_table("retail_history")
+
+
+def load_retail_history(inputs: Inputs, warehouse: Warehouse, months: Period) -> None:
+    """Replace those months of the history, from one pass over the lines."""
+    online, keys = F.col("channel_class") == DIGITAL, ["id", "company_group"]
+    history = monthly_history(inputs.retail_lines(), keys, LINE_SPEND, months, store=~online, digital=online)
+    store_months(retail_history(warehouse), history, months.months(), "ticket_lines")
 
 
 def attribute_history_load(
@@ -33,11 +52,9 @@ def attribute_history_load(
     A run replaces the months from ``first_month`` to ``month`` and no others, so they may be loaded singly or together
     and in any order. A customer has a row for every month up to a year after a purchase.
     """
-    months, online = Period(first_month, month), F.col("channel_class") == DIGITAL
-    lines, table = Inputs(spark, data_dir).retail_lines(), retail_history(Warehouse.open(spark, database))
-    history = monthly_history(lines, ["id", "company_group"], LINE_SPEND, months, store=~online, digital=online)
-    table.replace_partitions(with_audit(history, "ticket_lines"), [(covered,) for covered in months.months()])
-    return table.read().select(*history.columns)
+    warehouse = Warehouse.open(spark, database)
+    load_retail_history(Inputs(spark, data_dir), warehouse, Period(first_month, month))
+    return stored_attributes(retail_history(warehouse))
 
 
 def history_sales_report(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

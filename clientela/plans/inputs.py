@@ -14,6 +14,7 @@ from clientela.functions.parsing import read_amount, read_day_first_time, read_n
 from clientela.operators.joins import canonicalize, lookup
 from clientela.operators.rows import latest_snapshot, same_day_rows
 from clientela.sources.tables import read_table
+from clientela.sources.workspace import Staging
 
 PRODUCT = ("company_id", "product_item_id")
 PLACE = ("company_id", "place_id")
@@ -22,6 +23,17 @@ TICKET = ("company_id", "transaction_id")
 # A product's division, department and line.
 CATEGORY_LEVELS = ("jq1_value", "jq2_value", "jq3_value")
 
+_SPEND_COLUMNS = (
+    "id",
+    *PRODUCT,
+    "ticket",
+    "transaction_date",
+    "channel",
+    "channel_class",
+    "company_group",
+    "business_unit",
+)
+
 # Kinds of contract.
 CREDIT, INSURANCE = "credit", "insurance"
 
@@ -78,6 +90,14 @@ class Inputs:
             }
         )
 
+    def with_staged_lines(self, staging: Staging, wanted: Column) -> "Inputs":
+        """The same tables, for a job that goes over the lines several times: its ``wanted`` ones are read only once.
+
+        Their amounts are parsed then, and only what describes spend is kept.
+        """
+        spend = self.lines().where(wanted).select(*_SPEND_COLUMNS, "gross")
+        return _StagedInputs(self.spark, self.folder, staging.keep(spend))
+
     def retail_lines(self, period: Period | None = None) -> DataFrame:
         """The lines of the four retail businesses, without stray company codes."""
         return self.lines(period).where(F.col("company_id").isin(*business.RETAIL_COMPANIES))
@@ -169,3 +189,11 @@ class Inputs:
         cards = prefixes.agg(F.min("subcode").alias("card_level"), issuer.alias("issuer"))
         described = lookup(df, cards, ["bin_card_id"]).fillna(UNKNOWN_ISSUER, "issuer")
         return described.withColumn("own_bank", F.col("issuer") == OWN_ISSUER)
+
+
+@dataclass(frozen=True)
+class _StagedInputs(Inputs):
+    staged: DataFrame
+
+    def lines(self, period: Period | None = None) -> DataFrame:
+        return self.staged if period is None else self.staged.where(period.contains("transaction_date"))

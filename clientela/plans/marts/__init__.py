@@ -14,6 +14,7 @@ from clientela.plans.marts.dashboard import (
     dashboard_kpi_cards,
     dashboard_spend_per_buyer,
 )
+from clientela.plans.marts.monthly import monthly_mart_run
 
 __all__ = [
     "cross_sell_credit_summary",
@@ -26,5 +27,6 @@ __all__ = [
     "dashboard_folded_shares",
     "dashboard_kpi_cards",
     "dashboard_spend_per_buyer",
+    "monthly_mart_run",
     "value_tiers",
 ]

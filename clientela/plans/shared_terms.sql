@@ -126,6 +126,51 @@ valid_customers AS (
     FROM people LEFT JOIN store_tiers ON store_tiers.id = people.id AND as_of = DATE '2026-02-01'
     WHERE is_valid
 ),
+corporate_rows AS (
+    WITH persons AS (
+        SELECT DISTINCT process_date, id FROM person_snapshots WHERE process_date IN ('2026-01-01', '2026-02-01')
+    ), aged AS (
+        SELECT persons.process_date, id, company_id, company_group, ticket, net, read_profit,
+            date_diff('month', month_start, persons.process_date) AS age
+        FROM persons JOIN lines USING (id) WHERE age BETWEEN 0 AND 5
+    ), companies AS (
+        SELECT process_date, id, list(DISTINCT company_id) AS used FROM aged WHERE age = 0 GROUP BY ALL
+    ), quarters AS (
+        SELECT process_date, id, count(read_profit) > 0 AS has_margin,
+            coalesce(sum(read_profit) FILTER (age < 3), 0) AS profit,
+            coalesce(sum(read_profit) FILTER (age >= 3), 0) AS profit_prior,
+            [
+                CASE WHEN 10 * abs(pair[1] - pair[2]) <= abs(pair[2]) THEN 'FLAT'
+                    WHEN pair[1] > pair[2] THEN 'UP' ELSE 'DOWN' END
+                FOR pair IN [
+                    [profit, profit_prior],
+                    [sum(if(age < 3, net, 0)), sum(if(age >= 3, net, 0))],
+                    [count(DISTINCT ticket) FILTER (age < 3), count(DISTINCT ticket) FILTER (age >= 3)]
+                ]
+            ] AS trends
+        FROM aged WHERE company_group = 'pha' GROUP BY process_date, id
+    ), reach AS (
+        SELECT process_date, id, count(hash_email) AS emails, count(cell_phone) AS phones
+        FROM contact_points GROUP BY ALL
+    ), wallets AS (
+        SELECT date_trunc('month', payment_date)::DATE AS process_date, id, count(*) AS wallet_payments
+        FROM ticket_payments WHERE payment_tender_class = 'WALLET' GROUP BY ALL
+    ), borrowers AS (
+        SELECT id, count(*) AS own_loans FROM contracts
+        WHERE contract_kind = 'credit' AND provider = 'ZELMORA' AND report_date = '2026-01-01' GROUP BY id
+    )
+    SELECT process_date, id,
+        if('010' IN used, 1, 0) AS member_010, if('011' IN used, 1, 0) AS member_011,
+        if('024' IN used, 1, 0) AS member_024, if('025' IN used, 1, 0) AS member_025,
+        if('048' IN used, 1, 0) AS member_048,
+        if(wallet_payments > 0, 1, 0) AS member_wallet, if(own_loans > 0, 1, 0) AS member_bank,
+        greatest(member_010, member_011, member_024, member_025, member_048, member_wallet, member_bank) AS member_any,
+        if(emails > 0, 1, 0) AS has_email, if(phones > 0, 1, 0) AS has_phone,
+        coalesce(profit, 0)::DECIMAL(18, 2) AS margin, coalesce(profit_prior, 0)::DECIMAL(18, 2) AS margin_prior,
+        if(has_margin, trends[1], NULL) AS margin_trend, trends[2] AS amount_trend, trends[3] AS tickets_trend
+    FROM persons LEFT JOIN companies USING (process_date, id) LEFT JOIN quarters USING (process_date, id)
+    LEFT JOIN reach USING (process_date, id) LEFT JOIN wallets USING (process_date, id) LEFT JOIN borrowers USING (id)
+),
 feed_rows AS (
     SELECT file_date, nullif(COLUMNS(* EXCLUDE (file_date)), '') FROM consent_feed
 ),

@@ -27,11 +27,11 @@ def _cube(warehouse: Warehouse, name: str) -> Table:
 
 
 def refresh_cube(cube: Table, lines: DataFrame, since: date | None = None) -> None:
-    """Replace the cube's months that the lines cover: all of them, or those from the month of ``since`` on."""
+    """Replace all the cube's months, or those from the month of ``since`` on. One whose lines are gone is emptied."""
     last_date = F.max("transaction_date").alias("last_date")
     recent = lines.where(from_month_of(since, "transaction_date"))
     with tuned(cube.spark, CUBE_SETTINGS):
-        cube.replace_partitions(sketch_cube(recent, ["month_start", *cube.cluster_by], SUMS, DISTINCT, last_date))
+        cube.replace_months(sketch_cube(recent, ["month_start", *cube.cluster_by], SUMS, DISTINCT, last_date), since)
 
 
 def period_counts(cube: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def sketch_period_counts(
     """Answer customers, tickets and average ticket for four periods from a stored cube, counting nobody twice.
 
     The cube is the one that ``sales_sketch_cube`` keeps in the database. If there is none, the job keeps a smaller one
-    by unit: it builds that on its first run, and afterwards reads lines only to refresh the months from ``since`` on.
+    by unit, which it builds on its first run. Otherwise it reads lines only to refresh the months from ``since`` on.
     """
     warehouse = Warehouse.open(spark, database)
     cube = _cube(warehouse, CATEGORY_CUBE)
@@ -72,4 +72,6 @@ def sketch_period_counts(
         cube = _cube(warehouse, UNIT_CUBE)
         if since or not cube.exists():
             refresh_cube(cube, Inputs(spark, data_dir).lines(), since if cube.exists() else None)
+    elif since:
+        sales_sketch_cube(spark, data_dir, warehouse.database, since)
     return period_counts(cube.read())

@@ -1,11 +1,20 @@
 """Jobs that estimate or sample, against the exact figures."""
 
+from collections import defaultdict
+from functools import cache
+from itertools import product
+
+import numpy as np
 import pytest
 
+from clientela.business import FIRST_MONTH, REPORT_MONTH
+from clientela.functions.dates import Period, shift_month
 from clientela.plans.catalog import with_shared_terms
-from clientela.plans.quality import profile_numeric, profile_sample_days
-from clientela.plans.reports import sales_sketch_cube, sketch_period_counts
-from tests.comparison import rows
+from clientela.plans.quality import period_quantile_drift, profile_numeric, profile_sample_days
+from clientela.plans.reports import customer_overlap_estimates, sales_sketch_cube, sketch_period_counts
+from tests.comparison import rows, sql_tables
+
+MONTHS = Period(FIRST_MONTH, REPORT_MONTH).months()
 
 
 def keyed(records, key_length):
@@ -69,3 +78,52 @@ def test_sampled_days_are_whole_and_repeat_with_the_seed(spark, data_dir, sql):
     assert all(days[(day,)] == (available, *counts) for _, _, available, day, *counts in sample)
     assert [row[3] for row in sample] == sorted({row[3] for row in sample})
     assert rows(profile_sample_days(spark, data_dir)) == sample != rows(profile_sample_days(spark, data_dir, 1))
+
+
+def test_overlaps_come_from_the_stored_cube_for_every_pair_and_window(spark, data_dir, sql, warehouse):
+    buyers, lines = defaultdict(set), sql.sql(with_shared_terms("SELECT company_id, month_start, id FROM lines"))
+    for company, month, customer in lines.fetchall():
+        buyers[company, month].add(customer)
+    companies, exact = {company for company, _ in buyers}, {}
+
+    @cache
+    def customers(company, end, length):
+        return set().union(*(buyers[company, month] for month in Period.trailing(end, length).months()))
+
+    for month, length, one, other in product(MONTHS, (1, 3, 12), companies, companies):
+        for comparison, end in {"SAME": month, "PRIOR": shift_month(month, -length)}.items():
+            if comparison == "PRIOR" or one < other:
+                a, b = customers(one, month, length), customers(other, end, length)
+                exact[month, length, comparison, one, other] = len(a & b), len(a - b), len(b - a)
+    customer_overlap_estimates(spark, data_dir, warehouse.database)
+    assert keyed(customer_overlap_estimates(spark, "no raw tables", warehouse.database).collect(), 5) == exact
+
+
+def test_quartiles_and_drift_come_from_the_stored_summaries(spark, sample_tables, warehouse):
+    folder = str(sample_tables / "sf0.1")
+    monthly = """
+        SELECT month_start, company_id, replace(name, 'read_', 'product_item_'), list((value * 100)::BIGINT)
+        FROM lines UNPIVOT (value FOR name IN (read_quantity, read_gross_amount, read_dsct_amount, read_amount))
+        GROUP BY ALL"""
+    windows = defaultdict(list)
+    for month, *series, cents in sql_tables(folder).sql(with_shared_terms(monthly)).fetchall():
+        for length in (1, 3, 12):
+            for ahead in range(length):
+                windows[shift_month(month, ahead), length, *series] += cents
+
+    period_quantile_drift(spark, folder, warehouse.database)
+    profiles = keyed(period_quantile_drift(spark, "no raw tables", warehouse.database).collect(), 4)
+    assert profiles.keys() == {key for key in windows if key[0] in MONTHS}
+    for (month, *rest), (count, prior_count, least, greatest, *quartiles, drift) in profiles.items():
+        values, prior = np.sort(windows[month, *rest]), np.sort(windows[shift_month(month, -12), *rest])
+        assert (count, prior_count, least * 100, greatest * 100) == (len(values), len(prior), *values[[0, -1]].tolist())
+        for share, quartile in zip((0.25, 0.5, 0.75), quartiles, strict=True):
+            before, last = (np.searchsorted(values, int(quartile * 100), side) for side in ("left", "right"))
+            assert before < last and before - 0.004 * count <= share * count <= last + 0.004 * count + 1
+        assert drift == (pytest.approx(widest_gap(values, prior), abs=0.01) if len(prior) else None)
+
+
+def widest_gap(values, others):
+    points = np.union1d(values, others)
+    shares = [np.searchsorted(side, points, "right") / len(side) for side in (values, others)]
+    return np.abs(shares[0] - shares[1]).max()

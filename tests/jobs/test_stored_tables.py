@@ -4,13 +4,17 @@ from datetime import date
 
 import pytest
 
+from clientela.functions.dates import month_end
 from clientela.operators.merges import RepeatedKeyError
+from clientela.operators.rows import AUDIT_COLUMNS
 from clientela.plans import attributes, marts, reports
+from clientela.plans.attributes.history import retail_history
 from clientela.plans.catalog import JOBS, sql_definition, with_shared_terms
 from clientela.plans.loads import sales_base_load
 from clientela.plans.loads.masters import merge_place_snapshots, place_master
+from clientela.plans.marts.monthly import assemble_monthly_mart
 from clientela.sources.warehouse import EmptyRefreshError
-from tests.comparison import assert_matches_sql, assert_same_rows, rows
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan, rows
 
 
 @pytest.mark.parametrize(
@@ -118,3 +122,57 @@ def test_history_loaded_in_parts_answers_the_sales_report_without_raw_tables(spa
     served = attributes.history_sales_report(spark, "no raw tables here", warehouse.database)
     report = reports.monthly_sales_report(spark, data_dir).where("month_start BETWEEN '2024-01-01' AND '2026-02-01'")
     assert_same_rows(served.collect(), report.select(served.columns).collect())
+
+
+def sales_in(tables, **amounts):
+    """A data folder with one sale in each of the named months of 2026."""
+    months = {"january": 1, "february": 2, "march": 3}
+    sale = {"company_id": "010", "id": "1", "transaction_id": "1"}
+    ends = {name: month_end(date(2026, months[name], 1)) for name in amounts}
+    return tables(ticket_lines=[{**sale, "transaction_date": ends[n], "product_item_amount": amounts[n]} for n in ends])
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("sales_sketch_cube", "category_sales_cube"),
+        ("digital_attribute_load", "digital_attributes"),
+        ("customer_overlap_estimates", "company_customer_cube"),
+        ("period_quantile_drift", "line_value_summaries"),
+    ],
+)
+def test_a_refresh_keeps_earlier_months_and_empties_those_that_are_gone(spark, tables, warehouse, name, table):
+    JOBS[name](spark, sales_in(tables, january="1", february="2", march="3"), warehouse.database)
+    before = sorted(warehouse.table(table).read().inputFiles())
+    JOBS[name](spark, sales_in(tables, february="5"), warehouse.database, since=date(2026, 2, 9))
+    january, february = sorted(warehouse.table(table).read().inputFiles())
+    assert january == before[0] and "2026-02-01" in february and february not in before
+
+
+def test_period_counts_refresh_the_category_cube_when_asked(spark, tables, warehouse):
+    reports.sales_sketch_cube(spark, sales_in(tables, january="1", february="2"), warehouse.database)
+    counts = reports.sketch_period_counts(spark, sales_in(tables, february="5"), warehouse.database, date(2026, 2, 1))
+    assert dict(rows(counts.where("company_id IS NULL"), "period", "amount")) == {"1M": 5, "3M": 6, "12M": 6, "YTD": 6}
+
+
+def test_corporate_months_loaded_singly_equal_those_loaded_together(spark, data_dir, sql, warehouse):
+    for month in (date(2026, 2, 1), date(2026, 1, 1)):
+        stored = attributes.corporate_attribute_load(spark, data_dir, warehouse.database, month, month)
+    assert_matches_sql(stored, sql, sql_definition(attributes.corporate_attribute_load))
+    assert all(map(all, rows(warehouse.table("corporate_attributes").read(), *AUDIT_COLUMNS)))
+
+
+def test_the_monthly_mart_comes_from_stored_tables_without_a_shuffle(spark, data_dir, sql, warehouse, set_conf):
+    expected, earlier = sql_definition(marts.monthly_mart_run), date(2024, 6, 1)
+    attributes.attribute_history_load(spark, data_dir, warehouse.database, earlier, earlier)
+    untouched = retail_history(warehouse).versions()
+    marts.monthly_mart_run(spark, data_dir, warehouse.database, month=date(2026, 1, 1))
+    assert_matches_sql(marts.monthly_mart_run(spark, data_dir, warehouse.database), sql, expected)
+    assert untouched and untouched.items() < retail_history(warehouse).versions().items()
+
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(assemble_monthly_mart(warehouse, date(2026, 2, 1)))
+    assert plan.count("SortMergeJoin") == 4 and "Exchange" not in plan
+    assert_matches_sql(marts.monthly_mart_run(spark, "no raw tables", warehouse.database, reload=False), sql, expected)
+    with pytest.raises(EmptyRefreshError):
+        marts.monthly_mart_run(spark, "no raw tables", warehouse.database, date(2026, 5, 1), reload=False)

@@ -1,6 +1,6 @@
 """Ties between customers: delivered, inferred, and grouped into households."""
 
-from clientela.plans.relationships.inference import inferred_links, kinship_classification
+from clientela.plans.relationships.inference import inferred_links, kinship_classification, shared_product_links
 from clientela.plans.relationships.links import (
     canonical_links,
     family_neighbours,
@@ -17,4 +17,5 @@ __all__ = [
     "inferred_links",
     "kinship_classification",
     "link_degrees",
+    "shared_product_links",
 ]

@@ -8,6 +8,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def version_path(folder: str, name: str) -> str:
     return f"{folder}/{name}-{uuid.uuid4().hex}"
 
 
-def save_version(model: PipelineModel, folder: str, name: str) -> str:
+def save_version(model: MLWritable, folder: str, name: str) -> str:
     """Save the model with its preprocessing and return the path of this version."""
     path = version_path(folder, name)
     model.save(path)

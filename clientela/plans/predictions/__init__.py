@@ -1,15 +1,24 @@
-"""Recommendations, churn and propensity scores, and interest clusters."""
+"""Recommendations, churn and purchase predictions, inferred attributes, incomes and interest clusters."""
 
 from clientela.plans.predictions.churn import churn_scores
 from clientela.plans.predictions.income import income_estimation
+from clientela.plans.predictions.inferred import predicted_attribute_load
 from clientela.plans.predictions.interests import interest_clusters
 from clientela.plans.predictions.propensity import purchase_propensity
-from clientela.plans.predictions.recommendations import product_recommendations, recommender_training
+from clientela.plans.predictions.purchases import expected_purchase_price
+from clientela.plans.predictions.recommendations import (
+    customer_list_recommendations,
+    product_recommendations,
+    recommender_training,
+)
 
 __all__ = [
     "churn_scores",
+    "customer_list_recommendations",
+    "expected_purchase_price",
     "income_estimation",
     "interest_clusters",
+    "predicted_attribute_load",
     "product_recommendations",
     "purchase_propensity",
     "recommender_training",

@@ -1,4 +1,4 @@
-"""The income class of every active customer, learned from those whose class is on record."""
+"""The income class of every active customer, learned from those who have stated their income to the bank."""
 
 import logging
 from datetime import date
@@ -7,15 +7,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.business import CAPITAL_REGIONS, DIGITAL, REPORT_MONTH, RETAIL_GROUPS
+from clientela.business import CAPITAL_REGIONS, DIGITAL, REPORT_MONTH, RETAIL_GROUPS, RUN_DATE
 from clientela.functions import named
 from clientela.functions.dates import Period
 from clientela.functions.labels import clean_label, map_values
 from clientela.functions.numbers import flag, holds, percent, ratio, total
+from clientela.functions.parsing import read_amount
 from clientela.models.classifiers import fit_multinomial, save_version, with_class
 from clientela.operators.integrity import FAILED, PASSED
 from clientela.operators.joins import attach, join_snapshots
 from clientela.operators.rows import with_audit
+from clientela.operators.segments import with_quantile_scores
 from clientela.plans.attributes.finance import CREDIT_TYPES, POLICY_TYPES
 from clientela.plans.inputs import CREDIT, INSURANCE, Inputs, contract_month
 from clientela.sources.control import in_memory, literal_table
@@ -24,8 +26,12 @@ from clientela.sources.workspace import Staging, materialize
 
 log = logging.getLogger(__name__)
 
+# The fifths of the stated incomes, from the highest. The socioeconomic grade in the demographics has the same letters.
 INCOME_CLASSES = ("A", "B", "C", "D", "E")
 
+# How far a statement is trusted, by where it was made.
+SOURCE_TRUST = {"payroll": 3, "application": 2, "survey": 1}
+
 _NOT_FEATURES = ("id", "sandbox_id", "known_class")
 
 
@@ -51,12 +57,24 @@ def check_sources(inputs: Inputs, warehouse: Warehouse, month: date) -> None:
         raise MissingSourceError(f"no rows for {month} in: {', '.join(missing)}")
 
 
-def income_features(inputs: Inputs, month: date) -> DataFrame:
+def stated_incomes(inputs: Inputs, last_day: date) -> DataFrame:
+    """Each person's ``monthly_income``, from their most trusted and then latest positive, readable statement.
+
+    If those disagree the least counts, because the usual error is a yearly figure given as monthly.
+    """
+    income = read_amount("monthly_income")
+    statements = inputs.table("income_declarations").where((F.col("declared_date") <= last_day) & (income > 0))
+    standing = named(trust=map_values("source", SOURCE_TRUST, 0), declared_date="declared_date", smallness=-income)
+    best = F.max(F.struct(*standing))["smallness"]
+    return statements.dropna(subset=["id"]).groupBy("id").agg((-best).alias("monthly_income"))
+
+
+def income_features(inputs: Inputs, month: date, incomes: DataFrame) -> DataFrame:
     """The valid customers who bought or paid by card in the year, with their attributes and ``known_class``."""
-    year, levels = Period.trailing(month), {name: number for number, name in enumerate(INCOME_CLASSES)}
+    year, fifths = Period.trailing(month), with_quantile_scores(incomes, {"fifth": "monthly_income"})
     people = inputs.people(month, "sandbox_id", "income_level", "age", "children", "region", valid_only=True)
     traits = named(
-        known_class=map_values(clean_label("income_level"), levels),
+        **{f"grade_{grade}": flag(clean_label("income_level") == grade) for grade in INCOME_CLASSES},
         in_capital=flag(clean_label("region").isin(*CAPITAL_REGIONS)),
     )
     retail = named(
@@ -68,6 +86,7 @@ def income_features(inputs: Inputs, month: date) -> DataFrame:
     cards = named(card_amount=total("paid"), card_payments=F.count("*"), max_card_payment=F.max("paid"))
     held = {f"{kind}_balance": total("balance", F.col("product_type") == kind) for kind in CREDIT_TYPES + POLICY_TYPES}
     sources = [
+        fifths.select("id", (len(INCOME_CLASSES) - F.col("fifth")).alias("known_class")),
         inputs.retail_lines(year).groupBy("id").agg(*retail),
         inputs.terminal_payments(year).groupBy("id").agg(*cards),
         inputs.contracts(contract_month(month)).groupBy("id").agg(*named(**held)),
@@ -83,19 +102,20 @@ def income_estimation(
     model_dir: str | None = None,
     month: date = REPORT_MONTH,
     min_coverage_pct: float = 90.0,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Estimate each active customer's income class, and publish the month under surrogate ids.
 
-    The model learns from four fifths of the customers whose class is on record, and ``accuracy`` is measured on the
-    rest; it has learned something only if that beats ``baseline_accuracy``, the share of their commonest class.
-    ``coverage_pct`` is the share of active customers that have a surrogate id; the others are left out. Below
-    ``min_coverage_pct`` the estimates are returned but not ``published``. Every run is logged in ``income_runs``.
+    The model learns from four in five of the customers who stated an income by ``run_date``, and ``accuracy`` is
+    measured on the rest. ``coverage_pct`` is the share of active customers that have a surrogate id; the others are
+    left out. The estimates are always returned, but ``published`` only from ``min_coverage_pct``, and only if the model
+    beats ``baseline_accuracy``, the share of the commonest class. Every run is logged in ``income_runs``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, database)
     check_sources(inputs, warehouse, month)
     known, held_out = F.col("known_class"), F.pmod(F.xxhash64("id"), 5) == 0
     with Staging(spark) as staging:
-        customers = staging.keep(income_features(inputs, month))
+        customers = staging.keep(income_features(inputs, month, staging.keep(stated_incomes(inputs, run_date))))
         features = customers.drop(*_NOT_FEATURES).columns
         model = fit_multinomial(customers.where(known.isNotNull() & ~held_out), features, known)
         path = save_version(model, model_dir or warehouse.model_folder(), f"income-{month}")
@@ -103,12 +123,9 @@ def income_estimation(
         scored = staging.keep(with_class(PipelineModel.load(path), customers, INCOME_CLASSES, "income_class"))
         coverage = percent(F.count("sandbox_id"), F.count("*"))
         sizes = [F.count_if(held_out & (known == number)) for number in range(len(INCOME_CLASSES))]
-        figures = named(
-            accuracy=F.avg(right.cast("int")),
-            baseline_accuracy=ratio(F.greatest(*sizes), F.count(right)),
-            coverage_pct=coverage,
-            published=holds(coverage >= min_coverage_pct),
-        )
+        accuracy, baseline = F.avg(right.cast("int")), ratio(F.greatest(*sizes), F.count(right))
+        published = holds((coverage >= min_coverage_pct) & (accuracy > baseline))
+        figures = named(accuracy=accuracy, baseline_accuracy=baseline, coverage_pct=coverage, published=published)
         run = in_memory(scored.agg(F.lit(month).alias("process_date"), *figures), 1, "summaries")
         estimates = scored.dropna(subset=["sandbox_id"]).select("sandbox_id", "income_class", "probability")
         estimates = materialize(attach(estimates, run, []))
@@ -118,5 +135,5 @@ def income_estimation(
         table = warehouse.table("income_estimates", ["process_date"], cluster_by=["sandbox_id"])
         table.replace_partitions(estimates.select("sandbox_id", "income_class", "probability", "process_date"))
     else:
-        log.warning("income estimates cover less than %s%% of active customers; not published", min_coverage_pct)
+        log.warning("income estimates are not published, for their coverage or accuracy: %s", run.first().asDict())
     return estimates

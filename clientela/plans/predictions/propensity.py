@@ -26,10 +26,14 @@ HORIZON_DAYS = (7, 30, 90)
 FEATURES = (*HISTORY_FEATURES, *(f"{name}_store" for name in HISTORY_FEATURES), "division_reach")
 
 
-def propensity_examples(inputs: Inputs, staging: Staging, cutoffs: list[date]) -> DataFrame:
-    """Per cutoff, a row for each customer of its year and each division sold in it, bought by them or not."""
+def division_purchases(inputs: Inputs) -> DataFrame:
+    """The department stores' sales of products that have a ``division``."""
     divisions = inputs.products("jq1_value").select(*PRODUCT, F.upper("jq1_value").alias("division")).dropna()
-    lines = lookup(inputs.purchases().where(F.col("company_id") == DEPARTMENT_STORES), divisions, PRODUCT, "inner")
+    return lookup(inputs.purchases().where(F.col("company_id") == DEPARTMENT_STORES), divisions, PRODUCT, "inner")
+
+
+def propensity_examples(lines: DataFrame, staging: Staging, cutoffs: list[date]) -> DataFrame:
+    """Per cutoff, a row for each customer of its year and each division sold in it, bought by them or not."""
     days = staging.keep(lines.groupBy("id", "division", "transaction_date").agg(F.sum("net").alias("net")))
 
     def history(*keys: str) -> DataFrame:
@@ -49,7 +53,8 @@ def propensity_examples(inputs: Inputs, staging: Staging, cutoffs: list[date]) -
     return examples.select("id", "division", "cutoff", *FEATURES, "days_to_next")
 
 
-def _bought_within(days: int) -> Column:
+def bought_within(days: int) -> Column:
+    """Whether an example's next purchase came within that many days of its cutoff."""
     return holds(F.col("days_to_next") <= days)
 
 
@@ -71,16 +76,16 @@ def store_purchase_scores(
     cutoffs = [score_date, *training_cutoffs(score_date, max(horizons), training_months)]
     to_score = F.col("cutoff") == score_date
     with Staging(inputs.spark) as staging:
-        examples = staging.keep(propensity_examples(inputs, staging, cutoffs))
+        examples = staging.keep(propensity_examples(division_purchases(inputs), staging, cutoffs))
 
         def fit(days: int) -> PipelineModel:
-            model = fit_logistic(examples.where(~to_score), FEATURES, _bought_within(days))
+            model = fit_logistic(examples.where(~to_score), FEATURES, bought_within(days))
             return PipelineModel.load(save_version(model, model_dir, f"propensity-{days}d-{score_date}"))
 
         scored, outcomes = examples.where(to_score), []
         for days, model in zip(horizons, side_by_side(inputs.spark, fit, horizons), strict=True):
             scored = with_score(model, scored, f"score_{days}")
-            outcome = named(horizon_days=F.lit(days), score=f"score_{days}", bought=_bought_within(days))
+            outcome = named(horizon_days=F.lit(days), score=f"score_{days}", bought=bought_within(days))
             outcomes.append(F.struct(*outcome))
         scores = scored.select("id", "division", F.col("cutoff").alias("score_date"), F.inline(F.array(*outcomes)))
         scores = prioritize_scores(scores, ["id", "horizon_days"], "division")

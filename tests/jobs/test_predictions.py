@@ -73,6 +73,29 @@ def test_recommendations_beat_chance(spark, folder, query, warehouse):
     )
     assert warehouse.table("recommender_metrics").read().count() == len(metrics)
 
+    served = defaultdict(list)
+    for row in sorted(predictions.customer_list_recommendations(spark, folder, warehouse.database).collect()):
+        served[row.segment, row.id].append(row)
+    listed = query("SELECT coalesce(upper(nullif(interest_segment, '')), 'NO DEFINIDO'), id FROM people")
+    assert served.keys() == {key for key in listed if catalog[key[0]]}
+    histories, own_product_found = defaultdict(set), []
+    for customer, *product in query(
+        f"SELECT id, company_id, product_item_id FROM {PURCHASES} WHERE transaction_date <= '2026-01-31'"
+    ):
+        histories[customer].add(tuple(product))
+    for (segment, customer), ranked in served.items():
+        products = {(row.company_id, row.product_item_id) for row in ranked}
+        known = histories[customer] & catalog[segment]
+        assert products <= catalog[segment] and len(products) == len(ranked) == min(10, len(catalog[segment]))
+        assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
+        (basis,) = {row.basis for row in ranked}
+        assert basis == ("TRAINED" if (segment, customer) in picks else "NEW" if known else "FALLBACK")
+        if basis == "TRAINED":
+            assert [row.score for row in ranked] == pytest.approx([row.score for row in picks[segment, customer]])
+        elif basis == "NEW":
+            own_product_found.append(bool(products & known))
+    assert sum(own_product_found) > len(own_product_found) / 2
+
 
 def test_a_caller_who_sets_nothing_gets_the_full_size_recommender(spark, tables):
     sale = {"company_id": "011", "transaction_type": "VENTA", "transaction_date": date(2025, 6, 1)}
@@ -175,7 +198,29 @@ def test_income_is_published_under_surrogates_only_with_enough_coverage(spark, f
     assert rows(stored, "sandbox_id") == sorted(row for row in active if row[0] is not None)
     assert "id" not in stored.columns + estimates.columns
     assert run.coverage_pct == pytest.approx(100 * stored.count() / len(active))
-    assert run.accuracy > max(0.3, run.baseline_accuracy - 0.05)
+    assert run.accuracy > max(0.3, run.baseline_accuracy)
+
+
+@pytest.mark.parametrize("income_follows_spend", [True, False])
+def test_income_is_published_only_if_the_model_has_learned_something(spark, tables, income_follows_spend):
+    february, people = date(2026, 2, 1), {str(number): 1.01**number for number in range(500)}
+    sale = {"company_id": "010", "transaction_date": february}
+    stated = {who: 900 * spend if income_follows_spend else 900.0 for who, spend in people.items()}
+    folder = tables(
+        person_snapshots=[{"id": who, "process_date": february, "is_valid": True, "sandbox_id": who} for who in people],
+        ticket_lines=[{**sale, "id": who, "product_item_gross_amount": f"{people[who]:.2f}"} for who in people],
+        terminal_snapshots=[{"id": "0", "snapshot_date": february, "transaction_date": february}],
+        contract_reports=[
+            {"id": "0", "report_date": date(2026, 1, 1), "contract_kind": kind} for kind in ("credit", "insurance")
+        ],
+        income_declarations=[
+            {"id": who, "declared_date": february, "monthly_income": amount}
+            for who, income in stated.items()
+            for amount in (income, 12 * income, 0.0, 9_999_999_999.0)
+        ],
+    )
+    run = predictions.income_estimation(spark, folder).first()
+    assert run.published == (run.accuracy > run.baseline_accuracy + 0.4) == income_follows_spend
 
 
 def test_income_is_not_estimated_without_all_its_sources(spark, folder, warehouse):

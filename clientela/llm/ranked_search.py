@@ -82,7 +82,10 @@ def rank_documents(docs: DataFrame, queries: DataFrame, settings: SearchSettings
     """
     is_roster, tile = F.col("term") == _EVERY_DOCUMENT, ["block", "segment"]
     with lean_staging(docs.sparkSession) as staging:
-        plans, planned = staging.keep_and_measure(_plans(queries, settings.block_bytes), blocks=F.count("*"))
+        items = queries.select("item_id", F.col("text").cast("string")).distinct()
+        item_bytes = items.agg(F.sum(byte_length("text") + _QUERY_BYTES)).first()[0] or 1
+        blocks = math.ceil(item_bytes / settings.block_bytes)
+        plans = staging.keep(_plans(items, blocks))
         leaves = staging.keep(plans.select("block", F.posexplode("terms").alias("leaf", "term")))
         # A task that is run again after a lost executor must form the same segments, in whatever order its rows arrive.
         texts = ids_and_texts(docs).dropna().sortWithinPartitions("doc_id", "text")
@@ -98,12 +101,11 @@ def rank_documents(docs: DataFrame, queries: DataFrame, settings: SearchSettings
         weighted = staging.keep(lookup(leaves, lists.groupBy("term").agg(weight.alias("weight")), ["term"], "inner"))
         postings = lookup(lists.where(~is_roster), weighted, ["term"], "inner")
         postings = postings.select(*(F.col(key).alias(key) for key in tile), "leaf", "weight", "rows", "counts")
-        rosters = lookup(lists.where(is_roster), plans.withColumn("term", F.element_at("terms", -1)), ["term"], "inner")
-        rosters = rosters.select(
-            *tile, "doc_ids", "item_ids", "shared", "queries", *named(lengths="counts", leaves=F.size("terms"))
-        )
+        each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
+        rosters = lists.where(is_roster).select("segment", "doc_ids", *named(lengths="counts", block=each_block))
+        rosters = lookup(rosters, plans.withColumn("leaves", F.size("terms")).drop("terms"), ["block"], "inner")
 
-        meetings = corpus.segments * planned["blocks"]
+        meetings = corpus.segments * blocks
         tasks = max(min(meetings, shuffle_partitions(docs.sparkSession)), meetings // _MEETINGS_PER_TASK + 1)
         rosters, postings = (side.repartition(tasks, *tile).groupBy(*tile) for side in (rosters, postings))
         layout = f"item_id {_id_type(queries)}, doc_id long, score long"
@@ -116,11 +118,9 @@ def _id_type(queries: DataFrame) -> str:
     return queries.schema["item_id"].dataType.simpleString()
 
 
-def _plans(queries: DataFrame, block_bytes: int) -> DataFrame:
+def _plans(items: DataFrame, blocks: int) -> DataFrame:
     """Per ``block``, its ``item_ids``, its ``terms``, of which the last is the empty one, and its graph of sums."""
-    items = queries.select("item_id", F.col("text").cast("string")).distinct()
-    blocks = math.ceil((items.agg(F.sum(byte_length("text") + _QUERY_BYTES)).first()[0] or 1) / block_bytes)
-    layout = f"block long, item_ids array<{_id_type(queries)}>, terms array<binary>, {_GRAPH}"
+    layout = f"block long, item_ids array<{_id_type(items)}>, terms array<binary>, {_GRAPH}"
     return items.withColumn("block", F.pmod(F.xxhash64("item_id"), blocks)).groupBy("block").applyInArrow(_plan, layout)
 
 

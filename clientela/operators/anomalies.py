@@ -44,14 +44,16 @@ def with_polished_baseline(
 
     ``expected`` is the level of the day's week plus the effect of its weekday, fitted by Tukey's median polish. It
     follows growth and busy seasons from their first week, which a trailing baseline cannot. ``spread`` is the series'
-    median distance from it. Both are null for a series shorter than ``least_weeks``.
+    median distance from it. Days that are fitted exactly are left out of that, or a series that is mostly 0 would have
+    no spread. Both are null for a series shorter than ``least_weeks``.
     """
     series, residual = Window.partitionBy(*keys), F.col("_residual")
     polished = days.repartition(*keys).withColumn("_residual", F.col("observed").cast("double"))
     for line in (F.weekday(day), week_start(day)) * sweeps:
         polished = polished.withColumn("_residual", residual - F.median(residual).over(Window.partitionBy(*keys, line)))
     long_enough = F.count("*").over(series) >= 7 * least_weeks
-    fit = {"expected": F.col("observed") - residual, "spread": F.median(F.abs(residual)).over(series)}
+    spread = F.zeroifnull(F.median(F.nullifzero(F.round(F.abs(residual), 4))).over(series))
+    fit = {"expected": F.col("observed") - residual, "spread": spread}
     return polished.select(*days.columns, *(F.when(long_enough, fit[name]).cast(_EXACT).alias(name) for name in fit))
 
 

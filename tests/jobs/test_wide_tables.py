@@ -11,6 +11,7 @@ import pytest
 from clientela.functions.dates import Period
 from clientela.plans import attributes, marts
 from clientela.plans.catalog import sql_definition, with_shared_terms
+from clientela.plans.inputs import Inputs
 from clientela.plans.marts import panels
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -70,6 +71,14 @@ def spend(sql):
     return dict(found)
 
 
+@pytest.fixture
+def tables_read(monkeypatch):
+    """The names of the raw tables, as often as a job asks for each."""
+    names, read = [], Inputs.table
+    monkeypatch.setattr(Inputs, "table", lambda inputs, name: names.append(name) or read(inputs, name))
+    return names
+
+
 def metrics(purchases, month, months):
     period = Period.trailing(month, months)
     inside = [purchase for purchase in purchases if period.start <= purchase[0] <= period.end]
@@ -97,8 +106,9 @@ def expected_cell(spend, customer, feature):
     return metrics(purchases, JANUARY if feature["prior"] else FEBRUARY, int(feature["months"]))[feature["metric"]]
 
 
-def test_attribute_families(spark, data_dir, warehouse, spend):
+def test_attribute_families(spark, data_dir, warehouse, spend, tables_read):
     table = attributes.attribute_families_full_width(spark, data_dir, warehouse.database).toArrow().to_pydict()
+    assert tables_read.count("ticket_lines") == 1
     customers, year = table.pop("id"), Period.trailing(FEBRUARY)
     assert set(table.pop("process_date")) == {FEBRUARY}
     spenders = {who for (who, _), bought in spend.items() if any(year.start <= day <= year.end for day, *_ in bought)}
@@ -115,8 +125,9 @@ def test_attribute_families(spark, data_dir, warehouse, spend):
     assert widths[0] > 1000 and min(widths) > 400
 
 
-def test_the_wide_mart_agrees_with_the_narrow_jobs(spark, data_dir, sql, spend):
+def test_the_wide_mart_agrees_with_the_narrow_jobs(spark, data_dir, sql, spend, tables_read):
     wide = marts.customer_360_full_width(spark, data_dir)
+    assert tables_read.count("ticket_lines") == 1
     narrow = sql_definition(marts.customer_360_mart)
     assert_matches_sql(wide.select(sql.sql(narrow).columns), sql, narrow)
     assert_matches_sql(panels.distributions(wide), sql, sql_definition(marts.dashboard_distributions))

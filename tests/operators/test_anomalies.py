@@ -56,4 +56,9 @@ def test_the_audit_is_a_median_polish_and_follows_a_busy_season(spark, tables, s
     for axis in (0, 1) * 3:
         residuals -= np.median(residuals, axis, keepdims=True)
     assert [float(day.expected) for day in days] == pytest.approx(sales - residuals.ravel(), abs=1e-4)
-    assert float(days[0].spread) == pytest.approx(np.median(abs(residuals)), abs=1e-4)
+    assert float(days[0].spread) == pytest.approx(np.median(abs(residuals[residuals != 0])), abs=1e-4)
+
+
+def test_the_rare_sales_of_a_small_channel_are_not_spikes(spark, tables, sales):
+    rare = sales * (np.arange(len(DAYS)) % 9 == 1)
+    assert flagged(checked(sales_history_audit, spark, tables, rare)) == {}

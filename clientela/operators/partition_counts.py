@@ -83,6 +83,8 @@ class PartitionCounts:
         counts = counts.withColumns({column: F.col(column).cast("string") for column in columns})
         rows = collect_bounded(counts, len(partitions) * len(rules), "rule counts")
         found = {(tuple(partition), rule_id): (total, invalid) for *partition, rule_id, total, invalid in rows}
+        if strays := {partition for partition, _ in found} - partitions:
+            raise ValueError(f"{self._table.name} has partitions whose folders spell their values otherwise: {strays}")
         counted = {key: found.get((key.partition, key.rule_id), (0, 0)) for key in missing}
         self._unsaved += [(*key, *counts) for key, counts in counted.items()]
         return counted

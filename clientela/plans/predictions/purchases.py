@@ -31,7 +31,7 @@ from clientela.plans.predictions.propensity import (
     division_purchases,
     propensity_examples,
 )
-from clientela.session import side_by_side
+from clientela.session import side_by_side, together
 from clientela.sources.warehouse import Warehouse
 from clientela.sources.workspace import Staging
 
@@ -159,9 +159,12 @@ def expected_purchase_price(
         def at(*cutoffs: date) -> DataFrame:
             return examples.where(cutoff.isin(*cutoffs))
 
-        coefficients = _fit_prices(at(*training, *calibration), staging)
         folder, name = model_dir or warehouse.model_folder(), f"purchases-{score_date}"
-        scored = _with_probabilities(at(score_date, *held_out), at(*training), at(*calibration), folder, name)
+        scored, coefficients = together(
+            spark,
+            lambda: _with_probabilities(at(score_date, *held_out), at(*training), at(*calibration), folder, name),
+            lambda: _fit_prices(at(*training, *calibration), staging),
+        )
         predictions = staging.keep(_by_horizon(scored, coefficients))
 
         current = predictions.where(cutoff == score_date)

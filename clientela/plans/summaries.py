@@ -25,14 +25,11 @@ def stored_summaries(
     Lines are read only to build the table if it is absent, or to replace its months from that of ``since`` on. A month
     among those whose lines are gone is emptied.
     """
-    if since or not table.exists():
-        since = since if table.exists() else None
-        with tuned(table.spark, CUBE_SETTINGS):
-            summaries = summarize(inputs.lines().where(from_month_of(since, "transaction_date")))
-            if since:
-                table.replace_months(summaries, since)
-            else:
-                table.replace(summaries)
+    with tuned(table.spark, CUBE_SETTINGS):
+        if not table.exists():
+            table.replace(summarize(inputs.lines()))
+        elif since:
+            table.replace_months(summarize(inputs.lines().where(from_month_of(since, "transaction_date"))), since)
     return table.read().withColumnRenamed("month_start", "source_month")
 
 

@@ -294,14 +294,16 @@ class Warehouse:
     def customer_buckets(self) -> int:
         """The number of buckets of the customer tables, which is kept as the database's property ``customer_buckets``.
 
-        Its first use sets it to the shuffle partitions that the session was given, or else to the session's cores.
+        Its first use sets it to the session's shuffle partitions; on a single machine, to no more than its cores.
         """
         described = dict(self.spark.sql(f"DESCRIBE DATABASE EXTENDED {self.database}").collect())
         if stored := re.search(rf"\({_BUCKETS_PROPERTY},(\d+)\)", described["Properties"]):
             return int(stored[1])
-        count = self.spark.conf.get("spark.sql.shuffle.partitions", None) or self.spark.sparkContext.defaultParallelism
+        count, context = int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext
+        if context.master.startswith("local"):
+            count = min(count, context.defaultParallelism)
         self.spark.sql(f"ALTER DATABASE {self.database} SET DBPROPERTIES ('{_BUCKETS_PROPERTY}' = '{count}')")
-        return int(count)
+        return count
 
     def publish(self, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table as a whole and return what it now holds. Stored rows are never replaced by none."""

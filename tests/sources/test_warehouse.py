@@ -116,11 +116,12 @@ def test_customer_tables_keep_their_buckets_and_join_without_a_shuffle(spark, wa
         return spark.range(200).select(F.col("id").cast("string"), F.lit(date(2026, month, 1)).alias("process_date"))
 
     warehouse.customer_table("first").replace_partitions(people(1).union(people(2)))
-    set_conf({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    buckets = warehouse.customer_buckets
+    set_conf({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     first, second = map(Warehouse.open(spark, warehouse.database).customer_table, ("first", "second"))
     first.replace_partitions(people(2).where("id != '7'"))
     for _ in range(2):
         second.replace(people(2))
-    assert (len(first.read().inputFiles()), len(second.read().inputFiles())) == (16, 8)
+    assert (len(first.read().inputFiles()), len(second.read().inputFiles())) == (2 * buckets, buckets)
     joined = first.read().join(second.read(), "id")
     assert len(joined.collect()) == 399 and "Exchange" not in physical_plan(joined)

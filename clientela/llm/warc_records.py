@@ -11,6 +11,7 @@ from typing import BinaryIO
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_START = b"\x1f\x8b\x08"
+_RECORD_START = b"WARC/"
 _RECORD_END = b"\r\n\r\n"
 _EMPTY_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -18,6 +19,8 @@ _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _READ_BYTES = 1 << 14
 _INFLATE_BYTES = 1 << 18
+# A longer HTTP message that has no empty line within this many bytes has no header, and is all payload.
+_HTTP_HEADER_BYTES = 1 << 18
 
 
 class DamagedRecordError(ValueError):
@@ -87,12 +90,24 @@ class _Member:
             count -= len(piece)
             yield piece
 
+    def peek(self, count: int) -> bytes:
+        """Up to ``count`` of the next bytes, which are still to be read."""
+        while len(self._content) < count and self._inflate():
+            pass
+        return self._content[:count]
+
+    def header_length(self, limit: int) -> int | None:
+        """How many bytes there are up to and with the next empty line, if it lies within ``limit``."""
+        searched = 0
+        while not (line := _EMPTY_LINE.search(self._content, searched, limit)):
+            searched = max(len(self._content) - 2, 0)
+            if len(self._content) >= limit or not self._inflate():
+                return None
+        return line.end()
+
     def header(self, limit: int = sys.maxsize) -> bytes:
         """The bytes up to and with the next empty line, or up to ``limit`` or the member's end if those come first."""
-        while not (line := _EMPTY_LINE.search(self._content, 0, limit)):
-            if len(self._content) >= limit or not self._inflate():
-                break
-        return b"".join(self.pieces(line.end() if line else min(limit, len(self._content))))
+        return b"".join(self.pieces(self.header_length(limit) or min(limit, len(self._content))))
 
     def finish(self) -> bytes:
         """Read to the end, where zlib checks the CRC-32, and return what has been read of the following members."""
@@ -114,18 +129,19 @@ class _Member:
 
 def _parse(member: _Member, record: Record, with_payload: bool) -> None:
     """Fill in the record. An empty member leaves it without fields."""
-    header = member.header()
-    if not header:
+    if not (start := member.peek(len(_RECORD_START))):
         return
-    version, *lines = _FOLD.sub(" ", header.decode(errors="replace")).split("\n")
-    if not version.startswith("WARC/"):
+    if start != _RECORD_START:
         raise DamagedRecordError("the gzip member is not a WARC record")
+    _, *lines = _FOLD.sub(" ", member.header().decode(errors="replace")).split("\n")
     pairs = (line.partition(":") for line in lines)
     fields = record.fields = {name.strip().lower(): value.strip(" \t\r") for name, colon, value in pairs if colon}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         raise DamagedRecordError("the record has no valid Content-Length")
     length = int(fields["content-length"])
-    http_header = member.header(length) if fields.get("content-type", "").startswith("application/http") else b""
+    is_http = fields.get("content-type", "").startswith("application/http")
+    has_header = is_http and (length <= _HTTP_HEADER_BYTES or member.header_length(_HTTP_HEADER_BYTES))
+    http_header = member.header(length) if has_header else b""
 
     block = _Digest(fields.get("warc-block-digest"))
     # A revisit declares the digest of a payload that another record holds.

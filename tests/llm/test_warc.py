@@ -102,6 +102,17 @@ def test_a_large_payload_is_verified_in_little_memory():
     assert (record.payload_bytes, record.error) == (50 << 20, None) and peak < 2 << 20
 
 
+def test_content_without_a_header_is_not_held_in_memory_in_search_of_one():
+    endless = bytes(50 << 20)
+    data = gzip_member(resource(endless, **{"Content-Type": "application/http"})) + gzip_member(endless)
+    tracemalloc.start()
+    response, stray = read(data, with_payload=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (response.http_header, response.payload_bytes, response.error) == (None, 50 << 20, None)
+    assert "not a WARC record" in stray.error and peak < 4 << 20
+
+
 def test_another_writers_conventions_are_understood():
     digest, block = base64.b32encode(hashlib.sha1(b"body").digest()).decode(), b"HTTP/1.0 200 OK\n\nbody"
     header = (

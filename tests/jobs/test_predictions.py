@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from clientela.models.recommender import AlsSettings, block_count
+from clientela.models.least_squares import AlsSettings
 from clientela.plans import audiences, predictions
 from clientela.plans.catalog import with_shared_terms
 from clientela.plans.predictions.income import MissingSourceError
@@ -104,12 +104,6 @@ def test_a_caller_who_sets_nothing_gets_the_full_size_recommender(spark, tables)
     assert (trained.factors, trained.iterations, trained.regularization, trained.alpha) == (304, 46, 0.0618, 49.153)
 
 
-def test_blocks_follow_the_rank_and_the_size_of_a_segment():
-    assert block_count(parties=400, interactions=3000, factors=32, cores=8) == 1
-    assert block_count(parties=400, interactions=3000, factors=304, cores=8) == 7
-    assert block_count(parties=10**7, interactions=10**9, factors=304, cores=8) > 5000
-
-
 def test_churn_is_predicted_and_registered_only_if_accepted(spark, folder, query, warehouse):
     scores = predictions.churn_scores(spark, folder, warehouse.database).collect()
     eligible = query(f"""

@@ -11,7 +11,8 @@ from clientela.models.best_products import best_products
 from clientela.models.classifiers import area_under_roc
 from clientela.models.clusters import cluster_by_mix
 from clientela.models.history import HISTORY_FEATURES, history_at_cutoffs, training_cutoffs
-from clientela.models.recommender import AlsSettings, SegmentRecommenders, hit_rates
+from clientela.models.least_squares import AlsSettings
+from clientela.models.recommender import SegmentRecommenders, hit_rates
 from tests.comparison import assert_same_rows, rows
 
 CUTOFF = date(2025, 11, 30)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from clientela.cli import job_arguments, main
-from clientela.models.recommender import AlsSettings
+from clientela.models.least_squares import AlsSettings
 from clientela.plans.catalog import JOBS
 from tests.comparison import rows
 

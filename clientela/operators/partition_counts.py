@@ -4,10 +4,13 @@ A stored count names the version of the partition's files and the definition of
 never updated and never wrong, only out of use. Counts are taken for whatever versions and definitions have none, which
 after a load is the partitions that it replaced. The same catches up with a run that failed between writing and scoring,
 with loads by other jobs, and with edited rules. A partition that is emptied has no version, and counts no more.
+
+A run of many loads lists the table's files once, and from then on only those of the partitions that it replaces. The
+ledger is rewritten with just the counts in use whenever it has too many files, so neither cost grows with the loads.
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from clientela.operators.joins import fits_broadcast
 from clientela.operators.quality import Rule, count_rules
 from clientela.sources.control import collect_bounded, literal_table
-from clientela.sources.warehouse import Partition, Table
+from clientela.sources.warehouse import Partition, Table, as_text
 
 _KEY = "partition array<string>, version string, rule_id string, definition string"
 _COUNTS = "total_records bigint, invalid_records bigint"
@@ -30,19 +33,30 @@ class _Key(NamedTuple):
 
 
 class PartitionCounts:
-    """Keeps each rule's counts per partition of ``table`` in the table ``ledger``, to which it only ever appends.
+    """Keeps each rule's counts per partition of ``table`` in the table ``ledger``, in at most ``most_files`` files.
 
     The counts in use are control data, two numbers per partition and rule. They are read from the ledger once.
     """
 
-    def __init__(self, table: Table, ledger: Table) -> None:
+    def __init__(self, table: Table, ledger: Table, most_files: int = 32) -> None:
         self._table = table
         self._ledger = ledger
+        self._most_files = most_files
+        self._versions: dict[Partition, str] | None = None
         self._known: dict[_Key, tuple[int, int]] | None = None
-        self._unsaved: list[tuple] = []
-
-    def totals(self, rules: Sequence[Rule], related: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """What ``count_rules`` gives for the table as it is now. Only a rule that does not split reads all of it."""
+        self._unsaved: set[_Key] = set()
+
+    def totals(
+        self,
+        rules: Sequence[Rule],
+        related: Mapping[str, DataFrame] | None = None,
+        changed: Collection[Partition] | None = None,
+    ) -> DataFrame:
+        """What ``count_rules`` gives for the table as it is now. Only a rule that does not split reads all of it.
+
+        A caller who knows all partitions that have ``changed`` since its last call spares listing the others.
+        """
+        self._list(changed)
         in_parts = [rule for rule in rules if rule.splits_by(self._table.partition_by)]
         totals = {rule.rule_id: (0, 0) for rule in in_parts}
         for key, (rows, invalid) in self._current(in_parts).items():
@@ -53,18 +67,34 @@ class PartitionCounts:
         return literal_table(self._table.spark, counts, f"rule_id string, {_COUNTS}")
 
     def save(self) -> None:
-        """Append the counts that ``totals`` has newly taken to the ledger. Any that are lost are just taken again."""
-        if self._unsaved:
-            self._ledger.append(literal_table(self._table.spark, self._unsaved, f"{_KEY}, {_COUNTS}").coalesce(1))
-            self._unsaved = []
+        """Store the counts in use that the ledger lacks. Any that are lost before then are just taken again."""
+        if not self._unsaved:
+            return
+        if self._ledger.exists() and len(self._ledger.read().inputFiles()) >= self._most_files:
+            self._ledger.replace(self._entries(self._known))
+        else:
+            self._ledger.append(self._entries(self._unsaved))
+        self._unsaved = set()
+
+    def _entries(self, keys: Collection[_Key]) -> DataFrame:
+        entries = [(*key, *self._known[key]) for key in keys]
+        return literal_table(self._table.spark, entries, f"{_KEY}, {_COUNTS}").coalesce(1)
+
+    def _list(self, changed: Collection[Partition] | None) -> None:
+        if changed is None or self._versions is None:
+            self._versions = self._table.versions()
+        else:
+            unchanged = self._versions.keys() - set(map(as_text, changed))
+            self._versions = {same: self._versions[same] for same in unchanged} | self._table.versions(changed)
 
     def _current(self, rules: Sequence[Rule]) -> dict[_Key, tuple[int, int]]:
         definitions = [(rule.rule_id, _definition(rule)) for rule in rules]
-        wanted = [_Key(*version, *rule) for version in self._table.versions().items() for rule in definitions]
+        wanted = [_Key(*version, *rule) for version in self._versions.items() for rule in definitions]
         known = self._stored(wanted) if self._known is None else self._known
         if missing := [key for key in wanted if key not in known]:
             known = known | self._count(missing, rules)
         self._known = {key: known[key] for key in wanted}
+        self._unsaved = self._unsaved.union(missing) & self._known.keys()
         return self._known
 
     def _stored(self, wanted: Sequence[_Key]) -> dict[_Key, tuple[int, int]]:
@@ -85,9 +115,7 @@ class PartitionCounts:
         found = {(tuple(partition), rule_id): (total, invalid) for *partition, rule_id, total, invalid in rows}
         if strays := {partition for partition, _ in found} - partitions:
             raise ValueError(f"{self._table.name} has partitions whose folders spell their values otherwise: {strays}")
-        counted = {key: found.get((key.partition, key.rule_id), (0, 0)) for key in missing}
-        self._unsaved += [(*key, *counts) for key, counts in counted.items()]
-        return counted
+        return {key: found.get((key.partition, key.rule_id), (0, 0)) for key in missing}
 
 
 def _definition(rule: Rule) -> str:

@@ -188,7 +188,7 @@ def consent_quality_history(
     store, days = ConsentStore(Warehouse.open(spark, database)), delivery_dates(archive, "file_date")
     phases, runs = {"LOAD": days, "REPLAY": [day for day in days if start <= day <= end]}, set()
     store.scorecard.results.ensure(StructType.fromDDL(RESULT_SCHEMA))
-    with Staging(spark) as staging:
+    with Staging(spark) as staging, store.scorecard.run_of_loads():
         classified = staging.keep(consent.classify(archive, identity), partition_by=["file_date"])
         sizes = dict(collect_bounded(archive.groupBy("file_date").count(), len(days), "files"))
         for phase, files in phases.items():

@@ -100,8 +100,9 @@ class ConsentRun:
                 for run_date in batch.days():
                     self._run_batch(Period(run_date, run_date), attempt)
             else:
-                for run_date in batch.days():
-                    self._run_date(run_date, checks.where(F.col("run_date") == run_date), classified, attempt)
+                with self.store.scorecard.run_of_loads():
+                    for run_date in batch.days():
+                        self._run_date(run_date, checks.where(F.col("run_date") == run_date), classified, attempt)
 
     def _run_date(self, run_date: date, checks: DataFrame, classified: DataFrame, attempt: int) -> None:
         (arrival,) = checks.where(F.col("check_type") == FRESHNESS).collect()

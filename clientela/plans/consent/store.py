@@ -166,20 +166,21 @@ class ConsentStore:
         write = partial(self.grants.replace_partitions, grants, partitions)
         return _report(self.grants, *together(self._spark, events.count, write))
 
-    def score_events(self, run_date: date) -> DataFrame:
+    def score_events(self, run_date: date, replaced: Collection[Partition] | None = None) -> DataFrame:
         """Record the whole event table's scores against its stored rules, reading only partitions that changed."""
-        return self.scorecard.score_table(self.events, EVENT_RULES, run_date)
+        return self.scorecard.score_table(self.events, EVENT_RULES, run_date, replaced=replaced)
 
-    def score_grants(self, run_date: date) -> DataFrame:
+    def score_grants(self, run_date: date, replaced: Collection[Partition] | None = None) -> DataFrame:
         """Record the whole grants table's scores against its stored rules, reading only partitions that changed."""
-        return self.scorecard.score_table(self.grants, GRANT_RULES, run_date)
+        return self.scorecard.score_table(self.grants, GRANT_RULES, run_date, replaced=replaced)
 
     def load_and_score(self, staged: StagedFiles, run_date: date) -> ScoredLoad:
         """Write the events, score them, write the grants and score those. Repeat it to recover from a failure."""
         events = self.replace_events(staged)
-        event_scores = self.score_events(run_date)
+        event_scores = self.score_events(run_date, events.partitions)
         grants = self.load_grants(events.partitions)
-        return ScoredLoad(events, grants, event_scores.collect() + self.score_grants(run_date).collect())
+        grant_scores = self.score_grants(run_date, events.partitions)
+        return ScoredLoad(events, grants, event_scores.collect() + grant_scores.collect())
 
     def flag_events(self, partitions: Collection[Partition] | None = None) -> None:
         """Add the row-level quality columns if they are absent, and fill them; by default everywhere."""

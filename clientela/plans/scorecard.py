@@ -1,7 +1,8 @@
 """The warehouse's quality rules, and the control table that collects their results."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from clientela.operators.quality import Rule, grade_counts, score_rules, stored_
 from clientela.plans.batches import MAX_DAYS
 from clientela.session import together
 from clientela.sources.control import in_memory
-from clientela.sources.warehouse import Table, Warehouse
+from clientela.sources.warehouse import Partition, Table, Warehouse
 
 RESULT_SCHEMA = """
     process_date date, rule_id string, total_records bigint, invalid_records bigint, criticality string,
@@ -29,6 +30,7 @@ class Scorecard:
         self._warehouse = warehouse
         self._rules: dict[str, list[Rule]] = {}
         self._counts: dict[str, PartitionCounts] = {}
+        self._scored_in_run: set[str] | None = None
 
     def rules(self, target: str, defaults: Sequence[Rule]) -> list[Rule]:
         """The target's active rules, after storing ``defaults`` if it has none. A run reads them once."""
@@ -54,15 +56,39 @@ class Scorecard:
         return self._record(target, scores, process_date)
 
     def score_table(
-        self, table: Table, defaults: Sequence[Rule], process_date: date, related: Mapping[str, DataFrame] | None = None
+        self,
+        table: Table,
+        defaults: Sequence[Rule],
+        process_date: date,
+        related: Mapping[str, DataFrame] | None = None,
+        replaced: Collection[Partition] | None = None,
     ) -> DataFrame:
-        """Like ``score`` for a whole partitioned table, but reading only what has changed since it was scored."""
-        target = table.name.rpartition(".")[2]
+        """Like ``score`` for a whole partitioned table, but reading only what has changed since it was scored.
+
+        In a ``run_of_loads``, a table that it has scored is taken to have changed only where it was ``replaced``.
+        """
+        target, in_run = table.name.rpartition(".")[2], self._scored_in_run
         rules = self.rules(target, defaults)
-        if target not in self._counts:
-            self._counts[target] = PartitionCounts(table, self._warehouse.table(f"{target}_rule_counts"))
-        scores = grade_counts(self._counts[target].totals(rules, related), rules)
-        return together(table.spark, lambda: self._record(target, scores, process_date), self._counts[target].save)[0]
+        counts = self._counts.setdefault(target, PartitionCounts(table, self._warehouse.table(f"{target}_rule_counts")))
+        scores = grade_counts(counts.totals(rules, related, replaced if target in (in_run or ()) else None), rules)
+        if in_run is None:
+            return together(table.spark, lambda: self._record(target, scores, process_date), counts.save)[0]
+        in_run.add(target)
+        return self._record(target, scores, process_date)
+
+    @contextmanager
+    def run_of_loads(self) -> Iterator[None]:
+        """A block in which the caller is the only writer of its tables, scores every load and stops at a failure.
+
+        Results are still appended load by load, but the partitions' counts are stored once, at the end. If the block
+        fails they are not, and the next scoring stores them or takes them again.
+        """
+        scored = self._scored_in_run = set()
+        try:
+            yield
+        finally:
+            self._scored_in_run = None
+        together(self._warehouse.spark, *(self._counts[target].save for target in scored))
 
     def _record(self, target: str, scores: DataFrame, process_date: date | None) -> DataFrame:
         stamps = {"target": target, "run_id": uuid.uuid4().hex, "scored_at": datetime.now(UTC)}

@@ -112,14 +112,15 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}") if self.exists() else self.spark.range(0)
         return [_partition_at(row[0]) for row in collect_bounded(listed, MAX_PARTITIONS, f"partitions of {self.name}")]
 
-    def versions(self) -> dict[Partition, str]:
+    def versions(self, partitions: Collection[Partition] | None = None) -> dict[Partition, str]:
         """For each partition that has files, with its values as text, a digest of their names. No file is opened.
 
         Every write gives its files new names, so the digest changes whenever the rows may have, whoever wrote them.
+        With ``partitions``, only the folders of those are listed.
         """
         self._require_partitions()
         with tuned(self.spark, _LISTING_IN_PLACE):
-            files = self.read().inputFiles()
+            files = self.read(partitions).inputFiles()
         digests = defaultdict(hashlib.sha256)
         for file in sorted(files):
             *folders, name = unquote(file).split("/")[-len(self.partition_by) - 1 :]
@@ -158,7 +159,7 @@ class Table:
         self._require_partitions()
         self.ensure(df.schema)._confine_overwrites()
         written = self._insert(df, overwrite=True)
-        self.empty_partitions(set(map(_as_text, scope)) - set(map(_as_text, written.partitions)))
+        self.empty_partitions(set(map(as_text, scope)) - set(map(as_text, written.partitions)))
         return written
 
     def replace_months(self, df: DataFrame, since: date | None = None) -> Written:
@@ -323,7 +324,8 @@ def sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _as_text(partition: Partition) -> Partition:
+def as_text(partition: Partition) -> Partition:
+    """The partition with its values as its folders spell them."""
     return tuple(None if value is None else str(value) for value in partition)
 
 

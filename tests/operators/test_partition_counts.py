@@ -82,3 +82,28 @@ def test_an_edited_rule_is_counted_again_but_a_new_threshold_is_not(warehouse, t
     ]:
         assert scored_by_a_new_run(table, ledger, [rule]) == [("filled", 4, invalid)]
         assert ledger.read().count() == entries
+
+
+def test_a_writer_who_names_its_changes_has_only_those_listed(warehouse, table, frame):
+    running, friday = PartitionCounts(table, warehouse.table("counts")), date(2026, 3, 6)
+    running.totals(IN_PARTS, changed=[])
+    changed = [(TUESDAY, "000"), (None, "1000"), (friday, "000")]
+    table.replace_partitions(frame([(3, 9, None, "1000"), (4, None, friday, "000")], LAYOUT), scope=changed)
+    assert table.versions(changed).keys() == {(None, "1000"), ("2026-03-06", "000")}
+    assert table.versions([]) == {}
+    expected = rows(quality.count_rules(table.read(), IN_PARTS))
+    assert rows(running.totals(IN_PARTS, changed=changed)) == rows(running.totals(IN_PARTS, changed=[])) == expected
+
+
+def test_the_ledger_does_not_grow_with_the_loads(warehouse, table, frame):
+    ledger, rules, sizes = warehouse.table("counts"), IN_PARTS[:1], []
+    for copies in range(1, 5):
+        table.replace_partitions(frame([(7, None, TUESDAY, "000")] * copies, LAYOUT))
+        counts = PartitionCounts(table, ledger, most_files=2)
+        counts.totals(rules)
+        counts.save()
+        sizes.append((len(ledger.read().inputFiles()), ledger.read().count()))
+    assert sizes == [(1, 3), (2, 4), (1, 3), (2, 4)]
+    for file in table.read().inputFiles():
+        Path(urlparse(file).path).write_text("Damage made up for the test: opening this file fails.")
+    assert scored_by_a_new_run(table, ledger, rules) == [("filled", 7, 6)]

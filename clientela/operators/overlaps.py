@@ -1,15 +1,17 @@
-"""How many members two sets share, from stored summaries of bounded size.
+"""How many members sets share, from stored summaries of bounded size.
 
 A HyperLogLog sketch only merges. A theta sketch (Dasgupta et al., "A Framework for Estimating Stream Expression
 Cardinalities", 2016) keeps the least hashes of its members, so two of them can also be intersected and subtracted.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.functions import ColumnOrName
+from clientela.functions import ColumnOrName, named
 
 # A sketch keeps from 2**14 to 2**15 hashes, in at most 256 KB. It is exact up to there, and beyond it the standard
 # error of an overlap is at most 0.8% of the union.
@@ -31,3 +33,42 @@ def overlap(a: ColumnOrName, b: ColumnOrName) -> list[Column]:
     """Of two sketches, the estimated members in ``both_est``, ``only_a_est`` and ``only_b_est``; never negative."""
     parts = {"both": F.theta_intersection(a, b), "only_a": F.theta_difference(a, b), "only_b": F.theta_difference(b, a)}
     return [F.theta_sketch_estimate(part).alias(f"{name}_est") for name, part in parts.items()]
+
+
+def members_by_combination(cells: DataFrame, dimensions: Sequence[str], kind: str, order: Sequence[str]) -> DataFrame:
+    """Per coarser cell and ``combination`` of a few listed kinds, the ``members`` who are in those and in no other.
+
+    So every member of a listed kind is in exactly one of a cell's combinations, which has ``member_count`` kinds.
+    """
+    sides = {name: f"_side_{number}" for number, name in enumerate(order)}
+
+    def merged(name: str) -> Column:
+        return F.theta_union_agg(F.when(F.col(kind) == name, F.col("members")), PRECISION).alias(sides[name])
+
+    def only(chosen: Sequence[str]) -> Column:
+        in_all = reduce(F.theta_intersection, (sides[name] for name in chosen))
+        members = reduce(F.theta_difference, (sides[name] for name in order if name not in chosen), in_all)
+        return F.struct(*named(combination=F.lit("+".join(chosen)), member_count=F.lit(len(chosen)), members=members))
+
+    parts = [only(chosen) for size in range(len(order)) for chosen in combinations(order, size + 1)]
+    return cells.groupBy(*dimensions).agg(*map(merged, order)).select(*dimensions, F.inline(F.array(*parts)))
+
+
+def count_by_label(cells: DataFrame, labels: DataFrame, rest: DataFrame) -> DataFrame:
+    """Break the ``members`` of each cell down: their ``members_est`` for each ``dimension`` and ``label`` that has any.
+
+    ``labels`` has the ``members`` of each label, and nobody under two of one dimension. ``rest`` has a row for each
+    dimension that is wanted, with the ``label`` of those who have none. Labels can change without the cells' rows being
+    read again. The price is that a count rests on the hashes that the cell and the label both kept: with at most ``n``
+    members in any set that went into them, one of ``c`` has a standard error of up to ``sqrt(c * n / 2**PRECISION)``.
+    """
+    labelled = merge_members(rest.join(labels.drop("label"), "dimension", "left"), ["dimension", "label"])
+    sides = labels.select(*labelled.columns).withColumn("_inside", F.lit(True))
+    sides = sides.union(labelled.withColumn("_inside", F.lit(False))).withColumnRenamed("members", "_side")
+    # Comparing sketches is work that their rows' small number hides, so the cells are dealt over all cores.
+    dealt = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism)
+    dealt = dealt.withColumn("dimension", rest.agg(F.collect_list("dimension")).scalar())
+    met = dealt.withColumn("dimension", F.explode("dimension")).join(sides, "dimension")
+    part = F.when(F.col("_inside"), F.theta_intersection("members", "_side"))
+    estimate = F.theta_sketch_estimate(part.otherwise(F.theta_difference("members", "_side"))).alias("members_est")
+    return met.select(*cells.drop("members").columns, "dimension", "label", estimate).where(F.col("members_est") > 0)

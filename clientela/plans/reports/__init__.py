@@ -4,7 +4,7 @@ from clientela.plans.reports.coupons import campaign_performance, coupon_label_m
 from clientela.plans.reports.credit import lender_region_balances
 from clientela.plans.reports.cube import sales_sketch_cube, sketch_period_counts
 from clientela.plans.reports.lifecycle import coupon_lifecycle_sales
-from clientela.plans.reports.overlaps import customer_overlap_estimates
+from clientela.plans.reports.overlaps import cross_shopping_estimates, customer_overlap_estimates
 from clientela.plans.reports.payments import (
     employer_name_match,
     issuer_market_share,
@@ -31,6 +31,7 @@ __all__ = [
     "coupon_label_match",
     "coupon_lifecycle_sales",
     "coupon_top_movers",
+    "cross_shopping_estimates",
     "customer_overlap_estimates",
     "daily_sales_summary",
     "employer_name_match",

@@ -1,4 +1,4 @@
-"""The customers that companies share, keep, lose and win."""
+"""The customers that companies share, keep, lose and win, and who they are."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,16 +6,42 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.business import FIRST_MONTH, REPORT_MONTH
+from clientela.business import FIRST_MONTH, REPORT_MONTH, UNDEFINED
 from clientela.functions import named
 from clientela.functions.dates import Period, shift_month
-from clientela.operators.overlaps import member_sketches, merge_members, overlap
-from clientela.plans.inputs import Inputs
+from clientela.functions.labels import band
+from clientela.operators.overlaps import count_by_label, member_sketches, members_by_combination, merge_members, overlap
+from clientela.plans.audiences.segments import COMBINATION_ORDER
+from clientela.plans.inputs import Inputs, company_group
+from clientela.plans.marts.customer import AGE_BANDS
 from clientela.plans.summaries import WINDOW, WINDOW_LENGTHS, stored_summaries, window_months
+from clientela.sources.control import literal_table
 from clientela.sources.warehouse import Warehouse
 
 SAME, PRIOR = "SAME", "PRIOR"
 
+# The ways in which customers are broken down, each with the label of those who have no other.
+BREAKDOWNS = {"total": "TOTAL", "region": UNDEFINED, "gender": UNDEFINED, "age_band": UNDEFINED}
+
+
+def customer_cube(inputs: Inputs, warehouse: Warehouse, since: date | None) -> DataFrame:
+    """The stored ``members`` of each ``source_month`` and company: built if absent, and refreshed from ``since`` on."""
+    table = warehouse.table("company_customer_cube", partition_by=["month_start"])
+    cells = ["month_start", "company_id"]
+    return stored_summaries(table, inputs, lambda lines: member_sketches(lines, cells, "id"), since)
+
+
+def profile_cube(inputs: Inputs, warehouse: Warehouse, month: date, refresh: bool) -> DataFrame:
+    """The stored ``members`` of each ``dimension`` and declared ``label`` in the month's demographics."""
+    table = warehouse.table("customer_profile_cube", partition_by=["process_date"])
+    if refresh or not table.holds((month,)):
+        labels = named(region=F.upper("region"), gender=F.upper("gender"), age_band=band("age", AGE_BANDS))
+        people = inputs.people(month, "region", "gender", "age").select("id", *labels)
+        declared = people.unpivot("id", None, "dimension", "label").where(F.col("label") != UNDEFINED)
+        sketches = member_sketches(declared, ["dimension", "label"], "id")
+        table.replace_partitions(sketches.withColumn("process_date", F.lit(month)), [(month,)])
+    return table.read([(month,)]).drop("process_date")
+
 
 def company_overlaps(cube: DataFrame, months: Period, lengths: Sequence[int]) -> DataFrame:
     """From the ``members`` of each ``source_month`` and company, the overlaps of the windows ending with the months.
@@ -57,8 +83,33 @@ def customer_overlap_estimates(
     ``only_b_est`` lost. The first run builds the cube. Later ones read lines only to refresh the months from ``since``
     on.
     """
-    table = Warehouse.open(spark, database).table("company_customer_cube", partition_by=["month_start"])
-    cube = stored_summaries(
-        table, Inputs(spark, data_dir), lambda lines: member_sketches(lines, ["month_start", "company_id"], "id"), since
-    )
+    cube = customer_cube(Inputs(spark, data_dir), Warehouse.open(spark, database), since)
     return company_overlaps(cube, Period(first_month, month), lengths)
+
+
+def cross_shopping_estimates(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    since: date | None = None,
+    first_month: date = FIRST_MONTH,
+    month: date = REPORT_MONTH,
+    lengths: Sequence[int] = WINDOW_LENGTHS,
+) -> DataFrame:
+    """Estimate from stored cubes how many customers use each combination of businesses, by region, gender and age.
+
+    In each window and ``dimension``, a customer counts once: under all the businesses that they used in it, and under
+    their label as of ``month``. Counts are exact while no business or label has over 16,384 people, and beyond that
+    have a standard error of at most 0.8% of the people in the window or the demographics, whichever are more. The cubes
+    are built and refreshed as by ``customer_overlap_estimates``, with which the one of purchases is shared.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, database)
+    cube = customer_cube(inputs, warehouse, since).withColumn("company_group", company_group())
+    cells = cube.join(window_months(spark, Period(first_month, month), lengths), "source_month")
+    counts = count_by_label(
+        members_by_combination(cells, WINDOW, "company_group", COMBINATION_ORDER),
+        profile_cube(inputs, warehouse, month, refresh=since is not None),
+        literal_table(spark, BREAKDOWNS.items(), "dimension string, label string"),
+    )
+    figures = named(group_count="member_count", customers_est="members_est")
+    return counts.select(*WINDOW, "dimension", "label", "combination", *figures)

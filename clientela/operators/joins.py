@@ -6,12 +6,16 @@ when it plans and again when it has run that side, and otherwise shuffles both.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import named
 
+# The time that Spark takes to plan the unpacking of a struct grows with the square of its fields.
+_FIELDS_PER_STRUCT = 100
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -43,12 +47,15 @@ def fits_broadcast(df: DataFrame) -> bool:
 def join_snapshots(spine: DataFrame, sources: Sequence[DataFrame], key: str = "id") -> DataFrame:
     """Left-join sources that each have one row per key, so that all of them share one partitioning.
 
-    Each source passes through the joins as one struct, which is copied whole, and is unpacked at the
+    A source passes through the joins as a few structs, which are copied whole, and are unpacked at the
     end. Otherwise every join would copy, field by field, all the columns gathered before it.
     """
-    joined, packed = spine, [f"_source_{number}" for number in range(len(sources))]
-    for name, source in zip(packed, sources, strict=True):
-        joined = joined.join(source.selectExpr(key, f"struct(* EXCEPT ({key})) AS {name}"), key, "left")
+    joined, packed = spine, []
+    for source in sources:
+        parts = batched((f"`{column}`" for column in source.columns if column != key), _FIELDS_PER_STRUCT)
+        structs = {f"_part_{number}": ", ".join(fields) for number, fields in enumerate(parts, start=len(packed))}
+        source = source.selectExpr(key, *(f"struct({fields}) AS {name}" for name, fields in structs.items()))
+        joined, packed = joined.join(source, key, "left"), [*packed, *structs]
     return joined.select(*spine.columns, *(f"{name}.*" for name in packed))
 
 

@@ -190,7 +190,9 @@ def rolling_features(
         for position, length in enumerate(windows.lengths)
         if metric != "recency" or length == max(windows.lengths)
     ]
-    by_slice = packed.select(key, *(F.col("_slices")[name].alias(name) for name in slices))
+    # Spark takes a lookup in brackets to be free. It would search the map once for each column instead of each slice,
+    # and compare all those lookups with each other when it plans.
+    by_slice = packed.select(key, *(F.try_element_at("_slices", F.lit(name)).alias(name) for name in slices))
     return by_slice.selectExpr(key, *columns)
 
 

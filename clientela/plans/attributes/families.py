@@ -139,7 +139,8 @@ def attribute_families_full_width(
     """Build the month's retail, card and wallet attribute tables, and return them side by side.
 
     Each table has a row for everyone who spent anything, of any of the three kinds, in the year. A table that would
-    have more than ``max_slices`` slices is an error; none is ever left out.
+    have more than ``max_slices`` slices is an error; none is ever left out. The tables are bucketed by customer like
+    all others of the database, so they join each other and those without a shuffle.
     """
     with Staging(spark) as staging:
         inputs = Inputs(spark, data_dir).with_staged_lines(staging, Period.trailing(month).contains("transaction_date"))
@@ -149,6 +150,8 @@ def attribute_families_full_width(
 def _store_families(inputs: Inputs, warehouse: Warehouse, month: date, max_slices: int) -> DataFrame:
     windows, kinds = Windows(month), (inputs.retail_lines, inputs.terminal_payments, inputs.payments)
     customers = materialize(union_all(kind(windows.widest).select("id") for kind in kinds).dropna().distinct())
+    # Rows that are laid out in the task of their bucket need not be shuffled at their full width.
+    customers = customers.repartition(warehouse.customer_buckets, "id")
 
     families = {
         "retail_attributes": ("ticket_lines", partial(retail_attributes, max_slices=max_slices)),
@@ -158,12 +161,11 @@ def _store_families(inputs: Inputs, warehouse: Warehouse, month: date, max_slice
 
     def store(name: str) -> DataFrame:
         source, build = families[name]
-        table = warehouse.table(name, partition_by=["process_date"], rebalance=False)
         attributes = with_audit(build(inputs, customers, windows), source)
-        return store_month(table, attributes, month).drop("process_date", *AUDIT_COLUMNS)
+        return store_month(warehouse.customer_table(name), attributes, month).drop("process_date", *AUDIT_COLUMNS)
 
     stored = side_by_side(inputs.spark, store, families)
-    return join_snapshots(customers.select(F.lit(month).alias("process_date"), "id"), stored)
+    return join_snapshots(stored[0].select(F.lit(month).alias("process_date"), "id"), stored)
 
 
 def backfill_pharmacy_spend(table: Table, inputs: Inputs, month: date) -> None:

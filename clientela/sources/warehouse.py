@@ -57,18 +57,14 @@ class Written:
 class Table:
     """A table in the catalog, with its layout. The first write creates it.
 
-    Files are sorted by ``cluster_by``. Turn ``rebalance`` off where the tasks of a write are already of
-    a good size and each hold few partitions, which saves shuffling the result.
-
-    With ``buckets``, each partition is also split into that many files by a hash of ``cluster_by``. Spark groups and
-    joins such tables on those columns without a shuffle.
+    Files are sorted by ``cluster_by``. With ``buckets``, each partition is also split into that many files by a hash of
+    those columns. Spark groups and joins such tables on them without a shuffle.
     """
 
     spark: SparkSession
     name: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    rebalance: bool = True
     buckets: int = 0
 
     def exists(self) -> bool:
@@ -219,15 +215,14 @@ class Table:
         if self.partition_by:
             touched = F.collect_set(F.struct(*self.partition_by))
             measures.append(F.slice(touched, 1, MAX_PARTITIONS + 1).alias("partitions"))
-        rebalanced = self.rebalance and not self.buckets
         if self.buckets:
             df = df.repartition(self.buckets, *self.cluster_by)
-        elif rebalanced and (self.partition_by or self.cluster_by):
+        elif self.partition_by or self.cluster_by:
             df = df.hint("rebalance", *(self.partition_by or self.cluster_by))
         df = df.observe(observation, *measures)
         if self.cluster_by:
             df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        with tuned(df.sparkSession, _MANY_WRITERS if rebalanced and self.partition_by else {}):
+        with tuned(df.sparkSession, _MANY_WRITERS if self.partition_by and not self.buckets else {}):
             save(df.write)
         partitions = frozenset(map(tuple, observation.get.get("partitions", ())))
         if len(partitions) > MAX_PARTITIONS:
@@ -277,15 +272,9 @@ class Warehouse:
             spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(new_folder(spark, 'warehouse'))}")
         return cls(spark, database)
 
-    def table(
-        self,
-        name: str,
-        partition_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
-        rebalance: bool = True,
-    ) -> Table:
+    def table(self, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
         """The database's table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.database}.{name}", tuple(partition_by), tuple(cluster_by), rebalance)
+        return Table(self.spark, f"{self.database}.{name}", tuple(partition_by), tuple(cluster_by))
 
     def customer_table(self, name: str, partition_by: Sequence[str] = ("process_date",)) -> Table:
         """A table with few rows per ``id`` and partition, bucketed so that it joins its like without a shuffle."""

@@ -13,7 +13,7 @@ from clientela.plans import attributes, marts
 from clientela.plans.catalog import sql_definition, with_shared_terms
 from clientela.plans.inputs import Inputs
 from clientela.plans.marts import panels
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 
 FEBRUARY, JANUARY = date(2026, 2, 1), date(2026, 1, 1)
 METRIC = "amount|tickets|active_days|monthly_avg|bought|avg_ticket|min_ticket|max_ticket|recency"
@@ -106,8 +106,9 @@ def expected_cell(spend, customer, feature):
     return metrics(purchases, JANUARY if feature["prior"] else FEBRUARY, int(feature["months"]))[feature["metric"]]
 
 
-def test_attribute_families(spark, data_dir, warehouse, spend, tables_read):
-    table = attributes.attribute_families_full_width(spark, data_dir, warehouse.database).toArrow().to_pydict()
+def test_attribute_families(spark, data_dir, warehouse, spend, tables_read, set_conf):
+    families = attributes.attribute_families_full_width(spark, data_dir, warehouse.database)
+    table = families.toArrow().to_pydict()
     assert tables_read.count("ticket_lines") == 1
     customers, year = table.pop("id"), Period.trailing(FEBRUARY)
     assert set(table.pop("process_date")) == {FEBRUARY}
@@ -124,6 +125,10 @@ def test_attribute_families(spark, data_dir, warehouse, spend, tables_read):
     widths = [len(warehouse.table(f"{name}_attributes").read().columns) for name in ("retail", "card", "wallet")]
     assert widths[0] > 1000 and min(widths) > 400
 
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(families.select("id", "retail_amount_1m", "card_amount_1m", "paid_cash_amount_1m"))
+    assert "Exchange" not in plan and "struct<id:string,card_amount_1m:decimal(18,2)>" in plan
+
 
 def test_the_wide_mart_agrees_with_the_narrow_jobs(spark, data_dir, sql, spend, tables_read):
     wide = marts.customer_360_full_width(spark, data_dir)

@@ -1,12 +1,44 @@
 """Turning scores into probabilities that come true as often as they say, and measuring how well they do."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions import named
+from clientela.models.classifiers import with_score
+
+
+@dataclass(frozen=True)
+class CalibratedClassifier:
+    """A classifier and the curve that calibrates its scores, as they are saved under ``path``."""
+
+    path: str
+    model: PipelineModel
+    curve: IsotonicRegressionModel
+
+    @classmethod
+    def of(cls, model: PipelineModel, unseen: DataFrame, outcome: Column, path: str) -> Self:
+        """Calibrate the model on examples that it has not learned from, and save both in the new folder ``path``."""
+        model.save(f"{path}/classifier")
+        # Unlike a freshly fitted model, a loaded one has no training summary, which tasks cannot always be sent.
+        model = PipelineModel.load(f"{path}/classifier")
+        curve = fit_calibration(with_score(model, unseen), "score", outcome)
+        curve.save(f"{path}/calibration")
+        return cls(path, model, curve)
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """What was saved there, by any session."""
+        return cls(path, PipelineModel.load(f"{path}/classifier"), IsotonicRegressionModel.load(f"{path}/calibration"))
+
+    def apply(self, df: DataFrame, score: str, probability: str) -> DataFrame:
+        """Add the classifier's own score and the calibrated probability, under those names."""
+        return with_calibrated(self.curve, with_score(self.model, df, score), score, probability)
 
 
 def fit_calibration(scored: DataFrame, score: str, outcome: Column, bins: int = 200) -> IsotonicRegressionModel:

@@ -2,15 +2,15 @@
 
 Earlier month ends whose outcome is known serve in three parts. The oldest teach the classifiers, the next calibrate
 them, and the newest are held out of both, and of the price model, to report on the predictions as they are served.
+The models are saved, so later months can be scored, and reported on in the same way, without training again.
 """
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import product
+from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +19,10 @@ from clientela.functions import named
 from clientela.functions.numbers import ratio
 from clientela.functions.parsing import read_number
 from clientela.models import prices
-from clientela.models.calibration import calibration_errors, fit_calibration, with_calibrated
-from clientela.models.classifiers import fit_logistic, save_version, with_score
+from clientela.models.calibration import CalibratedClassifier, calibration_errors
+from clientela.models.classifiers import fit_logistic, version_path
 from clientela.models.history import HISTORY_FEATURES, history_at_cutoffs, training_cutoffs
+from clientela.models.recommender import NoModelsError
 from clientela.operators.rows import union_all, with_audit
 from clientela.plans.inputs import Inputs
 from clientela.plans.predictions.propensity import (
@@ -32,7 +33,8 @@ from clientela.plans.predictions.propensity import (
     propensity_examples,
 )
 from clientela.session import side_by_side, together
-from clientela.sources.warehouse import Warehouse
+from clientela.sources.control import literal_table
+from clientela.sources.warehouse import Table, Warehouse
 from clientela.sources.workspace import Staging
 
 # A row is about one division or about all of them. Each kind has its own features and models.
@@ -40,6 +42,10 @@ SCOPES = {"DIVISION": FEATURES, "TOTAL": HISTORY_FEATURES}
 
 COLUMNS = ("id", "division", "horizon_days", "probability", "bought", "expected_price", "observed_price")
 
+_REGISTER_SCHEMA = """
+    trained_on date, last_cutoff date, classifiers array<struct<scope: string, horizon_days: int, path: string>>,
+    price_model map<string, double>"""
+
 
 @dataclass(frozen=True)
 class LearningMonths:
@@ -69,26 +75,63 @@ def purchase_examples(inputs: Inputs, staging: Staging, cutoffs: list[date]) ->
     return prices.with_price_history(rows, lines, "division", cutoffs, HORIZON_DAYS, staging)
 
 
-def _with_probabilities(
-    wanted: DataFrame, training: DataFrame, calibration: DataFrame, model_dir: str, name: str
-) -> DataFrame:
-    """Fit and save a classifier and its calibration per scope and horizon, and add their scores and probabilities."""
+@dataclass(frozen=True)
+class PurchaseModels:
+    """What one training learned from the month ends up to ``last_cutoff``, knowing the lines up to ``trained_on``.
 
-    def fit(task: tuple[str, int]) -> tuple[PipelineModel, IsotonicRegressionModel]:
-        scope, days = task
-        own, label = F.col("scope") == scope, f"{name}-{scope.lower()}-{days}d"
-        model = fit_logistic(training.where(own), SCOPES[scope], bought_within(days))
-        model = PipelineModel.load(save_version(model, model_dir, label))
-        curve = fit_calibration(with_score(model, calibration.where(own)), "score", bought_within(days))
-        save_version(curve, model_dir, f"{label}-calibration")
-        return model, curve
+    That is a classifier for each scope and horizon, and the coefficients of the price model.
+    """
 
-    tasks = list(product(SCOPES, HORIZON_DAYS))
-    scored = {scope: wanted.where(F.col("scope") == scope) for scope in SCOPES}
-    for (scope, days), (model, curve) in zip(tasks, side_by_side(wanted.sparkSession, fit, tasks), strict=True):
-        raw = with_score(model, scored[scope], f"score_{days}")
-        scored[scope] = with_calibrated(curve, raw, f"score_{days}", f"probability_{days}")
-    return union_all(scored.values())
+    trained_on: date
+    last_cutoff: date
+    classifiers: Mapping[tuple[str, int], CalibratedClassifier]
+    price_model: Mapping[str, float]
+
+    def register(self, register: Table) -> None:
+        """Record the saved models as a single row, so that a training which broke off is never served."""
+        paths = [(*task, classifier.path) for task, classifier in self.classifiers.items()]
+        entry = self.trained_on, self.last_cutoff, paths, self.price_model
+        register.append(with_audit(literal_table(register.spark, [entry], _REGISTER_SCHEMA), "ticket_lines"))
+
+    @classmethod
+    def load(cls, register: Table, trained_on: date) -> Self:
+        """The models of the latest training for that date; ``NoModelsError`` if none was completed."""
+        own = F.col("trained_on") == trained_on
+        entry = register.exists() and register.read().where(own).orderBy(F.desc("load_date")).first()
+        if not entry:
+            raise NoModelsError(f"{register.name} has no training for {trained_on}")
+        paths = {(scope, days): path for scope, days, path in entry.classifiers}
+        loaded = side_by_side(register.spark, CalibratedClassifier.load, paths.values())
+        price_model = {feature: entry.price_model[feature] for feature in prices.PRICE_FEATURES}
+        return cls(trained_on, entry.last_cutoff, dict(zip(paths, loaded, strict=True)), price_model)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """For each of the ``purchase_examples`` and each horizon, the probability and the expected price."""
+        scored = {scope: examples.where(F.col("scope") == scope) for scope in SCOPES}
+        for (scope, days), classifier in self.classifiers.items():
+            scored[scope] = classifier.apply(scored[scope], f"score_{days}", f"probability_{days}")
+        return _by_horizon(union_all(scored.values()), self.price_model)
+
+
+def train_purchase_models(
+    examples: DataFrame, training: list[date], calibration: list[date], trained_on: date, folder: str, staging: Staging
+) -> PurchaseModels:
+    """Fit the models on the examples of those cutoffs, and save them as new versions in ``folder``."""
+    spark, cutoff, tasks = examples.sparkSession, F.col("cutoff"), list(product(SCOPES, HORIZON_DAYS))
+
+    def fit(task: tuple[str, int]) -> CalibratedClassifier:
+        scope, days = task
+        own, outcome = examples.where(F.col("scope") == scope), bought_within(days)
+        model = fit_logistic(own.where(cutoff.isin(training)), SCOPES[scope], outcome)
+        path = version_path(folder, f"purchases-{trained_on}-{scope.lower()}-{days}d")
+        return CalibratedClassifier.of(model, own.where(cutoff.isin(calibration)), outcome, path)
+
+    classifiers, price_model = together(
+        spark,
+        lambda: side_by_side(spark, fit, tasks),
+        lambda: _fit_prices(examples.where(cutoff.isin(training + calibration)), staging),
+    )
+    return PurchaseModels(trained_on, max(calibration), dict(zip(tasks, classifiers, strict=True)), price_model)
 
 
 def _fit_prices(examples: DataFrame, staging: Staging) -> dict[str, float]:
@@ -141,37 +184,44 @@ def expected_purchase_price(
     model_dir: str | None = None,
     score_date: date = TRAIN_DATE,
     months: LearningMonths = LearningMonths(),
+    trained_on: date | None = None,
 ) -> DataFrame:
     """Store each customer's calibrated chance of buying within 7, 30 and 90 days, and their expected price.
 
     A null ``division`` covers all their department-store purchases. Nothing after ``score_date`` is learned from, and
     ``bought`` and ``observed_price``, a mean price per unit, say what has happened since. The month is replaced in
     ``purchase_predictions``, and the errors on held-out months are appended to ``purchase_prediction_errors``.
+
+    Each training is recorded in ``purchase_models``. With ``trained_on``, the score date of an earlier run, that run's
+    models serve and nothing is trained. Their errors on the newest known months then show whether they have aged.
     """
-    warehouse, cutoff, month = Warehouse.open(spark, database), F.col("cutoff"), score_date.replace(day=1)
-    table = warehouse.customer_table("purchase_predictions")
-    earlier = training_cutoffs(score_date, max(HORIZON_DAYS), months.training + months.calibration + months.held_out)
+    if trained_on and trained_on > score_date:
+        raise ValueError(f"the models of {trained_on} know what happened after {score_date}")
+    warehouse = Warehouse.open(spark, database)
+    register = warehouse.table("purchase_models")
+    models = PurchaseModels.load(register, trained_on) if trained_on else None
+    to_learn = 0 if models else months.training + months.calibration
+    earlier = training_cutoffs(score_date, max(HORIZON_DAYS), to_learn + months.held_out)
     with Staging(spark) as staging:
         examples = purchase_examples(Inputs(spark, data_dir), staging, [score_date, *earlier])
         examples, found = staging.keep_and_measure(examples, cutoffs=F.collect_set("cutoff"))
-        training, calibration, held_out = months.split(set(found["cutoffs"]) - {score_date})
-
-        def at(*cutoffs: date) -> DataFrame:
-            return examples.where(cutoff.isin(*cutoffs))
-
-        folder, name = model_dir or warehouse.model_folder(), f"purchases-{score_date}"
-        scored, coefficients = together(
-            spark,
-            lambda: _with_probabilities(at(score_date, *held_out), at(*training), at(*calibration), folder, name),
-            lambda: _fit_prices(at(*training, *calibration), staging),
-        )
-        predictions = staging.keep(_by_horizon(scored, coefficients))
-
-        current = predictions.where(cutoff == score_date)
-        current = current.select(*COLUMNS, *named(score_date="cutoff", process_date=F.lit(month)))
-        table.replace_partitions(with_audit(current, "ticket_lines"), [(month,)])
-        price_model = F.struct(*(F.lit(value).alias(feature) for feature, value in coefficients.items()))
-        errors = prediction_errors(predictions.where(cutoff != score_date))
-        errors = errors.withColumns({"score_date": F.lit(score_date), "price_model": price_model})
-        warehouse.table("purchase_prediction_errors").append(with_audit(errors, "ticket_lines"))
+        if not models:
+            training, calibration, _ = months.split(set(found["cutoffs"]) - {score_date})
+            folder = model_dir or warehouse.model_folder()
+            models = train_purchase_models(examples, training, calibration, score_date, folder, staging)
+            models.register(register)
+        predictions = staging.keep(models.predict(examples.where(F.col("cutoff") > models.last_cutoff)))
+        return _publish(warehouse, predictions, models, score_date)
+
+
+def _publish(warehouse: Warehouse, predictions: DataFrame, models: PurchaseModels, score_date: date) -> DataFrame:
+    """Store the predictions of the score date and return them, and report the errors of the earlier ones."""
+    table, month = warehouse.customer_table("purchase_predictions"), score_date.replace(day=1)
+    dates = named(score_date=F.lit(score_date), trained_on=F.lit(models.trained_on))
+    is_current = F.col("cutoff") == score_date
+    current = predictions.where(is_current).select(*COLUMNS, *dates, F.lit(month).alias("process_date"))
+    table.replace_partitions(with_audit(current, "ticket_lines"), [(month,)])
+    price_model = F.struct(*(F.lit(value).alias(feature) for feature, value in models.price_model.items()))
+    errors = prediction_errors(predictions.where(~is_current)).select("*", *dates, price_model.alias("price_model"))
+    warehouse.table("purchase_prediction_errors").append(with_audit(errors, "ticket_lines"))
     return table.read([(month,)]).select(*COLUMNS)

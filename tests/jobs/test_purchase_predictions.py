@@ -2,10 +2,13 @@
 
 import shutil
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 
+from clientela.business import TRAIN_DATE
+from clientela.models.recommender import NoModelsError
 from clientela.plans import predictions
 from clientela.plans.catalog import with_shared_terms
 from clientela.plans.predictions.purchases import LearningMonths
@@ -77,6 +80,25 @@ def test_later_lines_change_no_prediction(spark, data_dir, tmp_path):
     assert np.array([row[3:] for row in full]) == pytest.approx(np.array([row[3:] for row in cut]), abs=1e-6)
 
 
+def test_saved_models_serve_later_months_without_training(spark, data_dir, warehouse, monkeypatch):
+    job = partial(predictions.expected_purchase_price, spark, data_dir, warehouse.database)
+    with pytest.raises(NoModelsError):
+        job(trained_on=TRAIN_DATE)
+    trained = job().collect()
+
+    monkeypatch.delattr("clientela.plans.predictions.purchases.train_purchase_models")
+    assert_same_rows(job(trained_on=TRAIN_DATE).collect(), trained)
+    job(score_date=date(2026, 2, 28), trained_on=TRAIN_DATE)
+    stored = warehouse.table("purchase_predictions").read().select("process_date", "trained_on").distinct()
+    assert rows(stored) == [(date(2025, 11, 1), TRAIN_DATE), (date(2026, 2, 1), TRAIN_DATE)]
+    assert rows(warehouse.table("purchase_prediction_errors").read().select("score_date", "held_out").distinct()) == [
+        (TRAIN_DATE, (date(2025, 7, 31), date(2025, 8, 31))),
+        (date(2026, 2, 28), (date(2025, 10, 31), date(2025, 11, 30))),
+    ]
+    with pytest.raises(ValueError, match="know what happened"):
+        job(score_date=date(2025, 10, 31), trained_on=TRAIN_DATE)
+
+
 def test_a_short_history_keeps_something_to_train_on():
     assert LearningMonths().split(range(11)) == ([5, 4, 3, 2, 1, 0], [8, 7, 6], [10, 9])
     assert LearningMonths().split(range(3)) == ([0], [1], [2])

@@ -5,6 +5,10 @@ blocks, and the term sets that those of a block share are mined into a graph of
 posting lists by segment. A task then meets one segment with one block: it fills an accumulator over the segment's
 documents once for each shared set, combines these along the graph, and passes on each query's best documents.
 
+With many queries, the best of every segment are more rows than the corpus has documents. So of ``S`` segments,
+about ``sqrt(S)`` are ranked first, and a query's last place there is its *bar*: no document behind it is among the best
+of all. The other segments pass on only what clears the bar, which is again about ``sqrt(S)`` times the places.
+
 All but the terms' weights is in whole numbers, so a score does not depend on the order in which it is added up. No
 document and no term is skipped. A list is never longer than a segment, so a term in every document is not a hot key.
 """
@@ -13,6 +17,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +43,10 @@ _QUERY_BYTES = 32
 _EVERY_DOCUMENT = b""
 _LISTS = "segment long, term binary, documents long, occurrences long, rows binary, counts binary, doc_ids binary"
 _GRAPH = "shared array<array<int>>, queries array<array<int>>"
+_FOUND = "block long, query long, doc_id long, score long"
+
+# A score and a document id that every positive score ranks before.
+_NO_BAR = 0, np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -45,7 +54,8 @@ class SearchSettings:
     """Each query gets its ``top`` documents. ``k1_tenths`` and ``b_percent`` are the two constants of BM25.
 
     A task meets the queries of about ``block_bytes`` of text with at most ``segment_rows`` documents at a time. These
-    bound its memory, and do not affect the result.
+    bound its memory. Up to ``unbarred_segments`` are ranked in a single pass, where a second would cost more than it
+    saves. None of the three affects the result.
     """
 
     top: int = 10
@@ -53,6 +63,7 @@ class SearchSettings:
     b_percent: int = 90
     block_bytes: int = 128 << 10
     segment_rows: int = 2048
+    unbarred_segments: int = 64
 
     def __post_init__(self) -> None:
         if self.top < 1 or not 1 <= self.segment_rows <= 1 << 16:
@@ -80,7 +91,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, settings: SearchSettings
     that share one are different documents. Queries that share an id, or lack one, are one query with all their terms.
     Other columns are ignored, and if either table is empty, so is the result.
     """
-    is_roster, tile = F.col("term") == _EVERY_DOCUMENT, ["block", "segment"]
+    is_roster = F.col("term") == _EVERY_DOCUMENT
     with lean_staging(docs.sparkSession) as staging:
         items = queries.select("item_id", F.col("text").cast("string")).distinct()
         item_bytes = items.agg(F.sum(byte_length("text") + _QUERY_BYTES)).first()[0] or 1
@@ -99,19 +110,46 @@ def rank_documents(docs: DataFrame, queries: DataFrame, settings: SearchSettings
 
         weight = F.floor(1000 * F.log((2 * corpus.documents + 2) / (2 * F.sum("documents") + 1)))
         weighted = staging.keep(lookup(leaves, lists.groupBy("term").agg(weight.alias("weight")), ["term"], "inner"))
-        postings = lookup(lists.where(~is_roster), weighted, ["term"], "inner")
-        postings = postings.select(*(F.col(key).alias(key) for key in tile), "leaf", "weight", "rows", "counts")
-        each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
-        rosters = lists.where(is_roster).select("segment", "doc_ids", *named(lengths="counts", block=each_block))
-        rosters = lookup(rosters, plans.withColumn("leaves", F.size("terms")).drop("terms"), ["block"], "inner")
+        contenders = partial(_contenders, blocks=blocks, weighted=weighted, corpus=corpus, settings=settings)
+
+        def ranked(found: DataFrame) -> DataFrame:
+            return top_k_per_group(found, ["item_id"], [F.desc("score"), "doc_id"], settings.top, "rank")
+
+        stride = math.isqrt(corpus.segments) if corpus.segments > settings.unbarred_segments else 1
+        goes_first = F.pmod(F.xxhash64("segment"), stride) == 0
+        unbarred = plans.withColumn("bars", F.lit(None).cast("array<array<long>>"))
+        best = contenders(lists.where(goes_first), corpus.segments // stride, unbarred)
+        if stride > 1:
+            leaders = staging.keep(ranked(best))
+            bars = leaders.where(F.col("rank") == settings.top).groupBy("block")
+            bars = bars.agg(F.collect_list(F.array("query", "score", "doc_id")).alias("bars"))
+            best = contenders(lists.where(~goes_first), corpus.segments, plans.join(bars, "block", "left"))
+            best = best.unionByName(leaders.drop("rank"))
+        return materialize(ranked(best).select("item_id", "rank", "doc_id", "score"))
+
+
+def _contenders(
+    lists: DataFrame,
+    segment_count: int,
+    plans: DataFrame,
+    blocks: int,
+    weighted: DataFrame,
+    corpus: _Corpus,
+    settings: SearchSettings,
+) -> DataFrame:
+    """In each segment of the lists, which are about that many, each query's best documents that clear its bar."""
+    is_roster, tile = F.col("term") == _EVERY_DOCUMENT, ["block", "segment"]
+    postings = lookup(lists.where(~is_roster), weighted, ["term"], "inner")
+    postings = postings.select(*(F.col(key).alias(key) for key in tile), "leaf", "weight", "rows", "counts")
+    each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
+    rosters = lists.where(is_roster).select("segment", "doc_ids", *named(lengths="counts", block=each_block))
+    rosters = lookup(rosters, plans.withColumn("leaves", F.size("terms")).drop("terms"), ["block"], "inner")
 
-        meetings = corpus.segments * blocks
-        tasks = max(min(meetings, shuffle_partitions(docs.sparkSession)), meetings // _MEETINGS_PER_TASK + 1)
-        rosters, postings = (side.repartition(tasks, *tile).groupBy(*tile) for side in (rosters, postings))
-        layout = f"item_id {_id_type(queries)}, doc_id long, score long"
-        best = rosters.cogroup(postings).applyInArrow(lambda one, many: _evaluate(one, many, corpus, settings), layout)
-        ranked = top_k_per_group(best, ["item_id"], [F.desc("score"), "doc_id"], settings.top, "rank")
-        return materialize(ranked.select("item_id", "rank", "doc_id", "score"))
+    meetings = segment_count * blocks
+    tasks = max(min(meetings, shuffle_partitions(lists.sparkSession)), meetings // _MEETINGS_PER_TASK + 1)
+    rosters, postings = (side.repartition(tasks, *tile).groupBy(*tile) for side in (rosters, postings))
+    layout = f"item_id {plans.schema['item_ids'].dataType.elementType.simpleString()}, {_FOUND}"
+    return rosters.cogroup(postings).applyInArrow(lambda one, many: _evaluate(one, many, corpus, settings), layout)
 
 
 def _id_type(queries: DataFrame) -> str:
@@ -178,13 +216,15 @@ def _evaluate(roster: pa.Table, postings: pa.Table, corpus: _Corpus, settings: S
     for node, operands in enumerate(roster["shared"][0].as_py(), start=roster["leaves"][0].as_py()):
         if (accumulator := add_up(operands)) is not None:
             partials[node] = slice(None), accumulator
+    bars = {query: (score, doc_id) for query, score, doc_id in roster["bars"][0].as_py() or ()}
     found = [np.empty((3, 0), np.int64)]
     for query, operands in enumerate(roster["queries"][0].as_py()):
         if (scores := add_up(operands)) is not None:
-            best = _best_rows(scores, settings.top)
+            best = _best_rows(scores, doc_ids, settings.top, bars.get(query, _NO_BAR))
             found.append([np.full(len(best), query), doc_ids[best], scores[best]])
     numbers, best_ids, best_scores = np.concatenate(found, axis=1)
-    return pa.table({"item_id": roster["item_ids"][0].values.take(numbers), "doc_id": best_ids, "score": best_scores})
+    item_ids, block = roster["item_ids"][0].values.take(numbers), pa.repeat(roster["block"][0], len(numbers))
+    return pa.table({"item_id": item_ids, "block": block, "query": numbers, "doc_id": best_ids, "score": best_scores})
 
 
 def _term_scores(
@@ -202,8 +242,11 @@ def _term_scores(
         yield leaf, (rows[start:end], scores[start:end])
 
 
-def _best_rows(scores: np.ndarray, count: int) -> np.ndarray:
-    """The rows of the ``count`` highest positive scores; of equal ones, the first."""
-    bar = np.partition(scores, -count)[-count] if len(scores) > count else 0
-    contenders = np.flatnonzero(scores >= max(bar, 1))
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:count]]
+def _best_rows(scores: np.ndarray, doc_ids: np.ndarray, count: int, bar: tuple[int, int]) -> np.ndarray:
+    """The rows of the ``count`` highest scores that rank before the bar's score and id; of equal ones, the first."""
+    bar_score, bar_id = bar
+    rows = np.flatnonzero(scores >= max(bar_score, 1))
+    rows = rows[(scores[rows] > bar_score) | (doc_ids[rows] < bar_id)]
+    if len(rows) > count:
+        rows = rows[scores[rows] >= np.partition(scores[rows], -count)[-count]]
+    return rows[np.argsort(-scores[rows], kind="stable")[:count]]

@@ -8,12 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clientela.llm import ranked_search
 from clientela.llm.ranked_search import SearchSettings, rank_documents
 from clientela.llm.shared_terms import plan_sharing
+from clientela.operators.ranking import top_k_per_group
 from tests.comparison import assert_same_rows, rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, prose, words_of
 
 ITEMS = "item_id long, text string"
+BARRED = SearchSettings(top=1, segment_rows=1, unbarred_segments=0)
 
 
 def ranked_one_by_one(docs, items, top=10):
@@ -74,15 +77,33 @@ def test_equal_scores_go_to_the_least_ids_and_a_weightless_term_finds_nothing(fr
     assert rows(found, "item_id", "rank", "doc_id") == [("a", rank, 3 * rank - 1500) for rank in range(1, 11)]
 
 
-def test_odd_rows_and_clashing_columns(frame):
+def test_bars_change_no_ranking_and_hold_back_most_rows_also_of_copies(frame, monkeypatch):
+    passed_on = []
+
+    def counted(found, *arguments):
+        passed_on.append(found.count())
+        return top_k_per_group(found, *arguments)
+
+    monkeypatch.setattr(ranked_search, "top_k_per_group", counted)
+    docs = [(number, text if number % 3 else "copy") for number, text in enumerate(skewed_texts(2400, 60, 4))]
+    docs, items = [*docs, (-1, "once")], list(enumerate([*skewed_texts(20, 15, 5), *["copy"] * 20, "once"]))
+    search = SearchSettings(top=3, block_bytes=1500, segment_rows=10)
+    found = rank_documents(frame(docs, DOCUMENTS).repartition(3), frame(items, ITEMS), search)
+    assert rows(found) == sorted(ranked_one_by_one(docs, items, search.top))
+    assert sum(passed_on) < 0.3 * len(items) * search.top * len(docs) / search.segment_rows
+
+
+@pytest.mark.parametrize("search", [SearchSettings(), BARRED])
+def test_odd_rows_and_clashing_columns(frame, search):
     long = prose(100_000, 0) + " x" * 70_000
     docs = [*enumerate(ODD_TEXTS), (10, long), (11, "x y"), (11, "x y"), (None, "x"), (12, "nothing else")]
     items = [*enumerate(ODD_TEXTS), (10, long), (11, long), (12, "y"), (12, "else"), (None, "X"), (13, "absent")]
     found = rank_documents(
         frame([(*row, 1, 2) for row in docs], f"{DOCUMENTS}, item_id int, score int"),
         frame([(*row, 1, 2) for row in items], f"{ITEMS}, doc_id int, block int"),
+        search,
     )
-    assert_same_rows(found.collect(), ranked_one_by_one(docs, items))
+    assert_same_rows(found.collect(), ranked_one_by_one(docs, items, search.top))
 
 
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, "a")], [(1, "b")])])

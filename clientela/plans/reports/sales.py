@@ -16,6 +16,7 @@ from clientela.operators.periods import series_summary, with_series_context
 from clientela.operators.ranking import top_k_per_group
 from clientela.operators.summaries import TOTAL, by_levels, subtotals
 from clientela.plans.inputs import PLACE, PRODUCT, Inputs
+from clientela.sources.task_sizes import small_tasks
 from clientela.sources.workspace import materialize
 
 PROVINCES = "PROVINCIAS"
@@ -128,9 +129,11 @@ def brand_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
     """Rank the leading brands of each company and month by sales, with their share and rank by customers."""
     inputs, market = Inputs(spark, data_dir), ["month_start", "company_id"]
     products = inputs.products("brand_name").select(*PRODUCT, clean_label("brand_name").alias("brand"))
-    lines = lookup(inputs.lines(), products, PRODUCT).fillna(UNDEFINED, "brand")
+    sold = inputs.lines()
+    lines = lookup(sold, products, PRODUCT).fillna(UNDEFINED, "brand")
     brands = lines.groupBy(*market, "brand").agg(*named(amount=total("net"), customers=F.count_distinct("id")))
-    brands = materialize(brands)
+    with small_tasks(sold):
+        brands = materialize(brands)
 
     # A market with n lines has fewer than sqrt(2n) different customer counts, so these windows stay small.
     whole_market = Window.partitionBy(market)

@@ -15,6 +15,7 @@ FINELY_GROUPED = [
     "retail_slice_attributes",
     "rolling_spend",
     "top_categories",
+    "brand_ranking",
 ]
 
 

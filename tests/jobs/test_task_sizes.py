@@ -16,6 +16,7 @@ FINELY_GROUPED = [
     "rolling_spend",
     "top_categories",
     "brand_ranking",
+    "shopper_flags",
 ]
 
 

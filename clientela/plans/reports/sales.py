@@ -16,7 +16,7 @@ from clientela.operators.periods import series_summary, with_series_context
 from clientela.operators.ranking import top_k_per_group
 from clientela.operators.summaries import TOTAL, by_levels, subtotals
 from clientela.plans.inputs import PLACE, PRODUCT, Inputs
-from clientela.sources.task_sizes import small_tasks
+from clientela.sources.task_sizes import in_small_tasks, small_tasks
 from clientela.sources.workspace import materialize
 
 PROVINCES = "PROVINCIAS"
@@ -86,7 +86,7 @@ def weekly_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
         tickets=F.count_distinct("ticket"),
         customers=F.count_distinct("id"),
     )
-    return report.withColumn("spend_per_customer", ratio("amount", "customers"))
+    return in_small_tasks(report.withColumn("spend_per_customer", ratio("amount", "customers")), lines)
 
 
 def geo_level_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +97,9 @@ def geo_level_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "GROUP": F.when(~region.isin(*CAPITAL_REGIONS), PROVINCES),
         "NATIONAL": F.lit(TOTAL),
     }
-    return by_levels(
-        _tickets_by_region(inputs, inputs.lines(), "month_start", "net"),
+    lines = inputs.lines()
+    report = by_levels(
+        _tickets_by_region(inputs, lines, "month_start", "net"),
         ["month_start", "company_id"],
         levels,
         level="geo_level",
@@ -108,6 +109,7 @@ def geo_level_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         customers=F.count_distinct("id"),
         places=F.count_distinct("place_id"),
     )
+    return in_small_tasks(report, lines)
 
 
 def store_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ FINELY_GROUPED = [
     "top_categories",
     "brand_ranking",
     "shopper_flags",
+    "geo_level_sales",
+    "weekly_subtotals",
 ]
 
 

@@ -14,6 +14,7 @@ from clientela.operators.rows import AUDIT_COLUMNS, with_audit
 from clientela.operators.windows import monthly_history
 from clientela.plans.attributes.shopping import LINE_SPEND
 from clientela.plans.inputs import Inputs
+from clientela.sources.task_sizes import small_tasks
 from clientela.sources.warehouse import Table, Warehouse
 
 
@@ -36,8 +37,11 @@ def retail_history(warehouse: Warehouse) -> Table:
 def load_retail_history(inputs: Inputs, warehouse: Warehouse, months: Period) -> None:
     """Replace those months of the history, from one pass over the lines."""
     online, keys = F.col("channel_class") == DIGITAL, ["id", "company_group"]
-    history = monthly_history(inputs.retail_lines(), keys, LINE_SPEND, months, store=~online, digital=online)
-    store_months(retail_history(warehouse), history, months.months(), "ticket_lines")
+    lines = inputs.retail_lines(Period(Period.trailing(months.start).start, Period.trailing(months.end).end))
+    history = monthly_history(lines, keys, LINE_SPEND, months, store=~online, digital=online)
+    table = retail_history(warehouse)
+    with small_tasks(lines):
+        store_months(table, history, months.months(), "ticket_lines")
 
 
 def attribute_history_load(

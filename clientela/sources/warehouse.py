@@ -154,7 +154,7 @@ class Table:
         """
         self._require_partitions()
         self.ensure(df.schema)._confine_overwrites()
-        written = self._insert(df, overwrite=True)
+        written = self._insert(df, overwrite=True, partitions=len(scope))
         self.empty_partitions(set(map(as_text, scope)) - set(map(as_text, written.partitions)))
         return written
 
@@ -198,24 +198,28 @@ class Table:
         if description.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
             self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
 
-    def _insert(self, df: DataFrame, overwrite: bool) -> Written:
+    def _insert(self, df: DataFrame, overwrite: bool, partitions: int = 1) -> Written:
         schema = self.read().schema
         unknown = set(df.columns) - set(schema.names)
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")
-        return self._write(df.to(schema), lambda writer: writer.insertInto(self.name, overwrite))
+        return self._write(df.to(schema), lambda writer: writer.insertInto(self.name, overwrite), partitions)
 
-    def _write(self, df: DataFrame, save: Callable[[DataFrameWriter], None]) -> Written:
+    def _write(self, df: DataFrame, save: Callable[[DataFrameWriter], None], partitions: int = 1) -> Written:
         """Bring together the rows that belong in one file, sort them, and count them on their way out.
 
         A rebalance merges small partitions into few files and, unlike a repartition, spreads a large
         one over as many tasks as its size calls for. A bucket is written by one task, so that it is one sorted file.
+        Where several ``partitions`` are expected, their files of one bucket go to different tasks.
         """
         observation, measures = Observation(), [F.count("*").alias("rows")]
         if self.partition_by:
             touched = F.collect_set(F.struct(*self.partition_by))
             measures.append(F.slice(touched, 1, MAX_PARTITIONS + 1).alias("partitions"))
-        if self.buckets:
+        if self.buckets and partitions > 1:
+            bucket = F.pmod(F.hash(*self.cluster_by), self.buckets)
+            df = df.repartition(self.buckets * partitions, *self.partition_by, bucket)
+        elif self.buckets:
             df = df.repartition(self.buckets, *self.cluster_by)
         elif self.partition_by or self.cluster_by:
             df = df.hint("rebalance", *(self.partition_by or self.cluster_by))
@@ -224,10 +228,10 @@ class Table:
             df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         with tuned(df.sparkSession, _MANY_WRITERS if self.partition_by and not self.buckets else {}):
             save(df.write)
-        partitions = frozenset(map(tuple, observation.get.get("partitions", ())))
-        if len(partitions) > MAX_PARTITIONS:
+        filled = frozenset(map(tuple, observation.get.get("partitions", ())))
+        if len(filled) > MAX_PARTITIONS:
             raise ValueError(f"a write to {self.name} touched more than {MAX_PARTITIONS} partitions")
-        return Written(observation.get["rows"], partitions)
+        return Written(observation.get["rows"], filled)
 
     def _within(self, partitions: Collection[Partition]) -> Column:
         """A filter on the partition columns, with one ``IN`` list for the leading column's many values."""

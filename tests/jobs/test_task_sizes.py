@@ -1,6 +1,8 @@
 """Jobs with nearly a group for every line use more tasks for more lines, and give the same rows."""
 
+import re
 import uuid
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -20,6 +22,7 @@ FINELY_GROUPED = [
     "geo_level_sales",
     "weekly_subtotals",
     "history_sales_report",
+    "attribute_history_load",
 ]
 
 
@@ -72,3 +75,14 @@ def test_sizes_are_only_lowered_and_only_within_the_block(spark, set_conf):
     with task_sizes.small_tasks(spark.range(task_sizes.ROWS_PER_TASK + 1)) as several:
         assert several and [int(spark.conf.get(name)) for name in (SPLIT, SHUFFLED)] == [8 * 2**20, 16 * 2**10]
     assert [spark.conf.get(name) for name in (SPLIT, SHUFFLED)] == ["1GB", "16k"]
+
+
+def test_a_buckets_months_are_sorted_by_different_tasks_into_one_file_each(frame, warehouse):
+    months = [date(2025, month, 1) for month in range(1, 13)]
+    table = warehouse.customer_table("history")
+    history = frame([(f"c{n}", month) for n in range(200) for month in months], "id string, process_date date")
+    assert table.replace_partitions(history, [(month,) for month in months]).rows == 200 * len(months)
+    names = [re.search(r"=([\d-]+)/part-(\d+)-.*_(\d+)\.c", file).groups() for file in table.read().inputFiles()]
+    assert len({(month, bucket) for month, _, bucket in names}) == len(names) == len(months) * table.buckets
+    assert max(Counter(task for _, task, _ in names).values()) < len(months)
+    assert table.read().where("id = 'c7'").count() == len(months)

@@ -23,6 +23,8 @@ FINELY_GROUPED = [
     "weekly_subtotals",
     "history_sales_report",
     "attribute_history_load",
+    "shopping_habits",
+    "card_habits",
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from clientela.models.fold_in import fold_in
-from clientela.models.least_squares import AlsSettings, block_size, factorized, starting_factors
+from clientela.models.least_squares import AlsSettings, Factors, Histories, block_size, factorized, starting_factors
 from clientela.sources.workspace import Staging, job_folder
 from tests.comparison import rows
 
@@ -61,6 +61,22 @@ def test_factors_equal_those_of_dense_matrices_whatever_the_blocks(spark, frame,
         assert matrix(found_products, segment) == pytest.approx(products, abs=1e-4)
 
 
+def test_a_step_sends_a_row_for_each_pair_of_blocks_and_not_for_each_party(spark, frame):
+    weights = purchases(40, 30)
+    interactions = frame(listed({"all": weights}), INTERACTIONS)
+    size = np.count_nonzero(weights) // 2 + 1
+    with Staging(spark) as staging:
+        of_customers = Histories(interactions.toDF("segment", "number", "other", "weight"), SETTINGS, staging, size)
+        of_products = Histories(interactions.toDF("segment", "other", "number", "weight"), SETTINGS, staging, size)
+        start = staging.keep(starting_factors(interactions, SETTINGS.factors, seed=3))
+        sent = of_products.solve(Factors.of(start), staging, of_products.routes_to(of_customers, staging))
+        parcels, expected = sent.parcels.collect(), best_factors(weights.T, matrix(sorted(start.collect()), "all"))
+    assert sent.rows is None
+    assert sorted(parcel.block for parcel in parcels) == [0, 0, 1, 1]
+    for parcel in parcels:
+        assert np.frombuffer(parcel.factors, np.float32) == pytest.approx(expected[parcel.others].ravel(), abs=1e-4)
+
+
 def test_a_step_gives_the_factors_that_spark_ml_does(spark, frame):
     interactions = frame(listed({"all": purchases(40, 30)}), INTERACTIONS)
     columns = {"userCol": "customer_no", "itemCol": "product_no", "ratingCol": "weight"}

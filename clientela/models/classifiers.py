@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -64,7 +64,15 @@ def save_version(model: MLWritable, folder: str, name: str) -> str:
 
 
 def with_score(model: PipelineModel, df: DataFrame, name: str = "score") -> DataFrame:
-    """Add the model's probability of the outcome."""
+    """Add the model's probability of the outcome.
+
+    That of a logistic regression is plain arithmetic on columns, which spares building three vectors for every row.
+    """
+    preparation, assembler, classifier = model.stages
+    if isinstance(classifier, LogisticRegressionModel) and classifier.getFamily() == "binomial":
+        terms = zip(assembler.getInputCols(), classifier.coefficients.toArray().tolist(), strict=True)
+        margin = sum(F.col(feature) * weight for feature, weight in terms) + classifier.intercept
+        return preparation.transform(df).select(*df.columns, (1 - 1 / (1 + F.exp(margin))).alias(name))
     return model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias(name))
 
 

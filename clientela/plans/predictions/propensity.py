@@ -39,17 +39,20 @@ def propensity_examples(lines: DataFrame, staging: Staging, cutoffs: list[date])
     def history(*keys: str) -> DataFrame:
         return history_at_cutoffs(days, keys, "transaction_date", "net", cutoffs, max(HORIZON_DAYS))
 
-    in_division = history("id", "division")
+    in_division = staging.keep(history("id", "division"))
     customers = history("id").dropna(subset=["recency"]).drop("days_to_next")
     # One entry per cutoff and division: the top level of the product tree, which does not grow with sales.
     buyers = in_division.dropna(subset=["recency"]).groupBy("cutoff", "division").agg(F.count("*").alias("buyers"))
     on_sale = buyers.groupBy("cutoff").agg(
         *named(divisions=F.collect_list(F.struct("division", "buyers")), most_buyers=F.max("buyers"))
     )
-    candidates = lookup(with_suffix(customers, "_store", ["id", "cutoff"]), on_sale, ["cutoff"], "inner")
-    candidates = candidates.select("*", F.inline("divisions"))
-    candidates = candidates.withColumn("division_reach", ratio("buyers", "most_buyers"))
-    examples = candidates.join(in_division, ["id", "division", "cutoff"], "left").fillna(YEAR_DAYS, "recency")
+    # All joins come before a customer is repeated for every division, so those many rows are never shuffled.
+    entries = F.collect_list(F.struct("division", F.struct(*HISTORY_FEATURES, "days_to_next")))
+    histories = in_division.groupBy("id", "cutoff").agg(F.map_from_entries(entries).alias("histories"))
+    customers = with_suffix(customers, "_store", ["id", "cutoff"]).join(histories, ["id", "cutoff"], "left")
+    candidates = lookup(customers, staging.keep(on_sale), ["cutoff"], "inner").select("*", F.inline("divisions"))
+    own = named(division_reach=ratio("buyers", "most_buyers"), own=F.try_element_at("histories", "division"))
+    examples = candidates.select("*", *own).select("*", "own.*").fillna(YEAR_DAYS, "recency")
     return examples.select("id", "division", "cutoff", *FEATURES, "days_to_next")
 
 

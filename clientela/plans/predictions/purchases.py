@@ -11,7 +11,7 @@ from datetime import date
 from itertools import product
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientela.business import TRAIN_DATE
@@ -143,21 +143,26 @@ def _fit_prices(examples: DataFrame, staging: Staging) -> dict[str, float]:
 
 def _by_horizon(scored: DataFrame, coefficients: Mapping[str, float]) -> DataFrame:
     """A row per horizon. A longer horizon is never less likely than a shorter one, nor the total than a division."""
+
+    def probability(days: int) -> Column:
+        own = F.array_max(F.array(*(f"probability_{span}" for span in HORIZON_DAYS if span <= days)))
+        return F.when(F.isnull("division"), F.max(own).over(Window.partitionBy("id", "cutoff"))).otherwise(own)
+
     horizons = (
         named(
             horizon_days=F.lit(days),
             score=f"score_{days}",
-            probability=F.array_max(F.array(*(f"probability_{span}" for span in HORIZON_DAYS if span <= days))),
+            probability=f"ordered_{days}",
             bought=bought_within(days),
             observed_price=f"observed_price_{days}",
         )
         for days in HORIZON_DAYS
     )
-    expected = prices.expected_price(coefficients).alias("expected_price")
+    # The window comes before a row is repeated for every horizon, so it shuffles and sorts each only once.
+    rows = scored.withColumn("expected_price", prices.expected_price(coefficients))
+    rows = rows.withColumns({f"ordered_{days}": probability(days) for days in HORIZON_DAYS})
     each = F.inline(F.array(*(F.struct(*fields) for fields in horizons)))
-    rows = scored.select("id", "division", "scope", "cutoff", "mean_price", expected, each)
-    likeliest = F.max("probability").over(Window.partitionBy("id", "cutoff", "horizon_days"))
-    return rows.withColumn("probability", F.when(F.isnull("division"), likeliest).otherwise(F.col("probability")))
+    return rows.select("id", "division", "scope", "cutoff", "mean_price", "expected_price", each)
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:

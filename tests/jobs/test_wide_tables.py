@@ -130,6 +130,14 @@ def test_attribute_families(spark, data_dir, warehouse, spend, tables_read, set_
     assert "Exchange" not in plan and "struct<id:string,card_amount_1m:decimal(18,2)>" in plan
 
 
+def test_families_are_built_without_methods_too_long_for_java_to_compile(spark, data_dir, monkeypatch):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    usual = spark.conf.get(setting)
+    monkeypatch.setattr(attributes.families, "_store_families", lambda *_: spark.conf.get(setting))
+    assert int(attributes.attribute_families_full_width(spark, data_dir)) <= 8000
+    assert spark.conf.get(setting) == usual
+
+
 def test_the_wide_mart_agrees_with_the_narrow_jobs(spark, data_dir, sql, spend, tables_read):
     wide = marts.customer_360_full_width(spark, data_dir)
     assert tables_read.count("ticket_lines") == 1

@@ -1,5 +1,6 @@
 """Training in blocks, against alternating least squares on whole dense matrices."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -77,6 +78,30 @@ def test_a_step_sends_a_row_for_each_pair_of_blocks_and_not_for_each_party(spark
         assert np.frombuffer(parcel.factors, np.float32) == pytest.approx(expected[parcel.others].ravel(), abs=1e-4)
 
 
+def test_steps_between_two_stores_feed_each_other_and_give_the_dense_factors(spark, frame, monkeypatch):
+    stores, keep = [], Staging.keep
+
+    def counting(staging, df, *layout, options=None):
+        stores.extend([options] if options else [])
+        return keep(staging, df, *layout, options=options)
+
+    monkeypatch.setattr(Staging, "keep", counting)
+    segments = {"wide": purchases(40, 30), "few": np.ones((3, 30), int), "single": purchases(1, 1)}
+    interactions = frame(listed(segments), INTERACTIONS)
+    with factorized(interactions, replace(SETTINGS, iterations=4), seed=3, size=40) as sides:
+        found_customers, found_products = (sorted(side.collect()) for side in sides)
+    assert len(stores) == 4
+
+    start = sorted(starting_factors(interactions, SETTINGS.factors, seed=3).collect())
+    for segment, weights in segments.items():
+        customers = matrix(start, segment)
+        for _ in range(4):
+            products = best_factors(weights.T, customers)
+            customers = best_factors(weights, products)
+        assert matrix(found_customers, segment) == pytest.approx(customers, abs=1e-4)
+        assert matrix(found_products, segment) == pytest.approx(products, abs=1e-4)
+
+
 def test_a_step_gives_the_factors_that_spark_ml_does(spark, frame):
     interactions = frame(listed({"all": purchases(40, 30)}), INTERACTIONS)
     columns = {"userCol": "customer_no", "itemCol": "product_no", "ratingCol": "weight"}

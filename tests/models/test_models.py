@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from clientela.models.best_products import best_products
 from clientela.models.classifiers import area_under_roc
@@ -76,6 +77,20 @@ def test_pruned_search_finds_what_scoring_every_product_does(frame):
     )
 
 
+def test_customers_of_many_levels_share_one_copy_of_the_products(frame, monkeypatch):
+    chance, sent, cogroup = np.random.default_rng(2), [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda left, right: sent.append(right.count()) or cogroup(left, right))
+    tastes, traits = (chance.normal(size=(size, 6)).astype("float32") for size in (200, 100))
+    customers, products = (
+        frame([("all", *row) for row in enumerate(side.tolist())], "segment string, number int, factors array<float>")
+        for side in (tastes, traits)
+    )
+    found = rows(best_products(customers, products, count=3, probes=4), "customer_no", "rec_rank", "product_no")
+    best = np.argsort(-tastes.astype(float) @ traits.astype(float).T)[:, :3]
+    assert found == [(customer, place + 1, product) for (customer, place), product in np.ndenumerate(best)]
+    assert sum(tile["count"] for tile in sent[0].collect()) <= len(traits)
+
+
 def test_saved_recommenders_follow_each_customers_taste(spark, frame, tmp_path):
     chance = random.Random(2)
     tastes = {f"c{number}": "abc"[number % 3] for number in range(90)}

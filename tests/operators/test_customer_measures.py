@@ -1,14 +1,17 @@
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from clientela.operators.joins import join_snapshots
 from clientela.operators.periods import standard_periods, year_on_year
+from clientela.operators.rows import with_suffix
 from clientela.operators.segments import REGULAR, TOP, VIP, prioritize_scores, trend, with_value_tier
 from clientela.operators.summaries import collapse_tail, subtotals, tender_combinations
-from clientela.operators.windows import Spend, Windows, rolling_features, window_measures
-from tests.comparison import rows
+from clientela.operators.windows import Spend, Windows, rolling_features, unpack_features, window_measures
+from tests.comparison import physical_plan, rows
 
 SPEND = Spend("day", "ticket", "amount")
 WINDOWS = Windows(date(2026, 2, 1), (1, 3))
@@ -63,6 +66,25 @@ def test_features_are_zero_or_null_where_nothing_was_bought(purchases):
     ]
 
 
+def test_packed_features_are_laid_out_only_after_they_are_joined_and_sorted(purchases, warehouse):
+    everyone, member_of = purchases.select("id").distinct(), F.array(F.lit("all"), "kind")
+    slices = {"all": ["bought"], "toys": ["amount", "avg_ticket", "recency"]}
+    features, plans = partial(rolling_features, purchases, everyone, SPEND, WINDOWS, member_of, slices), []
+
+    def joined(source):
+        return join_snapshots(everyone, [source, with_suffix(source, "_prior")])
+
+    def widen(df):
+        plans.append(physical_plan(unpack_features(df)))
+        return unpack_features(df)
+
+    packed, expected = joined(features(packed_as="spend")), joined(features())
+    assert packed.columns == ["id", "spend", "spend_prior"]
+    stored = warehouse.publish("wide", packed, ["id"], widen)
+    assert stored.dtypes == expected.dtypes and rows(stored) == rows(expected)
+    assert "toys_amount_1m" not in plans[0][plans[0].index("Sort [id") :]
+
+
 def test_value_tiers_keep_a_group_that_lacks_a_limit(frame):
     groups = {1: [0, 100, 200, 600, 900, 20_000], 2: [100, 100], 3: [10_000]}
     amounts = [(group, Decimal(amount)) for group, members in groups.items() for amount in members]
